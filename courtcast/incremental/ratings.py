@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtcast.core.joins import lookup, lookup_table
 from courtcast.core.workspace import checkpoint
 from courtcast.operators.elo import EloSettings, elo_ratings
-from courtcast.operators.games import game_sides, is_scored
+from courtcast.operators.games import is_scored, scored_sides
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.tables import COLUMN_TYPES, LEAGUE_SEASON, TEAM_SEASON
 
@@ -70,7 +70,7 @@ def rate_new_season(table: StoredTable, games: DataFrame, settings: EloSettings
     restate_ratings(table, games, games, settings)
     starts, ratings = first_seasons(games), table.read()
     opening = opening_ratings(ratings, starts, settings).withColumnRenamed("elo", "start_elo")
-    played = game_sides(games.where(is_scored())).groupBy(*TEAM_SEASON).agg(F.count("*").alias("games"))
+    played = scored_sides(games).groupBy(*TEAM_SEASON).agg(F.count("*").alias("games"))
     return (
         ratings.join(starts, "league")
         .where(F.col("season") == F.col("first_season"))

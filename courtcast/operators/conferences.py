@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtcast.core.joins import lookup
 from courtcast.core.ordering import latest
 from courtcast.functions.numeric import denoised
-from courtcast.operators.games import game_sides, is_scored, opposing, own, with_both_teams
+from courtcast.operators.games import opposing, own, scored_sides, with_both_teams
 from courtcast.sources.tables import LEAGUE_SEASON, TEAM_SEASON
 
 CONFERENCE = [*LEAGUE_SEASON, "conf_abbrev"]
@@ -42,8 +42,8 @@ def season_context(members: DataFrame, ratings: DataFrame, late_form: DataFrame)
 
 def interconference_records(games: DataFrame, members: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each conference's record against every other that it met, beside the gap between their mean ratings."""
-    placed = with_both_teams(games.where(is_scored()), with_conference_rating(members, ratings), "inner")
-    sides = game_sides(placed.where(F.col("w_conf_abbrev") != F.col("l_conf_abbrev")))
+    placed = with_both_teams(games, with_conference_rating(members, ratings), "inner")
+    sides = scored_sides(placed.where(F.col("w_conf_abbrev") != F.col("l_conf_abbrev")))
     meeting = own("conf_abbrev").alias("conf_abbrev"), opposing("conf_abbrev").alias("opp_conf_abbrev")
     return sides.groupBy(*LEAGUE_SEASON, *meeting).agg(
         F.count_if("won").alias("wins"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.operators.games import game_sides, is_scored
+from courtcast.operators.games import game_sides, scored_sides
 from courtcast.sources.tables import LEAGUE_SEASON, TEAM_SEASON
 
 LATE_SEASON_AFTER_DAY = 100
@@ -32,7 +32,7 @@ def pregame_form(games: DataFrame) -> DataFrame:
     The running totals go over one row per team and day, so a team with very many games makes no large window.
     """
     team_day = [*TEAM_SEASON, "day_num"]
-    sides = game_sides(games.where(is_scored())).select("game_seq", *team_day, "won", "margin")
+    sides = scored_sides(games).select("game_seq", *team_day, "won", "margin")
     totals = sides.groupBy(*team_day).agg(
         F.count("*").alias("games"), F.count_if("won").alias("wins"), F.sum("margin").alias("margin")
     )

@@ -44,11 +44,14 @@ def with_game_metrics(games: DataFrame) -> DataFrame:
 
 
 def game_sides(games: DataFrame) -> DataFrame:
-    """Every game twice, once from each side: adds won, team_id, opp_team_id and margin."""
+    """Every game twice, once from each side: adds won, team_id and opp_team_id."""
     sides = games.withColumn("won", F.explode(F.lit([True, False])))
-    return sides.withColumns(
-        {"team_id": own("team_id"), "opp_team_id": opposing("team_id"), "margin": own("score") - opposing("score")}
-    )
+    return sides.withColumns({"team_id": own("team_id"), "opp_team_id": opposing("team_id")})
+
+
+def scored_sides(games: DataFrame) -> DataFrame:
+    """The `game_sides` of the scored games, with each side's margin."""
+    return game_sides(games.where(is_scored())).withColumn("margin", own("score") - opposing("score"))
 
 
 def own(measure: str) -> Column:

@@ -12,7 +12,7 @@ from courtcast.core.workspace import checkpoint
 from courtcast.functions.identifiers import is_matchup_id, matchup_id, matchup_parts, unordered_pair
 from courtcast.functions.probability import Blend, expected_score
 from courtcast.operators.features import UNRATED
-from courtcast.operators.games import game_sides, is_scored
+from courtcast.operators.games import game_sides, scored_sides
 from courtcast.operators.pools import rating_pools
 from courtcast.sources.tables import TEAM_SEASON, newest_season
 
@@ -76,7 +76,7 @@ def head_to_head_history(matchups: DataFrame, regular_games: DataFrame, tourney_
     columns = ["season", "w_team_id", "w_score", "l_team_id", "l_score"]
     regular = regular_games.select(*columns, F.col("season").alias("counts_from"))
     tourney = tourney_games.select(*columns, (F.col("season") + 1).alias("counts_from"))
-    low_sides = game_sides(regular.unionByName(tourney).where(is_scored())).where("team_id < opp_team_id")
+    low_sides = scored_sides(regular.unionByName(tourney)).where("team_id < opp_team_id")
     history = low_sides.groupBy("team_id", "opp_team_id", "counts_from").agg(
         F.count("*").alias("games"),
         F.count_if("won").alias("wins"),

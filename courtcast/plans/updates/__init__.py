@@ -12,7 +12,7 @@ from courtcast.incremental.ratings import rate_new_season, restate_ratings, spli
 from courtcast.incremental.team_stats import merge_team_stats, read_team_stats
 from courtcast.operators.elo import elo_ratings
 from courtcast.operators.form import LATE_SEASON_AFTER_DAY
-from courtcast.operators.games import GAME_KEY, game_sides, is_scored, with_late_flag
+from courtcast.operators.games import GAME_KEY, scored_sides, with_late_flag
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.tables import TEAM_SEASON, FeatureInputs, newest_season, read_table
 
@@ -52,9 +52,9 @@ def elo_late_result_replay(spark: SparkSession, tables_dir: str, output_dir: str
     flagged = with_late_flag(games)
     table.replace(elo_ratings(flagged.where(~F.col("is_late"))))
     provisional = table.read().withColumnRenamed("elo", "provisional_elo")
-    late = flagged.where(F.col("is_late") & is_scored())
+    late = flagged.where("is_late")
     restate_ratings(table, games, late)
-    late_games = game_sides(late).groupBy(*TEAM_SEASON).agg(F.count("*").alias("late_games"))
+    late_games = scored_sides(late).groupBy(*TEAM_SEASON).agg(F.count("*").alias("late_games"))
     changes = table.read().join(provisional, TEAM_SEASON, "left").join(late_games, TEAM_SEASON, "left")
     return changes.select(*TEAM_SEASON, "provisional_elo", "late_games", "elo").fillna({"late_games": 0})
 
