@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +27,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, so that it means the same place on every machine."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    uri = system.makeQualified(location).toUri()
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
+
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is somewhere below `folder`. The file system is asked only if the spelling does not tell."""
+    if path.removeprefix("file:").startswith(f"{folder.rstrip('/')}/"):
+        return True
+    return full_uri(spark, path).startswith(f"{full_uri(spark, folder).rstrip('/')}/")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -58,7 +68,7 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(f"{folder}/{name} was created by another writer")
 
 
-def publish_single_file(spark: SparkSession, path: str, write_folder) -> None:
+def publish_single_file(spark: SparkSession, path: str, write_folder: Callable[[str], None]) -> None:
     """Put the one part file that `write_folder(folder)` produces at `path`, in place of an older file."""
     system, target = _locate(spark, path)
     if system.isDirectory(target):

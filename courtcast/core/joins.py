@@ -41,6 +41,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(lookup_table(table), list(keys), how)
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most `limit` rows, and those of the larger groups, if there are any."""
+    hot = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
+    if hot.isEmpty():
+        return rows, None
+    hot = lookup_table(hot)
+    return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
+
+
 def with_prefix(table: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Prefix all columns but `keep`, to join the same table once for each side of a game."""
     return table.toDF(*(name if name in keep else prefix + name for name in table.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup
-from courtcast.core.workspace import stage
+from courtcast.core.workspace import checkpoint, stage
 
 
 def latest(rows: DataFrame, keys: Sequence[str], sequence: str, values: Sequence[str]) -> DataFrame:
@@ -37,8 +37,14 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     return number_blocks(ordered, keys, ["_block"], name)
 
 
-def rank_rows(rows: DataFrame, keys: Sequence[str], value: str, identity: str, name: str) -> DataFrame:
-    """Like `rank` by ascending `value`. `identity` tells a group's rows apart, which spreads large ties."""
-    numbered = number_rows(rows, keys, [value, identity], "_number")
-    places = numbered.groupBy(*keys, value).agg(F.min("_number").alias(name))
-    return lookup(numbered, places, [*keys, value], "inner").select(*rows.columns, name)
+def rank_rows(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Like `rank` by an ascending `value` that is never null. Ties are counted before anything is sorted."""
+    ties = rows.groupBy(*keys, value).agg(F.count("*").alias("size"))
+    ties = checkpoint(ties.repartitionByRange(*keys, value).withColumn("_block", F.spark_partition_id()))
+    block, size = [*keys, "_block"], F.col("size")
+    blocks = ties.groupBy(*block).agg(F.sum(size).alias("size"))
+    before_block = F.sum(size).over(Window.partitionBy(*keys).orderBy("_block")) - size
+    before_tie = F.sum(size).over(Window.partitionBy(*block).orderBy(value)) - size
+    offset = ties.join(blocks.select(*block, before_block.alias("offset")), block)
+    places = offset.select(*keys, value, (F.col("offset") + before_tie + 1).alias(name))
+    return lookup(rows, places, [*keys, value], "inner").select(*rows.columns, name)

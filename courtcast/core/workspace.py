@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from courtcast.core import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 10
+MAX_TASKS_PER_CORE = 20
 
 Result = TypeVar("Result")
 
@@ -25,14 +29,17 @@ _setup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may do without the setting."""
-    context = spark.sparkContext
+    """The checkpoint folder that the session names. Only a single-machine session may do without the setting."""
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if configured:
+            if current is None or not files.lies_in(spark, current, configured):
+                context.setCheckpointDir(configured)
+        elif current is None:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="courtcast-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="courtcast-"))
         return context.getCheckpointDir()
 
 
@@ -76,6 +83,12 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def task_count(spark: SparkSession, rows: float, rows_per_task: int) -> int:
+    """Partitions for a stage whose work its input bytes understate: whole waves of the cluster's cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * min(max(1, math.ceil(rows / rows_per_task / cores)), MAX_TASKS_PER_CORE)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side and return their results in the given order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

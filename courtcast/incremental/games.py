@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup
+from courtcast.core.seasons import seasons_of
 from courtcast.core.workspace import checkpoint
 from courtcast.functions.identifiers import unordered_pair
 from courtcast.operators.games import GAME_KEY
 from courtcast.sources.stored import StoredTable
-from courtcast.sources.tables import seasons_of
 
 
-def arrival_deliveries(reports: DataFrame, count: int) -> dict[str, DataFrame]:
-    """Cut a backlog into consecutive ranges of game_seq. Each is named by its range, so a rerun names it alike."""
-    first, last = (bound or 0 for bound in reports.agg(F.min("game_seq"), F.max("game_seq")).first())
+def arrival_deliveries(backlog: DataFrame, count: int, order: str = "game_seq") -> dict[str, DataFrame]:
+    """Cut a backlog into consecutive ranges of `order`. Each is named by its range, so a rerun names it alike."""
+    first, last = (bound or 0 for bound in backlog.agg(F.min(order), F.max(order)).first())
     starts = [first + (last - first + 1) * part // count for part in range(count + 1)]
     ranges = [(start, following - 1) for start, following in pairwise(starts)]
-    return {f"reports-{low}-{high}": reports.where(F.col("game_seq").between(low, high)) for low, high in ranges}
+    return {f"{order}-{low}-to-{high}": backlog.where(F.col(order).between(low, high)) for low, high in ranges}
 
 
 def upsert_games(table: StoredTable, deliveries: Mapping[str, DataFrame]) -> None:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from courtcast.core.seasons import seasons_of
 from courtcast.operators.rankings import add_up_rank_totals, consensus_from_totals, daily_rank_totals, recent_rankings
 from courtcast.sources.stored import StoredTable
-from courtcast.sources.tables import seasons_of
 
 
 def merge_rankings(totals: StoredTable, consensus: StoredTable, rankings: DataFrame, delivery: str) -> None:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtcast.core.seasons import seasons_of
 from courtcast.core.workspace import checkpoint, concurrently
 from courtcast.operators.evaluation import error_means, score_games
 from courtcast.operators.runs import final_predictions, usable_predictions
 from courtcast.sources.stored import StoredTable
-from courtcast.sources.tables import seasons_of
 
 
 class ScoreStore:

@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.operators.form import add_up_windows, sliding_form
-from courtcast.operators.team_stats import (
-    STAT_COLUMNS,
-    TOTAL_COLUMNS,
-    add_up_totals,
-    season_totals,
-    stats_from_totals,
-)
+from courtcast.operators.team_stats import STAT_COLUMNS, TOTAL_COLUMNS, add_up_totals, season_totals, stats_from_totals
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.tables import TEAM_SEASON
 

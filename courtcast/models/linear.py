@@ -26,7 +26,9 @@ def fit_linear_weights(pairs: DataFrame, penalty: float = 0.005) -> dict[str, fl
     scaled = array_to_vector(F.array(*(F.col(name) / scale for name, scale in scales.items())))
     # The learner wants both labels; the mirrored rows supply them and leave the best fit as it is.
     rows = mirrored(pairs).select("label", scaled.alias("features"))
-    learner = LogisticRegression(fitIntercept=False, standardization=False, regParam=2 * penalty, tol=1e-14, maxIter=500)
+    learner = LogisticRegression(
+        fitIntercept=False, standardization=False, regParam=2 * penalty, tol=1e-14, maxIter=500
+    )
     weights = learner.fit(rows).coefficients
     return {name: float(weight) / scale for (name, scale), weight in zip(scales.items(), weights.toArray())}
 

@@ -1,34 +1,46 @@
 """Isotonic recalibration: per run, the non-decreasing map from stated probabilities to observed win rates.
 
-Pooling adjacent violators ends in the same result in whatever order it is done. Each range of a run's
-probabilities is therefore pooled by its own task first. What is left of a range is a strictly rising series of
-fractions, at most about games^(2/3) of them, and only these steps meet again per run.
+Pooling adjacent violators ends in the same result in whatever order it is done. A run with many distinct
+probabilities is therefore pooled in separate ranges, and the resulting steps again, until they fit one task or hardly
+shrink any more. By then they are close to a strictly rising series of fractions, of which n games allow only about
+n^(2/3).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.core.joins import lookup
+from courtcast.core.joins import lookup, lookup_table, with_prefix
 from courtcast.core.workspace import checkpoint
 
+TASK_POINTS = 100_000
+
+_SLICES = 256
 _POOLED_SCHEMA = "run_id bigint, pred double, games bigint, wins bigint, step_pred double, calibrated double"
 
 
-def recalibrate(scores: DataFrame) -> DataFrame:
+def recalibrate(scores: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
     """Per run and stated pred in the game scores: games, wins and the least-squares calibrated probability."""
     stated = scores.groupBy("run_id", "pred").agg(F.count("*").alias("games"), F.sum("outcome").alias("wins"))
-    points = checkpoint(checkpoint(stated).orderBy("run_id", "pred").mapInArrow(_pool_batches, _POOLED_SCHEMA))
+    return _calibrated(stated, task_points, math.inf)
+
+
+def _calibrated(points: DataFrame, task_points: int, size_before: float) -> DataFrame:
+    points = checkpoint(points)
+    size = points.groupBy("run_id").count().agg(F.max("count")).first()[0] or 0
+    if size <= task_points or size > size_before / 2:
+        return points.groupBy("run_id").applyInArrow(_pool_run, _POOLED_SCHEMA).drop("step_pred")
+    pooled = checkpoint(points.orderBy("run_id", "pred").mapInArrow(_pool_ranges, _POOLED_SCHEMA).drop("calibrated"))
     totals = F.sum("games").alias("games"), F.sum("wins").alias("wins")
-    steps = points.groupBy("run_id", F.col("step_pred").alias("pred")).agg(*totals)
-    levels = steps.groupBy("run_id").applyInArrow(_pool_steps, _POOLED_SCHEMA)
-    levels = levels.select("run_id", F.col("pred").alias("step_pred"), "calibrated")
-    return lookup(points.drop("calibrated"), levels, ["run_id", "step_pred"], "inner").drop("step_pred")
+    steps = pooled.groupBy("run_id", F.col("step_pred").alias("pred")).agg(*totals)
+    levels = _calibrated(steps, task_points, size).selectExpr("run_id", "pred as step_pred", "calibrated")
+    return lookup(pooled, levels, ["run_id", "step_pred"], "inner").drop("step_pred")
 
 
 def correction_steps(calibrated: DataFrame) -> DataFrame:
@@ -40,20 +52,32 @@ def correction_steps(calibrated: DataFrame) -> DataFrame:
 
 
 def apply_corrections(predictions: DataFrame, steps: DataFrame) -> DataFrame:
-    """Add calibrated: the value of the run's last step that starts at or below pred, else of its first."""
-    ladders = steps.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("from_pred", "calibrated"))).alias("steps"))
-    reached = F.array_size(F.filter("steps", lambda step: step["from_pred"] <= F.col("pred")))
-    value = F.try_element_at("steps", F.greatest(reached, F.lit(1)))["calibrated"]
-    corrected = F.when(F.col("pred").between(0.0, 1.0), value).alias("calibrated")
-    return predictions.join(checkpoint(ladders), "run_id", "left").select(*predictions.columns, corrected)
-
-
-def _pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add calibrated: the value of the run's last step that starts at or below pred, else of its first.
+
+    It is null for a run without steps and for a pred outside 0 to 1. Steps are listed under every slice of that
+    range they reach into, so a prediction meets only the few of its own slice.
+    """
+    rising = Window.partitionBy("run_id").orderBy("from_pred")
+    start = F.when(F.row_number().over(rising) == 1, 0.0).otherwise(F.col("from_pred"))
+    spans = steps.select("run_id", "calibrated", start.alias("start"), F.lead("from_pred").over(rising).alias("end"))
+    slices = F.sequence(F.floor(F.col("start") * _SLICES), F.floor(F.coalesce("end", F.lit(1.0)) * _SLICES))
+    table = lookup_table(with_prefix(spans.withColumn("slice", F.explode(slices)), "step_", ["calibrated"]))
+    pred = F.when(F.col("pred").between(0.0, 1.0), F.col("pred"))
+    within = [
+        F.col("run_id") == F.col("step_run_id"),
+        F.floor(pred * _SLICES) == F.col("step_slice"),
+        pred >= F.col("step_start"),
+        F.isnull("step_end") | (pred < F.col("step_end")),
+    ]
+    return predictions.join(table, within, "left").select(*predictions.columns, "calibrated")
+
+
+def _pool_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return map(_pooled, batches)
 
 
-def _pool_steps(steps: pa.Table) -> pa.Table:
-    return _pooled(steps.sort_by("pred"))
+def _pool_run(points: pa.Table) -> pa.Table:
+    return _pooled(points.sort_by("pred"))
 
 
 def _pooled(points: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:

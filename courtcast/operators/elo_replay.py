@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup, lookup_table
-from courtcast.core.workspace import checkpoint, empty_frame, stage
+from courtcast.core.seasons import seasons_of
+from courtcast.core.workspace import checkpoint, empty_frame, stage, task_count
 from courtcast.operators import elo_fold
 from courtcast.operators.elo_fold import EloSettings
 from courtcast.operators.games import is_scored, winning_margin
 from courtcast.operators.pools import rating_pools
-from courtcast.sources.tables import seasons_of
 
+_GAMES_PER_TASK = 2_000_000
 _GROUP = ["league", "pool_id"]
 _OPENING_SCHEMA = "league string, variant int, team_id bigint, elo double"
 
@@ -68,9 +69,10 @@ class Replay:
     ):
         spark = games.sparkSession
         self._variants, self._limits = list(variants), limits
+        venue = F.col("w_loc") if "w_loc" in games.columns else F.lit("N")
         scored = games.where(is_scored()).select(
             *("game_seq", "league", "season", "day_num", "w_team_id", "l_team_id"),
-            F.when(F.col("w_loc") == "H", 1).when(F.col("w_loc") == "A", -1).otherwise(0).alias("venue"),
+            F.when(venue == "H", 1).when(venue == "A", -1).otherwise(0).alias("venue"),
             (F.log1p(F.abs(winning_margin())) / 2).alias("margin_factor"),
         )
         leagues = checkpoint(
@@ -79,7 +81,7 @@ class Replay:
         total, largest = (count or 0 for count in leagues.agg(F.sum("games"), F.max("games")).first())
         self._needs_pools = largest > limits.league_games
         self._may_need_spans = largest > limits.pool_games
-        self._tasks = max(spark.sparkContext.defaultParallelism, total // ReplayLimits.league_games)
+        self._tasks = task_count(spark, total * len(variants), _GAMES_PER_TASK)
         is_last = F.col("season") == F.array_max("seasons")
         kind = F.when(is_last, elo_fold.GROUP_END).otherwise(elo_fold.SEASON_END).alias("kind")
         season_ends = leagues.withColumn("season", F.explode("seasons")).select("league", "season", kind)

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtcast.core.joins import lookup, split_hot
 from courtcast.operators.games import game_sides, scored_sides
 from courtcast.sources.tables import LEAGUE_SEASON, TEAM_SEASON
 
 LATE_SEASON_AFTER_DAY = 100
 RECENT_GAMES = 5
+WINDOW_ROWS = 10_000
+
+_TEAM_DAY = [*TEAM_SEASON, "day_num"]
 
 
 def late_record(after_day: int = LATE_SEASON_AFTER_DAY) -> list[Column]:
@@ -26,40 +30,48 @@ def late_form(games: DataFrame, after_day: int = LATE_SEASON_AFTER_DAY) -> DataF
     return game_sides(late_games).groupBy(*TEAM_SEASON).agg(*late_record(after_day))
 
 
-def pregame_form(games: DataFrame) -> DataFrame:
+def pregame_form(games: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Both teams' form before each scored game, from the season's strictly earlier days.
 
-    The running totals go over one row per team and day, so a team with very many games makes no large window.
+    A team-season with more than `window_rows` games is first condensed to a few rows per day, so that no window
+    is large.
     """
-    team_day = [*TEAM_SEASON, "day_num"]
-    sides = scored_sides(games).select("game_seq", *team_day, "won", "margin")
-    totals = sides.groupBy(*team_day).agg(
-        F.count("*").alias("games"), F.count_if("won").alias("wins"), F.sum("margin").alias("margin")
-    )
-    newest_first = Window.partitionBy(*team_day).orderBy(F.desc("game_seq"))
-    closing = (
-        sides.withColumn("from_end", F.row_number().over(newest_first))
-        .where(F.col("from_end") <= RECENT_GAMES)
-        .groupBy(*team_day)
-        .agg(F.sort_array(F.collect_list(F.struct("game_seq", "margin")))["margin"].alias("closing_margins"))
+    sides = scored_sides(games).select("game_seq", *_TEAM_DAY, "margin", F.col("won").cast("long").alias("wins"))
+    usual, crowded = split_hot(sides, TEAM_SEASON, window_rows)
+    form = _running_form(usual.withColumns({"games": F.lit(1), "margin_sum": F.col("margin")}))
+    if crowded is not None:
+        daily = _running_form(_condensed(crowded)).drop("game_seq").distinct()
+        form = form.unionByName(lookup(crowded.select("game_seq", *_TEAM_DAY), daily, _TEAM_DAY))
+    return form
+
+
+def _condensed(sides: DataFrame) -> DataFrame:
+    """Only the last `RECENT_GAMES` of each team's day; the very last carries the totals of the whole day."""
+    amounts = {"games": F.count("*"), "wins": F.sum("wins"), "margin_sum": F.sum("margin")}
+    totals = sides.groupBy(*_TEAM_DAY).agg(
+        F.max("game_seq").alias("game_seq"), *(amount.alias(name) for name, amount in amounts.items())
     )
-    by_day = Window.partitionBy(*TEAM_SEASON).orderBy("day_num")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    from_end = F.row_number().over(Window.partitionBy(*_TEAM_DAY).orderBy(F.desc("game_seq")))
+    closing = sides.drop("wins").withColumn("from_end", from_end).where(F.col("from_end") <= RECENT_GAMES)
+    return closing.join(totals, [*_TEAM_DAY, "game_seq"], "left").fillna(0, list(amounts))
+
+
+def _running_form(sides: DataFrame) -> DataFrame:
+    """The form before each row. All rows of a day then take that of its first, which needs no second sort."""
+    in_order = Window.partitionBy(*TEAM_SEASON).orderBy("day_num", "game_seq")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     played = F.sum("games").over(earlier)
-    margins = F.flatten(F.collect_list("closing_margins").over(by_day.rowsBetween(-RECENT_GAMES, -1)))
-    form = totals.join(closing, team_day).select(
-        *team_day,
+    before = F.struct(
         F.coalesce(played, F.lit(0)).alias("prior_games"),
-        (F.sum("wins").over(earlier) / played).alias("prior_win_rate"),
-        (F.sum("margin").over(earlier) / played).alias("prior_avg_margin"),
-        F.slice(F.reverse(margins), 1, RECENT_GAMES).alias("recent"),
-        (F.col("day_num") - F.lag("day_num").over(by_day)).alias("rest_days"),
-    )
-    recent_mean = F.try_divide(F.aggregate("recent", F.lit(0.0), lambda total, one: total + one), F.size("recent"))
-    return sides.join(form.withColumn("last5_avg_margin", recent_mean), team_day).select(
-        *("game_seq", "team_id", *LEAGUE_SEASON, "day_num"),
-        *("prior_games", "prior_win_rate", "prior_avg_margin", "last5_avg_margin", "rest_days"),
+        F.try_divide(F.sum("wins").over(earlier), played).alias("prior_win_rate"),
+        F.try_divide(F.sum("margin_sum").over(earlier), played).alias("prior_avg_margin"),
+        F.avg("margin").over(in_order.rowsBetween(-RECENT_GAMES, -1)).alias("last5_avg_margin"),
+        (F.col("day_num") - F.lag("day_num").over(in_order)).alias("rest_days"),
     )
+    at_dawn = F.when(~F.col("before.rest_days").eqNullSafe(0), F.col("before"))
+    form = F.last(at_dawn, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    with_form = sides.withColumn("before", before).withColumn("form", form)
+    return with_form.select("game_seq", "team_id", *LEAGUE_SEASON, "day_num", "form.*")
 
 
 def sliding_form(games: DataFrame, step_days: int = 7, steps: int = 4) -> DataFrame:

@@ -63,12 +63,6 @@ def opposing(measure: str) -> Column:
     return F.when(F.col("won"), F.col(f"l_{measure}")).otherwise(F.col(f"w_{measure}"))
 
 
-def pairings(games: DataFrame, *measures: Column) -> DataFrame:
-    """One row per team-season and opponent, with games, wins and any further aggregates over `game_sides`."""
-    grouped = game_sides(games).groupBy(*LEAGUE_SEASON, "team_id", "opp_team_id")
-    return grouped.agg(F.count("*").alias("games"), F.count_if("won").alias("wins"), *measures)
-
-
 def with_both_teams(games: DataFrame, teams: DataFrame, how: str) -> DataFrame:
     """Look up a team-season table for the winner and for the loser; its columns get `w_` and `l_` in front."""
     table = lookup_table(teams)

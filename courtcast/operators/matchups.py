@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup, lookup_table, with_prefix
-from courtcast.core.workspace import checkpoint
+from courtcast.core.seasons import newest_season
+from courtcast.core.workspace import checkpoint, task_count
 from courtcast.functions.identifiers import is_matchup_id, matchup_id, matchup_parts, unordered_pair
 from courtcast.functions.probability import Blend, expected_score
 from courtcast.operators.features import UNRATED
 from courtcast.operators.games import game_sides, scored_sides
 from courtcast.operators.pools import rating_pools
-from courtcast.sources.tables import TEAM_SEASON, newest_season
+from courtcast.sources.tables import TEAM_SEASON
 
 EVEN_ODDS = 0.5
 # A pool's pairs are listed in square tiles of about this many teams a side.
@@ -108,7 +109,7 @@ def matchup_template(games: DataFrame, tile_teams: int = TILE_TEAMS) -> DataFram
     teams = checkpoint(active.join(rating_pools(games), ["league", "team_id"]).select(*pool, "team_id"))
     sizes = teams.groupBy(*pool).agg(F.count("*").alias("teams"))
     pair_count = sizes.agg(F.sum(F.pow("teams", 2) / 2)).first()[0] or 0
-    tasks = max(games.sparkSession.sparkContext.defaultParallelism, int(pair_count) // TILE_TEAMS**2)
+    tasks = task_count(games.sparkSession, pair_count, TILE_TEAMS**2)
     blocks = F.ceil(F.col("teams") / tile_teams)
     block = F.pmod(F.xxhash64("team_id"), blocks)
     other_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.core.joins import lookup_table, with_prefix
 from courtcast.functions.numeric import denoised
+from courtcast.operators.games import game_sides
 from courtcast.operators.rankings import final_ranks
-from courtcast.sources.tables import LEAGUE_SEASON, TEAM_SEASON
+from courtcast.sources.tables import TEAM_SEASON
 
 # A HyperLogLog sketch with 2**14 buckets has a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -16,14 +16,11 @@ SKETCH_BITS = 14
 
 def ranking_system_accuracy(rankings: DataFrame, tourney_games: DataFrame) -> DataFrame:
     """Per system and season, how often the better final rank won a tournament game. A tie counts half."""
-    ranks, shared = lookup_table(final_ranks(rankings)), [*LEAGUE_SEASON, "system_name"]
-    results = tourney_games.groupBy(*LEAGUE_SEASON, "w_team_id", "l_team_id").agg(F.count("*").alias("reports"))
-    covered = results.join(with_prefix(ranks, "w_", shared), [*LEAGUE_SEASON, "w_team_id"])
-    covered = covered.join(with_prefix(ranks, "l_", shared), [*shared, "l_team_id"])
-    winner, loser = F.col("w_final_rank"), F.col("l_final_rank")
-    games = F.sum("reports")
-    right, ties = (F.sum(F.col("reports") * case.cast("long")) for case in (winner < loser, winner == loser))
-    return covered.groupBy("system_name", "season").agg(
+    ranked = game_sides(tourney_games).join(final_ranks(rankings), TEAM_SEASON)
+    winner, loser = (F.max(F.when(F.col("won") == won, F.col("final_rank"))) for won in (True, False))
+    picks = ranked.groupBy("system_name", "season", "game_seq").agg((loser - winner).alias("lead")).dropna()
+    games, right, ties = F.count("*"), F.count_if(F.col("lead") > 0), F.count_if(F.col("lead") == 0)
+    return picks.groupBy("system_name", "season").agg(
         games.alias("games"),
         right.alias("right_picks"),
         ties.alias("ties"),

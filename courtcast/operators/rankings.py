@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.core.joins import lookup, lookup_table, with_prefix
+from courtcast.core.joins import lookup
 from courtcast.core.ordering import rank_rows
 from courtcast.core.workspace import checkpoint
 from courtcast.operators.games import game_sides
@@ -73,25 +73,21 @@ def consensus_from_totals(totals: DataFrame) -> DataFrame:
 def pregame_ranking_consensus(games: DataFrame, rankings: DataFrame, days: int = CLOSING_DAYS) -> DataFrame:
     """Count, mean and best of both teams' ranks in the window that closes the day before each game.
 
-    Ranks and games are both reduced to one row per team and day and put on one timeline, which avoids a range
-    join between every game and every rank.
+    Ranks are first reduced to one row per team and day, so a game meets a bounded number of rows however many
+    lists there are.
     """
-    game_days = game_sides(games).select(*TEAM_SEASON, "day_num", F.lit(True).alias("plays")).distinct()
-    rank_days = daily_rank_totals(rankings).withColumnRenamed("ranking_day_num", "day_num")
-    window = Window.partitionBy(*TEAM_SEASON).orderBy("day_num").rangeBetween(-days - 1, -1)
-    count = F.sum("ranks").over(window)
-    timeline = game_days.unionByName(rank_days, allowMissingColumns=True).select(
-        *(*TEAM_SEASON, "day_num", "plays"),
-        count.alias("rank_count"),
-        F.try_divide(F.sum("rank_sum").over(window), count).alias("rank_mean"),
-        F.min("best_rank").over(window).cast("double").alias("rank_min"),
-    )
-    ranked = lookup_table(timeline.where(F.col("plays") & (F.col("rank_count") > 0)).drop("plays"))
-    day, defaults = [*LEAGUE_SEASON, "day_num"], {}
-    for side in ("w_", "l_"):
-        games = games.join(with_prefix(ranked, side, day), [*day, f"{side}team_id"], "left")
-        defaults |= {f"{side}rank_count": 0, f"{side}rank_mean": UNRANKED, f"{side}rank_min": UNRANKED}
-    return games.select("game_seq", *defaults).fillna(defaults)
+    sides, daily = game_sides(games), daily_rank_totals(rankings)
+    age = F.col("day_num") - F.col("ranking_day_num")
+    in_window = [*(sides[key] == daily[key] for key in TEAM_SEASON), age.between(1, days + 1)]
+    columns = []
+    for side, is_side in (("w", F.col("won")), ("l", ~F.col("won"))):
+        ranks, total, best = (F.when(is_side, F.col(name)) for name in ("ranks", "rank_sum", "best_rank"))
+        columns += [
+            F.coalesce(F.sum(ranks), F.lit(0)).alias(f"{side}_rank_count"),
+            F.coalesce(F.try_divide(F.sum(total), F.sum(ranks)), F.lit(UNRANKED)).alias(f"{side}_rank_mean"),
+            F.coalesce(F.min(best), F.lit(UNRANKED)).alias(f"{side}_rank_min"),
+        ]
+    return sides.join(daily, in_window, "left").groupBy("game_seq").agg(*columns)
 
 
 def final_ranks(rankings: DataFrame) -> DataFrame:
@@ -103,10 +99,11 @@ def final_ranks(rankings: DataFrame) -> DataFrame:
 
 def system_balanced_consensus(rankings: DataFrame, days: int = CLOSING_DAYS) -> DataFrame:
     """A closing consensus with one vote per system, and each team's place by the median vote."""
-    teams = final_ranks(recent_rankings(rankings, days)).groupBy(*TEAM_SEASON)
+    # A team has one vote per system, and a median cannot be pre-aggregated, so the votes are simply brought together.
+    teams = final_ranks(recent_rankings(rankings, days)).repartition(*TEAM_SEASON).groupBy(*TEAM_SEASON)
+    systems, votes = F.count("*"), F.sort_array(F.collect_list(F.col("final_rank").cast("double")))
+    lower, upper = (F.get(votes, (position / 2).cast("int")) for position in (systems - 1, systems))
     consensus = teams.agg(
-        F.count("*").alias("systems"),
-        F.avg("final_rank").alias("mean_rank"),
-        F.median("final_rank").alias("median_rank"),
+        systems.alias("systems"), F.avg("final_rank").alias("mean_rank"), ((lower + upper) / 2).alias("median_rank")
     )
-    return rank_rows(checkpoint(consensus), LEAGUE_SEASON, "median_rank", "team_id", "place")
+    return rank_rows(checkpoint(consensus), LEAGUE_SEASON, "median_rank", "place")

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup, with_prefix
 from courtcast.core.workspace import checkpoint, stage
 from courtcast.functions.numeric import denoised
-from courtcast.operators.games import is_scored, opposing, own, pairings
+from courtcast.operators.games import game_sides, scored_sides
+from courtcast.operators.season_fits import FitLimits, ResultGroup, fit_seasons
 from courtcast.operators.team_stats import measurable_games
 from courtcast.sources.tables import LEAGUE_SEASON, TEAM_SEASON
 
 _OPPONENT = [*LEAGUE_SEASON, "opp_team_id"]
-_PASSES_PER_PLAN = 5
 
 
 def strength_of_schedule(games: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per team-season, the mean over its games of the opponent's rating and win rate against other teams."""
-    met = checkpoint(pairings(games.where(is_scored())))
+    pairings = scored_sides(games).groupBy(*TEAM_SEASON, "opp_team_id")
+    met = checkpoint(pairings.agg(F.count("*").alias("games"), F.count_if("won").alias("wins")))
     records = met.groupBy(*TEAM_SEASON).agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
     opponents = with_prefix(records.join(ratings, TEAM_SEASON), "opp_", LEAGUE_SEASON)
     meetings, wins = F.col("games"), F.col("wins")
@@ -33,25 +37,34 @@ def strength_of_schedule(games: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_net_rating(games: DataFrame, passes: int = 10) -> DataFrame:
+def adjusted_net_rating(games: DataFrame, passes: int = 10, limits: FitLimits = FitLimits()) -> DataFrame:
     """Each team's efficiency margin, corrected for its opponents by a fixed number of simultaneous passes.
 
     All values start at 0. A pass credits a team, for each game, with its margin plus the opponent's last value,
     and divides by one more than its games, which pulls short records toward 0.
     """
-    if passes < 1:
-        raise ValueError("At least one pass is needed")
-    met = stage(pairings(measurable_games(games), F.sum(own("oe") - opposing("oe")).alias("net")))
-    played = F.sum("games")
-    adjusted = F.sum(F.col("net") + F.col("games") * F.col("opp_value")) / (played + 1)
-    current = met.withColumn("opp_value", F.lit(0.0))
-    for finished in range(1, passes):
-        values = current.groupBy(*TEAM_SEASON).agg(adjusted.alias("value"))
-        if finished % _PASSES_PER_PLAN == 0:
-            values = stage(values)
-        current = met.join(with_prefix(values, "opp_", LEAGUE_SEASON), _OPPONENT)
-    return current.groupBy(*TEAM_SEASON).agg(
-        played.alias("games"),
-        denoised(F.sum("net") / played).alias("raw_net"),
-        denoised(adjusted).alias("adjusted_net"),
-    )
+    ways = partial(_adjust_group, passes=passes), partial(_adjust_by_joins, passes=passes)
+    net = F.sum(F.col("w_oe") - F.col("l_oe")).alias("net")
+    teams = fit_seasons(measurable_games(games), *ways, "raw_net double, adjusted_net double", limits, net)
+    return teams.withColumns({name: denoised(F.col(name)) for name in ("raw_net", "adjusted_net")})
+
+
+def _adjust_group(group: ResultGroup, passes: int) -> dict[str, np.ndarray]:
+    net = group.per_team(group.values("net"), -group.values("net"))
+    value = np.zeros_like(net)
+    for _ in range(passes):
+        opposition = group.per_team(group.times * value[group.loser], group.times * value[group.winner])
+        value = (net + opposition) / (group.games + 1)
+    return {"raw_net": net / group.games, "adjusted_net": value}
+
+
+def _adjust_by_joins(results: DataFrame, passes: int) -> DataFrame:
+    sides = game_sides(results)
+    games, net = F.sum("times"), F.sum(F.when(F.col("won"), F.col("net")).otherwise(-F.col("net")))
+    record = games.alias("games"), (net / games).alias("raw_net")
+    adjusted = (net + F.sum(F.col("times") * F.col("opp_adjusted_net"))) / (games + 1)
+    teams = sides.groupBy(*TEAM_SEASON).agg(*record, F.lit(0.0).alias("adjusted_net"))
+    for _ in range(passes):
+        met = sides.join(with_prefix(stage(teams), "opp_", LEAGUE_SEASON), _OPPONENT)
+        teams = met.groupBy(*TEAM_SEASON).agg(*record, adjusted.alias("adjusted_net"))
+    return teams

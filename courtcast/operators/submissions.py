@@ -72,6 +72,11 @@ def _contents(files: DataFrame, *keys: str | Column) -> DataFrame:
     return _split_files(files).select(*keys, F.md5("file_bytes").alias("md5"), "header", rows.alias("rows"))
 
 
+def _gap(one: Column, other: Column) -> Column:
+    """The absolute difference, which is 0 also between two numbers too large for a double."""
+    return F.when(one == other, 0.0).otherwise(F.abs(one - other))
+
+
 def verify_submissions(generated: DataFrame, archive: DataFrame) -> DataFrame:
     """Check each generated file against the file of `archive` whose file_id is its reference_id.
 
@@ -89,7 +94,7 @@ def verify_submissions(generated: DataFrame, archive: DataFrame) -> DataFrame:
         .when(rows["matchup_id"] != archived_rows["matchup_id"], "id_mismatch")
         .otherwise(COMPARED)
     )
-    gaps = F.array_compact(F.zip_with(rows["pred"], archived_rows["pred"], lambda a, b: F.abs(a - b)))
+    gaps = F.array_compact(F.zip_with(rows["pred"], archived_rows["pred"], _gap))
     # Compressed size says little about parsed size, so the parsed files are never broadcast.
     paired = ours.join(theirs.hint("merge"), "reference_id", "left").withColumns({"status": status, "gaps": gaps})
     compared, gap_count = F.col("status") == COMPARED, F.array_size("gaps")

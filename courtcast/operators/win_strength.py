@@ -3,97 +3,63 @@
 A team of strength s beats one of strength o with probability s / (s + o). Every team also gets one win and one
 loss against strength 1, which keeps unbeaten teams finite and makes the best fit unique. The fit works on log
 strengths and ends when every team's `surplus`, its real minus its expected wins, has vanished.
-
-Groups of teams that do not meet are separate problems. Each league-season is solved in one task if all are small,
-else each of its pools. Pools too large for a task are solved together by joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.core.joins import lookup
-from courtcast.core.workspace import checkpoint, stage
+from courtcast.core.workspace import stage
 from courtcast.functions.probability import logistic
 from courtcast.operators.games import game_sides, has_two_teams, opposing, own, with_both_teams
-from courtcast.operators.pools import rating_pools
-from courtcast.sources.tables import LEAGUE_SEASON, TEAM_SEASON
+from courtcast.operators.season_fits import FitLimits, ResultGroup, fit_seasons
+from courtcast.sources.tables import TEAM_SEASON
 
-# The most distinct results, a winner over a loser, that one task holds.
-TASK_RESULTS = 500_000
 # The surplus that counts as none; the second term allows for rounding in the sum over a team's games.
 TOLERANCE, TOLERANCE_PER_GAME = 1e-9, 1e-13
 MAX_STEPS = 2_000
 
-_SCHEMA = "league string, season bigint, team_id bigint, games bigint, wins bigint, strength double"
-
 
-def win_strength_ratings(games: DataFrame, task_results: int = TASK_RESULTS) -> DataFrame:
+def win_strength_ratings(games: DataFrame, limits: FitLimits = FitLimits()) -> DataFrame:
     """games, wins and strength per team-season. Every report with two teams counts, with or without scores."""
-    outcomes = games.where(has_two_teams()).groupBy(*LEAGUE_SEASON, "w_team_id", "l_team_id")
-    results = checkpoint(outcomes.agg(F.count("*").alias("times")))
-    if results.groupBy(*LEAGUE_SEASON).count().where(F.col("count") > task_results).isEmpty():
-        return results.groupBy(*LEAGUE_SEASON).applyInPandas(_fit_group, _SCHEMA)
-    pools = rating_pools(results, LEAGUE_SEASON).withColumnRenamed("team_id", "w_team_id")
-    pooled = lookup(results, pools, [*LEAGUE_SEASON, "w_team_id"], "inner")
-    oversized = F.col("pool_games") > task_results
-    fitted = pooled.where(~oversized).groupBy(*LEAGUE_SEASON, "pool_id").applyInPandas(_fit_group, _SCHEMA)
-    if pools.where(oversized).isEmpty():
-        return fitted
-    return fitted.unionByName(_fit_by_joins(stage(pooled.where(oversized).select(*results.columns))))
+    return fit_seasons(games.where(has_two_teams()), _fit_group, _fit_by_joins, "wins bigint, strength double", limits)
 
 
-def _fit_group(results: pd.DataFrame) -> pd.DataFrame:
+def _fit_group(group: ResultGroup) -> dict[str, np.ndarray]:
     """Damped Newton steps on one group's sparse results."""
-    teams, positions = np.unique(results[["w_team_id", "l_team_id"]].to_numpy(), return_inverse=True)
-    winner, loser = positions.reshape(-1, 2).T
-    times, size = results["times"].to_numpy(), len(teams)
-
-    def per_team(values: np.ndarray, loser_sign: int) -> np.ndarray:
-        return np.bincount(winner, values, size) + loser_sign * np.bincount(loser, values, size)
-
-    games, level = per_team(times, 1), np.zeros(size)
+    level = np.zeros_like(group.games)
     for _ in range(MAX_STEPS):
-        upset = (1 - np.tanh((level[winner] - level[loser]) / 2)) / 2
-        pull = np.tanh(level / 2)
-        surplus = per_team(times * upset, -1) - pull
-        if np.all(np.abs(surplus) <= TOLERANCE + TOLERANCE_PER_GAME * games):
-            keys = {name: results[name].iloc[0] for name in LEAGUE_SEASON}
-            counts = {"games": games.astype(np.int64), "wins": per_team(times, 0).astype(np.int64)}
-            return pd.DataFrame({**keys, "team_id": teams, **counts, "strength": np.exp(level)})
-        variance, prior = times * upset * (1 - upset), (1 - pull**2) / 2
-        step = _conjugate_gradients(
-            lambda x: per_team(variance * (x[winner] - x[loser]), -1) + prior * x,
-            per_team(variance, 1) + prior,
-            surplus,
-        )
+        upset = (1 - np.tanh((level[group.winner] - level[group.loser]) / 2)) / 2
+        unexpected, pull = group.times * upset, np.tanh(level / 2)
+        surplus = group.per_team(unexpected, -unexpected) - pull
+        if np.all(np.abs(surplus) <= TOLERANCE + TOLERANCE_PER_GAME * group.games):
+            wins = np.bincount(group.winner, group.times, len(level))
+            return {"wins": wins.astype(np.int64), "strength": np.exp(level)}
+        step = _newton_step(group, unexpected * (1 - upset), (1 - pull**2) / 2, surplus)
         reach = 2 * np.abs(step).max()
         level += step * np.log1p(reach) / reach
     raise ArithmeticError(f"Win strengths did not settle in {MAX_STEPS} steps")
 
 
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
-) -> np.ndarray:
-    """Solve `multiply(x) = target` closely enough for a Newton step."""
-    solution, residual = np.zeros_like(target), target.copy()
+def _newton_step(group: ResultGroup, variance: np.ndarray, prior: np.ndarray, surplus: np.ndarray) -> np.ndarray:
+    """The change that would cancel the surplus if the fit were quadratic, found by conjugate gradients."""
+    diagonal = group.per_team(variance, variance) + prior
+    step, residual = np.zeros_like(surplus), surplus.copy()
     direction = residual / diagonal
     error = first_error = residual @ direction
-    for _ in range(len(target)):
-        image = multiply(direction)
-        length = error / (direction @ image)
-        solution += length * direction
-        residual -= length * image
+    for _ in range(len(surplus)):
+        flow = variance * (direction[group.winner] - direction[group.loser])
+        response = group.per_team(flow, -flow) + prior * direction
+        length = error / (direction @ response)
+        step += length * direction
+        residual -= length * response
         previous, error = error, residual @ (residual / diagonal)
         if error <= 1e-8 * first_error:
             break
         direction = residual / diagonal + error / previous * direction
-    return solution
+    return step
 
 
 def _fit_by_joins(results: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.core.workspace import output_folder
-from courtcast.models.recalibration import correction_steps, recalibrate
+from courtcast.models.recalibration import apply_corrections, correction_steps, recalibrate
 from courtcast.operators import comparison, evaluation, runs
 from courtcast.sources.stored import store
 from courtcast.sources.tables import read_table, read_tables
@@ -72,3 +72,10 @@ def probability_recalibration(spark: SparkSession, tables_dir: str, output_dir:
     calibrated = recalibrate(prediction_game_scores(spark, tables_dir))
     store(correction_steps(calibrated), f"{output_folder(spark, output_dir)}/corrections")
     return calibrated
+
+
+def recalibrated_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored prediction beside its corrected value, also for matchups that were never played."""
+    predictions, games = read_tables(spark, tables_dir, "stored_predictions", "tourney_games")
+    calibrated = recalibrate(evaluation.prediction_game_scores(predictions, games))
+    return apply_corrections(predictions, correction_steps(calibrated))

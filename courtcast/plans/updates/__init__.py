@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtcast.core.seasons import newest_season
 from courtcast.core.workspace import output_folder
 from courtcast.incremental.features import FeatureStore
 from courtcast.incremental.games import arrival_deliveries, upsert_games
@@ -14,7 +15,7 @@ from courtcast.operators.elo import elo_ratings
 from courtcast.operators.form import LATE_SEASON_AFTER_DAY
 from courtcast.operators.games import GAME_KEY, scored_sides, with_late_flag
 from courtcast.sources.stored import StoredTable
-from courtcast.sources.tables import TEAM_SEASON, FeatureInputs, newest_season, read_table
+from courtcast.sources.tables import TEAM_SEASON, FeatureInputs, read_table
 
 
 def _table(spark: SparkSession, output_dir: str | None, name: str) -> StoredTable:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from courtcast.core import files
+from courtcast.core.seasons import seasons_of
 from courtcast.core.workspace import checkpoint, empty_frame
-from courtcast.sources.tables import seasons_of
 
 
 class CommitLog:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtcast.core import files
 from courtcast.core.workspace import concurrently
+from courtcast.sources.stored import StoredTable
 
 # Field goals made and attempted, three-pointers made, free throws attempted, offensive and defensive
 # rebounds, turnovers.
@@ -79,11 +80,17 @@ def schema_of(table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read `<folder>/<table>.parquet` with its declared columns and types; absent optional ones are null."""
-    path = f"{folder}/{table}.parquet"
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"No table at {path}")
-    stored = spark.read.parquet(path)
+    """Read `<folder>/<table>.parquet`, or else the stored table that ingesting leaves at `<folder>/<table>`.
+
+    The result has the declared columns and types; absent optional ones are null.
+    """
+    path, ingested = f"{folder}/{table}.parquet", StoredTable(spark, f"{folder}/{table}")
+    if files.exists(spark, path):
+        stored = spark.read.parquet(path)
+    elif ingested.exists():
+        stored = ingested.read()
+    else:
+        raise FileNotFoundError(f"No table {table} in {folder}")
     present, declared = stored.columns, COLUMN_TYPES[table]
     require_columns(present, declared.keys() - OPTIONAL_COLUMNS, path)
     return stored.selectExpr(
@@ -109,7 +116,7 @@ class FeatureInputs(NamedTuple):
 
     def check_columns(self) -> None:
         for name, table in zip(self._fields, self):
-            require_columns(table.columns, COLUMN_TYPES[name], name)
+            require_columns(table.columns, COLUMN_TYPES[name].keys() - OPTIONAL_COLUMNS, name)
 
     def where(self, condition: Column) -> FeatureInputs:
         return FeatureInputs(*(table.where(condition) for table in self))
@@ -122,12 +129,3 @@ class FeatureInputs(NamedTuple):
             bracket_entries=self.bracket_entries.where(other_season),
             ordinal_rankings=self.ordinal_rankings.where(other_season | (F.col("ranking_day_num") <= day)),
         )
-
-
-def seasons_of(rows: DataFrame) -> list[int]:
-    """The seasons that occur in `rows`, in order. A season is a year, so the list stays short."""
-    return sorted(row.season for row in rows.select("season").distinct().collect())
-
-
-def newest_season(rows: DataFrame) -> int | None:
-    return rows.agg(F.max("season")).first()[0]

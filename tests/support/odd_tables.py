@@ -18,10 +18,12 @@ LEAGUES = {
     "solo": ([[31, 32]], [2022]),
 }
 CODES = ["W01", "X16a", "y08", " x03 (was X11)", "7", "Z–04", "-2.5", "W\r9", "TBD", "", None, "٣"]
-CONFERENCES = ["east", "east", "east", "west", "west", "East", "west ", 'big, "old"\\ one', "two\nlines", "a\rb\r\n", "", None]
+CONFERENCES = [*["east"] * 3, *["west"] * 2, "East", "west ", 'big, "old"\\ one', "two\nlines", "a\rb\r\n", "", None]
 NOTES = [None, None, "", " padded ", 'a, "quoted" one', "back\\slash", "üß 試", "line\nbreak", "#hash", "x" * 5000]
-MALFORMED_IDS = [None, "", "ID", "2024_1", "2024_1_2_3", "2024__2", "2024_1.0_2", "2024_a_2", "2024_1_2\n",
-                 "2024_\t1_2", f"2024_{10**18}_2", "2024_+-1_2", "2024_٣_2"]
+MALFORMED_IDS = [
+    *(None, "", "ID", "2024_1", "2024_1_2_3", "2024__2", "2024_1.0_2", "2024_a_2"),
+    *("2024_1_2\n", "2024_\t1_2", f"2024_{10**18}_2", "2024_+-1_2", "2024_٣_2"),
+]
 UNUSUAL_IDS = [" 2024 _ +3_ 004 ", "2024_-3_21", "2024_3_3", "1999_3_4", "2024_3_999", f"2024_3_{BIG}"]
 
 ARCHIVED = b"ID,Pred\n1_2_3,0.25\n1_2_4,0.5\n"
@@ -102,7 +104,7 @@ def _regular_games(rng: random.Random) -> list[dict]:
         other_winner = {"w_team_id": game["l_team_id"], "l_team_id": game["w_team_id"]}
         if game["season"] > 2020:
             games.append({**game, **rng.choice([{}, {}, {"w_score": 99}, other_winner])})
-    games += named("regular_games", [(None, "M", 2024, 131, 3, 70 + margin, 4, 69) for margin in range(8)])
+    games += named("regular_games", [(None, "M", 2024, 27, 3, 70 + margin, 4, 69) for margin in range(8)])
     games += named("regular_games", [(None, "M", 2022, 5, 3, None, 4, 60), (None, "unscored", 2024, 120, 71, None, 72)])
     games += named("regular_games", [(None, "M", 2024, 132, 77, 60, 77, 50), (None, "fresh", 2024, 110, 81, 9, 82, 8)])
     return _numbered(rng, games, "game_seq")

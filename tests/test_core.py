@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtcast.core.components import component_roots
+from courtcast.core.files import lies_in
 from courtcast.core.joins import byte_size, lookup
 from courtcast.core.ordering import latest, number_rows, rank_rows
 from courtcast.core.workspace import concurrently, scratch_folder, shared_folder, small_frame, stage
@@ -30,6 +31,14 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert all(configured in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_the_setting_wins_over_another_checkpoint_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    folder = shared_folder(spark)
+    assert spark.conf.get("spark.checkpoint.dir") in folder
+    assert shared_folder(spark) == folder
+    assert lies_in(spark, folder, f"file://{spark.conf.get('spark.checkpoint.dir')}/")
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -76,10 +85,10 @@ def test_numbering_across_partitions_equals_a_window(spark, skewed):
 
 
 def test_ranking_across_partitions_shares_places(spark, skewed):
-    rows = skewed.select("id", "key", F.pmod("noise", F.lit(3)).alias("value"))
+    rows = skewed.select("id", "key", F.pmod("noise", F.when(F.col("key") == 0, 4000).otherwise(3)).alias("value"))
     expected = rows.withColumn("place", F.rank().over(Window.partitionBy("key").orderBy("value")))
     with settings(spark, SPREAD_OUT):
-        assert_same_rows(rank_rows(rows, ["key"], "value", "id", "place"), expected)
+        assert_same_rows(rank_rows(rows, ["key"], "value", "place"), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

@@ -93,8 +93,8 @@ def test_late_results_are_replayed(spark, tables_dir):
             on_time.append(game)
         elif is_rated(game):
             late_sides += [(game["league"], game["season"], game[side]) for side in ("w_team_id", "l_team_id")]
-    provisional = elo_by_hand(on_time).ratings
-    expected = [(*key, provisional.get(key), late_sides.count(key), elo) for key, elo in elo_by_hand(games).ratings.items()]
+    provisional, final = elo_by_hand(on_time).ratings, elo_by_hand(games).ratings
+    expected = [(*key, provisional.get(key), late_sides.count(key), elo) for key, elo in final.items()]
     assert late_sides
     assert_same_rows(updates.elo_late_result_replay(spark, tables_dir), expected)
 

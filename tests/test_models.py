@@ -8,8 +8,9 @@ from courtcast.core.workspace import checkpoint, small_frame
 from courtcast.models import explain, linear, validation
 from courtcast.models.boosting import PRIMARY, SECONDARY
 from courtcast.models.ensemble import Ensemble, ForecastSettings
-from courtcast.models.recalibration import apply_corrections
+from courtcast.models.recalibration import apply_corrections, recalibrate
 from courtcast.operators import pairs
+from courtcast.operators.evaluation import prediction_game_scores
 from courtcast.operators.pairs import DIFFERENCES, MODEL_FEATURES
 from courtcast.plans import features, forecasts, predictions
 from courtcast.plans.forecasts import PREVIEW
@@ -77,18 +78,19 @@ def test_without_games_every_forecast_is_even(spark, training_set, requests):
 
 def test_contributions_add_up_to_the_forecast(ensemble, requests):
     explained = explain.explain_predictions(requests, ensemble, ["row_seq"])
-    totals = explained.groupBy("row_seq", "base_pred", "unclipped_pred").agg(F.sum("contribution"), F.count("*")).collect()
-    assert len(totals) == requests.count()
-    assert all(base + added == pytest.approx(pred, abs=1e-9) and parts == 22 for _, base, pred, added, parts in totals)
+    totals = explained.groupBy("row_seq", "base_pred", "unclipped_pred").agg(F.sum("contribution"), F.count("*"))
+    assert totals.count() == requests.count()
+    for _, base, pred, added, parts in totals.collect():
+        assert (base + added, parts) == (pytest.approx(pred, abs=1e-9), 22)
 
 
 def test_only_the_deciding_feature_gets_credit(spark, training_set, requests):
     only_seeds = training_set.withColumns({name: F.lit(0.0) for name in MODEL_FEATURES if name != "seed"})
     ensemble = Ensemble.fit(only_seeds, BRIEF)
-    ranked = ["seed", *sorted(set(MODEL_FEATURES) - {"seed"})]
+    ranked = list(enumerate(["seed", *sorted(set(MODEL_FEATURES) - {"seed"})], 1))
     assert_same_rows(
         explain.feature_importance(spark, ensemble),
-        [(model, name, float(name == "seed"), place) for model in ensemble.by_model() for place, name in enumerate(ranked, 1)],
+        [(model, name, float(name == "seed"), place) for model in ensemble.by_model() for place, name in ranked],
     )
     credited = explain.explain_predictions(requests, ensemble, ["row_seq"]).where("contribution != 0")
     assert_same_rows(credited.select("feature_name").distinct(), [("seed",)])
@@ -138,8 +140,8 @@ def test_logistic_baseline_reaches_the_exact_optimum(spark, request, folder):
         miss = 1 / (1 + np.exp(x @ weights))
         curvature = x.T * (miss * (1 - miss)) @ x / len(x) + 0.01 * np.eye(len(weights))
         weights += np.linalg.solve(curvature, miss @ x / len(x) - 0.01 * weights)
-    expected = games[newest].assign(p=1 / (1 + np.exp(-values[newest] @ weights)))
-    assert_same_rows(linear.logistic_baseline(rows), expected[["game_seq", "season", "p"]].itertuples(index=False), 1e-6)
+    expected = games.loc[newest, ["game_seq", "season"]].assign(p=1 / (1 + np.exp(-values[newest] @ weights)))
+    assert_same_rows(linear.logistic_baseline(rows), expected.itertuples(index=False), 1e-6)
 
 
 def test_logistic_baseline_without_history_is_even(tournaments, profiles):
@@ -161,12 +163,25 @@ def test_recalibration_is_the_best_monotone_fit(spark, sql_over, tables_dir, tmp
             lowest = [((wins[at + 1 :] - wins[i]) / (games[at + 1 :] - games[i])).min() for i in range(at + 1)]
             expected.append((*point, float(max(lowest))))
     with settings(spark, SPREAD_OUT):
-        calibrated = predictions.probability_recalibration(spark, tables_dir, str(tmp_path))
-        assert_same_rows(calibrated, expected)
+        assert_same_rows(recalibrate(predictions.prediction_game_scores(spark, tables_dir), task_points=5), expected)
+    calibrated = predictions.probability_recalibration(spark, tables_dir, str(tmp_path))
+    assert_same_rows(calibrated, expected)
     steps = StoredTable(spark, f"{tmp_path}/corrections").read()
     assert_same_rows(apply_corrections(calibrated.drop("calibrated"), steps), expected)
 
 
+def test_corrected_runs_score_no_worse_than_the_stated_ones(spark, odd_dir):
+    stated, games = (read_table(spark, odd_dir, table) for table in ("stored_predictions", "tourney_games"))
+    corrected = predictions.recalibrated_predictions(spark, odd_dir)
+    assert_same_rows(corrected.select("row_seq"), stated.select("row_seq"))
+    before, after = (
+        dict(prediction_game_scores(rows, games).groupBy("run_id").avg("squared_error").collect())
+        for rows in (stated, corrected.withColumn("pred", F.col("calibrated")))
+    )
+    assert after.keys() == before.keys()
+    assert all(after[run] <= before[run] for run in before)
+
+
 def test_corrections_extend_to_unseen_probabilities(spark):
     steps = small_frame(spark, [(1, 0.2, 0.1), (1, 0.6, 0.8)], "run_id bigint, from_pred double, calibrated double")
     stated = [(1, 0.0), (1, 0.59), (1, 1.0), (1, 1.5), (1, None), (2, 0.5)]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from courtcast.operators import elo
 from courtcast.operators.elo import EloSettings, ReplayLimits
+from courtcast.operators.schedule import adjusted_net_rating
+from courtcast.operators.season_fits import FitLimits
 from courtcast.operators.win_strength import win_strength_ratings
 from courtcast.plans import ratings
 from courtcast.plans.definitions import definition
@@ -54,7 +56,8 @@ def test_ratings_of_any_games(spark, games):
 
 def test_settings_apply_and_skipped_games_are_quarantined(spark, odd_dir, tmp_path):
     games, chosen = table_rows(odd_dir, "regular_games"), EloSettings(32, 60, 1000, 0.5)
-    assert_same_rows(ratings.elo_ratings(spark, odd_dir, str(tmp_path), chosen), elo_by_hand(games, **asdict(chosen)).rows())
+    expected = elo_by_hand(games, **asdict(chosen)).rows()
+    assert_same_rows(ratings.elo_ratings(spark, odd_dir, str(tmp_path), chosen), expected)
     quarantine = StoredTable(spark, f"{tmp_path}/unrated_games").read()
     assert_same_rows(quarantine.select("game_seq"), [(game["game_seq"],) for game in games if not is_rated(game)])
 
@@ -85,7 +88,8 @@ def test_opening_ratings_continue_a_history(spark, limits):
     carried = [("A", team, EloSettings().carried(value)) for *key, team, value in whole if key == ["A", 2021]]
     opening = spark.createDataFrame(carried, "league string, team_id bigint, elo double")
     newest = frame(spark, "regular_games", UNEVEN_POOLS).where("league = 'A' and season = 2022")
-    assert_same_rows(elo.elo_ratings(newest, opening=opening, limits=limits), [r for r in whole if r[:2] == ("A", 2022)])
+    expected = [row for row in whole if row[:2] == ("A", 2022)]
+    assert_same_rows(elo.elo_ratings(newest, opening=opening, limits=limits), expected)
 
 
 def test_parameter_sweep(spark, tables_dir):
@@ -98,6 +102,11 @@ def test_parameter_sweep(spark, tables_dir):
     assert_same_rows(ratings.elo_parameter_sweep(spark, tables_dir), expected)
 
 
+def test_adjusted_ratings_by_pool_and_by_joins(spark, sql_over, odd_dir):
+    adjusted = adjusted_net_rating(read_table(spark, odd_dir, "regular_games"), limits=FitLimits(0, 12))
+    sql_over(odd_dir).check(adjusted, definition("adjusted_net_rating"))
+
+
 def assert_strengths_balance(fitted, games):
     teams = {(row.league, row.season, row.team_id): row for row in fitted.collect()}
     played, won, expected_wins = Counter(), Counter(), Counter()
@@ -119,10 +128,11 @@ def test_win_strengths_solve_their_equations(spark, tables_dir):
 
 
 def test_win_strengths_of_a_one_sided_rivalry_and_a_chain(spark):
-    games = [(n, "A", 2020, 1, 1, None, 2) for n in range(5000)] + [(n, "A", 2020, 1, n, None, n + 1) for n in range(300)]
+    games = [(n, "A", 2020, 1, 1, None, 2) for n in range(5000)]
+    games += [(n, "A", 2020, 1, n, None, n + 1) for n in range(300)]
     assert_strengths_balance(win_strength_ratings(frame(spark, "regular_games", games)), named("regular_games", games))
 
 
 def test_win_strengths_of_oversized_pools_are_fitted_by_joins(spark):
-    fitted = win_strength_ratings(frame(spark, "regular_games", UNEVEN_POOLS), task_results=2)
+    fitted = win_strength_ratings(frame(spark, "regular_games", UNEVEN_POOLS), FitLimits(0, 2))
     assert_strengths_balance(fitted, named("regular_games", UNEVEN_POOLS))

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from courtcast import plans
+from courtcast.operators.form import pregame_form
 from courtcast.plans.definitions import definition, dependencies, standalone
+from courtcast.sources.tables import read_table
 from tests.support.frames import SqlResults
 
 QUERIES = [
@@ -21,6 +23,11 @@ def test_query_matches_its_definition(spark, sql_over, tables_dir, query):
     sql_over(tables_dir).check(query(spark, tables_dir), definition(query.__name__))
 
 
+def test_pregame_form_of_crowded_teams(spark, sql_over, odd_dir):
+    form = pregame_form(read_table(spark, odd_dir, "regular_games"), window_rows=6)
+    sql_over(odd_dir).check(form, definition("pregame_form"))
+
+
 def test_dependencies_come_before_their_users():
     order = dependencies(definition("team_features"))
     assert order.index("scored_games") < order.index("elo_ratings") < order.index("season_context")

@@ -27,8 +27,13 @@ CONFERENCES = [
     (4, "M", 2022, 1101, "east"),
     (5, "M", 2022, 1102, "east"),
 ]
-RANKS = [("M", 2020, day, "S", team, rank) for day, team, rank in
-         [(102, 1101, 99), (103, 1101, 20), (133, 1101, 10), (120, 1102, 40)]]
+RANKS = [
+    ("M", 2020, 102, "S", 1101, 99),
+    ("M", 2020, 103, "S", 1101, 20),
+    ("M", 2020, 133, "S", 1101, 10),
+    ("M", 2020, 120, "S", 1102, 40),
+]
+TOURNAMENT = [(1, "M", 2020, 136, 1101, 70, 1102, 60), (2, "M", 2020, 138, 1101, 70, 1999, 60)]
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +100,7 @@ def test_lookups_fall_back_to_defaults(features):
 
 
 def test_an_unknown_team_zeroes_the_row_before_it_is_mirrored(spark, features):
-    games = frame(spark, "tourney_games", [(1, "M", 2020, 136, 1101, 1, 1102, 0), (2, "M", 2020, 138, 1101, 1, 1999, 0)])
+    games = frame(spark, "tourney_games", TOURNAMENT)
     rows = mirrored(training_pairs(games, team_profiles(features)))
     assert_same_rows(
         rows.select("game_seq", "label", "avg_score", "seed", "elo", "elo_ratio", "seed_product"),
