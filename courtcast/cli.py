@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +14,7 @@ from courtcast.models.boosting import PRIMARY
 from courtcast.models.ensemble import ForecastSettings
 from courtcast.models.store import UnusableStoreError
 from courtcast.operators.comparison import COMPARED
-from courtcast.session import build_session
+from courtcast.session import SINGLE_MACHINE_SETTINGS, build_session
 from courtcast.sources.stored import store
 from courtcast.sources.tables import MissingColumnError, read_table
 
@@ -64,9 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--single-file", action="store_true", help="write one file instead of a folder of parts")
 
     parser = argparse.ArgumentParser(prog="courtcast", description="Tournament forecasts on Spark.")
+    parser.add_argument("--local", action="store_true", help="run on this machine, with settings for small data")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name, run, paths, *shared) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, paths: list[str], *shared) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         for path in paths:
             added.add_argument(path, required=True, metavar="PATH")
@@ -86,8 +87,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print its report as a line of JSON, and return the exit code."""
     args = _parser().parse_args(arguments)
+    spark = build_session("local[*]", SINGLE_MACHINE_SETTINGS) if args.local else build_session()
     try:
-        report = args.run(build_session(), args)
+        report = args.run(spark, args)
     except (FileNotFoundError, MissingColumnError, UnusableStoreError) as error:
         print(f"courtcast: {error}", file=sys.stderr)
         return 2

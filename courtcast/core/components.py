@@ -1,35 +1,75 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
-links never grows, and even a long chain settles in a logarithmic number of steps in practice.
+links never grows, and even a long chain settles in a logarithmic number of steps in practice. Before the first step,
+each task contracts its own range of links into stars. Where related nodes have similar ids, that leaves about one
+link per node and little to do; where they do not, it merely saves less.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup, lookup_table
 from courtcast.core.workspace import stage
 
+# Arrow batches, of 10,000 links by default, that a task contracts at a time.
+_BATCHES_PER_CHUNK = 100
+
 
 def component_roots(links: DataFrame, scope: Sequence[str], one: str, other: str) -> DataFrame:
-    """Give every `node` with a link to another node the lowest id it is connected to, as `root`.
+    """Give every `node` the lowest id it is connected to, as `root`. The roots themselves get no row.
 
     Each value of the `scope` columns is a separate graph.
     """
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     edges = links.where(F.col(one) != F.col(other)).select(*scope, *ends).distinct()
+    edges = edges.orderBy(*scope, "low", "high").mapInArrow(_contract_chunks, edges.schema)
     while True:
         edges = stage(edges)
         nodes = lookup_table(_neighbourhoods(edges, scope))
         if nodes.where("unsettled").isEmpty():
-            return _neighbourhoods(edges, scope).select(*scope, "node", F.col("lowest").alias("root"))
+            return edges.withColumnsRenamed({"high": "node", "low": "root"})
         edges = _small_star(_large_star(edges, nodes, scope), scope)
 
 
+def _contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        yield from _as_stars(pa.Table.from_batches(chunk)).to_batches()
+
+
+def _as_stars(edges: pa.Table) -> pa.Table:
+    """Links that connect the same nodes as the sorted `edges`, each leading straight to the lowest in reach."""
+    scope = edges.drop_columns(["high", "low"])
+    starts_graph = np.zeros(len(edges), bool)
+    for column in scope.columns:
+        starts_graph[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy()
+    ids = np.column_stack([edges["high"].to_numpy(), edges["low"].to_numpy()]).ravel()
+    keys = np.cumsum(starts_graph).repeat(2) * len(ids) + np.unique(ids, return_inverse=True)[1]
+    _, mention, ends = np.unique(keys, return_index=True, return_inverse=True)
+    node = ids[mention]
+    root = node[_lowest_connected(ends.reshape(-1, 2), len(node))]
+    return scope.take(mention // 2).append_column("high", [node]).append_column("low", [root]).filter(node != root)
+
+
+def _lowest_connected(links: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest number that each is connected to."""
+    root = np.arange(nodes)
+    while (links := links[links[:, 0] != links[:, 1]]).size:
+        np.minimum.at(root, links.max(axis=1), links.min(axis=1))
+        while not np.array_equal(root, onward := root[root]):
+            root = onward
+        links = root[links]
+    return root
+
+
 def _neighbourhoods(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Per node, the lowest id among it and its neighbours, and whether it is still no centre or leaf of a star."""
     ends = edges.select(*scope, F.explode(F.array("high", "low")).alias("node"), "low")

@@ -78,6 +78,8 @@ def publish_single_file(spark: SparkSession, path: str, write_folder: Callable[[
     try:
         write_folder(draft)
         (part,) = (name for name in list_names(spark, draft) if name.startswith("part-"))
+        # A local checksum file would move along, and make the result unreadable once another tool edits it.
+        system.delete(_locate(spark, f"{draft}/.{part}.crc")[1], False)
         hadoop = spark._jvm.org.apache.hadoop.fs
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ def split_hot(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFra
     return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
 
 
+def merge_columns(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The full outer join of narrow tables with unique keys, as one aggregate in place of a chain of sorted joins."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
+
+
 def with_prefix(table: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Prefix all columns but `keep`, to join the same table once for each side of a game."""
     return table.toDF(*(name if name in keep else prefix + name for name in table.columns))

@@ -37,8 +37,10 @@ def upsert_games(table: StoredTable, deliveries: Mapping[str, DataFrame]) -> Non
 
 def _newest_reports(reports: DataFrame) -> DataFrame:
     reported = [name for name in reports.columns if name not in (*GAME_KEY, "first_game_seq")]
-    newest = (F.max_by(name, "game_seq").alias(name) for name in reported)
-    return reports.groupBy(*GAME_KEY).agg(*newest, F.min("first_game_seq").alias("first_game_seq"))
+    games = reports.groupBy(*GAME_KEY).agg(
+        F.max_by(F.struct(*reported), "game_seq").alias("newest"), F.min("first_game_seq").alias("first_game_seq")
+    )
+    return games.select(*GAME_KEY, "newest.*", "first_game_seq")
 
 
 def append_new_reports(table: StoredTable, reports: DataFrame, delivery: str) -> None:

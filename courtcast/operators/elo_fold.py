@@ -6,7 +6,7 @@ ratings of one group at a time, never its games.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,7 +50,7 @@ class _Ladder:
         self.settings = settings
         self.ratings: dict[int, float] = {}
 
-    def advance(self, events: Sequence[tuple]) -> tuple[list[float], dict[int, dict[int, float]]]:
+    def advance(self, events: Iterable[tuple]) -> tuple[list[float], dict[int, dict[int, float]]]:
         """Returns both ratings before each game, and the full table at each event that ends a season."""
         ratings, settings = self.ratings, self.settings
         k, home_advantage, initial = settings.k, settings.home_advantage, settings.initial
@@ -58,8 +58,8 @@ class _Ladder:
         for position, (kind, team, opponent, venue, margin_factor, variant, elo) in enumerate(events):
             if kind == GAME:
                 winner, loser = ratings.get(team, initial), ratings.get(opponent, initial)
-                odds = 10 ** ((winner - loser + venue * home_advantage) / ELO_SCALE)
-                stake = k * margin_factor / (1 + odds)
+                odds = 10.0 ** ((winner - loser + venue * home_advantage) / ELO_SCALE)
+                stake = k * margin_factor / (1.0 + odds)
                 ratings[team], ratings[opponent] = winner + stake, loser - stake
                 before += winner, loser
             elif kind == OPENING:
@@ -75,9 +75,9 @@ class _Ladder:
 def _steps(batches: Iterator[pa.RecordBatch], variants: Sequence[EloSettings]) -> Iterator[tuple]:
     ladders = [_Ladder(variant, settings) for variant, settings in enumerate(variants)]
     for batch in batches:
-        events = list(zip(*(batch[name].fill_null(0).to_numpy().tolist() for name in EVENT_COLUMNS)))
+        columns = [batch[name].fill_null(0).to_numpy().tolist() for name in EVENT_COLUMNS]
         for ladder in ladders:
-            yield batch, ladder.variant, *ladder.advance(events)
+            yield batch, ladder.variant, *ladder.advance(zip(*columns))
 
 
 def _extended(rows: pa.RecordBatch, variant: int, **columns: np.ndarray) -> pa.RecordBatch:

@@ -28,7 +28,8 @@ from courtcast.operators.games import is_scored, winning_margin
 from courtcast.operators.pools import rating_pools
 
 _GAMES_PER_TASK = 2_000_000
-_GROUP = ["league", "pool_id"]
+# The number comes first because Spark sorts fastest on a leading key that tells the groups apart.
+_GROUP = ["pool_id", "league"]
 _OPENING_SCHEMA = "league string, variant int, team_id bigint, elo double"
 
 
@@ -97,7 +98,8 @@ class Replay:
 
     def _run(self, as_log: bool) -> DataFrame:
         if not self._needs_pools:
-            return self._fold(_Work(*(part.withColumn("pool_id", F.lit(0)) for part in self._work)), as_log)
+            by_league = _Work(*(part.withColumn("pool_id", F.xxhash64("league")) for part in self._work))
+            return self._fold(by_league, as_log)
         work = _by_pool(self._work)
         oversized = F.col("pool_games") > self._limits.pool_games
         if not self._may_need_spans or work.season_ends.where(oversized).isEmpty():

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtcast.core.joins import merge_columns
 from courtcast.core.workspace import checkpoint, concurrently
 from courtcast.operators.conferences import conference_members, with_conference_rating
 from courtcast.operators.elo import elo_ratings
@@ -38,21 +39,17 @@ def team_features(inputs: FeatureInputs, ratings: DataFrame | None = None) -> Da
     """
     inputs.check_columns()
     games = inputs.regular_games
-
-    def rated_context() -> tuple[DataFrame, DataFrame]:
-        rated = checkpoint(elo_ratings(games)) if ratings is None else ratings
-        members = with_conference_rating(conference_members(inputs.team_conferences), rated)
-        return rated, members.withColumn("listed", F.lit(True))
-
-    def statistics() -> DataFrame:
-        return checkpoint(stats_from_totals(season_totals(games, *late_record()), "late_win_rate"))
-
-    def closing_ranks() -> DataFrame:
-        return checkpoint(ranking_consensus(inputs.ordinal_rankings))
-
-    (rated, context), features, consensus = concurrently(games.sparkSession, [rated_context, statistics, closing_ranks])
-    for source in (seed_numbers(inputs.bracket_entries), rated, context, consensus):
-        features = features.join(source, TEAM_SEASON, "left")
+    # None of these needs another, so they keep the cluster busy while the ratings go through their steps.
+    summaries = [
+        lambda: checkpoint(elo_ratings(games)) if ratings is None else ratings,
+        lambda: checkpoint(stats_from_totals(season_totals(games, *late_record()), "late_win_rate")),
+        lambda: checkpoint(ranking_consensus(inputs.ordinal_rankings).drop("rank_count")),
+        lambda: checkpoint(conference_members(inputs.team_conferences)),
+        lambda: checkpoint(seed_numbers(inputs.bracket_entries).drop("line_code")),
+    ]
+    rated, stats, consensus, members, seeds = concurrently(games.sparkSession, summaries)
+    context = with_conference_rating(members, rated).drop("conf_abbrev").withColumn("listed", F.lit(True))
+    features = stats.join(merge_columns([seeds, rated, context, consensus], TEAM_SEASON), TEAM_SEASON, "left")
     features = features.withColumn("late_win_rate", F.when(F.col("listed"), F.col("late_win_rate")))
     return features.select(*TEAM_SEASON, *STAT_COLUMNS, *DEFAULTS).fillna(DEFAULTS)
 

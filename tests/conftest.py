@@ -14,6 +14,7 @@ from tests.support.odd_tables import odd_tables
 def spark(tmp_path_factory):
     settings = {
         **SINGLE_MACHINE_SETTINGS,
+        "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

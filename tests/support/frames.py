@@ -94,6 +94,12 @@ class SqlResults:
         assert_same_rows(actual, expected.fetchall())
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that was really run."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changes}
@@ -114,3 +120,11 @@ SPREAD_OUT = {
     "spark.sql.files.openCostInBytes": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
 }
+
+# A few kilobytes count as too large to broadcast, and as a skewed partition.
+LOW_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}

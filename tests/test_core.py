@@ -10,7 +10,7 @@ from courtcast.core.files import lies_in
 from courtcast.core.joins import byte_size, lookup
 from courtcast.core.ordering import latest, number_rows, rank_rows
 from courtcast.core.workspace import concurrently, scratch_folder, shared_folder, small_frame, stage
-from tests.support.frames import SPREAD_OUT, assert_same_rows, settings
+from tests.support.frames import LOW_SKEW_LIMITS, SPREAD_OUT, assert_same_rows, final_plan, settings
 
 
 @pytest.fixture
@@ -20,11 +20,6 @@ def skewed(spark):
     return spark.range(0, 30_000, 1, 24).select("id", key.alias("key"), F.xxhash64("id").alias("noise"))
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 def test_scratch_space_lies_in_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert configured in scratch_folder(spark, "trial")
@@ -61,13 +56,7 @@ def test_a_small_lookup_table_is_broadcast(skewed):
 
 
 def test_a_large_lookup_table_is_shuffled_and_the_hot_key_split(spark, skewed):
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "100",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, limits):
+    with settings(spark, LOW_SKEW_LIMITS):
         plan = final_plan(lookup(skewed, skewed.groupBy("key").count(), ["key"]))
     assert "skew=true" in plan
     assert "Broadcast" not in plan
@@ -91,11 +80,13 @@ def test_ranking_across_partitions_shares_places(spark, skewed):
         assert_same_rows(rank_rows(rows, ["key"], "value", "place"), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("layout", [{}, SPREAD_OUT], ids=["one task", "many tasks"])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, layout):
     chain = random.Random(1).sample(range(-500, 500), 400)
     links = [("chain", a, b) for a, b in zip(chain, chain[1:])]
-    links += [("star", 2**62, leaf) for leaf in range(50)] + [("star", 70, 71), ("star", 71, 70), ("loop", 1, 1)]
+    links += [("star", 2**62 + 1, leaf) for leaf in range(50)] + [("star", 70, 71), ("star", 71, 70), ("loop", 1, 1)]
     expected = [("chain", node, min(chain)) for node in chain]
-    expected += [("star", node, 0) for node in [*range(50), 2**62]] + [("star", 70, 70), ("star", 71, 70)]
+    expected += [("star", node, 0) for node in [*range(50), 2**62 + 1]] + [("star", 70, 70), ("star", 71, 70)]
     graph = small_frame(spark, links, "name string, a bigint, b bigint")
-    assert_same_rows(component_roots(graph, ["name"], "a", "b"), expected)
+    with settings(spark, layout):
+        assert_same_rows(component_roots(graph, ["name"], "a", "b"), [row for row in expected if row[1] != row[2]])

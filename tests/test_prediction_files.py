@@ -84,7 +84,7 @@ def test_a_single_file_replaces_an_older_one(spark, tmp_path):
     for rows in ([(1, 0, "old", 0.1)] * 5, [(9, 0, 'a "b"', None), (2, 0, " 1_2_3 ", 0.1 + 0.2)]):
         write_predictions(frame(spark, "stored_predictions", rows), str(path), ["row_seq"], single_file=True)
     assert path.read_text() == 'ID,Pred\n 1_2_3 ,0.30000000000000004\n"a ""b""",\n'
-    assert not list(path.parent.glob(".draft*"))
+    assert list(path.parent.iterdir()) == [path]
 
 
 def test_a_failed_write_leaves_the_older_output(spark, tmp_path):
