@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import math
 import tempfile
 import threading
@@ -39,7 +40,9 @@ def shared_folder(spark: SparkSession) -> str:
         elif current is None:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="courtcast-"))
+            own_folder = tempfile.TemporaryDirectory(prefix="courtcast-", ignore_cleanup_errors=True)
+            atexit.register(own_folder.cleanup)
+            context.setCheckpointDir(own_folder.name)
         return context.getCheckpointDir()
 
 
