@@ -30,7 +30,7 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Store team features and both models for later scoring."""
-    forecast.run_training(spark, args.data_dir, args.store, _settings(args), args.refresh)
+    forecast.run_training(spark, args.data_dir, args.store, _settings(args))
     return {"store": args.store}
 
 
@@ -75,8 +75,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("forecast", _forecast, ["--data-dir", "--output"], training, writing)
-    train = command("train", _train, ["--data-dir", "--store"], training)
-    train.add_argument("--refresh", action="store_true", help="the data has changed: reuse nothing in the store")
+    command("train", _train, ["--data-dir", "--store"], training)
     command("score", _score, ["--store", "--requests", "--output"], writing)
     command("verify", _verify, ["--generated", "--archived"])
     command("restore", _restore, ["--tables-dir", "--output"])

@@ -34,7 +34,7 @@ def lookup_table(table: DataFrame) -> DataFrame:
     """
     stored = checkpoint(table)
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(stored) if limit > 0 and byte_size(stored) <= limit else stored
+    return F.broadcast(stored) if limit > 0 and byte_size(stored) <= limit else stored.hint("merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

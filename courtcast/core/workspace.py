@@ -59,7 +59,8 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. Suits summaries that are read back whole."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, without which Spark may fail to join the result back to its source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:

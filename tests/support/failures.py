@@ -16,11 +16,11 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_before_commit(path: str, after: int = 0) -> Iterator[None]:
-    """Let `after` commits to the result at `path` through, and raise `Stopped` in place of any later one."""
+    """Let `after` commits at or below `path` through, and raise `Stopped` in place of any later one."""
     commit, attempts = CommitLog.commit, count()
 
     def stop_or_commit(log: CommitLog, *args) -> None:
-        if log.folder == f"{path}/_commits" and next(attempts) >= after:
+        if log.folder.startswith(f"{path}/") and next(attempts) >= after:
             raise Stopped
         commit(log, *args)
 

@@ -10,6 +10,7 @@ from courtcast.core.files import lies_in
 from courtcast.core.joins import byte_size, lookup
 from courtcast.core.ordering import latest, number_rows, rank_rows
 from courtcast.core.workspace import concurrently, scratch_folder, shared_folder, small_frame, stage
+from courtcast.sources.tables import read_table
 from tests.support.frames import LOW_SKEW_LIMITS, SPREAD_OUT, assert_same_rows, final_plan, settings
 
 
@@ -62,6 +63,12 @@ def test_a_large_lookup_table_is_shuffled_and_the_hot_key_split(spark, skewed):
     assert "Broadcast" not in plan
 
 
+def test_a_lookup_works_without_adaptive_execution(spark, small_dir):
+    ranks = read_table(spark, small_dir, "ordinal_rankings")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert lookup(ranks, ranks.groupBy("league").count(), ["league"], "inner").count() == ranks.count()
+
+
 def test_latest_keeps_a_null(spark):
     rows = small_frame(spark, [(1, 5, "old"), (1, 9, None), (2, -1, "only")], "key int, seq bigint, value string")
     assert_same_rows(latest(rows, ["key"], "seq", ["value"]), [(1, None), (2, "only")])

@@ -1,5 +1,6 @@
 """Every query that has a SQL file beside it returns what that file states."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from courtcast import plans
 from courtcast.operators.form import pregame_form
 from courtcast.plans.definitions import definition, dependencies, standalone
 from courtcast.sources.tables import read_table
-from tests.support.frames import SqlResults
+from tests.support.frames import SqlResults, assert_same_rows
 
 QUERIES = [
     query
@@ -18,9 +19,25 @@ QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, tables_dir):
+    """On tables this small a query mostly waits for its next stage, so several are run at a time."""
+
+    def run(query):
+        result = query(spark, tables_dir)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query in QUERIES}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_its_definition(spark, sql_over, tables_dir, query):
-    sql_over(tables_dir).check(query(spark, tables_dir), definition(query.__name__))
+def test_query_matches_its_definition(results, sql_over, tables_dir, query):
+    columns, rows = results[query].result()
+    expected = sql_over(tables_dir).query(definition(query.__name__))
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
 
 
 def test_pregame_form_of_crowded_teams(spark, sql_over, odd_dir):
