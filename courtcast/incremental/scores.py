@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtcast.core.seasons import seasons_of
 from courtcast.core.workspace import checkpoint, concurrently
+from courtcast.functions.numeric import clamp
 from courtcast.operators.evaluation import error_means, score_games
 from courtcast.operators.runs import final_predictions, usable_predictions
 from courtcast.sources.stored import StoredTable
 
+# A matchup id may state any number as its season. Those beyond these years share a folder with the nearer bound.
+EARLIEST_YEAR, LATEST_YEAR = 1900, 2100
+
 
 class ScoreStore:
     """Both inputs are kept, since either may wait for the other and a later prediction replaces a scored one."""
@@ -23,12 +28,22 @@ class ScoreStore:
         """Take in a delivery and score the seasons that it touches again, per run and league."""
         if self.scores.has_merged(delivery):
             return
-        final = checkpoint(final_predictions(usable_predictions(predictions)))
+        arrived = checkpoint(_filed(final_predictions(usable_predictions(predictions))))
         steps = [
-            lambda: seasons_of(final.select("season").union(tourney_games.select("season"))),
-            lambda: self.predictions.merge(final, final_predictions, delivery),
+            lambda: seasons_of(arrived.select("season").union(_filed(tourney_games).select("season"))),
+            lambda: self.predictions.merge(arrived, lambda rows: _filed(final_predictions(_stated(rows))), delivery),
             lambda: self.results.append(tourney_games, delivery),
         ]
-        seasons = concurrently(final.sparkSession, steps)[0]
-        scored = score_games(self.predictions.read(seasons), self.results.read(seasons))
+        years = concurrently(arrived.sparkSession, steps)[0]
+        seasons = [season for season in self.results.seasons() if min(max(season, EARLIEST_YEAR), LATEST_YEAR) in years]
+        scored = score_games(_stated(self.predictions.read(years)), self.results.read(seasons))
         self.scores.replace(scored.groupBy("run_id", "league", "season").agg(*error_means()), seasons, delivery)
+
+
+def _filed(rows: DataFrame) -> DataFrame:
+    season = F.col("season")
+    return rows.withColumns({"stated_season": season, "season": clamp(season, EARLIEST_YEAR, LATEST_YEAR)})
+
+
+def _stated(rows: DataFrame) -> DataFrame:
+    return rows.drop("season").withColumnRenamed("stated_season", "season")

@@ -68,8 +68,8 @@ def _running_form(sides: DataFrame) -> DataFrame:
         F.avg("margin").over(in_order.rowsBetween(-RECENT_GAMES, -1)).alias("last5_avg_margin"),
         (F.col("day_num") - F.lag("day_num").over(in_order)).alias("rest_days"),
     )
-    at_dawn = F.when(~F.col("before.rest_days").eqNullSafe(0), F.col("before"))
-    form = F.last(at_dawn, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    first_of_day = F.when(~F.col("before.rest_days").eqNullSafe(0), F.col("before"))
+    form = F.last(first_of_day, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     with_form = sides.withColumn("before", before).withColumn("form", form)
     return with_form.select("game_seq", "team_id", *LEAGUE_SEASON, "day_num", "form.*")
 

@@ -69,7 +69,9 @@ def archived_files(files: DataFrame) -> DataFrame:
 
 def _contents(files: DataFrame, *keys: str | Column) -> DataFrame:
     rows = F.transform(F.transform("lines", csv_text.raw_fields), _prediction)
-    return _split_files(files).select(*keys, F.md5("file_bytes").alias("md5"), "header", rows.alias("rows"))
+    return _split_files(files).select(
+        *keys, F.md5("file_bytes").alias("md5"), "header", F.array_size("lines").alias("length"), rows.alias("rows")
+    )
 
 
 def _gap(one: Column, other: Column) -> Column:
@@ -77,6 +79,25 @@ def _gap(one: Column, other: Column) -> Column:
     return F.when(one == other, 0.0).otherwise(F.abs(one - other))
 
 
+def _compare_rows(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Replace each generated file's rows by how they differ from the archived ones.
+
+    Rows meet only where both files are equally long, so many short uploads do not each pay for a long archived file.
+    """
+    archived = theirs.select("reference_id", "length", F.col("rows").alias("archived"))
+    # Compressed size says little about parsed size, so the parsed files are never broadcast.
+    paired = ours.join(archived.hint("merge"), ["reference_id", "length"], "left")
+    gaps = F.array_compact(F.zip_with("rows.pred", "archived.pred", _gap))
+    total = F.aggregate("gaps", F.lit(0.0), lambda so_far, gap: so_far + gap)
+    return paired.withColumn("gaps", gaps).select(
+        *ours.drop("rows").columns,
+        (F.col("rows.matchup_id") == F.col("archived.matchup_id")).alias("same_ids"),
+        (F.col("length") - F.array_size("gaps")).alias("missing"),
+        F.array_max("gaps").alias("largest"),
+        F.try_divide(total, F.array_size("gaps")).alias("mean"),
+    )
+
+
 def verify_submissions(generated: DataFrame, archive: DataFrame) -> DataFrame:
     """Check each generated file against the file of `archive` whose file_id is its reference_id.
 
@@ -84,24 +105,22 @@ def verify_submissions(generated: DataFrame, archive: DataFrame) -> DataFrame:
     compared file gets its differences and both checksums.
     """
     ours = _contents(generated.where(F.col("reference_id").isNotNull()), "file_id", "reference_id")
-    theirs = with_prefix(_contents(archive, F.col("file_id").alias("id")), "reference_")
-    header, rows, archived_rows = F.col("header"), F.col("rows"), F.col("reference_rows")
+    theirs = _contents(archive, F.col("file_id").alias("reference_id"))
+    outlines = with_prefix(theirs.drop("rows"), "reference_", ["reference_id"])
+    header = F.col("header")
     complete = F.array_contains(header, ID_HEADER) & F.array_contains(header, PRED_HEADER)
     status = (
         F.when(header.isNull() | F.isnull("reference_header"), "unreadable")
         .when((header != F.col("reference_header")) | ~complete, "column_mismatch")
-        .when(F.array_size(rows) != F.array_size(archived_rows), "row_count_mismatch")
-        .when(rows["matchup_id"] != archived_rows["matchup_id"], "id_mismatch")
+        .when(F.col("length") != F.col("reference_length"), "row_count_mismatch")
+        .when(~F.col("same_ids"), "id_mismatch")
         .otherwise(COMPARED)
     )
-    gaps = F.array_compact(F.zip_with(rows["pred"], archived_rows["pred"], _gap))
-    # Compressed size says little about parsed size, so the parsed files are never broadcast.
-    paired = ours.join(theirs.hint("merge"), "reference_id", "left").withColumns({"status": status, "gaps": gaps})
-    compared, gap_count = F.col("status") == COMPARED, F.array_size("gaps")
-    mean_gap = F.try_divide(F.aggregate("gaps", F.lit(0.0), lambda total, gap: total + gap), gap_count)
-    return paired.select(
+    checked = _compare_rows(ours, theirs).join(outlines, "reference_id", "left").withColumn("status", status)
+    compared = F.col("status") == COMPARED
+    return checked.select(
         *("file_id", "reference_id", "status"),
-        *value_report(compared, F.array_size(rows) - gap_count, F.array_max("gaps"), mean_gap),
+        *value_report(compared, F.col("missing"), F.col("largest"), F.col("mean")),
         F.when(compared, F.col("md5")).alias("generated_md5"),
         F.when(compared, F.col("reference_md5")).alias("reference_md5"),
     )

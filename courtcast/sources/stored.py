@@ -73,6 +73,11 @@ class StoredTable:
         state = self.log.current()
         return state["folders"] if state else []
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current state does not use. They may be deleted while no job works on the table."""
+        written = [name for name in files.list_names(self.spark, self.path) if name.startswith("version=")]
+        return sorted({folder for version in written for folder in self._folders_of(version)} - set(self.folders()))
+
     def seasons(self) -> list[int]:
         return sorted({_season(folder) for folder in self.folders()})
 
@@ -86,7 +91,7 @@ class StoredTable:
         if not wanted:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in wanted)).select(*schema.names)
+        return reader.parquet(*(files.literal_path(f"{self.path}/{name}") for name in wanted)).select(*schema.names)
 
     def replace(self, rows: DataFrame, seasons: Collection[int] | None = None, delivery: str = "") -> None:
         """Let `rows` take the place of the whole table, or of the given seasons."""
@@ -114,15 +119,13 @@ class StoredTable:
         if self.has_merged(delivery):
             return
         version = self.log.new_folder_name()
-        target = f"{self.path}/{version}"
-        if self.by_season:
-            rows.write.partitionBy("season").parquet(target)
-            names = files.list_names(self.spark, target)
-            written = [f"{version}/{name}" for name in names if name.startswith("season=")]
-        else:
-            rows.write.parquet(target)
-            written = [version]
-        self.log.commit({"schema": rows.schema.jsonValue(), "folders": kept + written}, delivery)
+        rows.write.parquet(f"{self.path}/{version}", partitionBy="season" if self.by_season else None)
+        self.log.commit({"schema": rows.schema.jsonValue(), "folders": kept + self._folders_of(version)}, delivery)
+
+    def _folders_of(self, version: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/{version}")
+        seasons = [f"{version}/{name}" for name in names if name.startswith("season=")]
+        return seasons if seasons or self.by_season else [version]
 
 
 def _season(folder: str) -> int:

@@ -86,7 +86,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """
     path, ingested = f"{folder}/{table}.parquet", StoredTable(spark, f"{folder}/{table}")
     if files.exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.parquet(files.literal_path(path))
     elif ingested.exists():
         stored = ingested.read()
     else:

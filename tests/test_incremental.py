@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courtcast.incremental.features import FeatureStore
 from courtcast.incremental.games import arrival_deliveries, upsert_games
 from courtcast.incremental.ratings import rate_new_season, restate_ratings, split_off_newest_season
+from courtcast.incremental.scores import ScoreStore
 from courtcast.incremental.team_stats import merge_team_stats, read_team_stats
 from courtcast.operators.elo import elo_ratings
 from courtcast.plans import updates
@@ -14,12 +15,12 @@ from courtcast.sources.stored import StoredTable
 from courtcast.sources.tables import FeatureInputs, read_table
 from tests.support.by_hand import elo_by_hand, is_rated
 from tests.support.failures import Stopped, stopping_before_commit
-from tests.support.frames import assert_same_rows, table_rows, write_tables
+from tests.support.frames import assert_same_rows, frame, table_rows, write_tables
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, f"{tmp_path}/table", by_season=True)
+    return StoredTable(spark, f"{tmp_path}/my [table]", by_season=True)
 
 
 @pytest.fixture
@@ -40,7 +41,7 @@ def test_replacing_seasons_leaves_the_other_files_alone(table, games):
     snapshot, before = table.read(), table.folders()
     table.replace(games.where("season = 2024 and league = 'M'"), [2023, 2024])
     assert table.seasons() == [2020, 2021, 2022, 2024]
-    assert table.folders()[:3] == before[:3]
+    assert (table.folders()[:3], table.superseded_folders()) == (before[:3], before[3:])
     assert_same_rows(table.read(), games.where("season < 2023 or season = 2024 and league = 'M'"))
     assert_same_rows(snapshot, games)
 
@@ -125,3 +126,13 @@ def test_an_interrupted_refresh_is_completed_by_a_rerun(spark, sql_over, odd_dir
     sql_over(odd_dir).check(store.features.read(), definition("team_features"))
     with pytest.raises(ValueError, match="Later seasons"):
         store.refresh_season(inputs, 2021)
+
+
+def test_implausible_seasons_share_a_folder_and_are_still_scored(spark, tmp_path):
+    store, no_games = ScoreStore(spark, str(tmp_path)), frame(spark, "tourney_games", [])
+    stated = frame(spark, "stored_predictions", [(season, 1, f"{season}_1_2", 0.5) for season in range(5000, 5500)])
+    store.merge(stated, no_games, "predictions")
+    store.merge(stated.limit(0), frame(spark, "tourney_games", [(1, "M", 5003, 140, 1, 70, 2, 60)]), "result")
+    store.merge(frame(spark, "stored_predictions", [(9000, 1, "5003_2_1", 0.0)]), no_games, "correction")
+    assert len(store.predictions.folders()) == 1
+    assert_same_rows(store.scores.read(), [(1, "M", 5003, 1, 0.0, 0.0)])
