@@ -6,6 +6,7 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
     return dict(report.groupBy("table_name").sum("row_count").collect())
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Run a ready-made query over a folder of typed tables and store its result."""
+    return {"row_count": store(args.query(spark, args.tables_dir), args.output).count()}
+
+
+def _named_query(name: str) -> Callable:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"courtcast.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"courtcast.plans has no query {name}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     training = argparse.ArgumentParser(add_help=False)
     training.add_argument("--trees", type=int, default=PRIMARY.trees, help="per model (default %(default)s)")
@@ -80,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     command("verify", _verify, ["--generated", "--archived"])
     command("restore", _restore, ["--tables-dir", "--output"])
     command("ingest", _ingest, ["--data-dir", "--output"])
+    query = command("query", _query, ["--tables-dir", "--output"])
+    query.add_argument("query", type=_named_query, help="module and name, such as ratings.elo_leaderboard")
     return parser
 
 

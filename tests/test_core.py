@@ -80,6 +80,15 @@ def test_numbering_across_partitions_equals_a_window(spark, skewed):
         assert_same_rows(number_rows(skewed, ["key"], [F.desc("noise")], "n").select(*expected.columns), expected)
 
 
+def test_numbers_survive_the_loss_of_all_shuffle_output(spark, skewed):
+    with settings(spark, SPREAD_OUT):
+        numbered = number_rows(skewed.where("id < 2000"), ["key"], ["noise"], "n")
+        before = numbered.collect()
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_same_rows(numbered, before)
+
+
 def test_ranking_across_partitions_shares_places(spark, skewed):
     rows = skewed.select("id", "key", F.pmod("noise", F.when(F.col("key") == 0, 4000).otherwise(3)).alias("value"))
     expected = rows.withColumn("place", F.rank().over(Window.partitionBy("key").orderBy("value")))

@@ -1,4 +1,5 @@
 import math
+import random
 from hashlib import md5
 from itertools import groupby
 from pathlib import Path
@@ -79,6 +80,17 @@ def test_written_runs_keep_order_and_every_digit(spark, odd_dir, tmp_path, singl
     assert (most_parts == 1) == single_file
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+def test_any_text_survives_writing_and_reading(spark, tmp_path, line_breaks):
+    # Garbled text, made up for this test.
+    rng, characters = random.Random(1), f"\"\",\\ \t'a#\0\x1a\x85\ufeff😀{line_breaks}"
+    texts = ["".join(rng.choices(characters, k=rng.randint(1, 5))) for _ in range(3000)]
+    rows = frame(spark, "stored_predictions", [(number, 0, text) for number, text in enumerate(texts)])
+    write_predictions(rows.selectExpr("*", "struct(matchup_id as note) as extras"), str(tmp_path), ["row_seq"])
+    written = read_predictions(spark, str(tmp_path)).rows.select("row_no", "matchup_id", "extras.note")
+    assert_same_rows(written, [(number, text, text) for number, text in enumerate(texts, 1)])
+
+
 def test_a_single_file_replaces_an_older_one(spark, tmp_path):
     path = tmp_path / "new" / "submission.csv"
     for rows in ([(1, 0, "old", 0.1)] * 5, [(9, 0, 'a "b"', None), (2, 0, " 1_2_3 ", 0.1 + 0.2)]):
@@ -97,6 +109,7 @@ def test_a_failed_write_leaves_the_older_output(spark, tmp_path):
     assert_same_rows(read_predictions(spark, str(tmp_path)).rows, [(1, "1_2_3", 0.5)])
 
 
+# The damaged files are made up for this test.
 @pytest.mark.parametrize(
     ("content", "expected"),
     [
