@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from courtcast.core.seasons import seasons_of
-from courtcast.operators.rankings import add_up_rank_totals, consensus_from_totals, daily_rank_totals, recent_rankings
+from courtcast.operators.rankings import consensus_from_totals, daily_rank_totals, rank_terms, recent_rankings
 from courtcast.sources.stored import StoredTable
 
 
@@ -17,6 +17,6 @@ def merge_rankings(totals: StoredTable, consensus: StoredTable, rankings: DataFr
     """
     if consensus.has_merged(delivery):
         return
-    totals.merge(daily_rank_totals(rankings), lambda rows: add_up_rank_totals(recent_rankings(rows)), delivery)
+    totals.merge(rank_terms(rankings), lambda rows: daily_rank_totals(recent_rankings(rows)), delivery)
     seasons = seasons_of(rankings)
     consensus.replace(consensus_from_totals(totals.read(seasons)), seasons, delivery)

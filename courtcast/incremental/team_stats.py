@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.operators.form import add_up_windows, sliding_form
+from courtcast.operators.form import sliding_form, window_results
 from courtcast.operators.team_stats import STAT_COLUMNS, TOTAL_COLUMNS, add_up_totals, season_totals, stats_from_totals
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.tables import TEAM_SEASON
@@ -35,4 +35,4 @@ def read_team_stats(table: StoredTable) -> DataFrame:
 
 def merge_sliding_form(table: StoredTable, games: DataFrame, delivery: str) -> None:
     """Add a delivery of games to the stored four-week windows."""
-    table.merge(sliding_form(games), add_up_windows, delivery)
+    table.merge(window_results(games), sliding_form, delivery)

@@ -74,19 +74,18 @@ def _running_form(sides: DataFrame) -> DataFrame:
     return with_form.select("game_seq", "team_id", *LEAGUE_SEASON, "day_num", "form.*")
 
 
-def sliding_form(games: DataFrame, step_days: int = 7, steps: int = 4) -> DataFrame:
-    """Each team's record in windows of `steps * step_days` days that start at every multiple of `step_days`."""
+def window_results(games: DataFrame, step_days: int = 7, steps: int = 4) -> DataFrame:
+    """Every win and loss once per window that holds it. A window starts every `step_days` and spans `steps` of them."""
     last_start = F.col("day_num") - F.pmod("day_num", F.lit(step_days))
     starts = F.array(*(last_start - step * step_days for step in range(steps)))
     win = F.col("won").cast("long")
-    results = game_sides(games).select(
+    return game_sides(games).select(
         *TEAM_SEASON, F.explode(starts).alias("start_day"), win.alias("wins"), (1 - win).alias("losses")
     )
-    return add_up_windows(results)
 
 
-def add_up_windows(records: DataFrame) -> DataFrame:
-    """Merge stacked `sliding_form` rows of separate sets of games."""
+def sliding_form(results: DataFrame) -> DataFrame:
+    """Each team's record per window, from `window_results` and any earlier records stacked with them."""
     wins, losses = F.sum("wins"), F.sum("losses")
-    windows = records.groupBy(*TEAM_SEASON, "start_day")
+    windows = results.groupBy(*TEAM_SEASON, "start_day")
     return windows.agg(wins.alias("wins"), losses.alias("losses"), (wins / (wins + losses)).alias("win_rate"))

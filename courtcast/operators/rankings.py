@@ -42,22 +42,23 @@ def ranking_consensus(rankings: DataFrame, days: int = CLOSING_DAYS) -> DataFram
     return recent_rankings(rankings, days).groupBy(*TEAM_SEASON).agg(*columns)
 
 
-def daily_rank_totals(rankings: DataFrame) -> DataFrame:
-    """Per team and day, exact totals from which a consensus over any range of days follows."""
+def rank_terms(rankings: DataFrame) -> DataFrame:
+    """What each row adds to the exact totals from which a consensus over any range of days follows."""
     rank = F.col("ordinal_rank")
     exact = rank.cast("decimal(19, 0)")
-    return rankings.groupBy(*_TEAM_DAY).agg(
-        F.count(rank).alias("ranks"),
-        F.sum(rank).alias("rank_sum"),
-        F.sum(exact * exact).alias("square_sum"),
-        F.min(rank).alias("best_rank"),
+    return rankings.select(
+        *_TEAM_DAY,
+        rank.isNotNull().cast("long").alias("ranks"),
+        rank.alias("rank_sum"),
+        (exact * exact).alias("square_sum"),
+        rank.alias("best_rank"),
     )
 
 
-def add_up_rank_totals(totals: DataFrame) -> DataFrame:
-    """Merge stacked `daily_rank_totals` of separate sets of rows."""
+def daily_rank_totals(terms: DataFrame) -> DataFrame:
+    """Add up `rank_terms`, and any earlier totals stacked with them, per team and day."""
     sums = (F.sum(name).alias(name) for name in ("ranks", "rank_sum", "square_sum"))
-    return totals.groupBy(*_TEAM_DAY).agg(*sums, F.min("best_rank").alias("best_rank"))
+    return terms.groupBy(*_TEAM_DAY).agg(*sums, F.min("best_rank").alias("best_rank"))
 
 
 def consensus_from_totals(totals: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def pregame_ranking_consensus(games: DataFrame, rankings: DataFrame, days: int =
     Ranks are first reduced to one row per team and day, so a game meets a bounded number of rows however many
     lists there are.
     """
-    sides, daily = game_sides(games), daily_rank_totals(rankings)
+    sides, daily = game_sides(games), daily_rank_totals(rank_terms(rankings))
     age = F.col("day_num") - F.col("ranking_day_num")
     in_window = [*(sides[key] == daily[key] for key in TEAM_SEASON), age.between(1, days + 1)]
     columns = []
