@@ -50,7 +50,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.isDirectory(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # Joined in the JVM, because fetching the entries one by one costs several calls each.
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)))
+    return sorted(path.rpartition("/")[2] for path in hadoop.util.StringUtils.join("\0", paths).split("\0") if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -30,8 +30,8 @@ class CommitLog:
         return [name for name in files.list_names(self.spark, self.folder) if name.endswith(".json")]
 
     def version(self) -> int:
-        """The number of commits so far."""
-        return len(self._names())
+        """The number of the newest commit; 0 before the first."""
+        return max((int(name.partition("-")[0]) for name in self._names()), default=0)
 
     def current(self) -> dict | None:
         names = self._names()

@@ -36,6 +36,13 @@ def test_a_table_without_a_commit_cannot_be_read(table, games):
         table.read()
 
 
+def test_a_long_commit_log_knows_its_deliveries(table):
+    for number in range(1, 121):
+        table.log.commit({"number": number}, f"día {number}/a-b")
+    assert (table.log.version(), table.log.current()) == (120, {"number": 120})
+    assert [table.has_merged(name) for name in ("día 9/a-b", "día 9", "b", "")] == [True, False, False, False]
+
+
 def test_replacing_seasons_leaves_the_other_files_alone(table, games):
     table.replace(games)
     snapshot, before = table.read(), table.folders()
