@@ -51,9 +51,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.isDirectory(location):
         return []
     # Joined in the JVM, because fetching the entries one by one costs several calls each.
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)))
-    return sorted(path.rpartition("/")[2] for path in hadoop.util.StringUtils.join("\0", paths).split("\0") if path)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
