@@ -55,11 +55,11 @@ def _as_stars(edges: pa.Table) -> pa.Table:
     keys = np.cumsum(starts_graph).repeat(2) * len(ids) + np.unique(ids, return_inverse=True)[1]
     _, mention, ends = np.unique(keys, return_index=True, return_inverse=True)
     node = ids[mention]
-    root = node[_lowest_connected(ends.reshape(-1, 2), len(node))]
+    root = node[lowest_connected(ends.reshape(-1, 2), len(node))]
     return scope.take(mention // 2).append_column("high", [node]).append_column("low", [root]).filter(node != root)
 
 
-def _lowest_connected(links: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(links: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each is connected to."""
     root = np.arange(nodes)
     while (links := links[links[:, 0] != links[:, 1]]).size:

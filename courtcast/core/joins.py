@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType
 
@@ -14,27 +14,28 @@ from courtcast.core.workspace import checkpoint
 _FIELD_BYTES = 8
 
 
-def byte_size(table: DataFrame) -> int:
-    """The measured in-memory size of a table of numbers, flags and text."""
+def _row_bytes(table: DataFrame) -> Column:
+    """The in-memory size of a row of numbers, flags and text."""
     row_bytes = F.lit(_FIELD_BYTES * (len(table.columns) + 1))
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif not isinstance(field.dataType, (NumericType, BooleanType)):
             raise TypeError(f"Cannot measure {field.name}, a column of {field.dataType.simpleString()}")
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return row_bytes
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
     """Prepare the side of a join that has one row, or a few, per key.
 
-    The table is computed once and measured. It is broadcast only if it fits the session's
+    The table is computed once and measured while it is written. It is broadcast only if it fits the session's
     `spark.sql.autoBroadcastJoinThreshold`. A larger one is joined by a shuffle in which adaptive execution
     can split hot keys; it cannot do so when the join directly follows an aggregate on the same keys.
     """
-    stored = checkpoint(table)
+    measured = Observation()
+    stored = checkpoint(table.observe(measured, F.coalesce(F.sum(_row_bytes(table)), F.lit(0)).alias("bytes")))
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(stored) if limit > 0 and byte_size(stored) <= limit else stored.hint("merge")
+    return F.broadcast(stored) if limit > 0 and measured.get["bytes"] <= limit else stored.hint("merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

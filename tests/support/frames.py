@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -112,6 +113,22 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many Spark jobs the block has run so far."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def so_far() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield so_far
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 # Small inputs are handled like large ones: many splits, many partitions, nothing broadcast.
 SPREAD_OUT = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from courtcast.core.components import component_roots
 from courtcast.core.files import lies_in
-from courtcast.core.joins import byte_size, lookup
+from courtcast.core.joins import lookup
 from courtcast.core.ordering import latest, number_rows, rank_rows
 from courtcast.core.workspace import concurrently, scratch_folder, shared_folder, small_frame, stage
 from courtcast.sources.tables import read_table
-from tests.support.frames import LOW_SKEW_LIMITS, SPREAD_OUT, assert_same_rows, final_plan, settings
+from tests.support.frames import LOW_SKEW_LIMITS, counted_jobs, SPREAD_OUT, assert_same_rows, final_plan, settings
 
 
 @pytest.fixture
@@ -48,8 +48,13 @@ def test_concurrent_jobs_keep_their_order_and_pass_on_errors(spark):
         concurrently(spark, [spark.range(1).count, lambda: 1 / 0])
 
 
-def test_size_counts_the_bytes_of_text(spark):
-    assert byte_size(small_frame(spark, [(1, "é" * 500), (2, None)], "id bigint, text string")) == 2 * 24 + 1000
+@pytest.mark.parametrize(("limit", "fits"), [(2 * 24 + 1000, True), (2 * 24 + 999, False)])
+def test_a_lookup_table_is_measured_in_bytes_by_the_job_that_writes_it(spark, limit, fits):
+    table = small_frame(spark, [(1, "é" * 500), (2, None)], "id bigint, text string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}), counted_jobs(spark) as jobs:
+        joined = lookup(spark.range(10_000), table, ["id"])
+        assert jobs() == 1
+        assert ("BroadcastHashJoin" in final_plan(joined)) == fits
 
 
 def test_a_small_lookup_table_is_broadcast(skewed):
