@@ -27,7 +27,7 @@ _BATCHES_PER_CHUNK = 100
 def component_roots(links: DataFrame, scope: Sequence[str], one: str, other: str) -> DataFrame:
     """Give every `node` the lowest id it is connected to, as `root`. The roots themselves get no row.
 
-    Each value of the `scope` columns is a separate graph.
+    Each value of the `scope` columns is a separate graph; without any, all links form one.
     """
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     edges = links.where(F.col(one) != F.col(other)).select(*scope, *ends).distinct()
@@ -56,7 +56,8 @@ def _as_stars(edges: pa.Table) -> pa.Table:
     _, mention, ends = np.unique(keys, return_index=True, return_inverse=True)
     node = ids[mention]
     root = node[lowest_connected(ends.reshape(-1, 2), len(node))]
-    return scope.take(mention // 2).append_column("high", [node]).append_column("low", [root]).filter(node != root)
+    graphs = {name: scope[name].take(mention // 2) for name in scope.column_names}
+    return pa.table({**graphs, "high": node, "low": root}, edges.schema).filter(node != root)
 
 
 def lowest_connected(links: np.ndarray, nodes: int) -> np.ndarray:

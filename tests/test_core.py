@@ -11,7 +11,7 @@ from courtcast.core.joins import lookup
 from courtcast.core.ordering import latest, number_rows, rank_rows
 from courtcast.core.workspace import concurrently, scratch_folder, shared_folder, small_frame, stage
 from courtcast.sources.tables import read_table
-from tests.support.frames import LOW_SKEW_LIMITS, counted_jobs, SPREAD_OUT, assert_same_rows, final_plan, settings
+from tests.support.frames import LOW_SKEW_LIMITS, SPREAD_OUT, assert_same_rows, counted_jobs, final_plan, settings
 
 
 @pytest.fixture
@@ -111,3 +111,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, layout):
     graph = small_frame(spark, links, "name string, a bigint, b bigint")
     with settings(spark, layout):
         assert_same_rows(component_roots(graph, ["name"], "a", "b"), [row for row in expected if row[1] != row[2]])
+
+
+def test_components_of_a_single_graph(spark):
+    graph = small_frame(spark, [(5, -(2**63)), (9, 5), (7, 8)], "a bigint, b bigint")
+    assert_same_rows(component_roots(graph, [], "a", "b"), [(5, -(2**63)), (9, -(2**63)), (8, 7)])
