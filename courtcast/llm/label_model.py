@@ -13,11 +13,14 @@ import numpy as np
 
 from courtcast.llm.descent import sigmoid
 
-_PSEUDO_COUNT = 0.25
+# Per class, how a voter is expected to stay silent and to fire. This belief weighs as much as one document.
+_EXPECTED_VOTES = np.array([[0.999, 0.001], [0.9, 0.1]])
+# Weaker dependencies, in nats, are left out. They would soak up agreement that the hidden class should explain.
+_LEAST_INFORMATION = 0.002
 
 
 class LabelModel(NamedTuple):
-    """`joint[y, i, a, j, b]` is the chance that voters i and j vote a and b in class y. The root is its own parent."""
+    """`joint[y, i, a, j, b]` is the chance that voters i and j vote a and b in class y. A root is its own parent."""
 
     prior: np.ndarray
     joint: np.ndarray
@@ -28,16 +31,25 @@ class LabelModel(NamedTuple):
         """Expectation maximisation over patterns of 0/1 `votes` that occur `counts` times.
 
         `known` is a pattern's label, or NaN. The known patterns anchor the meaning of the classes, and for that are
-        given as much weight in all as the others. The others start as positive if two voters fire.
+        given as much weight in all as the others. The others start as positive from one, two or three votes on, and
+        the likeliest of the three fits wins.
         """
         is_known = ~np.isnan(known)
         boost = max(counts[~is_known].sum() / max(counts[is_known].sum(), 1), 1)
         weights = counts * np.where(is_known, boost, 1)
-        positive = np.where(is_known, known, votes.sum(axis=1) >= 2)
-        for _ in range(iterations):
-            model = cls._from_weights(votes, weights * np.stack([1 - positive, positive]))
-            positive = np.where(is_known, known, model.posterior(votes))
-        return model
+
+        def starting_from(positive: np.ndarray) -> LabelModel:
+            for _ in range(iterations):
+                positive = np.where(is_known, known, positive)
+                model = cls._from_weights(votes, weights * np.stack([1 - positive, positive]))
+                positive = model.posterior(votes)
+            return model
+
+        def log_likelihood(model: LabelModel) -> float:
+            negative, positive = model._log_joint(votes)
+            return weights @ np.select([known == 0, known == 1], [negative, positive], np.logaddexp(negative, positive))
+
+        return max((starting_from(votes.sum(axis=1) >= quorum) for quorum in (1, 2, 3)), key=log_likelihood)
 
     @classmethod
     def _from_weights(cls, votes: np.ndarray, by_class: np.ndarray) -> LabelModel:
@@ -46,21 +58,24 @@ class LabelModel(NamedTuple):
         together = np.stack([(cast.T * weights) @ cast for weights in by_class]).reshape(2, voters, 2, voters, 2)
         totals = by_class.sum(axis=1) + 1
         prior = totals / totals.sum()
-        # In proportion to the classes, so that a voter which never fires says nothing about them.
-        together += _PSEUDO_COUNT * prior.reshape(2, 1, 1, 1, 1)
+        together += np.einsum("ya,yb->yab", _EXPECTED_VOTES, _EXPECTED_VOTES)[:, None, :, None, :]
         joint = together / together.sum(axis=(2, 4), keepdims=True)
         independent = joint.sum(axis=2, keepdims=True) * joint.sum(axis=4, keepdims=True)
         information = np.einsum("y,yiajb->ij", prior, joint * np.log(joint / independent))
-        return cls(prior, joint, _strongest_tree(information))
+        parents, own = _strongest_tree(information), np.arange(voters)
+        return cls(prior, joint, np.where(information[parents, own] >= _LEAST_INFORMATION, parents, own))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each pattern of votes."""
+        negative, positive = self._log_joint(votes)
+        return sigmoid(positive - negative)
+
+    def _log_joint(self, votes: np.ndarray) -> np.ndarray:
         voters = np.arange(len(self.parents))
         pair = self.joint[:, voters, votes, self.parents, votes[:, self.parents]]
         rates = self.firing_rates()[:, None, self.parents]
         given = np.where(self.parents == voters, 1, np.where(votes[:, self.parents], rates, 1 - rates))
-        negative, positive = np.log(pair / given).sum(axis=2) + np.log(self.prior)[:, None]
-        return sigmoid(positive - negative)
+        return np.log(pair / given).sum(axis=2) + np.log(self.prior)[:, None]
 
     def firing_rates(self) -> np.ndarray:
         """Per class and voter."""
