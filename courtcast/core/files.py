@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -56,6 +58,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"Cannot create the folder {path}")
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str, prefix: str = ".draft") -> Iterator[str]:
+    """A new name below `parent`. Whatever the block leaves under that name is removed when it ends."""
+    draft = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    try:
+        yield draft
+    finally:
+        system, location = _locate(spark, draft)
+        system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -78,22 +97,48 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(f"{folder}/{name} was created by another writer")
 
 
-def publish_single_file(spark: SparkSession, path: str, write_folder: Callable[[str], None]) -> None:
-    """Put the one part file that `write_folder(folder)` produces at `path`, in place of an older file."""
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless `publish_output` may take `path`: it must be free, a file, or a folder that Spark wrote."""
+    system, target = _locate(spark, path)
+    parent = system.makeQualified(target).getParent()
+    while parent is not None and not system.exists(parent):
+        parent = parent.getParent()
+    if parent is None or not system.isDirectory(parent):
+        raise NotADirectoryError(f"Cannot write {path}, which does not lie in a folder")
+    names = list_names(spark, path)
+    foreign = [name for name in names if not (name.startswith(("part-", "_", ".")) or "=" in name)]
+    if foreign or names and "_SUCCESS" not in names:
+        raise FileExistsError(f"Will not replace {path}, which holds other things, such as {(foreign or names)[0]}")
+
+
+def publish_output(spark: SparkSession, path: str, write_folder: Callable[[str], None], as_file: bool) -> None:
+    """Put the folder that `write_folder(folder)` produces at `path`, or with `as_file` its one part file.
+
+    Older output stays until the new one is complete. A file then takes the place of an older file in one step. In
+    every other case the older output is kept, where readers skip it: in the folder `_<name>.superseded` beside `path`.
+    """
+    require_replaceable(spark, path)
     system, target = _locate(spark, path)
-    if system.isDirectory(target):
-        raise IsADirectoryError(f"Cannot write a single file to the folder {path}")
     target = system.makeQualified(target)
-    draft = f"{target.getParent().toString()}/.draft-{uuid.uuid4().hex}"
-    try:
+    parent = target.getParent().toString()
+    with draft_folder(spark, parent) as draft:
         write_folder(draft)
-        (part,) = (name for name in list_names(spark, draft) if name.startswith("part-"))
-        # A local checksum file would move along, and make the result unreadable once another tool edits it.
-        system.delete(_locate(spark, f"{draft}/.{part}.crc")[1], False)
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
-        context.rename(_locate(spark, f"{draft}/{part}")[1], target, options)
-    finally:
-        system.delete(_locate(spark, draft)[1], True)
+        if as_file:
+            (part,) = (name for name in list_names(spark, draft) if name.startswith("part-"))
+            # A local checksum file would move along, and make the result unreadable once another tool edits it.
+            system.delete(_locate(spark, f"{draft}/.{part}.crc")[1], False)
+        else:
+            system.createNewFile(_locate(spark, f"{draft}/_SUCCESS")[1])
+        if system.isDirectory(target) or system.exists(target) and not as_file:
+            archive = f"{parent}/_{target.getName()}.superseded"
+            make_folder(spark, archive)
+            _rename(spark, path, f"{archive}/{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}")
+        _rename(spark, f"{draft}/{part}" if as_file else draft, path)
+
+
+def _rename(spark: SparkSession, source: str, destination: str) -> None:
+    hadoop, (system, target) = spark._jvm.org.apache.hadoop.fs, _locate(spark, destination)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.makeQualified(target).toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(system.makeQualified(_locate(spark, source)[1]), system.makeQualified(target), options)

@@ -16,25 +16,24 @@ def latest(rows: DataFrame, keys: Sequence[str], sequence: str, values: Sequence
     return rows.groupBy(*keys).agg(*(F.max_by(value, sequence).alias(value) for value in values))
 
 
-def number_blocks(rows: DataFrame, keys: Sequence[str], block: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1, given that they already lie in ordered blocks.
+def number_blocks(rows: DataFrame, keys: Sequence[str], block: Sequence[str], counter: str, name: str) -> DataFrame:
+    """Number each group's rows from 1, given that they are already counted within ordered blocks.
 
-    A group's rows in one block must be adjacent and in order within one partition, and the `block` columns
-    must sort the blocks. Tasks count their own rows; only the block sizes are added up per group. The counted
-    rows are staged, so both readings see the same counts even after an executor is lost.
+    `counter` must rise by one from row to row of a group in a block, and the `block` columns must sort the blocks.
+    Only the block sizes are added up per group. `rows` must be stored, so that both readings see the same counters
+    even after an executor is lost.
     """
-    counted = stage(rows.withColumn("_counter", F.monotonically_increasing_id()))
-    blocks = counted.groupBy(*keys, *block).agg(F.count("*").alias("size"), F.max("_counter").alias("last"))
+    blocks = rows.groupBy(*keys, *block).agg(F.count("*").alias("size"), F.max(counter).alias("last"))
     so_far = Window.partitionBy(*keys).orderBy(*block)
     shifts = blocks.select(*keys, *block, (F.sum("size").over(so_far) - F.col("last")).alias("_shift"))
-    numbered = lookup(counted, shifts, [*keys, *block], "inner")
-    return numbered.withColumn(name, F.col("_counter") + F.col("_shift")).drop("_counter", "_shift", *block)
+    numbered = lookup(rows, shifts, [*keys, *block], "inner")
+    return numbered.withColumn(name, F.col(counter) + F.col("_shift")).drop(counter, "_shift", *block)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Like `row_number`, with every group spread over range partitions. `order` must not have ties."""
-    ordered = rows.orderBy(*keys, *order).withColumn("_block", F.spark_partition_id())
-    return number_blocks(ordered, keys, ["_block"], name)
+    places = {"_block": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+    return number_blocks(stage(rows.orderBy(*keys, *order).withColumns(places)), keys, ["_block"], "_counter", name)
 
 
 def rank_rows(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

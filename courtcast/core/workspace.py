@@ -7,8 +7,9 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,10 +23,10 @@ from courtcast.core import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 10
-MAX_TASKS_PER_CORE = 20
 
 Result = TypeVar("Result")
 
+_SCRATCH_PROPERTY = "courtcast.scratch"
 _setup = threading.Lock()
 
 
@@ -48,7 +49,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch folders in a new one that goes when it ends, so an endless stream piles none up."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    with files.draft_folder(spark, shared_folder(spark), "passing") as folder:
+        context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_PROPERTY, outer)
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -56,6 +71,11 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or scratch_folder(spark, "output")
 
 
+def details_folder(output_path: str) -> str:
+    """Where the reports, quarantines and intermediate tables that go with an output are kept."""
+    return f"{output_path.rstrip('/')}.details"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. Suits summaries that are read back whole."""
     shared_folder(rows.sparkSession)
@@ -88,9 +108,8 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 
 def task_count(spark: SparkSession, rows: float, rows_per_task: int) -> int:
-    """Partitions for a stage whose work its input bytes understate: whole waves of the cluster's cores."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores * min(max(1, math.ceil(rows / rows_per_task / cores)), MAX_TASKS_PER_CORE)
+    """Partitions for a stage whose work its input bytes understate: by its rows, and at least one per core."""
+    return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

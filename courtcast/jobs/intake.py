@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.core.workspace import concurrently, stage
@@ -47,13 +47,48 @@ def validate_games(games: DataFrame, output_dir: str) -> ValidatedGames:
     return ValidatedGames(*concurrently(games.sparkSession, writes))
 
 
-def ingest_league_folder(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Load a folder of league CSV files into one stored table per kind, and return the `load_report`."""
+def ingest_league_folder(
+    spark: SparkSession, data_dir: str, output_dir: str, missing_text: bool = False
+) -> dict[str, DataFrame]:
+    """Load a folder of league CSV files into one stored table per kind, and return these by name.
+
+    With `missing_text`, words such as `NA` are null in text columns too, as files exported by other tools mean them.
+    """
 
     def load(table: str) -> DataFrame:
-        return store(read_league_table(spark, data_dir, table), f"{output_dir}/{table}")
+        return store(read_league_table(spark, data_dir, table, missing_text), f"{output_dir}/{table}")
+
+    return dict(zip(FILE_KINDS, concurrently(spark, [partial(load, table) for table in FILE_KINDS])))
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, league and column: rows, nulls and exact distinct values, and for integers their range and mean."""
+    column, number, rows = ["table_name", "league", "column_name"], F.col("number"), F.col("count")
+    cells = reduce(DataFrame.unionByName, (_cells(name, table) for name, table in tables.items()))
+    is_null = number.isNull() & F.isnull("text")
+    mean = F.sum(number.cast("decimal(19, 0)") * rows).cast("double") / F.sum(F.when(~is_null, rows))
+    return (
+        cells.groupBy(*column, number, "text")
+        .count()
+        .groupBy(*column)
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(is_null, rows).otherwise(0)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+            mean.alias("mean_value"),
+        )
+    )
+
+
+def _cells(name: str, table: DataFrame) -> DataFrame:
+    def cell(column: str, is_text: bool) -> Column:
+        number, text = (F.lit(None).cast("long"), F.col(column)) if is_text else (F.col(column), F.lit(None))
+        return F.struct(F.lit(column).alias("column_name"), number.alias("number"), text.cast("string").alias("text"))
 
-    return load_report(dict(zip(FILE_KINDS, concurrently(spark, [partial(load, table) for table in FILE_KINDS]))))
+    cells = [cell(column, kind == "string") for column, kind in table.dtypes if column != "league"]
+    return table.select(F.lit(name).alias("table_name"), "league", F.inline(F.array(*cells)))
 
 
 def load_report(tables: Mapping[str, DataFrame]) -> DataFrame:

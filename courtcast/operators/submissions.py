@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup, with_prefix
-from courtcast.core.workspace import checkpoint
+from courtcast.core.workspace import checkpoint, stage
 from courtcast.functions import csv_text
 from courtcast.operators.comparison import COMPARED, value_report
 from courtcast.sources.prediction_files import ID_HEADER, PRED_HEADER
@@ -105,7 +105,7 @@ def verify_submissions(generated: DataFrame, archive: DataFrame) -> DataFrame:
     compared file gets its differences and both checksums.
     """
     ours = _contents(generated.where(F.col("reference_id").isNotNull()), "file_id", "reference_id")
-    theirs = _contents(archive, F.col("file_id").alias("reference_id"))
+    theirs = stage(_contents(archive, F.col("file_id").alias("reference_id")))
     outlines = with_prefix(theirs.drop("rows"), "reference_", ["reference_id"])
     header = F.col("header")
     complete = F.array_contains(header, ID_HEADER) & F.array_contains(header, PRED_HEADER)

@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    advice = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail(advice, pytrace=False)
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,8 @@ import math
 import re
 from typing import NamedTuple
 
+_NUMBER = re.compile(r"[ \t]*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?[ \t]*|[+-]?inf(inity)?", re.ASCII | re.IGNORECASE)
+
 
 class EloByHand(NamedTuple):
     ratings: dict[tuple[str, int, int], float]
@@ -56,6 +58,6 @@ def parse_by_hand(content: bytes | None) -> tuple[list[str] | None, list[tuple]]
     header, rows = records[0], []
     for record in records[1:]:
         fields = dict(reversed(list(zip(header, record))))
-        is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", fields.get("Pred", ""), re.ASCII)
+        is_number = _NUMBER.fullmatch(fields.get("Pred", ""))
         rows.append((fields.get("ID") or None, float(fields["Pred"]) if is_number else None))
     return header, rows

@@ -37,6 +37,7 @@ UPLOADS = [
     b'ID,Pred\n,1d\n"",Infinity\n',
     b'ID,Pred\n"a,""b""\r\nc",n/a\n \n',
     b"ID,Pred\n1_2_3,0.25\n",
+    b"ID,Pred\na,-INF\nb,+infinity\nc, inf\nd,\t1e-3 \ne,infinit\nf,1 2\n",
     b"Pred,ID\n0.25,1_2_3\n0.5,1_2_4\n",
     b"id,pred\n1_2_3,0.25\n1_2_4,0.5\n",
     b"x,ID,Pred,ID\n7,\xc3\xa9,0.25,other\n",

@@ -2,16 +2,17 @@ import math
 import random
 from hashlib import md5
 from itertools import groupby
-from pathlib import Path
 from statistics import fmean
 
 import pytest
 
-from courtcast.jobs.verify import verify_files
+from courtcast.core.workspace import small_frame
+from courtcast.jobs.verify import audit_folder, verify_files
 from courtcast.plans import submissions
 from courtcast.sources.prediction_files import read_predictions, write_predictions
+from courtcast.sources.stored import StoredTable
 from tests.support.by_hand import parse_by_hand
-from tests.support.frames import SPREAD_OUT, assert_same_rows, frame, settings, table_rows
+from tests.support.frames import SPREAD_OUT, assert_same_rows, final_plan, frame, settings, table_rows
 from tests.support.odd_tables import ARCHIVED
 
 
@@ -34,7 +35,7 @@ def verdict_by_hand(generated, archived) -> tuple:
     }
     if any(failures.values()):
         return next(status for status, failed in failures.items() if failed), *[None] * 6
-    gaps = [abs(a - b) for (_, a), (_, b) in zip(rows, archived_rows) if None not in (a, b)]
+    gaps = [abs(a - b) if a != b else 0.0 for (_, a), (_, b) in zip(rows, archived_rows) if None not in (a, b)]
     exact = len(gaps) == len(rows) and not any(gaps)
     sums = md5(generated).hexdigest(), md5(archived).hexdigest()
     return "compared", len(rows) - len(gaps), max(gaps, default=None), fmean(gaps) if gaps else None, exact, *sums
@@ -99,10 +100,70 @@ def test_a_single_file_replaces_an_older_one(spark, tmp_path):
     assert list(path.parent.iterdir()) == [path]
 
 
+@pytest.mark.parametrize("older_is_file", [False, True])
+@pytest.mark.parametrize("newer_is_file", [False, True])
+def test_a_plain_reader_sees_only_the_newer_output(spark, tmp_path, older_is_file, newer_is_file):
+    path = tmp_path / "submission"
+    for name, as_file in (("oldest", False), ("older", older_is_file), ("newer", newer_is_file)):
+        rows = frame(spark, "stored_predictions", [(1, 0, name, 0.5)])
+        write_predictions(rows, str(path), ["row_seq"], single_file=as_file)
+    assert path.is_file() == newer_is_file
+    assert_same_rows(spark.read.csv(str(path), header=True), [("newer", "0.5")])
+    assert any("oldest" in part.read_text() for part in (tmp_path / "_submission.superseded").rglob("*.csv"))
+
+
+@pytest.mark.parametrize(("output", "error"), [("", FileExistsError), ("notes.txt/a/b", NotADirectoryError)])
+def test_what_is_no_older_output_is_left_alone(spark, tmp_path, output, error):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(error):
+        write_predictions(frame(spark, "stored_predictions", []), str(tmp_path / output), ["row_seq"])
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["mine"]
+
+
+def test_a_line_like_the_header_is_a_row(spark, tmp_path):
+    (tmp_path / "twice.csv").write_bytes(b"\r\nID,Pred\r\na, 0.5\r\nID,Pred\r\nb,-inf")
+    expected = [(1, "a", 0.5), (2, "ID", None), (3, "b", -math.inf)]
+    assert_same_rows(read_predictions(spark, f"{tmp_path}/twice.csv").rows, expected)
+
+
+def test_the_first_line_is_the_header_whatever_follows(spark, tmp_path):
+    for name, first_line in (("generated", b"foo,bar\n"), ("archived", b"x,y\n")):
+        (tmp_path / name).write_bytes(first_line + ARCHIVED)
+    assert verify_files(spark, f"{tmp_path}/generated", f"{tmp_path}/archived").first().status == "column_mismatch"
+
+
+def test_the_archive_is_parsed_once(spark, odd_dir):
+    assert final_plan(submissions.verify_submissions(spark, odd_dir)).count("file_bytes:binary") == 1
+
+
+def test_a_folder_of_real_files_is_checksummed_verified_and_restored(spark, tmp_path):
+    contents = {"archive/é 1.csv": ARCHIVED, "_new/.a.csv.gz": ARCHIVED + b"\n", "empty": b"", "a/b/c": ARCHIVED}
+    contents["changed.csv"] = ARCHIVED.replace(b"0.5", b"1")
+    for path, content in contents.items():
+        (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / path).write_bytes(content)
+    listed = dict.fromkeys(["_new/.a.csv.gz", "changed.csv"], "archive/é 1.csv") | {"lost": "empty", "empty": "gone"}
+    expected = []
+    for path in {*contents, *listed, *listed.values()}:
+        own = contents.get(path)
+        verdict = verdict_by_hand(own, contents.get(listed[path]))[:5:2] if path in listed else [None] * 3
+        digest = (None, None) if own is None else (len(own), md5(own).hexdigest())
+        expected.append((path, *digest, listed.get(path), *verdict, path in ("archive/é 1.csv", "empty")))
+    pairs, output = small_frame(spark, [*listed.items()] * 2, "path string, reference_path string"), tmp_path / "out"
+    for _ in range(2):
+        assert_same_rows(audit_folder(spark, f"{tmp_path}/in", pairs, str(output)), expected)
+    restored = {str(path.relative_to(output)): path.read_bytes() for path in output.rglob("*") if path.is_file()}
+    assert restored == {"archive/é 1.csv": ARCHIVED, "empty": b""}
+    stored = StoredTable(spark, f"{output}.details/files").read()
+    assert_same_rows(stored.select("path", "file_bytes"), contents.items())
+    with pytest.raises(FileNotFoundError, match="No folder"):
+        audit_folder(spark, f"{tmp_path}/nowhere", pairs, str(output))
+
+
 def test_a_failed_write_leaves_the_older_output(spark, tmp_path):
     rows = frame(spark, "stored_predictions", [(1, 0, "1_2_3", 0.5)])
-    written = write_predictions(rows, str(tmp_path), ["row_seq"])
-    assert [part.read_text() for part in Path(written).glob("*.csv")] == ["ID,Pred\n1_2_3,0.5\n"]
+    write_predictions(rows, str(tmp_path), ["row_seq"])
+    assert [part.read_text() for part in tmp_path.glob("*.csv")] == ["ID,Pred\n1_2_3,0.5\n"]
     broken = spark.range(1).selectExpr("id as row_seq", "string(raise_error('stopped')) as matchup_id", "0.5d as pred")
     with pytest.raises(Exception, match="stopped"):
         write_predictions(broken, str(tmp_path), ["row_seq"])
