@@ -1,4 +1,5 @@
-"""Keeping stored results current as deliveries arrive, without redoing the seasons that they do not touch.
+"""Keeping stored results current as deliveries arrive, without redoing the parts that they do not touch.
 
-Every update can be stopped at any point and offered again: it takes effect exactly once.
+Every update can be stopped at any point and offered again: it takes effect exactly once. A delivery is known by its
+name and a fingerprint of its rows; other rows under a known name raise `DeliveryConflictError`.
 """

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup
-from courtcast.core.seasons import seasons_of
 from courtcast.core.workspace import checkpoint
 from courtcast.functions.identifiers import unordered_pair
 from courtcast.operators.games import GAME_KEY
-from courtcast.sources.stored import StoredTable
+from courtcast.sources.stored import Delivery, StoredTable, identify
+
+# Reports arrive by league and day, so a delivery touches few buckets of these columns.
+LEAGUE_DAY = ("league", "day_num")
 
 
 def arrival_deliveries(backlog: DataFrame, count: int, order: str = "game_seq") -> dict[str, DataFrame]:
@@ -32,7 +34,7 @@ def upsert_games(table: StoredTable, deliveries: Mapping[str, DataFrame]) -> Non
     """
     for name, reports in deliveries.items():
         keyed = reports.withColumns({**unordered_pair("w_team_id", "l_team_id"), "first_game_seq": F.col("game_seq")})
-        table.merge(keyed, _newest_reports, name)
+        table.merge(keyed, _newest_reports, identify(name, reports))
 
 
 def _newest_reports(reports: DataFrame) -> DataFrame:
@@ -43,8 +45,9 @@ def _newest_reports(reports: DataFrame) -> DataFrame:
     return games.select(*GAME_KEY, "newest.*", "first_game_seq")
 
 
-def append_new_reports(table: StoredTable, reports: DataFrame, delivery: str) -> None:
+def append_new_reports(table: StoredTable, reports: DataFrame, delivery: Delivery | str) -> None:
     """Append the reports that the table does not have yet. Copies differ in nothing but game_seq."""
+    delivery = identify(delivery, reports)
     if table.has_merged(delivery):
         return
     content = [name for name in reports.columns if name != "game_seq"]
@@ -53,7 +56,7 @@ def append_new_reports(table: StoredTable, reports: DataFrame, delivery: str) ->
         fresh = checkpoint(fresh)
         # Hashes only narrow down the stored rows that need the exact comparison.
         digest = F.xxhash64(*content).alias("digest")
-        stored = table.read(seasons_of(fresh)).select(F.struct(*content).alias("known"), digest)
+        stored = table.read(table.parts_of(fresh)).select(F.struct(*content).alias("known"), digest)
         suspects = lookup(stored, fresh.select(digest), ["digest"], "left_semi")
         fresh = fresh.join(suspects, F.struct(*content) == F.col("known"), "left_anti")
     table.append(fresh, delivery)

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.core.seasons import seasons_of
 from courtcast.operators.rankings import consensus_from_totals, daily_rank_totals, rank_terms, recent_rankings
-from courtcast.sources.stored import StoredTable
+from courtcast.sources.stored import Delivery, StoredTable, identify
 
 
-def merge_rankings(totals: StoredTable, consensus: StoredTable, rankings: DataFrame, delivery: str) -> None:
-    """Add a delivery of ranks to the daily totals, and renew the consensus of the seasons that it touches.
+class RankingStore:
+    """Daily totals and the consensus that follows from them, in buckets of the leagues whose windows move together."""
 
-    A window only ever moves forward, so days that have left it are dropped for good: a team-season never takes more
-    than 31 rows of totals.
-    """
-    if consensus.has_merged(delivery):
-        return
-    totals.merge(rank_terms(rankings), lambda rows: daily_rank_totals(recent_rankings(rows)), delivery)
-    seasons = seasons_of(rankings)
-    consensus.replace(consensus_from_totals(totals.read(seasons)), seasons, delivery)
+    def __init__(self, spark: SparkSession, path: str):
+        self.totals = StoredTable(spark, f"{path}/rank_totals", bucket_by=["league"])
+        self.consensus = self.totals.split_alike(f"{path}/ranking_consensus")
+
+    def merge(self, rankings: DataFrame, delivery: Delivery | str) -> None:
+        """Add a delivery of ranks to the daily totals, and renew the consensus of the parts that it touches.
+
+        A window only ever moves forward, so days that have left it are dropped for good: a team-season never takes
+        more than 31 rows of totals.
+        """
+        delivery = identify(delivery, rankings)
+        if self.consensus.has_merged(delivery):
+            return
+        self.totals.merge(rank_terms(rankings), lambda rows: daily_rank_totals(recent_rankings(rows)), delivery)
+        parts = self.totals.parts_of(rankings)
+        self.consensus.replace(consensus_from_totals(self.totals.read(parts)), parts, delivery)

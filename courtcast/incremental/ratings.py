@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from courtcast.core.joins import lookup, lookup_table
 from courtcast.core.workspace import checkpoint
 from courtcast.operators.elo import EloSettings, elo_ratings
 from courtcast.operators.games import is_scored, scored_sides
-from courtcast.sources.stored import StoredTable
+from courtcast.sources.stored import Delivery, StoredTable, identify
 from courtcast.sources.tables import COLUMN_TYPES, LEAGUE_SEASON, TEAM_SEASON
 
 
@@ -35,31 +37,42 @@ def opening_ratings(ratings: DataFrame, starts: DataFrame, settings: EloSettings
 
 def restate_ratings(
     table: StoredTable,
-    games: DataFrame,
+    games: DataFrame | StoredTable,
     arrivals: DataFrame,
     settings: EloSettings = EloSettings(),
-    delivery: str = "",
+    delivery: Delivery | None = None,
 ) -> None:
     """Rate every league with a game in `arrivals` anew, from the earliest season of those games onward.
 
-    `games` must hold all games of these seasons, the arrivals included; earlier ones are not read. All other stored
-    ratings stay as they are. A replay starts from seasons that it leaves alone, so repeating it changes nothing.
+    `games` must hold all games of these seasons, the arrivals included; earlier ones are not read, nor are the
+    buckets of other leagues. All other stored ratings stay as they are. A replay starts from seasons that it leaves
+    alone, so repeating it changes nothing.
     """
     if table.has_merged(delivery):
         return
     if not table.exists():
-        table.replace(elo_ratings(games, settings), delivery=delivery)
+        table.replace(elo_ratings(_of_leagues(games), settings), delivery=delivery)
         return
     starts = first_seasons(arrivals)
-    earliest = starts.agg(F.min("first_season")).first()[0]
-    if earliest is None:
+    first_parts = table.parts_of(starts.withColumnRenamed("first_season", "season"))
+    if not first_parts:
         return
-    affected = F.col("season") >= F.col("first_season")
-    replayed = games.where(F.col("season") >= earliest).join(starts, "league").where(affected)
-    opening = checkpoint(opening_ratings(table.read(), starts, settings))
-    seasons = [season for season in table.seasons() if season >= earliest]
-    kept = table.read(seasons).join(starts, "league", "left").where(F.isnull("first_season") | ~affected)
-    table.replace(elo_ratings(replayed, settings, opening).unionByName(kept.drop("first_season")), seasons, delivery)
+    affected, earliest = F.col("season") >= F.col("first_season"), min(first_parts)[0]
+    replayed = _of_leagues(games, starts).where(F.col("season") >= earliest).join(starts, "league").where(affected)
+    opening = checkpoint(opening_ratings(_of_leagues(table, starts), starts, settings))
+    parts = {(season, bucket) for season in table.seasons() for first, bucket in first_parts if season >= first}
+    kept = table.read(parts).join(starts, "league", "left").where(F.isnull("first_season") | ~affected)
+    table.replace(elo_ratings(replayed, settings, opening).unionByName(kept.drop("first_season")), parts, delivery)
+
+
+def _of_leagues(rows: DataFrame | StoredTable, starts: DataFrame | None = None) -> DataFrame:
+    """At least the rows of the leagues in `starts`, or of all. A stored table gives only their buckets."""
+    if isinstance(rows, DataFrame):
+        return rows
+    if starts is None:
+        return rows.read()
+    buckets = {bucket for _, bucket in rows.parts_of(starts.withColumnRenamed("first_season", "season"))}
+    return rows.read(set(product(rows.seasons(), buckets)))
 
 
 def rate_new_season(table: StoredTable, games: DataFrame, settings: EloSettings = EloSettings()) -> DataFrame:
@@ -82,9 +95,14 @@ def rate_new_season(table: StoredTable, games: DataFrame, settings: EloSettings
 
 
 def merge_results(
-    history: StoredTable, ratings: StoredTable, games: DataFrame, delivery: str, settings: EloSettings = EloSettings()
+    history: StoredTable,
+    ratings: StoredTable,
+    games: DataFrame,
+    delivery: Delivery | str,
+    settings: EloSettings = EloSettings(),
 ) -> None:
-    """Add a delivery to the stored results, and restate the ratings that it bears on."""
+    """Add a delivery to the stored results, and restate the ratings that it bears on. Bucket both by league."""
+    delivery = identify(delivery, games)
     results = games.where(is_scored()).select(*COLUMN_TYPES["tourney_games"], "w_loc")
     history.append(results, delivery)
-    restate_ratings(ratings, history.read(), results, settings, delivery)
+    restate_ratings(ratings, history, results, settings, delivery)

@@ -5,39 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.core.seasons import seasons_of
+from courtcast.core.joins import lookup_table
+from courtcast.core.ordering import latest
 from courtcast.core.workspace import checkpoint, concurrently
+from courtcast.functions.identifiers import unordered_pair
 from courtcast.functions.numeric import clamp
 from courtcast.operators.evaluation import error_means, score_games
-from courtcast.operators.runs import final_predictions, usable_predictions
-from courtcast.sources.stored import StoredTable
+from courtcast.operators.runs import MEETING, final_predictions, usable_predictions
+from courtcast.sources.stored import Delivery, StoredTable, identify
 
-# A matchup id may state any number as its season. Those beyond these years share a folder with the nearer bound.
+# A matchup id may state any number as its season. Those beyond these years share folders with the nearer bound.
 EARLIEST_YEAR, LATEST_YEAR = 1900, 2100
 
+_TEAMS = ["low_team_id", "high_team_id"]
+_RUN_SEASON = ["run_id", "league", "season"]
+
 
 class ScoreStore:
     """Both inputs are kept, since either may wait for the other and a later prediction replaces a scored one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.predictions = StoredTable(spark, f"{path}/predictions", by_season=True)
-        self.results = StoredTable(spark, f"{path}/results", by_season=True)
-        self.scores = StoredTable(spark, f"{path}/scores", by_season=True)
+        self.predictions = StoredTable(spark, f"{path}/predictions", bucket_by=_TEAMS)
+        self.results = StoredTable(spark, f"{path}/results", bucket_by=_TEAMS)
+        self.game_scores = StoredTable(spark, f"{path}/game_scores", bucket_by=["run_id", "league"])
+        self.scores = self.game_scores.split_alike(f"{path}/scores")
 
-    def merge(self, predictions: DataFrame, tourney_games: DataFrame, delivery: str) -> None:
-        """Take in a delivery and score the seasons that it touches again, per run and league."""
+    def merge(self, predictions: DataFrame, tourney_games: DataFrame, delivery: Delivery | str) -> None:
+        """Take in a delivery, score the meetings that it names again, and renew the means of their leagues."""
+        delivery = identify(delivery, predictions, tourney_games)
         if self.scores.has_merged(delivery):
             return
-        arrived = checkpoint(_filed(final_predictions(usable_predictions(predictions))))
+        stated = checkpoint(final_predictions(usable_predictions(predictions)))
+        played = tourney_games.withColumns(unordered_pair("w_team_id", "l_team_id"))
         steps = [
-            lambda: seasons_of(arrived.select("season").union(_filed(tourney_games).select("season"))),
-            lambda: self.predictions.merge(arrived, lambda rows: _filed(final_predictions(_stated(rows))), delivery),
-            lambda: self.results.append(tourney_games, delivery),
+            lambda: lookup_table(stated.select(*MEETING).union(played.select(*MEETING)).distinct()),
+            lambda: self.predictions.merge(_filed(stated), _last_words, delivery),
+            lambda: self.results.append(played, delivery),
         ]
-        years = concurrently(arrived.sparkSession, steps)[0]
-        seasons = [season for season in self.results.seasons() if min(max(season, EARLIEST_YEAR), LATEST_YEAR) in years]
-        scored = score_games(_stated(self.predictions.read(years)), self.results.read(seasons))
-        self.scores.replace(scored.groupBy("run_id", "league", "season").agg(*error_means()), seasons, delivery)
+        meetings = concurrently(stated.sparkSession, steps)[0]
+        final = _stated(self.predictions.read(self.predictions.parts_of(_filed(meetings))))
+        games = self.results.read(self.results.parts_of(meetings)).join(meetings, MEETING, "left_semi")
+        scored = checkpoint(score_games(final, games).withColumn("scored_in", F.lit(self.game_scores.log.version())))
+        self.game_scores.merge(scored, _newest_scores, delivery)
+        parts = self.game_scores.parts_of(scored)
+        self.scores.replace(self.game_scores.read(parts).groupBy(*_RUN_SEASON).agg(*error_means()), parts, delivery)
+
+
+def _last_words(filed: DataFrame) -> DataFrame:
+    return _filed(final_predictions(_stated(filed)))
+
+
+def _newest_scores(scored: DataFrame) -> DataFrame:
+    key = [*_RUN_SEASON, "game_seq"]
+    return latest(scored, key, "scored_in", scored.drop(*key).columns)
 
 
 def _filed(rows: DataFrame) -> DataFrame:

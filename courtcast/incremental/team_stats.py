@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from courtcast.operators.form import sliding_form, window_results
 from courtcast.operators.team_stats import STAT_COLUMNS, TOTAL_COLUMNS, add_up_totals, season_totals, stats_from_totals
-from courtcast.sources.stored import StoredTable
+from courtcast.sources.stored import Delivery, StoredTable, identify
 from courtcast.sources.tables import TEAM_SEASON
 
+# The columns to bucket these tables by.
+LEAGUE_TEAM = ("league", "team_id")
+
 # The table versions in which a row was first and last touched.
 _VERSIONS = ("first_version", "last_version")
 
 
-def merge_team_stats(table: StoredTable, games: DataFrame, delivery: str) -> None:
+def merge_team_stats(table: StoredTable, games: DataFrame, delivery: Delivery | str) -> None:
     """Add a delivery of games to the stored statistics. Earlier games are not needed again."""
     version = F.lit(table.log.version() + 1)
-    table.merge(season_totals(games).withColumns(dict.fromkeys(_VERSIONS, version)), _combined, delivery)
+    totals = season_totals(games).withColumns(dict.fromkeys(_VERSIONS, version))
+    table.merge(totals, _combined, identify(delivery, games))
 
 
 def _combined(totals: DataFrame) -> DataFrame:
@@ -33,6 +37,6 @@ def read_team_stats(table: StoredTable) -> DataFrame:
     return table.read().select(*TEAM_SEASON, *STAT_COLUMNS, action.alias("merge_action"))
 
 
-def merge_sliding_form(table: StoredTable, games: DataFrame, delivery: str) -> None:
+def merge_sliding_form(table: StoredTable, games: DataFrame, delivery: Delivery | str) -> None:
     """Add a delivery of games to the stored four-week windows."""
-    table.merge(window_results(games), sliding_form, delivery)
+    table.merge(window_results(games), sliding_form, identify(delivery, games))

@@ -2,37 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.core.seasons import newest_season
 from courtcast.core.workspace import output_folder
 from courtcast.incremental.features import FeatureStore
-from courtcast.incremental.games import arrival_deliveries, upsert_games
+from courtcast.incremental.games import LEAGUE_DAY, arrival_deliveries, upsert_games
 from courtcast.incremental.ratings import rate_new_season, restate_ratings, split_off_newest_season
-from courtcast.incremental.team_stats import merge_team_stats, read_team_stats
+from courtcast.incremental.team_stats import LEAGUE_TEAM, merge_team_stats, read_team_stats
 from courtcast.operators.elo import elo_ratings
 from courtcast.operators.form import LATE_SEASON_AFTER_DAY
 from courtcast.operators.games import GAME_KEY, scored_sides, with_late_flag
-from courtcast.sources.stored import StoredTable
+from courtcast.sources.stored import StoredTable, identify
 from courtcast.sources.tables import TEAM_SEASON, FeatureInputs, read_table
 
 
-def _table(spark: SparkSession, output_dir: str | None, name: str) -> StoredTable:
-    return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}", by_season=True)
+def _table(spark: SparkSession, output_dir: str | None, name: str, bucket_by: Sequence[str]) -> StoredTable:
+    return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}", bucket_by=bucket_by)
 
 
 def game_corrections_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The newest version of every game, after the reports were merged into a stored table in three deliveries."""
-    table = _table(spark, output_dir, "current_games")
+    table = _table(spark, output_dir, "current_games", LEAGUE_DAY)
     upsert_games(table, arrival_deliveries(read_table(spark, tables_dir, "regular_games"), 3))
     return table.read().select(*GAME_KEY, "game_seq", "first_game_seq", "w_team_id", "w_score", "l_score", "w_loc")
 
 
 def team_stats_incremental(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Statistics that were stored after day 100 and then brought up to date from the later games alone."""
-    table, games = _table(spark, output_dir, "team_season_stats"), read_table(spark, tables_dir, "regular_games")
-    late = F.col("day_num") > LATE_SEASON_AFTER_DAY
+    table = _table(spark, output_dir, "team_season_stats", LEAGUE_TEAM)
+    games, late = read_table(spark, tables_dir, "regular_games"), F.col("day_num") > LATE_SEASON_AFTER_DAY
     merge_team_stats(table, games.where(~late), "early-season")
     merge_team_stats(table, games.where(late), "late-season")
     return read_team_stats(table)
@@ -40,15 +42,15 @@ def team_stats_incremental(spark: SparkSession, tables_dir: str, output_dir: str
 
 def elo_season_resume(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each league's newest season, rated from the stored ratings of its earlier ones."""
-    table = _table(spark, output_dir, "elo_ratings")
+    table = _table(spark, output_dir, "elo_ratings", ["league"])
     history, newest = split_off_newest_season(read_table(spark, tables_dir, "regular_games"))
-    table.replace(elo_ratings(history), delivery="earlier-seasons")
+    table.replace(elo_ratings(history), delivery=identify("earlier-seasons", history))
     return rate_new_season(table, newest)
 
 
 def elo_late_result_replay(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ratings before and after the late reports were worked in, with each team's number of late games."""
-    table = _table(spark, output_dir, "elo_ratings")
+    table = _table(spark, output_dir, "elo_ratings", ["league"])
     games = read_table(spark, tables_dir, "regular_games")
     flagged = with_late_flag(games)
     table.replace(elo_ratings(flagged.where(~F.col("is_late"))))

@@ -7,66 +7,135 @@ that leaves the previous result readable. Nothing is ever deleted. Each path tak
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtcast.core import files
-from courtcast.core.seasons import seasons_of
 from courtcast.core.workspace import empty_frame
 
+# The buckets per season of a table that is created now. A table keeps its number for good.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.courtcast.buckets", 8
+
+# A whole season, or one bucket of a season.
+Part = int | tuple[int, int]
+
+
+class DeliveryConflictError(ValueError):
+    """A delivery has the name of an earlier one, but other content."""
+
+
+class Delivery(NamedTuple):
+    """What caused a change: its name, and a fingerprint that tells it from anything else of that name."""
+
+    name: str
+    fingerprint: str
+
+
+def content_fingerprint(table: DataFrame) -> str:
+    """A summary that changes with any cell of the table, but not with the order or partitioning of its rows."""
+    row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+    count, total = table.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
+    return f"{count}:{total}"
+
+
+def identify(delivery: Delivery | str, *inputs: DataFrame) -> Delivery:
+    """A bare name gets the fingerprint of the delivered rows."""
+    if isinstance(delivery, Delivery):
+        return delivery
+    return Delivery(delivery, " ".join(map(content_fingerprint, inputs)))
+
 
 class CommitLog:
-    """The numbered commit files of one stored result. The newest describes its current state."""
+    """The commit files of one stored result, numbered without gaps. The newest describes its current state."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = f"{path}/_commits"
-
-    def _names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.folder) if name.endswith(".json")]
+        self._last_seen = 0
 
     def version(self) -> int:
-        """The number of the newest commit; 0 before the first."""
-        return max((int(name.partition("-")[0]) for name in self._names()), default=0)
+        """The number of the newest commit; 0 before the first. It is found by probing, never by listing the log."""
+        found, step = self._last_seen, 1
+        while self._exists(found + step):
+            found, step = found + step, 2 * step
+        while step := step // 2:
+            found += step if self._exists(found + step) else 0
+        self._last_seen = found
+        return found
 
     def current(self) -> dict | None:
-        names = self._names()
-        return json.loads(files.read_text(self.spark, f"{self.folder}/{names[-1]}")) if names else None
-
-    def has(self, delivery: str) -> bool:
-        wanted = f"{quote(delivery, safe='')}.json"
-        return any(name.partition("-")[2] == wanted for name in self._names())
+        return self._read(version)["state"] if (version := self.version()) else None
+
+    def has(self, delivery: Delivery) -> bool:
+        """Whether a commit was made for this delivery. Raises if one was made for another of the same name."""
+        attempts = [int(name) for name in files.list_names(self.spark, self._attempts(delivery)) if name.isdigit()]
+        for version in filter(self._exists, attempts):
+            name, fingerprint = self._read(version)["delivery"] or (None, None)
+            if name == delivery.name:
+                if fingerprint != delivery.fingerprint:
+                    raise DeliveryConflictError(f"{self.folder} already has a delivery {name!r} with other content")
+                return True
+        return False
 
     def new_folder_name(self) -> str:
         """A name for the next version's data that no earlier attempt has used."""
         return f"version=v{self.version() + 1}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, state: dict, delivery: str = "") -> None:
-        name = f"{self.version() + 1:010d}-{quote(delivery, safe='')}.json"
-        files.publish_text(self.spark, self.folder, name, json.dumps(state))
+    def commit(self, state: dict, delivery: Delivery | None = None) -> None:
+        """A delivery first notes which number it is about to take, so that its commit can be found by name."""
+        version = self.version() + 1
+        if delivery:
+            files.make_folder(self.spark, f"{self._attempts(delivery)}/{version}")
+        text = json.dumps({"delivery": delivery, "state": state})
+        files.publish_text(self.spark, self.folder, _commit_name(version), text)
+
+    def _attempts(self, delivery: Delivery) -> str:
+        return f"{self.folder}/deliveries/named-{quote(delivery.name, safe='')}"
+
+    def _exists(self, version: int) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{_commit_name(version)}")
+
+    def _read(self, version: int) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.folder}/{_commit_name(version)}"))
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 class StoredTable:
-    """A Parquet table with a commit log. With `by_season`, a change rewrites only the seasons it touches.
+    """A Parquet table with a commit log, in which a change rewrites only the parts that it touches.
 
-    A change may carry the name of the delivery that caused it; offering that name again does nothing.
+    With `by_season`, the parts are seasons. With `bucket_by`, each season is split further by a hash of those columns.
+    A change may carry the delivery that caused it; offering that delivery again does nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by_season: bool = False):
+    def __init__(self, spark: SparkSession, path: str, by_season: bool = False, bucket_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self.by_season = by_season
+        self.bucket_by = list(bucket_by)
         self.log = CommitLog(spark, path)
+        self._levels = ["season", "bucket"] if bucket_by else ["season"] if by_season else []
+        self._layout_log = self.log
+
+    def split_alike(self, path: str) -> StoredTable:
+        """Another table with the same parts as this one, so that it can be derived from it part by part."""
+        derived = StoredTable(self.spark, path, bool(self._levels), self.bucket_by)
+        derived._layout_log = self.log
+        return derived
 
     def exists(self) -> bool:
         return self.log.version() > 0
 
-    def has_merged(self, delivery: str) -> bool:
-        return bool(delivery) and self.log.has(delivery)
+    def has_merged(self, delivery: Delivery | None) -> bool:
+        return delivery is not None and self.log.has(delivery)
 
     def folders(self) -> list[str]:
         """The plain Parquet folders, relative to the table's path, that make up its current state."""
@@ -76,60 +145,85 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """The folders that the current state does not use. They may be deleted while no job works on the table."""
         written = [name for name in files.list_names(self.spark, self.path) if name.startswith("version=")]
-        return sorted({folder for version in written for folder in self._folders_of(version)} - set(self.folders()))
+        return sorted(set(self._data_folders(written)) - set(self.folders()))
 
     def seasons(self) -> list[int]:
-        return sorted({_season(folder) for folder in self.folders()})
+        return sorted({_place(folder)[0] for folder in self.folders()})
 
-    def read(self, seasons: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or those of some seasons. Later commits do not change the returned table."""
+    def parts_of(self, rows: DataFrame) -> set[tuple[int, int]]:
+        """The seasons and buckets that `rows` belong in. There are no more of them than the table can have folders."""
+        return set(map(tuple, rows.select("season", self._bucket()).distinct().collect()))
+
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The current rows, or those of some parts. Later commits do not change the returned table."""
         state = self.log.current()
         if state is None:
             raise FileNotFoundError(f"No stored table at {self.path}")
         schema = StructType.fromJson(state["schema"])
-        wanted = [folder for folder in state["folders"] if seasons is None or _season(folder) in seasons]
+        wanted = [folder for folder in state["folders"] if _lies_in(folder, parts)]
         if not wanted:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(files.literal_path(f"{self.path}/{name}") for name in wanted)).select(*schema.names)
 
-    def replace(self, rows: DataFrame, seasons: Collection[int] | None = None, delivery: str = "") -> None:
-        """Let `rows` take the place of the whole table, or of the given seasons."""
-        kept = [] if seasons is None else [name for name in self.folders() if _season(name) not in seasons]
-        self._commit(rows, kept, delivery)
+    def replace(self, rows: DataFrame, parts: Collection[Part] | None = None, delivery: Delivery | None = None) -> None:
+        """Let `rows` take the place of the whole table, or of the given parts."""
+        self._commit(rows, [folder for folder in self.folders() if not _lies_in(folder, parts)], delivery)
 
-    def append(self, rows: DataFrame, delivery: str = "") -> None:
+    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         self._commit(rows, self.folders(), delivery)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: str) -> None:
-        """Replace the seasons that `changes` touch by `combine` of their stored rows plus the changes.
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: Delivery) -> None:
+        """Replace the parts that `changes` touch by `combine` of their stored rows plus the changes.
 
-        `combine` sees the columns of `changes` and must keep them; it may add columns derived from them.
+        `combine` sees the columns of `changes` and must keep them; it may add columns derived from them. Rows that
+        it combines must agree in season and in the `bucket_by` columns.
         """
         if self.has_merged(delivery):
             return
         if not self.exists():
             self.replace(combine(changes), delivery=delivery)
             return
-        seasons = seasons_of(changes)
-        stored = self.read(seasons).select(*changes.columns)
-        self.replace(combine(stored.unionByName(changes)), seasons, delivery)
+        parts = self.parts_of(changes)
+        stored = self.read(parts).select(*changes.columns)
+        self.replace(combine(stored.unionByName(changes)), parts, delivery)
+
+    def _layout(self) -> dict:
+        state = self.log.current() or self._layout_log.current()
+        split = {"levels": self._levels, "bucket_by": self.bucket_by}
+        if state is None:
+            return {**split, "buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))}
+        if any(state["layout"][name] != value for name, value in split.items()):
+            raise ValueError(f"{self.path} is split as {state['layout']}, not as {split}")
+        return state["layout"]
 
-    def _commit(self, rows: DataFrame, kept: list[str], delivery: str) -> None:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self._layout()["buckets"])) if self.bucket_by else F.lit(0)
+
+    def _commit(self, rows: DataFrame, kept: list[str], delivery: Delivery | None) -> None:
         if self.has_merged(delivery):
             return
-        version = self.log.new_folder_name()
-        rows.write.parquet(f"{self.path}/{version}", partitionBy="season" if self.by_season else None)
-        self.log.commit({"schema": rows.schema.jsonValue(), "folders": kept + self._folders_of(version)}, delivery)
+        state, version = {"schema": rows.schema.jsonValue(), "layout": self._layout()}, self.log.new_folder_name()
+        if self.bucket_by:
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", *self._levels)
+        rows.write.parquet(f"{self.path}/{version}", partitionBy=self._levels)
+        self.log.commit({**state, "folders": kept + self._data_folders([version])}, delivery)
+
+    def _data_folders(self, versions: list[str]) -> list[str]:
+        state, found = self.log.current(), versions
+        for level in state["layout"]["levels"] if state else self._levels:
+            listed = ((outer, files.list_names(self.spark, f"{self.path}/{outer}")) for outer in found)
+            found = [f"{outer}/{name}" for outer, names in listed for name in names if name.startswith(f"{level}=")]
+        return found
+
 
-    def _folders_of(self, version: str) -> list[str]:
-        names = files.list_names(self.spark, f"{self.path}/{version}")
-        seasons = [f"{version}/{name}" for name in names if name.startswith("season=")]
-        return seasons if seasons or self.by_season else [version]
+def _place(folder: str) -> tuple[int, int]:
+    season, bucket = re.search(r"season=(-?\d+)(?:/bucket=(\d+))?$", folder).groups("0")
+    return int(season), int(bucket)
 
 
-def _season(folder: str) -> int:
-    return int(folder.rpartition("season=")[2])
+def _lies_in(folder: str, parts: Collection[Part] | None) -> bool:
+    return parts is None or (place := _place(folder)) in parts or place[0] in parts
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

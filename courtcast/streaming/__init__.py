@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Reports may be a whole season late and none may be dropped, so no watermark could ever release state. Instead of
-growing Spark's state store without end, each job keeps its state in stored tables, split by season, and merges one
-micro-batch at a time. The batch number names the delivery, so a batch that is run again after a failure takes effect
-only once.
+growing Spark's state store without end, each job keeps its state in stored tables, split by season and bucket, and
+merges one micro-batch at a time into the buckets that it touches. The batch number and the query's id identify the
+delivery, so a batch that is run again after a failure takes effect only once, and a stream that has lost its progress
+fails instead of skipping batches.
 """

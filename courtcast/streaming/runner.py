@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from courtcast.sources.stored import StoredTable
+from courtcast.core import files
+from courtcast.core.workspace import passing_scratch
+from courtcast.sources.stored import Delivery, StoredTable
 from courtcast.sources.tables import schema_of
 
 
@@ -31,12 +34,19 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
 
 
 def feed(
-    stream: DataFrame, table: StoredTable, merge: Callable[[DataFrame, str], None], interval: str | None = None
+    stream: DataFrame, table: StoredTable, merge: Callable[[DataFrame, Delivery], None], interval: str | None = None
 ) -> LiveTable:
     """Call `merge(batch, delivery)` for each micro-batch. Progress is kept with the table, so a restart resumes.
 
     With an `interval`, such as '10 minutes', the query keeps running; without, it ends when the inbox is worked off.
     """
+    spark, progress = stream.sparkSession, f"{table.path}/_progress"
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        query_id = json.loads(files.read_text(spark, f"{progress}/metadata"))["id"]
+        with passing_scratch(spark):
+            merge(batch, Delivery(f"batch-{number}", query_id))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, number: merge(batch, f"batch-{number}"))
-    return LiveTable(table, writer.trigger(**trigger).start(checkpointLocation=f"{table.path}/_progress"))
+    writer = stream.writeStream.foreachBatch(deliver).trigger(**trigger)
+    return LiveTable(table, writer.start(checkpointLocation=progress))

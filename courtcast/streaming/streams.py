@@ -7,37 +7,33 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.incremental.games import append_new_reports
-from courtcast.incremental.rankings import merge_rankings
+from courtcast.incremental.games import LEAGUE_DAY, append_new_reports
+from courtcast.incremental.rankings import RankingStore
 from courtcast.incremental.ratings import merge_results
 from courtcast.incremental.scores import ScoreStore
-from courtcast.incremental.team_stats import merge_sliding_form, merge_team_stats
+from courtcast.incremental.team_stats import LEAGUE_TEAM, merge_sliding_form, merge_team_stats
 from courtcast.models.store import ModelStore
 from courtcast.operators.elo import EloSettings
 from courtcast.operators.matchups import malformed_requests
-from courtcast.sources.stored import StoredTable
+from courtcast.sources.stored import Delivery, StoredTable
 from courtcast.streaming.runner import LiveTable, feed
 
 
-def _season_table(stream: DataFrame, store_dir: str, name: str) -> StoredTable:
-    return StoredTable(stream.sparkSession, f"{store_dir}/{name}", by_season=True)
-
-
 def stream_team_stats(games: DataFrame, store_dir: str, interval: str | None = None) -> LiveTable:
     """Team-season statistics over all games so far."""
-    table = _season_table(games, store_dir, "team_season_stats")
+    table = StoredTable(games.sparkSession, f"{store_dir}/team_season_stats", bucket_by=LEAGUE_TEAM)
     return feed(games, table, partial(merge_team_stats, table), interval)
 
 
 def stream_sliding_form(games: DataFrame, store_dir: str, interval: str | None = None) -> LiveTable:
     """Each team's record in four-week windows that start every week."""
-    table = _season_table(games, store_dir, "sliding_form")
+    table = StoredTable(games.sparkSession, f"{store_dir}/sliding_form", bucket_by=LEAGUE_TEAM)
     return feed(games, table, partial(merge_sliding_form, table), interval)
 
 
 def stream_distinct_games(games: DataFrame, store_dir: str, interval: str | None = None) -> LiveTable:
     """Every game report once, however often and however late it is resent."""
-    table = _season_table(games, store_dir, "game_reports")
+    table = StoredTable(games.sparkSession, f"{store_dir}/game_reports", bucket_by=LEAGUE_DAY)
     return feed(games, table, partial(append_new_reports, table), interval)
 
 
@@ -45,14 +41,15 @@ def stream_elo_ratings(
     games: DataFrame, store_dir: str, interval: str | None = None, settings: EloSettings = EloSettings()
 ) -> LiveTable:
     """Season-end ratings over all games so far. A late game has its league replayed from its season onward."""
-    history, ratings = (_season_table(games, store_dir, name) for name in ("rated_games", "elo_ratings"))
+    history = StoredTable(games.sparkSession, f"{store_dir}/rated_games", bucket_by=["league"])
+    ratings = history.split_alike(f"{store_dir}/elo_ratings")
     return feed(games, ratings, partial(merge_results, history, ratings, settings=settings), interval)
 
 
 def stream_ranking_consensus(rankings: DataFrame, store_dir: str, interval: str | None = None) -> LiveTable:
     """The consensus over each season's closing window, as it stands with the lists so far."""
-    totals, consensus = (_season_table(rankings, store_dir, name) for name in ("rank_totals", "ranking_consensus"))
-    return feed(rankings, consensus, partial(merge_rankings, totals, consensus), interval)
+    store = RankingStore(rankings.sparkSession, store_dir)
+    return feed(rankings, store.consensus, store.merge, interval)
 
 
 def stream_prediction_scores(
@@ -63,7 +60,7 @@ def stream_prediction_scores(
     events = predictions.unionByName(tourney_games, allowMissingColumns=True)
     is_result = F.col("game_seq").isNotNull()
 
-    def merge(batch: DataFrame, delivery: str) -> None:
+    def merge(batch: DataFrame, delivery: Delivery) -> None:
         results = batch.where(is_result).select(*tourney_games.columns)
         store.merge(batch.where(~is_result).select(*predictions.columns), results, delivery)
 
@@ -78,7 +75,7 @@ def stream_request_scoring(
     forecaster = ModelStore(spark, model_dir).load()
     answers, quarantine = (StoredTable(spark, f"{store_dir}/{name}") for name in ("answers", "malformed_requests"))
 
-    def answer(batch: DataFrame, delivery: str) -> None:
+    def answer(batch: DataFrame, delivery: Delivery) -> None:
         quarantine.append(malformed_requests(batch), delivery)
         answers.append(forecaster.score(batch), delivery)
 

@@ -1,17 +1,26 @@
 """Stored results end up equal to a computation from scratch, whatever is repeated or interrupted on the way."""
 
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from courtcast.core import files
 from courtcast.incremental.features import FeatureStore
-from courtcast.incremental.games import arrival_deliveries, upsert_games
-from courtcast.incremental.ratings import rate_new_season, restate_ratings, split_off_newest_season
+from courtcast.incremental.games import LEAGUE_DAY, append_new_reports, arrival_deliveries, upsert_games
+from courtcast.incremental.rankings import RankingStore
+from courtcast.incremental.ratings import merge_results, rate_new_season, restate_ratings, split_off_newest_season
 from courtcast.incremental.scores import ScoreStore
-from courtcast.incremental.team_stats import merge_team_stats, read_team_stats
+from courtcast.incremental.team_stats import LEAGUE_TEAM, merge_sliding_form, merge_team_stats, read_team_stats
 from courtcast.operators.elo import elo_ratings
 from courtcast.plans import updates
 from courtcast.plans.definitions import definition
-from courtcast.sources.stored import StoredTable
+from courtcast.sources.stored import BUCKETS_SETTING, CommitLog, Delivery, DeliveryConflictError, StoredTable
 from courtcast.sources.tables import FeatureInputs, read_table
 from tests.support.by_hand import elo_by_hand, is_rated
 from tests.support.failures import Stopped, stopping_before_commit
@@ -20,7 +29,27 @@ from tests.support.frames import assert_same_rows, frame, table_rows, write_tabl
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, f"{tmp_path}/my [table]", by_season=True)
+    return StoredTable(spark, f"{tmp_path}/my [table]", bucket_by=["league"])
+
+
+def folders_before(season: int, folders: list[str]) -> list[str]:
+    return [folder for folder in folders if int(re.search("season=([0-9]+)", folder)[1]) < season]
+
+
+@contextmanager
+def touched_buckets(root: Path) -> Iterator[dict[str, set[str]]]:
+    """Gives, once the block has ended, the buckets that it has read or written in each table below `root`."""
+    touched, read, used, before = defaultdict(set), StoredTable.read, [], set(root.rglob("*.parquet"))
+
+    def noting_files(*arguments):
+        rows = read(*arguments)
+        used.extend(rows.inputFiles())
+        return rows
+
+    with patch.object(StoredTable, "read", noting_files):
+        yield touched
+    for path in [*map(Path, used), *set(root.rglob("*.parquet")) - before]:
+        touched[path.parts[-5]].add("/".join(path.parts[-3:-1]))
 
 
 @pytest.fixture
@@ -36,11 +65,72 @@ def test_a_table_without_a_commit_cannot_be_read(table, games):
         table.read()
 
 
-def test_a_long_commit_log_knows_its_deliveries(table):
+def test_a_long_commit_log_knows_its_deliveries_without_being_listed(spark, table):
     for number in range(1, 121):
-        table.log.commit({"number": number}, f"día {number}/a-b")
-    assert (table.log.version(), table.log.current()) == (120, {"number": 120})
-    assert [table.has_merged(name) for name in ("día 9/a-b", "día 9", "b", "")] == [True, False, False, False]
+        table.log.commit({"number": number}, Delivery(f"día {number}/a-b", "content"))
+    log = CommitLog(spark, table.path)
+    with patch.object(files, "list_names", wraps=files.list_names) as listed:
+        with patch.object(files, "exists", wraps=files.exists) as probed:
+            assert (log.version(), log.current()) == (120, {"number": 120})
+        known = [log.has(Delivery(name, "content")) for name in ("día 9/a-b", "día 9", "b", "")]
+    assert known == [True, False, False, False]
+    assert probed.call_count < 20
+    assert log.folder not in [call.args[1] for call in listed.call_args_list]
+
+
+def test_a_delivery_whose_number_went_to_another_is_not_taken_as_merged(table):
+    first, second = Delivery("first", "a"), Delivery("second", "b")
+    with pytest.raises(Stopped), patch.object(files, "publish_text", side_effect=Stopped):
+        table.log.commit({}, first)
+    table.log.commit({}, second)
+    assert (table.has_merged(first), table.has_merged(second)) == (False, True)
+    table.log.commit({}, first)
+    assert table.has_merged(first)
+
+
+def test_other_rows_under_a_known_name_are_refused(spark, odd_dir, small_dir, tmp_path):
+    first = updates.team_stats_incremental(spark, odd_dir, str(tmp_path))
+    assert_same_rows(updates.team_stats_incremental(spark, odd_dir, str(tmp_path)), first)
+    with pytest.raises(DeliveryConflictError, match="early-season"):
+        updates.team_stats_incremental(spark, small_dir, str(tmp_path))
+
+
+def test_a_table_keeps_the_buckets_that_it_was_created_with(spark, table, games):
+    spark.conf.set(BUCKETS_SETTING, "3")
+    try:
+        table.replace(games)
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    assert table.split_alike(f"{table.path}-derived").parts_of(games) == table.parts_of(games)
+    assert {bucket for _, bucket in table.parts_of(games)} <= {0, 1, 2}
+    with pytest.raises(ValueError, match="is split as"):
+        StoredTable(spark, table.path, bucket_by=["day_num"]).append(games)
+
+
+def test_a_delivery_of_one_row_reads_and_writes_one_bucket_of_each_table(spark, odd_dir, tmp_path):
+    def stored(name, bucket_by):
+        return StoredTable(spark, f"{tmp_path}/{name}", bucket_by=bucket_by)
+
+    def deliver(name, games, ranks, stated, results):
+        upsert_games(stored("games", LEAGUE_DAY), {name: games})
+        append_new_reports(stored("reports", LEAGUE_DAY), games, name)
+        merge_results(stored("history", ["league"]), stored("ratings", ["league"]), games, name)
+        against_itself = games.withColumn("l_team_id", F.col("w_team_id"))
+        merge_team_stats(stored("stats", LEAGUE_TEAM), against_itself, name)
+        merge_sliding_form(stored("form", LEAGUE_TEAM), against_itself, name)
+        RankingStore(spark, str(tmp_path)).merge(ranks, name)
+        ScoreStore(spark, str(tmp_path)).merge(stated, results, name)
+
+    late = {
+        "regular_games": (10**17, "fresh", 2024, 110, 81, 9, 82, 7),
+        "ordinal_rankings": ("M", 2024, 133, "AAA", 3, 1),
+        "stored_predictions": (10**17, 1, "2023_777_778", 0.5),
+        "tourney_games": (10**17, "M", 2023, 140, 777, 70, 778, 60),
+    }
+    deliver("backlog", *(read_table(spark, odd_dir, name) for name in late))
+    with touched_buckets(tmp_path) as touched:
+        deliver("one row", *(frame(spark, name, [row]) for name, row in late.items()))
+    assert {name: len(buckets) for name, buckets in touched.items()} == {path.name: 1 for path in tmp_path.iterdir()}
 
 
 def test_replacing_seasons_leaves_the_other_files_alone(table, games):
@@ -48,7 +138,7 @@ def test_replacing_seasons_leaves_the_other_files_alone(table, games):
     snapshot, before = table.read(), table.folders()
     table.replace(games.where("season = 2024 and league = 'M'"), [2023, 2024])
     assert table.seasons() == [2020, 2021, 2022, 2024]
-    assert (table.folders()[:3], table.superseded_folders()) == (before[:3], before[3:])
+    assert folders_before(2023, table.folders()) + table.superseded_folders() == before
     assert_same_rows(table.read(), games.where("season < 2023 or season = 2024 and league = 'M'"))
     assert_same_rows(snapshot, games)
 
@@ -87,7 +177,7 @@ def test_restating_needs_only_the_affected_league_and_seasons(sql_over, odd_dir,
     table.replace(elo_ratings(games.where(~late)))
     before = table.folders()
     restate_ratings(table, games.where("league = 'M' and season >= 2023"), games.where(late))
-    assert table.folders()[:3] == before[:3]
+    assert folders_before(2023, table.folders()) == folders_before(2023, before)
     sql_over(odd_dir).check(table.read(), definition("elo_ratings"))
 
 
