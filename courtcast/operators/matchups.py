@@ -102,7 +102,8 @@ def matchup_template(games: DataFrame, tile_teams: int = TILE_TEAMS) -> DataFram
     """Every matchup of the newest season between two teams of one pool, lower id first, at even odds.
 
     Here the pairs are the result. A large pool is cut into blocks and each two blocks make one tile, so its pairs
-    are listed by many tasks, each of bounded size.
+    are listed by many tasks, each of bounded size. Only two teams that both play in several leagues can be listed
+    twice, so only their pairs are shuffled to remove repeats.
     """
     season, pool = newest_season(games), ["league", "pool_id"]
     active = game_sides(games.where(F.col("season") == season)).select("league", "team_id").distinct()
@@ -113,11 +114,14 @@ def matchup_template(games: DataFrame, tile_teams: int = TILE_TEAMS) -> DataFram
     blocks = F.ceil(F.col("teams") / tile_teams)
     block = F.pmod(F.xxhash64("team_id"), blocks)
     other_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    sized, tile = lookup(teams, sizes, pool, "inner"), [*pool, "block1", "block2"]
-    first = sized.select(*pool, F.col("team_id").alias("team1_id"), block.alias("block1"), other_block.alias("block2"))
-    second = first.toDF(*pool, "team2_id", "block2", "block1")
-    tiles = first.repartition(tasks, *tile).join(second.repartition(tasks, *tile), tile)
-    pairs = tiles.where("team1_id < team2_id").select("team1_id", "team2_id").distinct()
+    leagues = teams.groupBy("team_id").agg((F.count("*") > 1).alias("roams1"))
+    sized, tile = checkpoint(lookup(lookup(teams, sizes, pool), leagues, ["team_id"])), [*pool, "block1", "block2"]
+    own = F.col("team_id").alias("team1_id")
+    first = sized.select(*pool, own, "roams1", block.alias("block1"), other_block.alias("block2"))
+    second = first.toDF(*pool, "team2_id", "roams2", "block2", "block1")
+    tiles = first.repartition(tasks, *tile).join(second.repartition(tasks, *tile), tile).where("team1_id < team2_id")
+    may_repeat, ids = F.col("roams1") & F.col("roams2"), ["team1_id", "team2_id"]
+    pairs = tiles.where(~may_repeat).select(*ids).union(tiles.where(may_repeat).select(*ids).distinct())
     year = F.lit(season).cast("long")
     return pairs.select(
         matchup_id(year, "team1_id", "team2_id").alias("matchup_id"),
