@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
@@ -10,14 +11,24 @@ from importlib import import_module
 
 from pyspark.sql import SparkSession
 
+from courtcast.core import files
+from courtcast.core.workspace import details_folder
 from courtcast.jobs import forecast, intake, verify
 from courtcast.models.boosting import PRIMARY
 from courtcast.models.ensemble import ForecastSettings
 from courtcast.models.store import UnusableStoreError
 from courtcast.operators.comparison import COMPARED
 from courtcast.session import SINGLE_MACHINE_SETTINGS, build_session
-from courtcast.sources.stored import store
-from courtcast.sources.tables import MissingColumnError, read_table
+from courtcast.sources.csv_files import READ_OPTIONS
+from courtcast.sources.league_files import MalformedNumberError
+from courtcast.sources.stored import DeliveryConflictError, store
+from courtcast.sources.tables import MissingColumnError, read_table, require_columns
+
+# Faults in what the user gave, which need a message and no traceback.
+_INPUT_ERRORS = (
+    *(FileNotFoundError, FileExistsError, NotADirectoryError),
+    *(MissingColumnError, MalformedNumberError, DeliveryConflictError, UnusableStoreError),
+)
 
 
 def _settings(args: argparse.Namespace) -> ForecastSettings:
@@ -51,15 +62,29 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> dict:
     return dict(report.groupBy("status").count().collect())
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Checksum and verify a folder of prediction files by a CSV list of path and reference_path; restore the latter."""
+    if not files.exists(spark, args.pairs):
+        raise FileNotFoundError(f"No list of pairs at {args.pairs}")
+    pairs = spark.read.options(**READ_OPTIONS).csv(files.literal_path(args.pairs))
+    require_columns(pairs.columns, ["path", "reference_path"], args.pairs)
+    report = store(verify.audit_folder(spark, args.folder, pairs, args.output), f"{details_folder(args.output)}/report")
+    return dict(report.fillna({"status": "unlisted"}).groupBy("status").count().collect())
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Load a folder of league CSV files into typed tables."""
-    report = store(intake.ingest_league_folder(spark, args.data_dir, args.output), f"{args.output}/load_report")
+    """Load a folder of league CSV files into typed tables, with a report and a profile of every column."""
+    tables = intake.ingest_league_folder(spark, args.data_dir, args.output, args.missing_text)
+    store(intake.column_profile(tables), f"{args.output}/column_profile")
+    report = store(intake.load_report(tables), f"{args.output}/load_report")
     return dict(report.groupBy("table_name").sum("row_count").collect())
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Run a ready-made query over a folder of typed tables and store its result."""
-    return {"row_count": store(args.query(spark, args.tables_dir), args.output).count()}
+    """Run a ready-made query over a folder of typed tables. What it writes besides its result goes to PATH.details."""
+    offered = {"output_dir": details_folder(args.output), "settings": _settings(args)}
+    options = {name: value for name, value in offered.items() if name in inspect.signature(args.query).parameters}
+    return {"row_count": store(args.query(spark, args.tables_dir, **options), args.output).count()}
 
 
 def _named_query(name: str) -> Callable:
@@ -93,8 +118,10 @@ def _parser() -> argparse.ArgumentParser:
     command("score", _score, ["--store", "--requests", "--output"], writing)
     command("verify", _verify, ["--generated", "--archived"])
     command("restore", _restore, ["--tables-dir", "--output"])
-    command("ingest", _ingest, ["--data-dir", "--output"])
-    query = command("query", _query, ["--tables-dir", "--output"])
+    command("audit", _audit, ["--folder", "--pairs", "--output"])
+    ingest = command("ingest", _ingest, ["--data-dir", "--output"])
+    ingest.add_argument("--missing-text", action="store_true", help="read words such as NA as null in text columns too")
+    query = command("query", _query, ["--tables-dir", "--output"], training)
     query.add_argument("query", type=_named_query, help="module and name, such as ratings.elo_leaderboard")
     return parser
 
@@ -105,7 +132,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session("local[*]", SINGLE_MACHINE_SETTINGS) if args.local else build_session()
     try:
         report = args.run(spark, args)
-    except (FileNotFoundError, MissingColumnError, UnusableStoreError) as error:
+    except _INPUT_ERRORS as error:
         print(f"courtcast: {error}", file=sys.stderr)
         return 2
     print(json.dumps(report))

@@ -13,11 +13,11 @@ from courtcast.models.validation import hold_out_newest
 from courtcast.operators.pairs import DIFFERENCES, mirrored
 
 
-def fit_linear_weights(pairs: DataFrame, penalty: float = 0.005) -> dict[str, float]:
+def fit_linear_weights(pairs: DataFrame, penalty: float = 0.005, max_steps: int = 500) -> dict[str, float]:
     """Log odds per unit of each difference, from ridge logistic regression without an intercept.
 
     `penalty` multiplies the sum of squared weights, with every difference scaled to a root mean square of 1.
-    Differences that are always 0 get no weight.
+    Differences that are always 0 get no weight. Raises if the fit has not settled after `max_steps`.
     """
     sizes = pairs.agg(*(F.sqrt(F.avg(F.pow(name, 2))).alias(name) for name in DIFFERENCES)).first().asDict()
     scales = {name: size for name, size in sizes.items() if size is not None and size >= NOISE}
@@ -27,9 +27,12 @@ def fit_linear_weights(pairs: DataFrame, penalty: float = 0.005) -> dict[str, fl
     # The learner wants both labels; the mirrored rows supply them and leave the best fit as it is.
     rows = mirrored(pairs).select("label", scaled.alias("features"))
     learner = LogisticRegression(
-        fitIntercept=False, standardization=False, regParam=2 * penalty, tol=1e-14, maxIter=500
+        fitIntercept=False, standardization=False, regParam=2 * penalty, tol=1e-14, maxIter=max_steps
     )
-    weights = learner.fit(rows).coefficients
+    model = learner.fit(rows)
+    if model.summary.totalIterations >= max_steps:
+        raise RuntimeError(f"The linear model has not settled after {max_steps} steps")
+    weights = model.coefficients
     return {name: float(weight) / scale for (name, scale), weight in zip(scales.items(), weights.toArray())}
 
 

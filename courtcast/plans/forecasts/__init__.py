@@ -1,8 +1,6 @@
 """Queries that train models.
 
 MLlib runs a Spark job for every level of every tree, so the standard 1000 trees take minutes even on small data.
-These queries are for looking at results and train with `PREVIEW` unless given other settings. Pass
-`ForecastSettings()` for the standard models, which the jobs and the command line use by default.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast.core.workspace import output_folder
 from courtcast.jobs.intake import quarantine_requests
 from courtcast.models import explain, linear, validation
-from courtcast.models.boosting import BoostingSettings, fit_trees, training_matrix, with_probability
+from courtcast.models.boosting import fit_trees, training_matrix, with_probability
 from courtcast.models.ensemble import Ensemble, ForecastSettings
 from courtcast.models.store import ModelStore
 from courtcast.operators import pairs
@@ -20,8 +18,7 @@ from courtcast.plans.features import mirrored_training_set, team_profiles, train
 from courtcast.sources.stored import store
 from courtcast.sources.tables import FeatureInputs, read_table, read_tables
 
-PREVIEW = ForecastSettings().with_schedule(trees=20, learning_rate=0.1)
-
+_STANDARD = ForecastSettings()
 _REQUEST = ["row_seq", "matchup_id"]
 
 
@@ -33,24 +30,24 @@ def _model_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     return training_set, pairs.request_features(requests.select(*_REQUEST), profiles)
 
 
-def _single_model_scores(spark: SparkSession, tables_dir: str, settings: BoostingSettings) -> DataFrame:
+def _single_model_scores(spark: SparkSession, tables_dir: str, settings: ForecastSettings, name: str) -> DataFrame:
     training_set, requests = _model_rows(spark, tables_dir)
-    model = fit_trees(training_matrix(training_set), settings)
+    model = fit_trees(training_matrix(training_set, settings.partition_rows), settings.by_model()[name])
     return with_probability(requests, model, "probability").select(*_REQUEST, "probability")
 
 
-def primary_model_scores(spark: SparkSession, tables_dir: str, settings: ForecastSettings = PREVIEW) -> DataFrame:
+def primary_model_scores(spark: SparkSession, tables_dir: str, settings: ForecastSettings = _STANDARD) -> DataFrame:
     """Every request scored by the shallower model, which samples its rows."""
-    return _single_model_scores(spark, tables_dir, settings.primary)
+    return _single_model_scores(spark, tables_dir, settings, "primary")
 
 
-def secondary_model_scores(spark: SparkSession, tables_dir: str, settings: ForecastSettings = PREVIEW) -> DataFrame:
+def secondary_model_scores(spark: SparkSession, tables_dir: str, settings: ForecastSettings = _STANDARD) -> DataFrame:
     """Every request scored by the deeper model, which has larger leaves."""
-    return _single_model_scores(spark, tables_dir, settings.secondary)
+    return _single_model_scores(spark, tables_dir, settings, "secondary")
 
 
 def saved_model_scoring(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, settings: ForecastSettings = PREVIEW
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, settings: ForecastSettings = _STANDARD
 ) -> DataFrame:
     """Every request scored by freshly trained models, and again from nothing but what was stored of them."""
     folder = output_folder(spark, output_dir)
@@ -62,7 +59,7 @@ def saved_model_scoring(
 
 
 def walk_forward_backtest(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, settings: ForecastSettings = PREVIEW
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, settings: ForecastSettings = _STANDARD
 ) -> DataFrame:
     """Each past tournament as forecast from earlier ones only. Stored with its Brier score and log loss per season."""
     folder, games = output_folder(spark, output_dir), read_table(spark, tables_dir, "tourney_games")
@@ -72,17 +69,17 @@ def walk_forward_backtest(
     return backtest
 
 
-def model_tuning(spark: SparkSession, tables_dir: str, settings: ForecastSettings = PREVIEW) -> DataFrame:
+def model_tuning(spark: SparkSession, tables_dir: str, settings: ForecastSettings = _STANDARD) -> DataFrame:
     """Depths and learning rates for the primary model, compared on the latest tournament."""
-    return validation.tune_model(mirrored_training_set(spark, tables_dir), settings.primary)
+    return validation.tune_model(mirrored_training_set(spark, tables_dir), settings)
 
 
-def feature_importance(spark: SparkSession, tables_dir: str, settings: ForecastSettings = PREVIEW) -> DataFrame:
+def feature_importance(spark: SparkSession, tables_dir: str, settings: ForecastSettings = _STANDARD) -> DataFrame:
     """How much each of the 22 features contributes to each model."""
     return explain.feature_importance(spark, Ensemble.fit(mirrored_training_set(spark, tables_dir), settings))
 
 
-def prediction_explanations(spark: SparkSession, tables_dir: str, settings: ForecastSettings = PREVIEW) -> DataFrame:
+def prediction_explanations(spark: SparkSession, tables_dir: str, settings: ForecastSettings = _STANDARD) -> DataFrame:
     """Every request's forecast, broken down into the contributions of its 22 features."""
     training_set, requests = _model_rows(spark, tables_dir)
     return explain.explain_predictions(requests, Ensemble.fit(training_set, settings), _REQUEST)

@@ -1,4 +1,8 @@
+import subprocess
+import sys
+from dataclasses import replace
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,12 +18,10 @@ from courtcast.operators.evaluation import prediction_game_scores
 from courtcast.operators.pairs import DIFFERENCES, MODEL_FEATURES
 from courtcast.plans import features, forecasts, predictions
 from courtcast.plans.definitions import definition
-from courtcast.plans.forecasts import PREVIEW
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.tables import read_table
 from tests.support.frames import SPREAD_OUT, assert_same_rows, settings
-
-BRIEF = ForecastSettings().with_schedule(trees=2, learning_rate=0.1)
+from tests.support.schedules import BRIEF, SHORT
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +47,7 @@ def requests(spark, medium_dir, profiles):
 
 @pytest.fixture(scope="module")
 def ensemble(training_set):
-    return Ensemble.fit(training_set, PREVIEW)
+    return Ensemble.fit(training_set, SHORT)
 
 
 def test_standard_settings():
@@ -70,6 +72,53 @@ def test_training_does_not_depend_on_the_input_layout(training_set, requests):
     assert_same_rows(*(Ensemble.fit(rows, BRIEF).score(requests).select("row_seq", "pred") for rows in layouts))
 
 
+def test_the_model_does_not_depend_on_the_number_of_cores(tmp_path):
+    def predictions_with(cores: int) -> list[float]:
+        command = [sys.executable, "-m", "tests.support.fit_alone", str(cores), str(tmp_path)]
+        printed = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, check=True, timeout=600)
+        return list(map(float, printed.stdout.split()))
+
+    few, many = predictions_with(2), predictions_with(5)
+    assert len(set(few)) > 50
+    assert few == pytest.approx(many, abs=1e-12)
+
+
+def test_importance_weighs_each_split_by_its_tree(spark):
+    # Of 100 rows in each cell, so many are wins. The first stump splits on elo, the second on seed.
+    wins = {(0.0, 0.0): 10, (0.0, 1.0): 30, (1.0, 0.0): 70, (1.0, 1.0): 90}
+    rows = [(*cell, int(number < won)) for cell, won in wins.items() for number in range(100)]
+    games = small_frame(spark, rows, "elo double, seed double, label int").withColumn("game_seq", F.lit(0))
+    games = games.withColumns({name: F.lit(0.0) for name in MODEL_FEATURES if name not in games.columns})
+    stumps = replace(SECONDARY, trees=2, learning_rate=0.1, max_depth=1, feature_share=1.0)
+
+    def split(target: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, float]:
+        fitted = np.where(feature, target[feature == 1].mean(), target[feature == 0].mean())
+        return fitted, target.var() - (target - fitted).var()
+
+    elo, seed, label = np.array(rows).T
+    margin, first = split(sign := 2 * label - 1, elo)
+    second = 0.1 * split(4 * sign / (1 + np.exp(2 * sign * margin)), seed)[1]
+    found = explain.feature_importance(spark, Ensemble.fit(games, ForecastSettings(stumps, stumps)))
+    share = float(first / (first + second))
+    expected = [("primary", "elo", share, 1), ("primary", "seed", 1 - share, 2)]
+    assert_same_rows(found.where("model_name = 'primary' and importance > 0"), expected)
+
+
+def test_backtest_and_tuning_are_well_ahead_of_a_coin_on_many_games(spark, data_root):
+    games = read_table(spark, f"{data_root}/sf0.1", "tourney_games")
+    known = features.team_profiles(spark, f"{data_root}/sf0.1")
+    few_trees = ForecastSettings().with_schedule(trees=5, learning_rate=0.1)
+    backtest = validation.walk_forward_backtest(games, known, few_trees).toPandas()
+    assert len(backtest) >= 8000 and ((backtest["pred"] - backtest["outcome"]) ** 2).mean() < 0.22
+    best = validation.tune_model(pairs.mirrored(pairs.training_pairs(games, known)), few_trees).where("is_best").first()
+    assert best.test_rows >= 3000 and best.brier < 0.22
+
+
+def test_a_linear_fit_that_has_not_settled_is_refused(tournaments, profiles):
+    with pytest.raises(RuntimeError, match="not settled"):
+        linear.fit_linear_weights(pairs.training_pairs(tournaments, profiles), max_steps=2)
+
+
 def test_without_games_every_forecast_is_even(spark, training_set, requests):
     untrained = Ensemble.fit(training_set.where("false"), BRIEF)
     explained = explain.explain_predictions(requests, untrained, ["row_seq"])
@@ -113,7 +162,7 @@ def test_only_the_deciding_feature_gets_credit(spark, training_set, requests):
 
 
 def test_backtest_beats_a_coin_on_unseen_tournaments(spark, medium_dir, tournaments, tmp_path):
-    backtest = forecasts.walk_forward_backtest(spark, medium_dir, str(tmp_path)).toPandas().set_index("game_seq")
+    backtest = forecasts.walk_forward_backtest(spark, medium_dir, str(tmp_path), SHORT).toPandas().set_index("game_seq")
     games = tournaments.toPandas().set_index("game_seq")
     assert sorted(backtest.index) == sorted(games.index[games["season"] > games["season"].min()])
     assert (backtest["outcome"] == (games["w_team_id"] <= games["l_team_id"])[backtest.index]).all()
@@ -134,7 +183,7 @@ def test_backtest_does_not_see_the_results_it_forecasts(tournaments, profiles):
 
 
 def test_tuning_holds_out_the_newest_season(training_set):
-    trials = validation.tune_model(training_set, BRIEF.primary).collect()
+    trials = validation.tune_model(training_set, BRIEF).collect()
     sizes = [count for _, count in sorted(training_set.groupBy("season").count().collect())]
     expected = [(depth, rate, sum(sizes[:-1]), sizes[-1]) for depth in (3, 5, 7) for rate in (0.02, 0.1)]
     assert sorted(trial[:4] for trial in trials) == expected
