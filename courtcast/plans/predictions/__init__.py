@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.core.workspace import output_folder
 from courtcast.models.recalibration import apply_corrections, correction_steps, recalibrate
-from courtcast.operators import comparison, evaluation, runs
+from courtcast.operators import bootstrap, comparison, evaluation, runs
 from courtcast.sources.stored import store
 from courtcast.sources.tables import read_table, read_tables
 
@@ -56,6 +56,14 @@ def prediction_run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFram
     return evaluation.run_leaderboard(evaluation.prediction_game_scores(predictions, games), games)
 
 
+def prediction_run_significance(
+    spark: SparkSession, tables_dir: str, resamples: int = 1000, seed: int = 42
+) -> DataFrame:
+    """How much better or worse each run forecasts than its baseline, and how much of that could be luck."""
+    listed = read_table(spark, tables_dir, "prediction_runs")
+    return bootstrap.run_significance(listed, prediction_game_scores(spark, tables_dir), resamples, seed)
+
+
 def prediction_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each run's stated probabilities match how often those teams won."""
     return evaluation.calibration(prediction_game_scores(spark, tables_dir))

@@ -29,6 +29,7 @@ _RESULT = {
     "l_score": "bigint",
 }
 _TEAM_ROW = {"row_seq": "bigint", "league": "string", "season": "bigint", "team_id": "bigint"}
+_BRACKET_ROW = {"row_seq": "bigint", "league": "string", "season": "bigint", "bracket_id": "bigint"}
 
 COLUMN_TYPES = {
     "regular_games": {**_RESULT, "w_loc": "string", **dict.fromkeys(BOX_COLUMNS, "bigint")},
@@ -58,6 +59,9 @@ COLUMN_TYPES = {
         "reference_id": "bigint",
         "file_bytes": "binary",
     },
+    "bracket_slots": {**_BRACKET_ROW, "slot": "string", "feed1": "string", "feed2": "string"},
+    "bracket_lines": {**_BRACKET_ROW, "line_code": "string", "team_id": "bigint"},
+    "bracket_forecasts": {"row_seq": "bigint", "matchup_id": "string", "pred": "double"},
 }
 OPTIONAL_COLUMNS = frozenset({"w_loc", "note"})
 
