@@ -40,11 +40,14 @@ def in_fold(folds: int, fold: int) -> Column:
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """The at most `limit` distinct rows with the lowest hashes, stored. It does not depend on the layout of `rows`.
 
-    A filter on the hash comes first, so that about twice the limit is sorted however many rows there are.
+    A filter on the hash leaves about twice the limit, however many rows there are. Only their hashes are sorted, so
+    the rows themselves stay spread over many tasks.
     """
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
     share = min(1.0, (2 * limit + 100) / max(rows.count(), 1))
-    return stage(rows.where(draw < int(share * _DRAWS)).distinct().orderBy(draw).limit(limit))
+    candidates = stage(rows.where(draw < int(share * _DRAWS)).distinct())
+    lowest = candidates.select(draw.alias("draw")).orderBy("draw").limit(limit)
+    return candidates.where(draw <= lowest.agg(F.max("draw")).first()[0])
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
