@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from courtcast.llm.bit_slices import BITS, first_linked
 from courtcast.llm.corpus import carried_row, restore_row, whole_text
 
 _KEY_BLOCKS = 2
+_HASHES_PER_COUNT = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -43,9 +44,12 @@ class SimHash:
         A to Z count as lower case. Fewer words than a shingle make one shingle; no words give zero.
         """
         words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[start:] for start in range(min(self.shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(self.seed)), "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+        shifted = (islice(words, start, None) for start in range(min(self.shingle_words, len(words))))
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(self.seed)), "<u8")
+        votes = np.zeros(BITS, np.int64)
+        for start in range(0, len(hashes), _HASHES_PER_COUNT):
+            bits = np.unpackbits(hashes[start : start + _HASHES_PER_COUNT].view(np.uint8))
+            votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
         return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
     def key_masks(self) -> list[int]:
