@@ -17,15 +17,24 @@ from courtcast.llm.descent import sigmoid
 _EXPECTED_VOTES = np.array([[0.999, 0.001], [0.9, 0.1]])
 # Weaker dependencies, in nats, are left out. They would soak up agreement that the hidden class should explain.
 _LEAST_INFORMATION = 0.002
+# A dependency counts half when this many documents show it, so a few cannot pass for false alarms that echo each other.
+_DOUBT = 20
 
 
 class LabelModel(NamedTuple):
-    """`joint[y, i, a, j, b]` is the chance that voters i and j vote a and b in class y. A root is its own parent."""
+    """Class y has `sizes[y]` documents, in which voters i and j vote a and b with the chance `joint[y, i, a, j, b]`.
 
-    prior: np.ndarray
+    A voter that depends on no other is its own parent.
+    """
+
+    sizes: np.ndarray
     joint: np.ndarray
     parents: np.ndarray
 
+    @property
+    def prior(self) -> np.ndarray:
+        return self.sizes / self.sizes.sum()
+
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, iterations: int = 30) -> LabelModel:
         """Expectation maximisation over patterns of 0/1 `votes` that occur `counts` times.
@@ -56,14 +65,13 @@ class LabelModel(NamedTuple):
         voters = votes.shape[1]
         cast = np.eye(2)[votes].reshape(len(votes), 2 * voters)
         together = np.stack([(cast.T * weights) @ cast for weights in by_class]).reshape(2, voters, 2, voters, 2)
-        totals = by_class.sum(axis=1) + 1
-        prior = totals / totals.sum()
+        sizes = by_class.sum(axis=1) + 1
         together += np.einsum("ya,yb->yab", _EXPECTED_VOTES, _EXPECTED_VOTES)[:, None, :, None, :]
         joint = together / together.sum(axis=(2, 4), keepdims=True)
         independent = joint.sum(axis=2, keepdims=True) * joint.sum(axis=4, keepdims=True)
-        information = np.einsum("y,yiajb->ij", prior, joint * np.log(joint / independent))
+        information = np.einsum("y,yiajb->ij", sizes / sizes.sum(), joint * np.log(joint / independent))
         parents, own = _strongest_tree(information), np.arange(voters)
-        return cls(prior, joint, np.where(information[parents, own] >= _LEAST_INFORMATION, parents, own))
+        return cls(sizes, joint, np.where(information[parents, own] >= _LEAST_INFORMATION, parents, own))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each pattern of votes."""
@@ -71,11 +79,12 @@ class LabelModel(NamedTuple):
         return sigmoid(positive - negative)
 
     def _log_joint(self, votes: np.ndarray) -> np.ndarray:
-        voters = np.arange(len(self.parents))
-        pair = self.joint[:, voters, votes, self.parents, votes[:, self.parents]]
-        rates = self.firing_rates()[:, None, self.parents]
-        given = np.where(self.parents == voters, 1, np.where(votes[:, self.parents], rates, 1 - rates))
-        return np.log(pair / given).sum(axis=2) + np.log(self.prior)[:, None]
+        voters, rates = np.arange(len(self.parents)), self.firing_rates()[:, None]
+        alone, sizes = np.where(votes, rates, 1 - rates), self.sizes[:, None, None]
+        with_parent = self.joint[:, voters, votes, self.parents, votes[:, self.parents]]
+        given_parent = (sizes * with_parent + _DOUBT * alone) / (sizes * alone[:, :, self.parents] + _DOUBT)
+        chances = np.where(self.parents == voters, alone, given_parent)
+        return np.log(chances).sum(axis=2) + np.log(self.prior)[:, None]
 
     def firing_rates(self) -> np.ndarray:
         """Per class and voter."""

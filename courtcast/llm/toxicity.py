@@ -36,7 +36,7 @@ class ToxicitySettings:
     seeds: Voters = Voters(SEED_LEXICONS, SEED_PATTERNS)
     sample_documents: int = 20_000
     mined_terms: int = 2_000
-    penalty: float = 1.0
+    penalty: float = 0.3
     steps: int = 400
 
 
@@ -139,7 +139,10 @@ def _with_posteriors(sample: DataFrame, voters: Voters, label_model: LabelModel)
 
 
 def _fit_classifier(sample: DataFrame, features: Features, settings: ToxicitySettings) -> np.ndarray:
-    """Minimise the expected log loss under the posterior labels, with a ridge penalty."""
+    """Minimise the expected log loss under the posterior labels, with a ridge penalty.
+
+    A hit never counts in a text's favour: only the constant may have a negative weight.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -153,11 +156,13 @@ def _fit_classifier(sample: DataFrame, features: Features, settings: ToxicitySet
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
     matrix = _Sparse(*map(np.asarray, (columns.value_parent_indices(), columns.flatten(), values.flatten())))
     labels, weights = table["label"].to_numpy(), np.zeros(len(features.names))
+    floors = np.append(-np.inf, np.zeros(len(weights) - 1))
 
     def gradient() -> list[np.ndarray]:
+        np.maximum(weights, floors, out=weights)
         error = sigmoid(matrix.times(weights)) - labels
         by_loss = np.bincount(matrix.columns, matrix.values * error[matrix.rows], len(weights))
         return [by_loss + settings.penalty * weights]
 
     descend([weights], gradient, settings.steps, rate=0.2)
-    return weights
+    return np.maximum(weights, floors)

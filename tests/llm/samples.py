@@ -39,8 +39,9 @@ def ascii_lower(text: str | None) -> str:
 def odd_rows() -> list[tuple[int | None, str | None, str | None]]:
     """doc_id, text and source, with nulls, ties, repeats, and texts from empty to very long."""
     texts = [
-        *(None, "", " \t\r\n\x0b\x0c", "one", "One  two", "one two three", "ÉCOLE école İ ẞ Σ", "a\xa0b\u2003c\x85\x1c"),
-        *("😀 \x00 e\u0301 \ufeff<|endoftext|> it's 12,5!", "a a a a a a", "x\ny\nx\n \n \nx\r\ny", "$$$ <a> #1 & 5% | *"),
+        *(None, "", " \t\r\n\x0b\x0c", "one", "One  two", "one two three", "ÉCOLE école İ ẞ Σ"),
+        *("a\xa0b\u2003c\x85d\x1ce", "😀 \x00 e\u0301 \ufeff<|endoftext|> it's 12,5!"),
+        *("a a a a a a", "x\ny\nx\n \n \nx\r\ny", "$$$ <a> #1 & 5% | *"),
         f"😀 token={'0123456789abcdef' * 2} {prose(1, 60)}",
         "w" * 20_000,
         prose(2, 70),

@@ -68,7 +68,7 @@ def test_without_labels_the_classifier_learns_insults_that_no_voter_lists(spark)
     insults = ["idiot", "fool", "scum", "vile", "loser", "jerk", "zorkwit"]
     rows = [(n, laced(n, random.Random(n).sample(insults, 3 * (n % 4 == 0)))) for n in range(400)]
     model = ToxicityModel.fit(documents(spark, rows), labels(spark, []))
-    unseen = [(1, laced(901, ["Moron!", "trash", "creep"])), (2, laced(902, ["zorkwit"] * 4)), (3, laced(903, [])), (4, None)]
+    unseen = enumerate([laced(900, []), laced(901, ["Moron!", "trash", "creep"]), laced(902, ["zorkwit"] * 4), None])
     assert model.voters.lexicons == SEED_LEXICONS
     assert toxic_ids(model, documents(spark, unseen)) == {1, 2}
 
