@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-Every stage takes (spark, docs, sf_dir) and works on all of `docs`. Its result is written as Parquet to the shared
-checkpoint folder and read again, so a lost executor repeats part of one stage at most. All stages but the last return
-the columns of `documents` and drop any others. Nulls, repeated rows and empty tables are treated as each operator in
-`courtcast.llm` says.
+Every stage takes (spark, docs, sf_dir) and works on all of `docs`. Its result is written as Parquet, by default to the
+shared checkpoint folder, and read again, so a lost executor repeats part of one stage at most. All stages but the last
+return the columns of `documents` and drop any others. Nulls, repeated rows and empty tables are treated as each
+operator in `courtcast.llm` says.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.core.workspace import stage
+from courtcast.core.workspace import output_folder
 from courtcast.llm import mixing, quality_rules, secret_scan, simhash
 from courtcast.llm.corpus import read_corpus, typed
 from courtcast.llm.expressions import word_count
 from courtcast.llm.queries import packing_layout
 from courtcast.llm.secret_samples import labelled_samples
+from courtcast.sources.stored import store
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -59,9 +60,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all `STAGES` to the table `documents` of a folder."""
-    docs = read_corpus(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all `STAGES` to the table `documents` of a folder. Each result is kept in `<output_dir>/<stage name>`."""
+    docs, folder = read_corpus(spark, sf_dir), output_folder(spark, output_dir)
+    for name, apply in STAGES:
+        docs = store(apply(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
