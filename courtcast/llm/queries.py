@@ -81,8 +81,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that an annealing mix takes of every document, in the order of their first use in training."""
     sizes = stage(read_corpus(spark, tables_dir).select("doc_id", "source", word_count(F.col("text")).alias("size")))
     planned = mixing.plan_mix(sizes, F.col("size"), mixing.schedules_in_turn(sizes))
-    ordered = planned.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
-    return ordered.select("doc_id", "size", "source_size", "target", "taken", "positions")
+    uses = F.array_min("positions").alias("first_position"), F.array_max("positions").alias("last_position")
+    report = planned.select("doc_id", "size", "source_size", "target", "taken", *uses)
+    return report.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

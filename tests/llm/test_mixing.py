@@ -91,6 +91,6 @@ def test_an_impossible_schedule_is_refused(spark, weights):
 
 def test_the_query_meets_every_target(spark, medium_dir):
     given = {row["doc_id"]: row for row in table_rows(medium_dir, "documents")}
-    planned = queries.source_mix(spark, medium_dir).drop("positions").collect()
+    planned = queries.source_mix(spark, medium_dir).drop("first_position", "last_position").collect()
     assert_same_rows([row[:2] for row in planned], [(n, len(words_of(row["text"]))) for n, row in given.items()])
     assert_follows_the_targets([(given[row.doc_id]["source"], *row[1:]) for row in planned])
