@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,32 +19,52 @@ TOKEN_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.list_(pa.uint32())
 _CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 1_000
-_SPACING_PROBE = " It's  a\ttest,\n\n12 3 . ! of\r\nspaces "
+_WORDS_PER_CALL = 200
+_CLOSING_MARK = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,])$"
+_PROBE = " It's  a\tTest,\n\n12 3 . ! OF\r\nspaces. I'll, café. "
 
 
 class _Encoder:
-    """Tokenizes texts. If white space only separates tokens, it tokenizes each distinct word once and remembers it."""
+    """Tokenizes texts. Where the tokenizer allows it, each distinct word is tokenized only once and remembered.
+
+    For that, it must drop white space, ignore case, and part letters from a full stop or comma. A probe finds out
+    whether it does; any other tokenizer gets the whole texts.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
-        by_words = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        self._drops_spaces = by_words == self._ids(_SPACING_PROBE)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets of the texts."""
-        if not self._drops_spaces:
-            lists = pa.array([self._ids(text) for text in texts.to_pylist()], _ID_LISTS)
-            return lists.values.to_numpy(), lists.offsets.to_numpy()
-        words = Words.of(texts)
-        lists = self._ids_of_words(words.vocabulary).take(words.codes)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[words.offsets]
+        self._by_words = self._word_by_word(pa.array([_PROBE])).to_pylist() == [self._ids(_PROBE)]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return self._word_by_word(texts) if self._by_words else self._one_by_one(texts)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _one_by_one(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _all_at_once(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters as one text, which costs half as much. The tokens that end a word tell them apart again."""
+        ids = np.array(self._ids(" ".join(words.to_numpy(zero_copy_only=False))), np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+
+    def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.of(texts)
+        parts = Words.of(pc.replace_substring_regex(words.vocabulary, _CLOSING_MARK, r"\1 \2"))
+        spelled = parts.vocabulary
+        parts = parts.respelled(pc.if_else(pc.utf8_is_alpha(spelled), pc.ascii_lower(spelled), spelled))
+        return _spelled_out(words, _spelled_out(parts, self._ids_of_words(parts.vocabulary.cast(pa.string()))))
 
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
@@ -55,17 +76,20 @@ class _Encoder:
         wanted = pc.index_in(self._words, vocabulary)
         places = np.full(len(vocabulary), -1)
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-        new = vocabulary.filter(places < 0).cast(pa.string())
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._tokenize_words, calls)])
-        self._words = pa.concat_arrays([self._words, new])
+        letters = pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
+        for kind, tokenize in ((letters, self._all_at_once), (~letters, self._one_by_one)):
+            unknown = np.flatnonzero(kind & (places < 0))
+            places[unknown], new = len(self._words) + np.arange(len(unknown)), vocabulary.take(unknown)
+            calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+            self._word_ids = pa.concat_arrays([self._word_ids, *map(tokenize, calls)])
+            self._words = pa.concat_arrays([self._words, new])
         return self._word_ids.take(places)
 
-    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
-        encoded = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(encoded.ids, pa.uint32()))
+
+def _spelled_out(words: Words, ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, given those of each word in its vocabulary."""
+    lists = ids.take(words.codes)
+    return pa.ListArray.from_arrays(lists.offsets.take(words.offsets), lists.values)
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -78,10 +102,13 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, so the tokenizer's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
-        for chunk in chunks(batches, limit=4 << 20):
+        for chunk in chunks(batches, limit=8 << 20):
             encoder = encoder or _Encoder(definition)
-            ids, offsets = encoder.encode(chunk["text"])
+            encoded = encoder.encode(chunk["text"])
+            ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             closed, sizes = np.insert(ids, offsets[1:], end_id).astype(TOKEN_TYPE, copy=False), np.diff(offsets) + 1
             row, piece = places_in_runs(-(-sizes // capacity))
             lengths = np.minimum(sizes[row] - piece * capacity, capacity)
