@@ -25,11 +25,17 @@ class HiddenMarkov(NamedTuple):
 
     @classmethod
     def initial(cls, frequencies: np.ndarray, states: int, seed: int) -> HiddenMarkov:
-        """States that differ at random and tend to last, which lets a few rounds tell them apart."""
+        """States that differ at random and tend to last, which lets a few iterations tell them apart."""
         emission = frequencies[:, None] * np.random.default_rng(seed).lognormal(0, 1, (len(frequencies), states))
         transition = _FIRST_STICKINESS * np.eye(states) + (1 - _FIRST_STICKINESS) / states
         return cls(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
 
+    @classmethod
+    def view_of(cls, table: np.ndarray) -> HiddenMarkov:
+        """The three parts of a table in which they lie one below the other."""
+        states = table.shape[1]
+        return cls(table[0], table[1 : 1 + states], table[1 + states :])
+
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each sequence, summed over all paths of states."""
         order = _longest_first(offsets)
@@ -38,20 +44,21 @@ class HiddenMarkov(NamedTuple):
             totals[: len(scale)] += np.log10(scale[:, 0])
         return totals[np.argsort(order)]
 
-    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> HiddenMarkov:
-        """How often the sequences are expected to use each start, transition and emission."""
-        states = len(self.start)
-        moves, onward, seen, occupied = np.zeros((states, states)), np.empty((0, states)), [], []
-        for shown, emitted, forward, scale in reversed(list(self._forward(symbols, offsets))):
-            backward = np.ones_like(forward)
-            backward[: len(onward)] = onward @ self.transition.T
-            moves += forward[: len(onward)].T @ onward
-            onward = emitted * backward / scale
-            seen.append(shown)
-            occupied.append(forward * backward)
-        cells = np.concatenate(seen).astype(np.intp)[:, None] * states + np.arange(states)
-        emissions = np.bincount(cells.ravel(), np.concatenate(occupied).ravel(), self.emission.size)
-        return HiddenMarkov(occupied[-1].sum(axis=0), moves * self.transition, emissions.reshape(-1, states))
+    def count_into(self, counts: HiddenMarkov, symbols: np.ndarray, offsets: np.ndarray) -> None:
+        """Add to `counts` how often the sequences are expected to use each start, transition and emission."""
+        moves, onward = np.zeros_like(self.transition), np.empty((0, len(self.start)))
+        for shown, emitted, occupied, scale in reversed(list(self._forward(symbols, offsets))):
+            # Only the first sequences go on after this step. For the others, the backward probability is 1.
+            going_on, backward = slice(len(onward)), onward @ self.transition.T
+            moves += occupied[going_on].T @ onward
+            occupied[going_on] *= backward
+            emitted[going_on] *= backward
+            onward = emitted / scale
+            # Arrays that were pickled have a dtype object of their own, with which `add.at` is several times slower.
+            for total, more in zip(counts.emission.T, occupied.view(float).T):
+                np.add.at(total, shown, more)
+        counts.start[:] += occupied.sum(axis=0)
+        counts.transition[:] += moves * self.transition
 
     def normalised(self, pseudo_counts: np.ndarray) -> HiddenMarkov:
         """Counts turned into probabilities. The states share each symbol's `pseudo_counts` by their use."""
@@ -67,7 +74,7 @@ class HiddenMarkov(NamedTuple):
         starts, lengths = offsets[order], np.diff(offsets)[order]
         predicted, summing = np.tile(self.start, (len(order), 1)), np.ones((len(self.start), 1))
         for step, lasting in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-            shown = symbols[starts[:lasting] + step]
+            shown = symbols.take(starts[:lasting] + step).astype(np.intp)
             emitted = self.emission.take(shown, axis=0)
             forward = predicted[:lasting] * emitted
             scale = forward @ summing

@@ -29,7 +29,7 @@ _SYMBOL_TYPE = np.dtype("<u2")
 _RARE, _END, _FIRST_WORD = range(3)
 # No word is empty, so this spelling is free for the end token.
 _END_WORD = ""
-_TRAINING_CHUNK_BYTES = 400_000
+_TRAINING_CHUNK_BYTES = 600_000
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ class LanguageModel:
         read = stage(read.select("*", F.size("rare").alias("n_rare"), F.monotonically_increasing_id().alias("serial")))
         rare = (
             read.select("serial", F.explode("rare").alias("word"))
-            .join(self.vocabulary, "word")
+            .join(self.vocabulary.hint("shuffle_hash"), "word")
             .groupBy("serial")
             .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
         )
@@ -156,7 +156,7 @@ def _expected_counts(segments: DataFrame, chain: HiddenMarkov) -> HiddenMarkov:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(shape)
         for chunk in chunks(batches, "symbols", _TRAINING_CHUNK_BYTES):
-            table += np.vstack(chain.expected_counts(*unpack_binary(chunk["symbols"], _SYMBOL_TYPE)))
+            chain.count_into(HiddenMarkov.view_of(table), *unpack_binary(chunk["symbols"], _SYMBOL_TYPE))
         used = np.flatnonzero(table.any(axis=1))
         yield pa.record_batch([used, *table[used].T], ["row", *states])
 
@@ -164,7 +164,7 @@ def _expected_counts(segments: DataFrame, chain: HiddenMarkov) -> HiddenMarkov:
     rows, *sums = partial_counts.groupBy("row").sum(*states).toArrow().columns
     total = np.zeros(shape)
     total[rows.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
-    return HiddenMarkov(total[0], total[1 : 1 + len(states)], total[1 + len(states) :])
+    return HiddenMarkov.view_of(total)
 
 
 def _read_texts(batches: Iterator[pa.RecordBatch], symbols: Symbols, chain: HiddenMarkov) -> Iterator[pa.RecordBatch]:

@@ -61,7 +61,9 @@ def test_expected_counts_are_those_of_all_paths(chain):
             for table, cells in ((expected.transition, pairwise(path)), (expected.emission, zip(sequence, path))):
                 for cell in cells:
                     table[cell] += share
-    assert np.vstack(chain.expected_counts(*PACKED)) == pytest.approx(np.vstack(expected))
+    counted = HiddenMarkov(*map(np.zeros_like, chain))
+    chain.count_into(counted, *PACKED)
+    assert np.vstack(counted) == pytest.approx(np.vstack(expected))
 
 
 @pytest.mark.parametrize("frequent_words", [0, 30, 65_000])
