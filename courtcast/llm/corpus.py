@@ -32,6 +32,15 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """The whole text for tasks that decode it, with U+FFFD in place of bytes that are not valid UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
+def ids_and_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("bigint"), readable_text())
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the written doc_id leaves the remainder `fold`. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -57,7 +66,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
     broadcast, so the corpus is not shuffled.
     """
     chosen = bounded_sample(labels.select("doc_id", "label").dropna(), limit)
-    found = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    found = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
     return stage(found.groupBy("text").agg(F.avg("label").alias("label")))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from courtcast.core.workspace import stage
 from courtcast.llm.batches import Words, chunks, offsets_of, pack_binary, places_in_runs, unpack_binary
-from courtcast.llm.corpus import whole_text
+from courtcast.llm.corpus import ids_and_texts, readable_text
 from courtcast.llm.hidden_markov import HiddenMarkov
 
 _SYMBOL_TYPE = np.dtype("<u2")
@@ -74,7 +74,7 @@ class LanguageModel:
     @classmethod
     def fit(cls, documents: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
         """Count the words of all texts and train the states on all of them by Baum-Welch. Repeated rows count again."""
-        texts = documents.select(whole_text().alias("text"))
+        texts = documents.select(readable_text())
         counted = texts.mapInArrow(_count_words, "word string, count bigint")
         vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
         symbols = _choose_symbols(vocabulary, settings.frequent_words)
@@ -93,9 +93,8 @@ class LanguageModel:
         - base_score: the sum of log10((c + 1) / (N + V + 1)), for V distinct tokens and a token's count c.
         - score: the exact log10 probability of the whole text, with all unseen words taken as one word.
         """
-        texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, chain double, rare array<string>"
-        read = texts.mapInArrow(partial(_read_texts, symbols=self.symbols, chain=self.chain), schema)
+        read = ids_and_texts(documents).mapInArrow(partial(_read_texts, symbols=self.symbols, chain=self.chain), schema)
         read = stage(read.select("*", F.size("rare").alias("n_rare"), F.monotonically_increasing_id().alias("serial")))
         rare = (
             read.select("serial", F.explode("rare").alias("word"))

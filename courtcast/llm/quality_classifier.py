@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from courtcast.core.workspace import stage
 from courtcast.llm.attention import GatedAttention
 from courtcast.llm.batches import Words, chunks, offsets_of, pack_binary, places_in_runs, unpack_binary
-from courtcast.llm.corpus import labelled_sample, whole_text
+from courtcast.llm.corpus import ids_and_texts, labelled_sample
 
 # The kinds of byte that a passage's encoding counts. All other bytes, such as those of accented letters, are one more.
 _BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
@@ -120,8 +120,7 @@ class QualityClassifier:
                 attention = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), seen.attention)
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "score": seen.score, "attention": attention})
 
-        texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        return texts.mapInArrow(judge, "doc_id bigint, score double, attention array<double>")
+        return ids_and_texts(documents).mapInArrow(judge, "doc_id bigint, score double, attention array<double>")
 
 
 def _training_bags(sample: DataFrame, settings: ClassifierSettings) -> pa.Table:

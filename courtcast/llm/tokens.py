@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from courtcast.llm.batches import Words, chunks, offsets_of, pack_binary, places_in_runs
-from courtcast.llm.corpus import whole_text
+from courtcast.llm.corpus import ids_and_texts
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -38,7 +38,7 @@ class _Encoder:
         suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._forget()
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
         self._by_words = self._word_by_word(pa.array([_PROBE])).to_pylist() == [self._ids(_PROBE)]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -66,12 +66,10 @@ class _Encoder:
         parts = parts.respelled(pc.if_else(pc.utf8_is_alpha(spelled), pc.ascii_lower(spelled), spelled))
         return _spelled_out(words, _spelled_out(parts, self._ids_of_words(parts.vocabulary.cast(pa.string()))))
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-
     def _ids_of_words(self, vocabulary: pa.Array) -> pa.ListArray:
         if len(self._words) > _CACHED_WORDS:
-            self._forget()
+            # The words that were met first tend to be the most frequent.
+            self._words, self._word_ids = self._words[: _CACHED_WORDS // 2], self._word_ids[: _CACHED_WORDS // 2]
         # The short array is the one that gets hashed; the long one is only looked up in it.
         wanted = pc.index_in(self._words, vocabulary)
         places = np.full(len(vocabulary), -1)
@@ -122,5 +120,4 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
                 }
             )
 
-    texts = documents.select(documents["doc_id"].cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return ids_and_texts(documents).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

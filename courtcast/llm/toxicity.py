@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from courtcast.core.workspace import stage
 from courtcast.llm.batches import chunks, offsets_of, pack_binary, unpack_binary
-from courtcast.llm.corpus import bounded_sample, labelled_sample, whole_text
+from courtcast.llm.corpus import bounded_sample, ids_and_texts, labelled_sample, readable_text
 from courtcast.llm.descent import descend, sigmoid
 from courtcast.llm.label_model import LabelModel
 from courtcast.llm.voters import SEED_LEXICONS, SEED_PATTERNS, Terms, Voters, mine_lexicons
@@ -88,7 +88,7 @@ class ToxicityModel:
         Null labels are ignored, and copies of a text are sampled once. Without labels only the seeds vote; without
         documents every score is 0.5.
         """
-        texts = documents.select(whole_text().alias("text"))
+        texts = documents.select(readable_text())
         labelled = labelled_sample(documents, labels, settings.sample_documents)
         voters = _extended(settings.seeds, mine_lexicons(labelled, settings.mined_terms, "labelled"))
         label_model = _fit_label_model(labelled.unionByName(texts, allowMissingColumns=True), voters)
@@ -107,8 +107,7 @@ class ToxicityModel:
                 scores = sigmoid(features.of(chunk["text"]).times(weights))
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
 
-        texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        return texts.mapInArrow(judge, "doc_id bigint, score double")
+        return ids_and_texts(documents).mapInArrow(judge, "doc_id bigint, score double")
 
 
 def _extended(voters: Voters, lexicons: dict[str, list[str]]) -> Voters:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courtcast.core.workspace import small_frame
 from courtcast.llm.batches import Words, chunks
-from courtcast.llm.corpus import bounded_sample, in_fold, labelled_sample
+from courtcast.llm.corpus import bounded_sample, ids_and_texts, in_fold, labelled_sample
 from courtcast.llm.expressions import running
 from tests.llm.samples import documents, labels, words_of
 from tests.support.frames import assert_same_rows
@@ -37,6 +37,12 @@ def test_running_totals_of_every_length(spark):
     assert_same_rows(totals, [(list(accumulate(array)), list(accumulate(array, max))) for array in arrays])
 
 
+def test_broken_bytes_reach_tasks_as_valid_text(spark):
+    # Deliberately corrupted text, made up for this test.
+    broken = spark.range(1).selectExpr("id as doc_id", "string(X'61FF62') as text")
+    assert ids_and_texts(broken).toArrow()["text"].to_pylist() == ["a\ufffdb"]
+
+
 def test_folds_follow_the_written_id(spark):
     ids = [-7, 0, 12, 2**63 - 1]
     rows = documents(spark, [(doc_id, "") for doc_id in [*ids, None]]).select("doc_id", in_fold(3, 1))

@@ -2,7 +2,10 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as trials
@@ -10,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from courtcast.core.workspace import small_frame
-from courtcast.llm import queries
+from courtcast.llm import queries, tokens
 from courtcast.llm.packing import assemble_sequences, pack_pieces, plan_slots
 from courtcast.llm.tokens import token_pieces
 from tests.llm.samples import odd_rows, with_clashes
@@ -80,6 +83,19 @@ def test_pieces_hold_the_ids_of_the_whole_texts(odd_documents, tokenizer_dir, na
     assert_same_rows(token_pieces(odd_documents, path, 64, 0), pieces_by_hand(odd_rows(), path, 64))
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer_dir):
+    return tokens._Encoder(Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8"))
+
+
+# Garbled text, made up for this test.
+@trials(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"aAséÉİΣ\u0301\xa0 \n.,'!1試😀", "<|endoftext|>"])).map("".join), min_size=1))
+def test_remembered_words_give_the_ids_of_whole_texts(encoder, texts):
+    with patch.object(tokens, "_CACHED_WORDS", 20):
+        assert encoder._word_by_word(pa.array(texts)) == encoder._one_by_one(pa.array(texts))
+
+
 def test_sequences_give_back_every_piece(odd_documents, tokenizer_dir):
     packed = pack_pieces(token_pieces(odd_documents, f"{tokenizer_dir}/word_bpe_49k.json", 500, 0), 500)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
