@@ -93,9 +93,8 @@ class ToxicityModel:
         voters = _extended(settings.seeds, mine_lexicons(labelled, settings.mined_terms, "labelled"))
         label_model = _fit_label_model(labelled.unionByName(texts, allowMissingColumns=True), voters)
         weak = _with_posteriors(bounded_sample(texts, settings.sample_documents), voters, label_model)
-        related = mine_lexicons(weak, settings.mined_terms, "related")
-        groups = _extended(voters, related)
-        features = Features(groups, sorted({term for lexicon in groups.lexicons.values() for term in lexicon}))
+        groups = _extended(voters, mine_lexicons(weak, settings.mined_terms, "related", voters.terms))
+        features = Features(groups, groups.terms)
         return cls(voters, label_model, features, _fit_classifier(weak, features, settings))
 
     def score(self, documents: DataFrame) -> DataFrame:

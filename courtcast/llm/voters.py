@@ -91,9 +91,13 @@ class Voters:
     def names(self) -> list[str]:
         return [*self.lexicons, *self.patterns]
 
+    @property
+    def terms(self) -> list[str]:
+        return sorted({term for lexicon in self.lexicons.values() for term in lexicon})
+
     def strengths(self, texts: pa.Array, terms: Terms) -> np.ndarray:
         """Per text and voter, its hits over the hits it wants. It fires from 1 on."""
-        listed = terms.among(sorted({term for lexicon in self.lexicons.values() for term in lexicon}))
+        listed = terms.among(self.terms)
         found = (listed.among(sorted(set(lexicon))) for lexicon in self.lexicons.values())
         hits = [np.bincount(own.rows, own.counts, len(texts)) for own in found]
         lowered = pc.ascii_lower(texts)
@@ -104,16 +108,17 @@ class Voters:
         return (self.strengths(texts, Terms.of(texts)) >= 1).astype(np.uint8)
 
 
-def mine_lexicons(sample: DataFrame, limit: int, prefix: str) -> dict[str, list[str]]:
+def mine_lexicons(sample: DataFrame, limit: int, prefix: str, known: Sequence[str] = ()) -> dict[str, list[str]]:
     """At most `limit` terms that hardly occur outside toxic texts, grouped by stem length or a word's support.
 
-    `sample` has `text`, and a `label` from 0 to 1. The names of the lexicons start with `prefix`.
+    `sample` has `text`, and a `label` from 0 to 1. The names of the lexicons start with `prefix`. Terms that are
+    already `known` are left out.
     """
     toxic, term = F.round("toxic", 3), F.col("term")
     counted = sample.select("text", "label").mapInArrow(_count_terms, "term string, texts bigint, toxic double")
     totals = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     enough = F.round(toxic) >= F.when(term.endswith("*"), _MIN_STEM_SUPPORT).otherwise(_SUPPORT_TIERS[0])
-    telling = totals.where(enough & (toxic >= _MIN_PRECISION * F.col("texts")) & (term != ""))
+    telling = totals.where(enough & (toxic >= _MIN_PRECISION * F.col("texts")) & ~term.isin("", *known))
     lexicons = defaultdict(list)
     for name, support in telling.orderBy(toxic.desc(), term).limit(limit).select(term, F.round(toxic)).collect():
         tier = max((tier for tier in _SUPPORT_TIERS if tier <= support), default=None)
