@@ -21,6 +21,8 @@ def chunks(
         slices = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1] // limit
         for start, end in pairwise([*np.unique(slices, return_index=True)[1], len(batch)]):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and Arrow would otherwise hold on to the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

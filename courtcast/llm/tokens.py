@@ -18,7 +18,8 @@ from courtcast.llm.corpus import ids_and_texts
 TOKEN_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.list_(pa.uint32())
-_CACHED_WORDS = 1_000_000
+_CHUNK_BYTES = 3 << 20
+_CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 200
 _CLOSING_MARK = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,])$"
 _PROBE = " It's  a\tTest,\n\n12 3 . ! OF\r\nspaces. I'll, café. "
@@ -103,7 +104,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
         # A task has one core, so the tokenizer's own threads would only compete for it.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
-        for chunk in chunks(batches, limit=8 << 20):
+        for chunk in chunks(batches, limit=_CHUNK_BYTES):
             encoder = encoder or _Encoder(definition)
             encoded = encoder.encode(chunk["text"])
             ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
