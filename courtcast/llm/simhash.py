@@ -27,6 +27,7 @@ from courtcast.llm.corpus import carried_row, restore_row, whole_text
 
 _KEY_BLOCKS = 2
 _HASHES_PER_COUNT = 1 << 15
+_IDENTITY = "struct<unnamed: boolean, doc_id: bigint, content: bigint>"
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,8 @@ def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) ->
     The lowest doc_id stays and null ids come last. Among equal ids the hash of the text decides; a repeated row stays
     once.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(whole_text()).alias("content"))
+    # With the very type that it has when read back, the key lets removing repeats and the join share one shuffle.
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text())).cast(_IDENTITY)
     prints = _fingerprints(documents.select(identity.alias("doc_id"), "text"), simhash)
     winners = stage(_groups(prints, simhash).groupBy("root").agg(F.min("doc_id").alias("doc_id")).drop("root"))
     rows = documents.select(identity.alias("doc_id"), carried_row()).dropDuplicates(["doc_id"])
