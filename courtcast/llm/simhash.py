@@ -2,25 +2,26 @@
 
 Equal fingerprints are merged first, so any number of exact copies costs one row. The 64 bits are cut into
 `radius + 2` blocks; two fingerprints within the radius agree on at least two, so each pair of blocks is a bucket key
-(Manku et al. 2007). Buckets are compared bit-sliced. A large one is cut into tiles whose pairs go to different tasks.
-A task reports one link per fingerprint, never all close pairs, and connected components join the tasks' findings.
+(Manku et al. 2007). A crowded bucket is split again in the same way, on the bits that still vary within it, until all
+are of bounded size. Buckets are then compared bit-sliced, in tiles whose pairs go to different tasks. A task reports
+one link per fingerprint, never all close pairs, and connected components join the tasks' findings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from courtcast.core.components import component_roots
-from courtcast.core.joins import lookup
+from courtcast.core.joins import lookup, lookup_table
 from courtcast.core.workspace import stage
 from courtcast.llm.bit_slices import BITS, first_linked
 from courtcast.llm.corpus import carried_row, restore_row, whole_text
@@ -32,12 +33,13 @@ _IDENTITY = "struct<unnamed: boolean, doc_id: bigint, content: bigint>"
 
 @dataclass(frozen=True)
 class SimHash:
-    """`tile_size` bounds the fingerprints that are compared in one piece, and has no effect on the result."""
+    """`bucket_size` and `tile_size` bound the fingerprints in a bucket and a tile, and have no effect on the result."""
 
     shingle_words: int = 3
     radius: int = 3
     seed: int = 42
     tile_size: int = 2048
+    bucket_size: int = 16_384
 
     def fingerprint(self, text: bytes) -> int:
         """The bits that over half of the shingles' XXH64 hashes have, as a signed number.
@@ -106,16 +108,46 @@ def _groups(prints: DataFrame, simhash: SimHash) -> DataFrame:
     return stage(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
 
 
-def _cells(distinct: DataFrame, simhash: SimHash) -> DataFrame:
-    """Deal fingerprints into cells of about two tiles at most, so that any two in one bucket share a cell."""
+def _buckets(distinct: DataFrame, simhash: SimHash) -> Iterator[DataFrame]:
+    """Fingerprints with their `bucket` and its `count`, so that any two within the radius share a bucket.
+
+    The varying bits of a crowded bucket are dealt into `radius + 1` blocks, on one of which two close fingerprints
+    agree. Each split fixes more bits, and v varying bits allow only 2^v fingerprints, so a few splits always suffice.
+    """
     own = F.col("fingerprint")
     keys = (F.xxhash64(F.lit(mask), own.bitwiseAND(F.lit(mask))) for mask in simhash.key_masks())
     keyed = distinct.select(own, F.explode(F.array(*keys)).alias("bucket"))
-    sizes = keyed.groupBy("bucket").count().where(F.col("count") > 1)
+    summary = F.count("*").alias("count"), F.bit_or(own).bitwiseXOR(F.bit_and(own)).alias("varying")
+    crowded = F.col("count") > max(simhash.bucket_size, 2**simhash.radius)
+    while True:
+        sizes = lookup_table(keyed.groupBy("bucket").agg(*summary).where(F.col("count") > 1))
+        yield keyed.join(sizes.where(~crowded).drop("varying"), "bucket")
+        if sizes.where(crowded).isEmpty():
+            return
+        masks = F.explode(_dealt_bits(F.col("varying"), simhash.radius + 1)).alias("mask")
+        split = lookup(keyed, sizes.where(crowded).select("bucket", masks), ["bucket"], "inner")
+        keyed = stage(split.select(own, F.xxhash64("bucket", "mask", own.bitwiseAND(F.col("mask"))).alias("bucket")))
+
+
+def _dealt_bits(mask: Column, hands: int) -> Column:
+    """The bits of a mask, dealt in turn into an array of `hands` masks."""
+    single_bits = F.array(*(F.shiftleft(F.lit(1).cast("bigint"), place) for place in range(BITS)))
+    bits = F.filter(single_bits, lambda bit: bit.bitwiseAND(mask) != 0)
+
+    def hand(number: Column) -> Column:
+        dealt = F.filter(bits, lambda _, turn: turn % hands == number)
+        return F.aggregate(dealt, F.lit(0).cast("bigint"), lambda held, bit: held.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(hands - 1)), hand)
+
+
+def _cells(distinct: DataFrame, simhash: SimHash) -> DataFrame:
+    """Deal fingerprints into cells of about two tiles at most, so that any two in one bucket share a cell."""
+    own = F.col("fingerprint")
     tiles = F.greatest(F.ceil(F.col("count") / simhash.tile_size), F.lit(2))
     tile = F.pmod(F.xxhash64(own), tiles)
     partners = F.explode(F.array_remove(F.sequence(F.lit(0), tiles - 1), tile)).alias("partner")
-    paired = lookup(keyed, sizes, ["bucket"], "inner").select(own, "bucket", tile.alias("tile"), partners)
+    paired = reduce(DataFrame.union, _buckets(distinct, simhash)).select(own, "bucket", tile.alias("tile"), partners)
     cell = F.xxhash64("bucket", F.least("tile", "partner"), F.greatest("tile", "partner"))
     return paired.select(cell.alias("cell"), own)
 
