@@ -1,22 +1,18 @@
 """Isotonic recalibration: per run, the non-decreasing map from stated probabilities to observed win rates.
 
 Pooling adjacent violators ends in the same result in whatever order it is done. A run with many distinct
-probabilities is therefore pooled in separate ranges, and the resulting steps again, until they fit one task or hardly
-shrink any more. By then they are close to a strictly rising series of fractions, of which n games allow only about
-n^(2/3).
+probabilities is therefore pooled in separate ranges of bounded size, and the resulting steps again, until they fit one
+task or rise strictly. Every other pass moves the borders by half a range, so that any two neighbours meet.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from itertools import groupby
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup, lookup_table, with_prefix
+from courtcast.core.ordering import number_rows
 from courtcast.core.workspace import checkpoint
 
 TASK_POINTS = 100_000
@@ -26,21 +22,32 @@ _POOLED_SCHEMA = "run_id bigint, pred double, games bigint, wins bigint, step_pr
 
 
 def recalibrate(scores: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
-    """Per run and stated pred in the game scores: games, wins and the least-squares calibrated probability."""
+    """Per run and stated pred in the game scores: games, wins and the least-squares calibrated probability.
+
+    No more than `task_points` distinct probabilities are ever pooled together. The result does not depend on it.
+    """
+    if task_points < 2:
+        raise ValueError("Pooling needs at least two points in a task")
     stated = scores.groupBy("run_id", "pred").agg(F.count("*").alias("games"), F.sum("outcome").alias("wins"))
-    return _calibrated(stated, task_points, math.inf)
+    return _calibrated(stated, task_points)
 
 
-def _calibrated(points: DataFrame, task_points: int, size_before: float) -> DataFrame:
+def _calibrated(points: DataFrame, task_points: int, sizes_before: tuple[int, ...] = ()) -> DataFrame:
     points = checkpoint(points)
-    size = points.groupBy("run_id").count().agg(F.max("count")).first()[0] or 0
-    if size <= task_points or size > size_before / 2:
-        return points.groupBy("run_id").applyInArrow(_pool_run, _POOLED_SCHEMA).drop("step_pred")
-    pooled = checkpoint(points.orderBy("run_id", "pred").mapInArrow(_pool_ranges, _POOLED_SCHEMA).drop("calibrated"))
+    largest, size = points.groupBy("run_id").count().agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= task_points:
+        return points.groupBy("run_id").applyInArrow(_pool_range, _POOLED_SCHEMA).drop("step_pred")
+    if sizes_before[-2:] == (size, size):
+        return points.withColumn("calibrated", F.col("wins") / F.col("games"))
+    shift = len(sizes_before) % 2 * (task_points // 2)
+    numbered = number_rows(points, ["run_id"], ["pred"], "place")
+    ranges = numbered.withColumn("range", F.floor((F.col("place") + shift) / task_points)).groupBy("run_id", "range")
+    pooled = checkpoint(ranges.applyInArrow(_pool_range, _POOLED_SCHEMA).drop("calibrated"))
     totals = F.sum("games").alias("games"), F.sum("wins").alias("wins")
     steps = pooled.groupBy("run_id", F.col("step_pred").alias("pred")).agg(*totals)
-    levels = _calibrated(steps, task_points, size).selectExpr("run_id", "pred as step_pred", "calibrated")
-    return lookup(pooled, levels, ["run_id", "step_pred"], "inner").drop("step_pred")
+    levels = _calibrated(steps, task_points, (*sizes_before, size))
+    by_step = levels.selectExpr("run_id", "pred as step_pred", "calibrated")
+    return lookup(pooled, by_step, ["run_id", "step_pred"], "inner").drop("step_pred")
 
 
 def correction_steps(calibrated: DataFrame) -> DataFrame:
@@ -72,29 +79,20 @@ def apply_corrections(predictions: DataFrame, steps: DataFrame) -> DataFrame:
     return predictions.join(table, within, "left").select(*predictions.columns, "calibrated")
 
 
-def _pool_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_pooled, batches)
-
-
-def _pool_run(points: pa.Table) -> pa.Table:
-    return _pooled(points.sort_by("pred"))
-
-
-def _pooled(points: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
-    """Add to sorted points the first pred and the win rate of the step that each falls into."""
+def _pool_range(points: pa.Table) -> pa.Table:
+    """Add to neighbouring points of one run the first pred and the win rate of the step that each falls into."""
+    points = points.select(["run_id", "pred", "games", "wins"]).sort_by("pred")
+    steps: list[tuple[int, int, int, float]] = []
+    for start, games, wins in zip(*(points[name].to_numpy().tolist() for name in ("pred", "games", "wins"))):
+        width = 1
+        # Whole numbers are compared, so rounding cannot decide whether two steps merge.
+        while steps and steps[-1][0] * games >= wins * steps[-1][1]:
+            more_wins, more_games, more_width, start = steps.pop()
+            wins, games, width = wins + more_wins, games + more_games, width + more_width
+        steps.append((wins, games, width, start))
     starts, rates = [], []
-    rows = zip(*(points[name].to_numpy().tolist() for name in ("run_id", "pred", "games", "wins")))
-    for _, run in groupby(rows, key=lambda row: row[0]):
-        steps: list[tuple[int, int, int, float]] = []
-        for _, start, games, wins in run:
-            width = 1
-            # Whole numbers are compared, so rounding cannot decide whether two steps merge.
-            while steps and steps[-1][0] * games >= wins * steps[-1][1]:
-                more_wins, more_games, more_width, start = steps.pop()
-                wins, games, width = wins + more_wins, games + more_games, width + more_width
-            steps.append((wins, games, width, start))
-        for wins, games, width, start in steps:
-            starts += [start] * width
-            rates += [wins / games] * width
+    for wins, games, width, start in steps:
+        starts += [start] * width
+        rates += [wins / games] * width
     with_steps = points.append_column("step_pred", pa.array(starts, pa.float64()))
     return with_steps.append_column("calibrated", pa.array(rates, pa.float64()))
