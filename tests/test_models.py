@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtcast.core.workspace import checkpoint, small_frame
-from courtcast.models import explain, linear, validation
+from courtcast.core.workspace import checkpoint, small_frame, stage
+from courtcast.models import explain, linear, recalibration, validation
 from courtcast.models.boosting import PRIMARY, SECONDARY
 from courtcast.models.ensemble import Ensemble, ForecastSettings
 from courtcast.models.recalibration import apply_corrections, recalibrate
@@ -21,7 +21,7 @@ from courtcast.plans.definitions import definition
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.tables import read_table
 from tests.support.frames import SPREAD_OUT, assert_same_rows, settings
-from tests.support.schedules import BRIEF, SHORT
+from tests.support.schedules import BRIEF, SHORT, with_repeated_trees
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,14 @@ def test_forecasts_follow_the_ratings_and_depend_on_features_alone(ensemble, req
     assert np.allclose(scored["pred"], (0.65 * scored["p_primary"] + 0.35 * scored["p_secondary"]).clip(0.025, 0.975))
 
 
+def test_models_of_the_standard_size_load_and_score(spark, ensemble, requests, tmp_path):
+    copies = PRIMARY.trees // SHORT.primary.trees
+    large = [with_repeated_trees(spark, model, copies, tmp_path / name) for name, model in ensemble.by_model().items()]
+    assert [model.getNumTrees for model in large] == [PRIMARY.trees, SECONDARY.trees]
+    scores = (stage(models.score(requests)).select("row_seq", "pred") for models in (Ensemble(*large), ensemble))
+    assert_same_rows(*scores)
+
+
 def test_training_does_not_depend_on_the_input_layout(training_set, requests):
     layouts = training_set, training_set.repartition(5).sortWithinPartitions("elo")
     assert_same_rows(*(Ensemble.fit(rows, BRIEF).score(requests).select("row_seq", "pred") for rows in layouts))
@@ -234,6 +242,23 @@ def test_recalibration_is_the_best_monotone_fit(spark, sql_over, tables_dir, tmp
     assert_same_rows(apply_corrections(calibrated.drop("calibrated"), steps), expected)
 
 
+def test_recalibration_pools_bounded_ranges_even_where_little_merges(spark, monkeypatch):
+    pool_range = recalibration._pool_range
+
+    def bounded(points):
+        if len(points) > 4:
+            raise ValueError(f"{len(points)} points in one task")
+        return pool_range(points)
+
+    monkeypatch.setattr(recalibration, "_pool_range", bounded)
+    # The only fall lies on a border between the first ranges, so the first pass merges nothing.
+    wins = [0, 1, 3, 2, 4, 5, 6, 7, 8, 9]
+    games = [(1, place / 10, int(game < won)) for place, won in enumerate(wins) for game in range(10)]
+    found = recalibrate(small_frame(spark, games, "run_id bigint, pred double, outcome int"), task_points=4)
+    expected = [(1, place / 10, 10, won, 0.25 if won in (2, 3) else won / 10) for place, won in enumerate(wins)]
+    assert_same_rows(found, expected)
+
+
 def test_corrected_runs_score_no_worse_than_the_stated_ones(spark, odd_dir):
     stated, games = (read_table(spark, odd_dir, table) for table in ("stored_predictions", "tourney_games"))
     corrected = predictions.recalibrated_predictions(spark, odd_dir)
