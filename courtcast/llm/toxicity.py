@@ -65,9 +65,9 @@ class Features:
     def of(self, texts: pa.Array) -> _Sparse:
         terms = Terms.of(texts)
         dense = np.column_stack([np.ones(len(texts)), self.groups.strengths(texts, terms)])
-        (row, column), own = dense.nonzero(), terms.among(self.terms)
-        rows, columns = np.append(row, own.rows), np.append(column, dense.shape[1] + own.codes)
-        values = np.minimum(np.append(dense[row, column], own.counts / own.needed[own.rows]), _SATURATION)
+        (row, column), (term_rows, codes, strengths) = dense.nonzero(), terms.among(self.terms).strengths()
+        rows, columns = np.append(row, term_rows), np.append(column, dense.shape[1] + codes)
+        values = np.minimum(np.append(dense[row, column], strengths), _SATURATION)
         order = np.lexsort([columns, rows])
         return _Sparse(rows[order], columns[order], values[order])
 

@@ -2,6 +2,8 @@
 
 A term is a word in lower case without the punctuation around it, or a stem such as `idiot*`. A text has a stem only if
 several different words start with it and they are not a chance few, because stems also begin harmless words.
+
+A voter weighs both the whole text and its strongest passage, so that no amount of harmless text hides an outburst.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ SEED_PATTERNS = {
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A voter wants one hit in this many words before it fires, and at least one.
 WORDS_PER_HIT = 250
+# It also fires on this many hits in any passage of that length. One hit there is chance, and counts for nothing.
+PASSAGE_HITS = 4
 
 _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
 # Mined words form one lexicon for each of these numbers of toxic texts that they reach.
@@ -53,6 +57,7 @@ class Terms(NamedTuple):
     codes: np.ndarray
     counts: np.ndarray
     needed: np.ndarray
+    words: Words
 
     @classmethod
     def of(cls, texts: pa.Array) -> Terms:
@@ -64,7 +69,7 @@ class Terms(NamedTuple):
         names, entries = [words.vocabulary], [(rows, codes, counts)]
         lengths = pc.utf8_length(words.vocabulary).to_numpy()[codes]
         for length in STEM_LENGTHS:
-            stems = pc.utf8_replace_slice(words.vocabulary, length, 1 << 31, "*").dictionary_encode()
+            stems = _stems(words.vocabulary, length).dictionary_encode()
             long = np.flatnonzero(lengths >= length)
             keys = rows[long] << 32 | stems.indices.to_numpy()[codes[long]]
             pairs, member, variety = np.unique(keys, return_inverse=True, return_counts=True)
@@ -72,14 +77,49 @@ class Terms(NamedTuple):
             present = (variety >= 2) & (variety >= needed[row] ** 0.5) & (uses >= needed[row])
             entries.append((row[present], stem[present] + sum(map(len, names)), uses[present]))
             names.append(stems.dictionary)
-        return cls(pa.concat_arrays(names), *map(np.concatenate, zip(*entries)), needed)
+        return cls(pa.concat_arrays(names), *map(np.concatenate, zip(*entries)), needed, words)
 
     def among(self, wanted: Sequence[str]) -> Terms:
         """Only the `wanted` terms, which must be distinct, coded by their place in that list."""
         names = pa.array(wanted, self.names.type)
         codes = pc.index_in(self.names, names).fill_null(-1).to_numpy()[self.codes]
         found = np.flatnonzero(codes >= 0)
-        return Terms(names, self.rows[found], codes[found], self.counts[found], self.needed)
+        return Terms(names, self.rows[found], codes[found], self.counts[found], self.needed, self.words)
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where in `words` the named terms occur, in order, and their codes, however thin they are in the whole text.
+
+        A stem occurs where its previous or next use is another word, less than a passage away.
+        """
+        words, rows = self.words, self.words.rows
+
+        def find(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            codes = pc.index_in(spellings, self.names).fill_null(-1).to_numpy()[words.codes]
+            at = np.flatnonzero(codes >= 0)
+            at = at[np.argsort(codes[at], kind="stable")]
+            return at, codes[at]
+
+        found, lengths = [find(words.vocabulary)], pc.utf8_length(words.vocabulary)
+        for length in STEM_LENGTHS:
+            at, codes = find(pc.if_else(pc.greater_equal(lengths, length), _stems(words.vocabulary, length), None))
+            near = (np.diff(codes) == 0) & (np.diff(rows[at]) == 0) & (np.diff(at) < WORDS_PER_HIT)
+            pairs = np.flatnonzero(near & (np.diff(words.codes[at]) != 0))
+            varied = np.union1d(pairs, pairs + 1)
+            found.append((at[varied], codes[varied]))
+        at, codes = map(np.concatenate, zip(*found))
+        order = np.argsort(at)
+        return at[order], codes[order]
+
+    def strengths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, codes, and how strong the term is there: in the whole text, or else in its strongest passage."""
+        (at, codes), size = self.places(), len(self.words.codes)
+        keys = np.append(self.words.rows[at] << 32 | codes, self.rows << 32 | self.codes)
+        pairs, member = np.unique(keys, return_inverse=True)
+        # Each pair of text and term gets a range of places to itself.
+        peaks = _most_in_a_passage(np.sort(member[: len(at)] * size + at), np.arange(len(pairs) + 1) * size)
+        strengths = _passage_strength(peaks)
+        np.maximum.at(strengths, member[len(at) :], self.counts / self.needed[self.rows])
+        return *np.divmod(pairs, 1 << 32), strengths
 
 
 @dataclass(frozen=True)
@@ -96,13 +136,19 @@ class Voters:
         return sorted({term for lexicon in self.lexicons.values() for term in lexicon})
 
     def strengths(self, texts: pa.Array, terms: Terms) -> np.ndarray:
-        """Per text and voter, its hits over the hits it wants. It fires from 1 on."""
+        """Per text and voter, its hits over the hits it wants, or its strongest passage's. It fires from 1 on."""
         listed = terms.among(self.terms)
-        found = (listed.among(sorted(set(lexicon))) for lexicon in self.lexicons.values())
-        hits = [np.bincount(own.rows, own.counts, len(texts)) for own in found]
+        (at, codes), hits, peaks = listed.places(), [], []
+        for lexicon in self.lexicons.values():
+            own = listed.among(sorted(set(lexicon)))
+            is_own = pc.is_in(listed.names, own.names).to_numpy(zero_copy_only=False)
+            hits.append(np.bincount(own.rows, own.counts, len(texts)))
+            peaks.append(_most_in_a_passage(at[is_own[codes]], terms.words.offsets))
         lowered = pc.ascii_lower(texts)
-        hits += [pc.count_substring_regex(lowered, pattern).to_numpy() for pattern in self.patterns.values()]
-        return np.column_stack(hits) / terms.needed[:, None]
+        for pattern in self.patterns.values():
+            hits.append(pc.count_substring_regex(lowered, pattern).to_numpy())
+            peaks.append(_most_matches_in_a_passage(lowered, pattern, hits[-1]))
+        return np.maximum(np.column_stack(hits) / terms.needed[:, None], _passage_strength(np.column_stack(peaks)))
 
     def votes(self, texts: pa.Array) -> np.ndarray:
         return (self.strengths(texts, Terms.of(texts)) >= 1).astype(np.uint8)
@@ -126,6 +172,32 @@ def mine_lexicons(sample: DataFrame, limit: int, prefix: str, known: Sequence[st
     return dict(sorted(lexicons.items()))
 
 
+def _stems(vocabulary: pa.Array, length: int) -> pa.Array:
+    return pc.utf8_replace_slice(vocabulary, length, 1 << 31, "*")
+
+
+def _passage_strength(hits: np.ndarray) -> np.ndarray:
+    return (hits - 1) / (PASSAGE_HITS - 1)
+
+
+def _most_in_a_passage(at: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text, the most hits in any `WORDS_PER_HIT` consecutive words. `at` holds the hits' places, in order."""
+    rows, peaks = np.searchsorted(offsets, at, "right") - 1, np.zeros(len(offsets) - 1, np.int64)
+    ends = np.minimum(at + WORDS_PER_HIT, offsets[rows + 1])
+    np.maximum.at(peaks, rows, np.searchsorted(at, ends) - np.arange(len(at)))
+    return peaks
+
+
+def _most_matches_in_a_passage(lowered: pa.Array, pattern: str, matches: np.ndarray) -> np.ndarray:
+    several, peaks = np.flatnonzero(matches > 1), matches.copy()
+    if len(several):
+        # The texts are in lower case, so a capital is free to mark where each match starts.
+        words = Words.of(pc.replace_substring_regex(lowered.take(several), pattern, r"A\0"))
+        marks = pc.count_substring(words.vocabulary, "A").to_numpy()[words.codes]
+        peaks[several] = _most_in_a_passage(np.repeat(np.arange(len(marks)), marks), words.offsets)
+    return peaks
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         terms = Terms.of(chunk["text"])

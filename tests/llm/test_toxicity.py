@@ -81,6 +81,24 @@ def test_labels_teach_a_family_of_insults_for_texts_of_any_length(spark):
     assert toxic_ids(model, documents(spark, unseen)) == {1, 2}
 
 
+@pytest.mark.parametrize(("abuse", "voter"), [("scum", "disgust"), ("grob{}", "family"), ("Shut up", "dismissal")])
+def test_voters_fire_on_a_dense_passage_but_not_on_scattered_hits(abuse, voter):
+    voters, hits = Voters({**SEED_LEXICONS, "family": ["grob*"]}, SEED_PATTERNS), list(map(abuse.format, "abcd"))
+    long = prose(1, 10_000)
+    dense, scattered = " ".join([long, *hits, long]), f" {prose(2, 3000)} ".join(hits)
+    across_two_texts = " ".join([long, *hits[:2]]), " ".join([*hits[2:], long])
+    votes = voters.votes(pa.array([dense, scattered, *across_two_texts, f"{long}{' grobik' * 9}"]))
+    assert np.argwhere(votes).tolist() == [[0, voters.names.index(voter)]]
+
+
+def test_a_short_abusive_passage_makes_a_very_long_text_toxic(spark):
+    rows = [(n, laced(n, [f"grobz{n}a", f"grobz{n}b"] if n % 5 == 0 else [])) for n in range(300)]
+    model = ToxicityModel.fit(documents(spark, rows), labels(spark, [(n, int(n % 5 == 0)) for n in range(100)]))
+    insults = [f"grobzx{n}" for n in range(20)]
+    unseen = [(1, f"{prose(1, 10_000)} {laced(2, insults, 60)} {prose(3, 10_000)}"), (2, laced(4, insults[:4], 20_000))]
+    assert toxic_ids(model, documents(spark, unseen)) == {1}
+
+
 def test_odd_rows_get_the_same_scores_in_any_layout(spark, odd_documents):
     known = labels(spark, [(0, 1), (5, 1), (5, 0), (13, None), (None, 1), (16, 0), (99, 1), (99, 1)])
     scores = ToxicityModel.fit(odd_documents, known).score(odd_documents).collect()
