@@ -15,7 +15,7 @@ from courtcast.core.workspace import output_folder
 from courtcast.llm import mixing, quality_rules, secret_scan, simhash
 from courtcast.llm.corpus import read_corpus, typed
 from courtcast.llm.expressions import word_count
-from courtcast.llm.queries import packing_layout
+from courtcast.llm.queries import packed_tokens
 from courtcast.llm.secret_samples import labelled_samples
 from courtcast.sources.stored import store
 
@@ -47,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every row, in sequences of 2048 tokens."""
-    return packing_layout(docs)
+    """The token ids, sequence and offset of every piece of every row, in sequences of 2048 tokens."""
+    return packed_tokens(docs)
 
 
 STAGES = [

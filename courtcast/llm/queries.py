@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtcast.core.joins import lookup
 from courtcast.core.workspace import stage
 from courtcast.llm import mixing, packing, quality_rules, secret_scan, simhash, url_filter
 from courtcast.llm.corpus import in_fold, read_corpus
@@ -28,6 +29,8 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/fr/"),
 )
 
+_PIECE_ORDER = ("doc_id", "piece", "ids_crc32")
+
 
 def _classified(
     spark: SparkSession,
@@ -61,15 +64,25 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
+def _digested_pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with the CRC-32 of its ids in their place.
 
     The tokenizer is read from `tokenizer_dir`, or else from the folder in the environment variable TOKENIZER_DIR.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digested, SEQUENCE_TOKENS, ("doc_id", "piece", "ids_crc32"))
+    return packing.pack_pieces(_digested_pieces(documents, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS, _PIECE_ORDER)
+
+
+def packed_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `packing_layout` with every piece's token `ids`, as `packing.assemble_sequences` takes it."""
+    pieces = stage(_digested_pieces(documents, tokenizer_dir).withColumn("serial", F.monotonically_increasing_id()))
+    # Packing sorts and stores its rows, so the ids stay out of it and are joined to their places afterwards.
+    layout = packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS, _PIECE_ORDER)
+    return lookup(pieces, layout.select("serial", "sequence_id", "offset"), ["serial"], "inner").drop("serial")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from courtcast.core.workspace import stage
+from courtcast.llm.packing import assemble_sequences
+from courtcast.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER_FILE
+from courtcast.llm.tokens import TOKEN_TYPE
 from tests.llm.samples import DOCUMENT_COLUMNS, documents, prose
 from tests.support.frames import assert_same_rows
 
@@ -59,6 +64,17 @@ def test_every_mixed_row_is_packed(results):
     assert starts == Counter(row.doc_id for row in results["source_mix"])
 
 
+def test_the_last_stage_holds_the_tokens_of_the_training_sequences(spark, tokenizer_dir):
+    texts = [prose(n, words) for n, words in enumerate([60, 300, 3000])]
+    packed = stage(STAGES["best_fit_packing"](spark, documents(spark, enumerate(texts)), "unused"))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, TOKEN_TYPE) for row in assemble_sequences(packed).collect()}
+    found, tokenizer = [[] for _ in texts], Tokenizer.from_file(f"{tokenizer_dir}/{TOKENIZER_FILE}")
+    for row in packed.orderBy("piece").collect():
+        found[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT] for text in texts]
+    assert max(map(len, sequences.values())) == SEQUENCE_TOKENS
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, odd_documents, no_documents, name):
     odd, empty = (stage(STAGES[name](spark, docs, "unused")) for docs in (odd_documents, no_documents))
