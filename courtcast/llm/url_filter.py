@@ -1,7 +1,7 @@
 """Judging URLs by fixed rules, and where none fits by a tree of path templates learned for each host.
 
-The tree grows one level of the paths at a time, for all hosts at once. Each level is an aggregation of counts and a
-join, so no host, however large, has to fit in one task.
+The tree grows from fork to fork, for all hosts at once, until every path is used up. Each pass consists of aggregations
+of counts and joins, so no host, however large, has to fit in one task.
 """
 
 from __future__ import annotations
@@ -46,14 +46,14 @@ class TemplateSettings:
     - A segment with fewer than `min_pages` pages under its parent is variable, and becomes a wildcard.
     - A labelled branch whose share of bad pages is within `merge_z` standard errors of its siblings' joins the
       wildcard as well, and their subtrees merge.
-    - Segments after the first `max_depth` become one wildcard for the rest of the path.
+    - Paths are followed to their end. Only if `max_depth` is set do the segments after it become one wildcard.
     - A template is rejected from `block_purity` on: its share of bad pages, after adding `prior_pages` pages with the
       share of the whole corpus.
     """
 
     min_pages: int = 3
     merge_z: float = 2.5
-    max_depth: int = 8
+    max_depth: int | None = None
     prior_pages: float = 2.0
     block_purity: float = 0.7
 
@@ -102,9 +102,11 @@ def _longest_fit(rules: Sequence[UrlRule], host: Column, path: Column) -> Column
     return F.coalesce(*map(if_it_fits, ordered), F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column, max_depth: int | None) -> Column:
     """A path with wildcards for its ids and for whatever lies too deep."""
     without_ids = F.regexp_replace(path, _ID, ANY_SEGMENT)
+    if max_depth is None:
+        return without_ids
     return F.regexp_replace(without_ids, f"(?s)^((?:/[^/]*+){{{max_depth}}})/.*", f"$1/{ANY_REST}")
 
 
@@ -114,10 +116,10 @@ def _sums(prefix: str = "") -> list[Column]:
 
 def _judge_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Per host and shape: its template, the template's purity, and whether it is rejected."""
-    depth, _, labelled, bad = shapes.agg(F.max(F.regexp_count("shape", F.lit("/"))), *_sums()).first()
+    _, labelled, bad = shapes.agg(*_sums()).first()
     shapes = shapes.withColumn("template", F.lit(""))
-    for level in range(1, (depth or 0) + 1):
-        shapes = stage(_grow(shapes, level, settings))
+    while not shapes.where(F.size(_segments_left()) > 0).isEmpty():
+        shapes = stage(_grow(shapes, settings))
     prior_bad = settings.prior_pages * (bad / labelled if labelled else 0)
     purity = F.try_divide(F.sum("bad") + prior_bad, F.sum("labelled") + settings.prior_pages)
     rejected = (F.sum("labelled") > 0) & (purity >= settings.block_purity)
@@ -125,17 +127,30 @@ def _judge_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame
     return lookup(shapes.drop(*_COUNTS), verdicts, ["host", "template"])
 
 
-def _grow(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
-    """Extend the templates by one segment: the segment itself where its branch stands apart, else a wildcard."""
-    node, branch = ["host", "template"], ["host", "template", "segment"]
-    stepping = shapes.withColumn("segment", F.get(F.split("shape", "/"), level))
+def _segments_left() -> Column:
+    """The segments of a shape that its template does not cover yet."""
+    segments = F.split("shape", "/")
+    return F.slice(segments, F.size(F.split("template", "/")) + 1, F.size(segments))
+
+
+def _grow(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Extend the templates through their next fork: by a segment where its branch stands apart, else by a wildcard.
+
+    The pages of a template stay together until it forks, so all levels up to there are tested in one pass.
+    """
+    stem = ["host", "template"]
+    node, branch = [*stem, "level"], [*stem, "level", "segment"]
+    stepping = shapes.select("*", F.posexplode_outer(_segments_left()).alias("level", "segment"))
     branches = stepping.where(F.col("segment").isNotNull()).groupBy(*branch).agg(*_sums())
-    common = branches.where(F.col("pages") >= settings.min_pages)
+    common = branches.where((F.col("pages") >= settings.min_pages) & (F.col("segment") != ANY_SEGMENT))
     compared = lookup(common, branches.groupBy(*node).agg(*_sums("all_")), node)
-    apart = compared.where(~_like_its_siblings(settings.merge_z)).select(*branch, F.lit(True).alias("apart"))
-    step = F.when(F.col("apart"), F.col("segment")).when(F.col("segment").isNotNull(), ANY_SEGMENT)
-    grown = lookup(stepping, apart, branch).withColumn("template", F.concat_ws("/", "template", step))
-    return grown.select(*shapes.columns)
+    apart = stage(compared.where(~_like_its_siblings(settings.merge_z)))
+    forks = apart.where(F.col("pages") < F.col("all_pages")).groupBy(*stem).agg(F.min("level").alias("fork"))
+    marked = lookup(lookup(stepping, apart.select(*branch, F.lit(True).alias("apart")), branch), forks, stem)
+    step = F.when(F.col("apart"), F.col("segment")).otherwise(ANY_SEGMENT).alias("step")
+    settled = F.when(F.col("level") <= F.coalesce("fork", "level"), F.struct("level", step))
+    grown = marked.groupBy(*shapes.columns).agg(F.sort_array(F.collect_list(settled)).alias("steps"))
+    return grown.withColumn("template", F.concat_ws("/", "template", "steps.step")).drop("steps")
 
 
 def _like_its_siblings(z: float) -> Column:
