@@ -47,16 +47,17 @@ class HiddenMarkov(NamedTuple):
     def count_into(self, counts: HiddenMarkov, symbols: np.ndarray, offsets: np.ndarray) -> None:
         """Add to `counts` how often the sequences are expected to use each start, transition and emission."""
         moves, onward = np.zeros_like(self.transition), np.empty((0, len(self.start)))
-        for shown, emitted, occupied, scale in reversed(list(self._forward(symbols, offsets))):
+        steps = list(self._forward(symbols, offsets))
+        for _, emitted, occupied, scale in reversed(steps):
             # Only the first sequences go on after this step. For the others, the backward probability is 1.
             going_on, backward = slice(len(onward)), onward @ self.transition.T
             moves += occupied[going_on].T @ onward
             occupied[going_on] *= backward
             emitted[going_on] *= backward
             onward = emitted / scale
-            # Arrays that were pickled have a dtype object of their own, with which `add.at` is several times slower.
-            for total, more in zip(counts.emission.T, occupied.view(float).T):
-                np.add.at(total, shown, more)
+        shown, posteriors = (np.concatenate([step[part] for step in steps]) for part in (0, 2))
+        for total, more in zip(counts.emission.T, posteriors.T):
+            total += np.bincount(shown, more, len(total))
         counts.start[:] += occupied.sum(axis=0)
         counts.transition[:] += moves * self.transition
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.core.workspace import stage
-from courtcast.llm.batches import Words, chunks, offsets_of, pack_binary, places_in_runs, unpack_binary
+from courtcast.llm.batches import Words, chunks, offsets_of, pack_binary, unpack_binary
 from courtcast.llm.corpus import ids_and_texts, readable_text
 from courtcast.llm.hidden_markov import HiddenMarkov
 
@@ -34,12 +34,11 @@ _TRAINING_CHUNK_BYTES = 600_000
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Training reads every token, but restarts the chain after `segment_tokens`, which bounds a task's memory."""
+    """Each of the `iterations` runs the chain through every training text, from its start to its end."""
 
     states: int = 8
     iterations: int = 5
     frequent_words: int = 65_000
-    segment_tokens: int = 256
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -78,11 +77,12 @@ class LanguageModel:
         counted = texts.mapInArrow(_count_words, "word string, count bigint")
         vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
         symbols = _choose_symbols(vocabulary, settings.frequent_words)
-        cut = partial(_segments, symbols=symbols, length=settings.segment_tokens)
-        segments = stage(texts.mapInArrow(cut, "symbols binary"))
+        encoded = texts.mapInArrow(partial(_encode_texts, symbols=symbols), "symbols binary")
+        # A chunk takes as many steps as its longest text, so texts of like length go together.
+        sequences = stage(encoded.sortWithinPartitions(F.length("symbols")))
         chain = HiddenMarkov.initial(symbols.counts + symbols.types, settings.states, settings.seed)
         for _ in range(settings.iterations):
-            chain = _expected_counts(segments, chain).normalised(symbols.types)
+            chain = _expected_counts(sequences, chain).normalised(symbols.types)
         return cls(vocabulary, symbols, chain)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -139,16 +139,14 @@ def _choose_symbols(vocabulary: DataFrame, limit: int) -> Symbols:
     return Symbols(frequent["word"].combine_chunks(), counts, types)
 
 
-def _segments(batches: Iterator[pa.RecordBatch], symbols: Symbols, length: int) -> Iterator[pa.RecordBatch]:
+def _encode_texts(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, limit=4 << 20):
         encoded, sizes, _ = symbols.encode(chunk["text"])
-        row, segment = places_in_runs(-(-sizes // length))
-        starts = offsets_of(sizes)[row] + segment * length
-        yield pa.record_batch({"symbols": pack_binary(encoded, np.append(starts, len(encoded)))})
+        yield pa.record_batch({"symbols": pack_binary(encoded, offsets_of(sizes))})
 
 
-def _expected_counts(segments: DataFrame, chain: HiddenMarkov) -> HiddenMarkov:
-    """Each task adds up the counts of its segments in one table of fixed size; Spark sums those tables by row."""
+def _expected_counts(sequences: DataFrame, chain: HiddenMarkov) -> HiddenMarkov:
+    """Each task adds up the counts of its texts in one table of fixed size; Spark sums those tables by row."""
     shape = np.vstack(chain).shape
     states = [f"state_{state}" for state in range(shape[1])]
 
@@ -159,7 +157,7 @@ def _expected_counts(segments: DataFrame, chain: HiddenMarkov) -> HiddenMarkov:
         used = np.flatnonzero(table.any(axis=1))
         yield pa.record_batch([used, *table[used].T], ["row", *states])
 
-    partial_counts = segments.mapInArrow(count, ", ".join(["row bigint", *(f"{name} double" for name in states)]))
+    partial_counts = sequences.mapInArrow(count, ", ".join(["row bigint", *(f"{name} double" for name in states)]))
     rows, *sums = partial_counts.groupBy("row").sum(*states).toArrow().columns
     total = np.zeros(shape)
     total[rows.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])

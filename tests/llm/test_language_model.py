@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from courtcast.llm import queries
@@ -74,6 +75,18 @@ def test_one_state_is_the_unigram_model_however_few_words_are_frequent(spark, od
     assert_same_rows(model.score(odd_documents), [(*row, row[-1]) for row in expected])
 
 
+def test_training_runs_one_unbroken_chain_through_each_text(spark):
+    texts, chosen = [prose(1, 3000), prose(2, 10), prose(3, 700)], ModelSettings(states=3, iterations=1)
+    model = LanguageModel.fit(documents(spark, enumerate(texts)), chosen)
+    first = HiddenMarkov.initial(model.symbols.counts + model.symbols.types, chosen.states, chosen.seed)
+    counted = HiddenMarkov(*map(np.zeros_like, first))
+    for text in texts:
+        encoded, sizes, _ = model.symbols.encode(pa.array([text]))
+        first.count_into(counted, encoded, offsets_of(sizes))
+    assert (counted.start.sum(), counted.transition.sum()) == pytest.approx((3, 3710))
+    assert np.vstack(model.chain) == pytest.approx(np.vstack(counted.normalised(model.symbols.types)))
+
+
 def test_states_learn_languages_whatever_the_partitioning(spark):
     languages = [["ba", "do", "ki"], ["zu", "xe", "wy"]]
     training = documents(spark, [(n, prose(n, 80, languages[n % 2])) for n in range(60)])
