@@ -1,9 +1,10 @@
-"""Preparing text corpora for language-model training: filtering, scoring, deduplicating, mixing and packing.
+"""Preparing text corpora for language-model training: filtering, scoring, searching, deduplicating, mixing, packing.
 
 The rest of the library does not depend on this package. Its operators share these rules:
 
 - A word is a run of characters other than ASCII white space. A null text is an empty one.
 - Every input row is a document of its own, also when its doc_id is null or the whole row is repeated.
+- Texts are never cut short. A very long one needs memory in proportion to its length, in the one task that holds it.
 - An empty table gives an empty result with the usual columns.
 - Operators that report on documents ignore extra columns. Those that return documents pass them through, whatever
   their names, except that a column which the operator adds replaces one of the same name.

@@ -13,6 +13,8 @@ COLUMN_TYPES = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "benchmark": {"item_id": "bigint", "text": "string"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "bigint"},
 }
 
 _DRAWS = 1 << 62

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup
 from courtcast.core.workspace import stage
-from courtcast.llm import mixing, packing, quality_rules, secret_scan, simhash, url_filter
+from courtcast.llm import lexical_search, mixing, packing, quality_rules, secret_scan, simhash, url_filter
 from courtcast.llm.corpus import in_fold, read_corpus
 from courtcast.llm.expressions import word_count
+from courtcast.llm.hard_negatives import mine_hard_negatives
 from courtcast.llm.language_model import LanguageModel
 from courtcast.llm.quality_classifier import QualityClassifier
 from courtcast.llm.secret_samples import labelled_samples
+from courtcast.llm.token_counts import count_tokens
 from courtcast.llm.tokens import token_pieces
 from courtcast.llm.toxicity import ToxicityModel
 from courtcast.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 SEQUENCE_TOKENS = 2048
+ANCHOR_SPACING = 50
 TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 0
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
@@ -64,9 +67,20 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The standard tokenizer in `tokenizer_dir`, or else in the folder in the environment variable TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is too long for one training sequence."""
+    counted = count_tokens(read_corpus(spark, tables_dir), tokenizer_file(tokenizer_dir))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
 def _digested_pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = token_pieces(documents, tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -139,3 +153,13 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked, by `URL_RULES` or else by what the pages of its template look like."""
     pages = read_corpus(spark, tables_dir, "pages")
     return url_filter.judge_urls(pages, url_filter.looks_bad(F.col("html")), URL_RULES)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every benchmark item, the 20 documents that match its terms best."""
+    return lexical_search.search(read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "benchmark"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training triples for every embedding whose id is divisible by 50, mined from all of them."""
+    return mine_hard_negatives(read_corpus(spark, tables_dir, "embeddings"), F.col("vec_id") % ANCHOR_SPACING == 0)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from importlib.resources import files
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.core.workspace import small_frame
+from courtcast.llm.corpus import COLUMN_TYPES
+from tests.support.frames import assert_same_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PYTHON_STEP = re.compile("EvalPython|InPandas|InArrow")
@@ -66,3 +70,14 @@ def labels(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))
+
+
+def assert_matches_sql(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, folder: str) -> None:
+    """Compare a query with the SQL file of its name, which DuckDB runs over the same tables."""
+    connection = duckdb.connect()
+    for table in COLUMN_TYPES:
+        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    expected = connection.sql(files("courtcast.llm").joinpath(f"{query.__name__}.sql").read_text(encoding="utf-8"))
+    found = query(spark, folder)
+    assert found.columns == expected.columns and not found.isEmpty()
+    assert_same_rows(found, expected.fetchall())
