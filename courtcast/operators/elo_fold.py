@@ -1,18 +1,20 @@
-"""The one step of Elo that SQL cannot express: applying games one after another.
+"""The one step of Elo that SQL cannot express: applying games in their order.
 
-Spark sorts the events of independent groups of teams, and each task streams through its share. A task holds the
-ratings of one group at a time, never its games.
+Spark sorts the events of independent groups of teams, and each task streams through its share in chunks. All groups in
+a chunk play their seasons side by side. Only the ratings of the last group, never its games, pass to the next chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from courtcast.functions.probability import ELO_SCALE
+from courtcast.operators.elo_waves import play
 
 # Kinds of event, in the order they take within a season: a rating brought in from earlier games, a game, the
 # end of a season, and the end of a group's last season.
@@ -27,6 +29,9 @@ LOG_SCHEMA = (
     "venue int, margin_factor double, variant int, w_elo_before double, l_elo_before double"
 )
 
+# Arrow batches, of 10,000 events by default, in a chunk. A group of many teams takes more, to pay for handing them on.
+_BATCHES_PER_CHUNK, _TEAMS_PER_BATCH = 25, 2_500
+
 
 @dataclass(frozen=True)
 class EloSettings:
@@ -42,42 +47,66 @@ class EloSettings:
         return self.initial + self.carry_over * (rating - self.initial)
 
 
+class _Tables(NamedTuple):
+    """Season-end ratings by [row, variant], with each row's team and the event that ended its season."""
+
+    events: np.ndarray
+    teams: np.ndarray
+    ratings: np.ndarray
+
+
 class _Ladder:
-    """The running ratings under one of the settings that are replayed together."""
-
-    def __init__(self, variant: int, settings: EloSettings):
-        self.variant = variant
-        self.settings = settings
-        self.ratings: dict[int, float] = {}
-
-    def advance(self, events: Iterable[tuple]) -> tuple[list[float], dict[int, dict[int, float]]]:
-        """Returns both ratings before each game, and the full table at each event that ends a season."""
-        ratings, settings = self.ratings, self.settings
-        k, home_advantage, initial = settings.k, settings.home_advantage, settings.initial
-        before, tables = [], {}
-        for position, (kind, team, opponent, venue, margin_factor, variant, elo) in enumerate(events):
-            if kind == GAME:
-                winner, loser = ratings.get(team, initial), ratings.get(opponent, initial)
-                odds = 10.0 ** ((winner - loser + venue * home_advantage) / ELO_SCALE)
-                stake = k * margin_factor / (1.0 + odds)
-                ratings[team], ratings[opponent] = winner + stake, loser - stake
-                before += winner, loser
-            elif kind == OPENING:
-                if variant == self.variant:
-                    ratings[team] = elo
-            else:
-                tables[position] = ratings
-                ratings = {} if kind == GROUP_END else {t: settings.carried(r) for t, r in ratings.items()}
-        self.ratings = ratings
-        return before, tables
+    """The running ratings under all the settings that are replayed together."""
+
+    def __init__(self, variants: Sequence[EloSettings]):
+        self.settings = EloSettings(*np.array(list(map(astuple, variants)), np.float64).T)
+        self.teams, self.ratings = np.empty(0, np.int64), np.empty((0, len(variants)))
+
+    def advance(self, events: pa.RecordBatch) -> tuple[np.ndarray, _Tables]:
+        """Returns the ratings before each game by [game, side, variant], and the full table at each season's end."""
+        kind, team, opponent, venue, factor, variant, elo = (events[c].fill_null(0).to_numpy() for c in EVENT_COLUMNS)
+        settings, (group, season) = self.settings, _groups_and_seasons(kind)
+        openings, games, ends = map(np.flatnonzero, (kind == OPENING, kind == GAME, kind >= SEASON_END))
+        # Every mention of a team, and its event. The teams from the chunk before count as mentioned by the first.
+        ids = np.concatenate([self.teams, team[openings], np.column_stack([team[games], opponent[games]]).ravel()])
+        event = np.concatenate([np.zeros(len(self.teams), np.intp), openings, games.repeat(2)])
+        rows = _numbered(group[event] * len(ids) + _numbered(ids))
+        debut = np.flatnonzero(np.diff(np.maximum.accumulate(rows), prepend=-1))
+        teams, own_group, first_season = ids[debut], group[event[debut]], season[event[debut]]
+        handed_on, opened, sides = np.split(rows, [len(self.teams), len(self.teams) + len(openings)])
+        ratings = np.tile(settings.initial, (len(teams), 1))
+        ratings[handed_on] = self.ratings
+        ratings[opened, variant[openings]] = elo[openings]
+        terms = sides.reshape(-1, 2), venue[games, None] * settings.home_advantage, settings.k * factor[games, None]
+        before, tables = np.empty((len(games), 2, ratings.shape[1])), []
+        for number in range(season.max() + 1):
+            played, ending = np.flatnonzero(season[games] == number), ends[season[ends] == number]
+            before[played] = play(ratings, *(term.take(played, axis=0) for term in terms))
+            rated = np.flatnonzero(np.isin(own_group, group[ending]) & (first_season <= number))
+            tables.append((ending[np.searchsorted(group[ending], own_group[rated])], teams[rated], ratings[rated]))
+            ratings[rated] = settings.carried(ratings[rated])
+        going_on = own_group == np.count_nonzero(kind == GROUP_END)
+        self.teams, self.ratings = teams[going_on], ratings[going_on]
+        return before, _Tables(*map(np.concatenate, zip(*tables)))
+
+
+def _groups_and_seasons(kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each event's group, and its season within that group, both counted from 0 in the chunk."""
+    ends_group, ends_season = kind == GROUP_END, kind >= SEASON_END
+    group, seasons_ended = np.cumsum(ends_group) - ends_group, np.cumsum(ends_season)
+    return group, seasons_ended - ends_season - np.append(0, seasons_ended[ends_group])[group]
+
+
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """Equal keys get equal numbers, which count up in the order of first appearance."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.intp)
 
 
 def _steps(batches: Iterator[pa.RecordBatch], variants: Sequence[EloSettings]) -> Iterator[tuple]:
-    ladders = [_Ladder(variant, settings) for variant, settings in enumerate(variants)]
-    for batch in batches:
-        columns = [batch[name].fill_null(0).to_numpy().tolist() for name in EVENT_COLUMNS]
-        for ladder in ladders:
-            yield batch, ladder.variant, *ladder.advance(zip(*columns))
+    ladder, batches = _Ladder(variants), filter(len, batches)
+    while chunk := list(islice(batches, max(_BATCHES_PER_CHUNK, len(ladder.teams) // _TEAMS_PER_BATCH))):
+        for events in pa.Table.from_batches(chunk).combine_chunks().to_batches():
+            yield events, *ladder.advance(events)
 
 
 def _extended(rows: pa.RecordBatch, variant: int, **columns: np.ndarray) -> pa.RecordBatch:
@@ -88,18 +117,15 @@ def _extended(rows: pa.RecordBatch, variant: int, **columns: np.ndarray) -> pa.R
 
 def fold_ratings(batches: Iterator[pa.RecordBatch], variants: Sequence[EloSettings]) -> Iterator[pa.RecordBatch]:
     """Sorted events in; out, every known team's rating at each season's end."""
-    for batch, variant, _, tables in _steps(batches, variants):
-        if tables:
-            season_ends = np.repeat(list(tables), [len(table) for table in tables.values()])
-            teams = np.array([team for table in tables.values() for team in table], np.int64)
-            ratings = np.array([rating for table in tables.values() for rating in table.values()], np.float64)
-            keys = batch.select(["league", "season"]).take(season_ends)
-            yield _extended(keys, variant, team_id=teams, elo=ratings)
+    for events, _, tables in _steps(batches, variants):
+        keys = events.select(["league", "season"]).take(tables.events)
+        for variant, ratings in enumerate(tables.ratings.T):
+            yield _extended(keys, variant, team_id=tables.teams, elo=ratings)
 
 
 def fold_log(batches: Iterator[pa.RecordBatch], variants: Sequence[EloSettings]) -> Iterator[pa.RecordBatch]:
     """Sorted events in; out, every game with both ratings as they stood before it."""
-    for batch, variant, before, _ in _steps(batches, variants):
-        games = batch.select(LOGGED_COLUMNS).filter(batch["kind"].to_numpy() == GAME)
-        ratings = np.array(before, np.float64)
-        yield _extended(games, variant, w_elo_before=ratings[0::2], l_elo_before=ratings[1::2])
+    for events, before, _ in _steps(batches, variants):
+        games = events.select(LOGGED_COLUMNS).filter(events["kind"].to_numpy() == GAME)
+        for variant, (winners, losers) in enumerate(before.T):
+            yield _extended(games, variant, w_elo_before=winners, l_elo_before=losers)
