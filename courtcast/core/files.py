@@ -75,21 +75,21 @@ def draft_folder(spark: SparkSession, parent: str, prefix: str = ".draft") -> It
         system.delete(location, True)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a new small file that readers see either whole or not at all."""
     system, draft = _locate(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     _, target = _locate(spark, f"{folder}/{name}")

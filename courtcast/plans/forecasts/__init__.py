@@ -1,6 +1,7 @@
 """Queries that train models.
 
-MLlib runs a Spark job for every level of every tree, so the standard 1000 trees take minutes even on small data.
+Each round of boosting is one Spark job for all models of a query, so the standard 1000 rounds take about a minute even
+on small data.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast.core.workspace import output_folder
 from courtcast.jobs.intake import quarantine_requests
 from courtcast.models import explain, linear, validation
-from courtcast.models.boosting import fit_trees, training_matrix, with_probability
+from courtcast.models.boosting import Fit, fit_forests
 from courtcast.models.ensemble import Ensemble, ForecastSettings
+from courtcast.models.scoring import Scorer
 from courtcast.models.store import ModelStore
 from courtcast.operators import pairs
 from courtcast.plans.features import mirrored_training_set, team_profiles, training_pairs
@@ -32,8 +34,8 @@ def _model_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 
 def _single_model_scores(spark: SparkSession, tables_dir: str, settings: ForecastSettings, name: str) -> DataFrame:
     training_set, requests = _model_rows(spark, tables_dir)
-    model = fit_trees(training_matrix(training_set, settings.partition_rows), settings.by_model()[name])
-    return with_probability(requests, model, "probability").select(*_REQUEST, "probability")
+    scorer = Scorer(spark, fit_forests(training_set, [Fit(settings.by_model()[name])], settings.limits))
+    return requests.select(*_REQUEST, scorer.probability(0).alias("probability"))
 
 
 def primary_model_scores(spark: SparkSession, tables_dir: str, settings: ForecastSettings = _STANDARD) -> DataFrame:

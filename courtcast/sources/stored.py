@@ -94,7 +94,7 @@ class CommitLog:
         if delivery:
             files.make_folder(self.spark, f"{self._attempts(delivery)}/{version}")
         text = json.dumps({"delivery": delivery, "state": state})
-        files.publish_text(self.spark, self.folder, _commit_name(version), text)
+        files.publish_bytes(self.spark, self.folder, _commit_name(version), text.encode())
 
     def _attempts(self, delivery: Delivery) -> str:
         return f"{self.folder}/deliveries/named-{quote(delivery.name, safe='')}"
@@ -103,7 +103,7 @@ class CommitLog:
         return files.exists(self.spark, f"{self.folder}/{_commit_name(version)}")
 
     def _read(self, version: int) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.folder}/{_commit_name(version)}"))
+        return json.loads(files.read_bytes(self.spark, f"{self.folder}/{_commit_name(version)}"))
 
 
 def _commit_name(version: int) -> str:

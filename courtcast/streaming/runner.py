@@ -43,7 +43,7 @@ def feed(
     spark, progress = stream.sparkSession, f"{table.path}/_progress"
 
     def deliver(batch: DataFrame, number: int) -> None:
-        query_id = json.loads(files.read_text(spark, f"{progress}/metadata"))["id"]
+        query_id = json.loads(files.read_bytes(spark, f"{progress}/metadata"))["id"]
         with passing_scratch(spark):
             merge(batch, Delivery(f"batch-{number}", query_id))
 

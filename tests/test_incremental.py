@@ -80,7 +80,7 @@ def test_a_long_commit_log_knows_its_deliveries_without_being_listed(spark, tabl
 
 def test_a_delivery_whose_number_went_to_another_is_not_taken_as_merged(table):
     first, second = Delivery("first", "a"), Delivery("second", "b")
-    with pytest.raises(Stopped), patch.object(files, "publish_text", side_effect=Stopped):
+    with pytest.raises(Stopped), patch.object(files, "publish_bytes", side_effect=Stopped):
         table.log.commit({}, first)
     table.log.commit({}, second)
     assert (table.has_merged(first), table.has_merged(second)) == (False, True)

@@ -1,6 +1,6 @@
 import subprocess
 import sys
-from dataclasses import replace
+from copy import deepcopy
 from itertools import groupby
 from pathlib import Path
 
@@ -12,6 +12,8 @@ from courtcast.core.workspace import checkpoint, small_frame, stage
 from courtcast.models import explain, linear, recalibration, validation
 from courtcast.models.boosting import PRIMARY, SECONDARY
 from courtcast.models.ensemble import Ensemble, ForecastSettings
+from courtcast.models.growth import BoostingSettings
+from courtcast.models.histograms import UNIT
 from courtcast.models.recalibration import apply_corrections, recalibrate
 from courtcast.operators import pairs
 from courtcast.operators.evaluation import prediction_game_scores
@@ -53,7 +55,8 @@ def ensemble(training_set):
 def test_standard_settings():
     for model in ForecastSettings().by_model().values():
         assert (model.trees, model.learning_rate, model.feature_share, model.seed) == (1000, 0.02, 0.8, 42)
-    assert (PRIMARY.max_depth, PRIMARY.row_share) == (5, 0.8)
+        assert (model.l1_penalty, model.l2_penalty) == (0.5, 1.5)
+    assert (PRIMARY.max_depth, PRIMARY.row_share, PRIMARY.min_child_weight) == (5, 0.8, 3)
     assert (SECONDARY.max_depth, SECONDARY.row_share, SECONDARY.min_rows_per_leaf) == (6, 1.0, 20)
 
 
@@ -67,14 +70,25 @@ def test_forecasts_follow_the_ratings_and_depend_on_features_alone(ensemble, req
     assert np.allclose(scored["pred"], (0.65 * scored["p_primary"] + 0.35 * scored["p_secondary"]).clip(0.025, 0.975))
 
 
-def test_models_of_the_standard_size_load_and_score(spark, ensemble, requests, tmp_path):
-    copies = PRIMARY.trees // SHORT.primary.trees
-    large = [with_repeated_trees(spark, model, copies, tmp_path / name) for name, model in ensemble.by_model().items()]
-    assert [model.getNumTrees for model in large] == [PRIMARY.trees, SECONDARY.trees]
-    scores = (stage(models.score(requests)).select("row_seq", "pred") for models in (Ensemble(*large), ensemble))
+def test_models_of_the_standard_size_score(spark, ensemble, requests):
+    large = [with_repeated_trees(forest, PRIMARY.trees) for forest in ensemble.by_model().values()]
+    assert [len(forest.value) for forest in large] == [PRIMARY.trees, SECONDARY.trees]
+    scores = (stage(models.score(requests)).select("row_seq", "pred") for models in (Ensemble(spark, *large), ensemble))
     assert_same_rows(*scores)
 
 
+def test_the_tasks_of_a_backtest_do_not_grow_with_its_models(spark, ensemble, tournaments, profiles, monkeypatch):
+    large = with_repeated_trees(ensemble.secondary, SECONDARY.trees)
+    monkeypatch.setattr(validation, "fit_forests", lambda _, fits, limits: [deepcopy(large) for _ in fits])
+
+    def task_bytes(games) -> int:
+        last_stage = validation.walk_forward_backtest(games, profiles)._jdf.queryExecution().toRdd()
+        return len(spark._jvm.org.apache.commons.lang3.SerializationUtils.serialize(last_stage))
+
+    two_models, ten_models = task_bytes(tournaments.where("season <= 2021")), task_bytes(tournaments)
+    assert ten_models < two_models + 2_000 < large.value.nbytes / 2
+
+
 def test_training_does_not_depend_on_the_input_layout(training_set, requests):
     layouts = training_set, training_set.repartition(5).sortWithinPartitions("elo")
     assert_same_rows(*(Ensemble.fit(rows, BRIEF).score(requests).select("row_seq", "pred") for rows in layouts))
@@ -91,21 +105,24 @@ def test_the_model_does_not_depend_on_the_number_of_cores(tmp_path):
     assert few == pytest.approx(many, abs=1e-12)
 
 
-def test_importance_weighs_each_split_by_its_tree(spark):
+def test_importance_is_the_share_of_the_gain(spark):
     # Of 100 rows in each cell, so many are wins. The first stump splits on elo, the second on seed.
     wins = {(0.0, 0.0): 10, (0.0, 1.0): 30, (1.0, 0.0): 70, (1.0, 1.0): 90}
     rows = [(*cell, int(number < won)) for cell, won in wins.items() for number in range(100)]
-    games = small_frame(spark, rows, "elo double, seed double, label int").withColumn("game_seq", F.lit(0))
-    games = games.withColumns({name: F.lit(0.0) for name in MODEL_FEATURES if name not in games.columns})
-    stumps = replace(SECONDARY, trees=2, learning_rate=0.1, max_depth=1, feature_share=1.0)
+    games = small_frame(spark, rows, "elo double, seed double, label int")
+    others = {"game_seq", "season", *MODEL_FEATURES} - set(games.columns)
+    games = games.withColumns(dict.fromkeys(others, F.lit(0)))
+    stumps = BoostingSettings(max_depth=1, trees=2, learning_rate=1, feature_share=1, l1_penalty=0, l2_penalty=0)
+    elo, seed, label = np.array(rows).T
 
-    def split(target: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, float]:
-        fitted = np.where(feature, target[feature == 1].mean(), target[feature == 0].mean())
-        return fitted, target.var() - (target - fitted).var()
+    def split(margin: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, float]:
+        chance, side = 1 / (1 + np.exp(-margin)), feature.astype(int)
+        terms = chance - label, chance * (1 - chance)
+        gradient, weight = (np.bincount(side, np.rint(term / UNIT) * UNIT) for term in terms)
+        return -(gradient / weight)[side], (gradient**2 / weight).sum() - gradient.sum() ** 2 / weight.sum()
 
-    elo, seed, label = np.array(rows).T
-    margin, first = split(sign := 2 * label - 1, elo)
-    second = 0.1 * split(4 * sign / (1 + np.exp(2 * sign * margin)), seed)[1]
+    margin, first = split(np.zeros(len(rows)), elo)
+    second = split(margin, seed)[1]
     found = explain.feature_importance(spark, Ensemble.fit(games, ForecastSettings(stumps, stumps)))
     share = float(first / (first + second))
     expected = [("primary", "elo", share, 1), ("primary", "seed", 1 - share, 2)]
