@@ -37,12 +37,19 @@ def _settings(args: argparse.Namespace) -> ForecastSettings:
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Train on a folder of league CSV files and answer its request template."""
-    return forecast.run_forecast(spark, args.data_dir, args.output, _settings(args), args.single_file).summary.asDict()
+    options = _settings(args), args.single_file, not args.literal_text
+    return forecast.run_forecast(spark, args.data_dir, args.output, *options).summary.asDict()
+
+
+def _preflight(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Read a data folder as the forecast does and store what each request's forecast would lack. Trains nothing."""
+    summary = forecast.run_preflight(spark, args.data_dir, args.output, not args.literal_text).summary
+    return dict(summary.select("status", "requests").collect())
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Store team features and both models for later scoring."""
-    forecast.run_training(spark, args.data_dir, args.store, _settings(args))
+    forecast.run_training(spark, args.data_dir, args.store, _settings(args), not args.literal_text)
     return {"store": args.store}
 
 
@@ -99,6 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     training = argparse.ArgumentParser(add_help=False)
     training.add_argument("--trees", type=int, default=PRIMARY.trees, help="per model (default %(default)s)")
     training.add_argument("--learning-rate", type=float, default=PRIMARY.learning_rate, help="(default %(default)s)")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--literal-text", action="store_true", help="take words such as NA in text columns as names")
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--single-file", action="store_true", help="write one file instead of a folder of parts")
 
@@ -113,8 +122,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("forecast", _forecast, ["--data-dir", "--output"], training, writing)
-    command("train", _train, ["--data-dir", "--store"], training)
+    command("forecast", _forecast, ["--data-dir", "--output"], reading, training, writing)
+    command("preflight", _preflight, ["--data-dir", "--output"], reading)
+    command("train", _train, ["--data-dir", "--store"], reading, training)
     command("score", _score, ["--store", "--requests", "--output"], writing)
     command("verify", _verify, ["--generated", "--archived"])
     command("restore", _restore, ["--tables-dir", "--output"])

@@ -5,6 +5,7 @@ All brackets advance together, one stage at a time. Nothing is simulated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -42,11 +43,12 @@ def forecast_coverage(entrants: DataFrame, meetings: DataFrame) -> DataFrame:
     return covered.select(*BRACKET, "pairs", (F.col("pairs") - F.col("count")).alias("pairs_without_forecast"))
 
 
-def with_chances(entrants: DataFrame, meetings: DataFrame) -> DataFrame:
+def with_chances(entrants: DataFrame, meetings: DataFrame, state: Sequence[str] = ()) -> DataFrame:
     """Add `chances`: for each slot on a team's way the probability that it wins there, and then 1 for its line.
 
     A pair without a forecast has even odds. Such pairs are never listed: they hold whatever probability the team's
-    known opponents leave, so the work follows the number of forecasts.
+    known opponents leave, so the work follows the number of forecasts. The `state` columns, if any, tell several
+    versions of one bracket apart.
     """
     duels = meetings.select(
         *(*BRACKET, "stage"),
@@ -56,7 +58,8 @@ def with_chances(entrants: DataFrame, meetings: DataFrame) -> DataFrame:
     for number in stages_in_playing_order(entrants):
         opponents = duels.where(F.col("stage") == number).join(teams, _TEAM)
         sums = F.sum(reach).alias("known"), F.sum(reach * F.col("p")).alias("beaten")
-        faced = teams.join(opponents.groupBy(*BRACKET, F.col("own").alias("team_id")).agg(*sums), _TEAM, "left")
+        totals = opponents.groupBy(*BRACKET, *state, F.col("own").alias("team_id")).agg(*sums)
+        faced = teams.join(totals, [*_TEAM, *state], "left")
         unknown = F.when(F.col("known") < 1 - _ROUNDING, 1 - F.col("known")).otherwise(0.0)
         longer = F.array_prepend("chances", reach * (F.col("beaten") + EVEN_ODDS * unknown))
         chances = F.when(F.size("way") >= number, longer).otherwise(F.col("chances"))

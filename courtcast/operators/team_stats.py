@@ -6,6 +6,8 @@ one definition. Either way the games are scanned once and only partial totals ar
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +48,14 @@ STAT_COLUMNS = (
 TOTAL_COLUMNS = tuple(f"{name}_{part}" for name in (*WIN_MEANS, *LOSS_MEANS) for part in ("sum", "count"))
 
 
-def season_totals(games: DataFrame, *extra: Column) -> DataFrame:
-    """Per team-season, the sum and count behind every mean, plus any `extra` aggregates over the sides."""
+def season_totals(games: DataFrame, *extra: Column, keys: Sequence[str] = TEAM_SEASON) -> DataFrame:
+    """Per team-season or finer `keys`, the sum and count behind every mean, plus `extra` aggregates over sides."""
     totals = []
     for means, counts_for_team in ((WIN_MEANS, F.col("won")), (LOSS_MEANS, ~F.col("won"))):
         for name, source in means.items():
             value = F.when(counts_for_team, F.col(source).cast("double"))
             totals += [F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_count")]
-    return game_sides(with_game_metrics(games)).groupBy(*TEAM_SEASON).agg(*totals, *extra)
+    return game_sides(with_game_metrics(games)).groupBy(*keys).agg(*totals, *extra)
 
 
 def add_up_totals(totals: DataFrame, *extra: Column) -> DataFrame:

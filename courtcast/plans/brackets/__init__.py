@@ -1,4 +1,4 @@
-"""Queries on tournament draws. Each stores its unsound brackets, and counts the pairs that lack a forecast."""
+"""Queries on tournament draws. Each stores its unsound brackets; those on whole draws count pairs without a forecast."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from courtcast.core.workspace import output_folder
 from courtcast.jobs.brackets import forecast_chances, run_title_forecast, sound_entrants
 from courtcast.models.ensemble import ForecastSettings
 from courtcast.operators import brackets
+from courtcast.operators.live_odds import live_odds
 from courtcast.sources.tables import FeatureInputs, read_table, read_tables
 
 
@@ -33,6 +34,14 @@ def bracket_result_scores(spark: SparkSession, tables_dir: str, output_dir: str
     return brackets.result_scores(_chances(spark, tables_dir, output_dir), games)
 
 
+def live_bracket_odds(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each team's remaining chances before its tournament and after every day of play, given the settled slots."""
+    names = "bracket_slots", "bracket_lines", "bracket_forecasts", "tourney_games"
+    slots, lines, forecasts, games = read_tables(spark, tables_dir, *names)
+    entrants = sound_entrants(slots, lines, output_folder(spark, output_dir))
+    return live_odds(entrants, brackets.bracket_meetings(entrants, forecasts), games)
+
+
 def tournament_title_forecast(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:

@@ -10,6 +10,8 @@ from courtcast.jobs.intake import quarantine_requests
 from courtcast.operators import conferences, diagnostics, features, pairs, seeds
 from courtcast.operators.elo import elo_ratings
 from courtcast.operators.form import late_form
+from courtcast.operators.history import feature_history
+from courtcast.sources.stored import store
 from courtcast.sources.tables import FeatureInputs, read_table, read_tables
 
 
@@ -51,6 +53,12 @@ def team_features(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return build_feature_table(FeatureInputs.read(spark, tables_dir), output_folder(spark, output_dir))
 
 
+def team_feature_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every team's features as they stood before each of its game days, stored for all leagues and seasons."""
+    tables = read_tables(spark, tables_dir, "regular_games", "team_conferences", "ordinal_rankings")
+    return store(feature_history(*tables), f"{output_folder(spark, output_dir)}/team_feature_history")
+
+
 def team_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The team features that the models use, ready to be looked up by season and team id."""
     return pairs.team_profiles(features.team_features(FeatureInputs.read(spark, tables_dir)))

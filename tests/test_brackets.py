@@ -9,6 +9,7 @@ import pytest
 
 from courtcast.jobs.brackets import forecast_chances, sound_entrants
 from courtcast.operators import brackets
+from courtcast.operators.live_odds import live_odds
 from courtcast.plans import brackets as queries
 from courtcast.plans.features import team_features
 from courtcast.sources.stored import StoredTable
@@ -139,6 +140,38 @@ def test_a_slot_is_decided_only_by_the_teams_that_reached_it(spark, chances, bea
     assert_same_rows(brackets.result_scores(chances, frame(spark, "tourney_games", games)), expected)
 
 
+def test_live_odds_are_those_of_the_endings_that_remain(spark, chances, stated, beats):
+    # Per slot its winner, loser and day. The fourth game is dated before one that leads to it, and waits for that.
+    played = {(1, 2): (2, 1, 140), (4, 5): (4, 5, 140), (6, 7): (7, 6, 143), ((4, 5), (6, 7)): (7, 4, 141)}
+    played |= {((1, 2), 3): (3, 2, 142), TREES[1]: (3, 7, 150), (10, 11): (11, 10, 139)}
+    results = [(1, 2, 100), *played.values(), (13, 11, 139)]
+    games = [(n, "M", 2024, day, winner, None, loser) for n, (winner, loser, day) in enumerate(results)]
+    settled_on = {slot: max(played[below][2] for below in slots_of(slot)) for slot in played}
+    # Team 2 is given no chance in the game that it wins.
+    expected, stated, beats = [], [*stated, (1, 2, 1.0)], beats | {(1, 2): 1.0, (2, 1): 0.0}
+    for number, tree in TREES.items():
+        stages = slots_of(tree)
+        for day in [None, *{settled_on[slot] for slot in stages if slot in played}]:
+            settled = [slot for slot in stages if day and settled_on.get(slot, math.inf) <= day]
+            certain = {played[slot][:2]: 1.0 for slot in settled} | {played[slot][1::-1]: 0.0 for slot in settled}
+            odds, out = odds_by_hand(tree, beats | certain), {played[slot][1] for slot in settled}
+            for (slot, team), p_win in odds.items():
+                if slot not in settled and team not in out:
+                    both = sum(1.0 if side == team else odds[side, team] for side in slot), p_win
+                    expected.append(("M", 2024, number, len(settled), day, team, str(slot), stages[slot], *both))
+    forecasts = [(number, f"2024_{one}_{other}", p) for number, (one, other, p) in enumerate(stated)]
+    entrants = chances.drop("chances")
+    meetings = brackets.bracket_meetings(entrants, frame(spark, "bracket_forecasts", forecasts))
+    assert_same_rows(live_odds(entrants, meetings, frame(spark, "tourney_games", games)), expected)
+
+
+def test_every_live_state_has_two_teams_and_one_winner_per_slot(spark, medium_dir):
+    live = queries.live_bracket_odds(spark, medium_dir)
+    slots = live.groupBy("league", "season", "bracket_id", "settled_slots", "slot").sum("p_reach", "p_win").collect()
+    assert len({row.settled_slots for row in slots}) > 10
+    assert_same_rows([row[-2:] for row in slots], [(2.0, 1.0)] * len(slots))
+
+
 def test_two_teams_reach_every_slot_and_one_wins_it(spark, medium_dir):
     slots = queries.bracket_advancement_odds(spark, medium_dir).groupBy("league", "season", "bracket_id", "slot")
     sums = [row[-2:] for row in slots.sum("p_reach", "p_win").collect()]
