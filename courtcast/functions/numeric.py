@@ -27,6 +27,11 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def distance(one: Column, other: Column) -> Column:
+    """The absolute difference, which is 0 also between equal infinities."""
+    return F.when(one == other, 0.0).otherwise(F.abs(one - other))
+
+
 def denoised(value: Column) -> Column:
     """Zero in place of what floating-point error leaves of a difference between equal numbers."""
     return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from courtcast.core.joins import lookup, with_prefix
 from courtcast.core.workspace import checkpoint, stage
 from courtcast.functions import csv_text
+from courtcast.functions.numeric import distance
 from courtcast.operators.comparison import COMPARED, value_report
 from courtcast.sources.prediction_files import ID_HEADER, PRED_HEADER
 
@@ -74,11 +75,6 @@ def _contents(files: DataFrame, *keys: str | Column) -> DataFrame:
     )
 
 
-def _gap(one: Column, other: Column) -> Column:
-    """The absolute difference, which is 0 also between two numbers too large for a double."""
-    return F.when(one == other, 0.0).otherwise(F.abs(one - other))
-
-
 def _compare_rows(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Replace each generated file's rows by how they differ from the archived ones.
 
@@ -87,7 +83,7 @@ def _compare_rows(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     archived = theirs.select("reference_id", "length", F.col("rows").alias("archived"))
     # Compressed size says little about parsed size, so the parsed files are never broadcast.
     paired = ours.join(archived.hint("merge"), ["reference_id", "length"], "left")
-    gaps = F.array_compact(F.zip_with("rows.pred", "archived.pred", _gap))
+    gaps = F.array_compact(F.zip_with("rows.pred", "archived.pred", distance))
     total = F.aggregate("gaps", F.lit(0.0), lambda so_far, gap: so_far + gap)
     return paired.withColumn("gaps", gaps).select(
         *ours.drop("rows").columns,

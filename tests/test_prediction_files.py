@@ -8,6 +8,8 @@ import pytest
 
 from courtcast.core.workspace import small_frame
 from courtcast.jobs.verify import audit_folder, verify_files
+from courtcast.operators.comparison import VALUE_COLUMNS
+from courtcast.operators.submissions import verify_submissions
 from courtcast.plans import submissions
 from courtcast.sources.prediction_files import read_predictions, write_predictions
 from courtcast.sources.stored import StoredTable
@@ -156,6 +158,7 @@ def test_a_folder_of_real_files_is_checksummed_verified_and_restored(spark, tmp_
     assert restored == {"archive/é 1.csv": ARCHIVED, "empty": b""}
     stored = StoredTable(spark, f"{output}.details/files").read()
     assert_same_rows(stored.select("path", "file_bytes"), contents.items())
+    assert "file_bytes" not in final_plan(audit_folder(spark, f"{tmp_path}/in", pairs, str(output)))
     with pytest.raises(FileNotFoundError, match="No folder"):
         audit_folder(spark, f"{tmp_path}/nowhere", pairs, str(output))
 
@@ -190,3 +193,16 @@ def test_two_files_are_compared_by_path(spark, tmp_path, content, expected):
     archived.write_bytes(ARCHIVED)
     report = verify_files(spark, str(generated), str(archived)).drop("row_count", "baseline_row_count")
     assert_same_rows(report, [(*expected, md5(content).hexdigest(), md5(ARCHIVED).hexdigest())])
+
+
+@pytest.mark.parametrize("values", [("inf", "-inf", "Infinity"), ("+INF", "inf", "0.5"), ("NaN", "-Infinity", "1e999")])
+def test_files_and_tables_agree_on_infinities(spark, tmp_path, values):
+    template = "ID,Pred\na,{}\nb,{}\nc,{}\n"
+    generated, archived = template.format(*values).encode(), template.format("inf", "-inf", "Infinity").encode()
+    (tmp_path / "generated").write_bytes(generated)
+    (tmp_path / "archived").write_bytes(archived)
+    table = frame(spark, "submission_files", [(1, "archived", None, archived), (2, "generated", 1, generated)])
+    from_files = verify_files(spark, f"{tmp_path}/generated", f"{tmp_path}/archived")
+    for report in (from_files, verify_submissions(table, table)):
+        found = report.select("status", *VALUE_COLUMNS, "generated_md5", "reference_md5")
+        assert_same_rows(found, [verdict_by_hand(generated, archived)])
