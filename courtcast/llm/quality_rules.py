@@ -22,7 +22,7 @@ SYMBOL = "[#*$%&|<>]"
 PHRASE_WORDS = 3
 
 _POSITION_BITS = 32
-_SKETCH_HASHES = 128
+_TEXT, _LINE = ["host", "content"], ["host", "line"]
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,10 @@ class QualityRules:
     """A line is boilerplate if more than `line_documents` documents of a host have it, and more than `line_share`.
 
     For a line of `ceiling_words` words or more, that share never asks for more than `line_ceiling` documents, however
-    large the host. Texts are near copies if the Jaccard similarity of their phrases reaches `copy_resemblance`.
+    large the host.
+
+    Many near copies deplete each other, which takes their text out of the corpus altogether. With `spare_one`, lines
+    that only depleted documents have stay in the longest of them, if it is the longest for all such lines that it has.
     """
 
     min_words: int = 50
@@ -40,7 +43,7 @@ class QualityRules:
     max_removed_share: float = 0.5
     line_ceiling: int = 50
     ceiling_words: int = 3
-    copy_resemblance: float = 0.8
+    spare_one: bool = False
 
 
 def judge_documents(documents: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -54,8 +57,8 @@ def judge_documents(documents: DataFrame, host: str = "source", rules: QualityRu
     - removed_lines, removed_words: the numbers of its boilerplate lines, from 0, and the words in them.
 
     Lines are compared without regard to case, spacing and the values of numbers. Exact copies within a host count as
-    one document, and so do near copies of the first text with a frequent line. They thus do not deplete each other and
-    are left to deduplication. Null hosts form one host.
+    one document, so they do not deplete each other and are left to deduplication. Null hosts form one host. A text of
+    n words takes n log n steps.
     """
     return _judge(documents, F.col("doc_id"), host, rules)
 
@@ -70,8 +73,8 @@ def _judge(documents: DataFrame, carried: Column, host: str, rules: QualityRules
     text = whole_text()
     identity = F.xxhash64(host).alias("host"), F.unhex(F.md5(text)).alias("content")
     normal = F.regexp_replace(F.lower(text), "[0-9]+", "0")
-    hashed = bind(F.transform(F.split(normal, "\n"), words_of), _lines_and_sketch)
-    removals = _boilerplate(documents.select(*identity, F.inline(F.array(hashed))), rules)
+    lines = _hashed_lines(F.transform(F.split(normal, "\n"), words_of))
+    removals = _boilerplate(documents.select(*identity, lines.alias("lines")), rules)
     # A generator keeps later filters from being pushed below the measures, which would compute them again.
     measured = documents.select(carried, *identity, F.inline(F.array(_measures(text))))
     words, removed = F.col("n_words"), F.coalesce("removed_words", F.lit(0))
@@ -127,11 +130,6 @@ def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
     return bind(F.sort_array(items), beside_a_twin)
 
 
-def _lines_and_sketch(lines: Column) -> Column:
-    """What is shuffled in place of a text, given the words of each of its lines."""
-    return F.struct(_hashed_lines(lines).alias("lines"), bind(F.flatten(lines), _sketch).alias("sketch"))
-
-
 def _hashed_lines(lines: Column) -> Column:
     """Of each line with a word: its number, the hash of its words, and how many they are."""
 
@@ -141,58 +139,39 @@ def _hashed_lines(lines: Column) -> Column:
     return F.filter(F.transform(lines, describe), lambda line: line["words"] > 0)
 
 
-def _sketch(words: Column) -> Column:
-    """The lowest hashes among all phrases of a text (Broder 1997)."""
-    starts = window_starts(words, PHRASE_WORDS)
-    return _lowest(F.array_distinct(F.transform(starts, lambda start: F.hash(*window_at(words, start, PHRASE_WORDS)))))
-
-
-def _lowest(hashes: Column) -> Column:
-    return F.slice(F.sort_array(hashes), 1, _SKETCH_HASHES)
-
-
-def _resemblance(one: str, other: str) -> Column:
-    """The Jaccard similarity of two sketched texts: exact if they are short, else with a standard error below 0.05."""
-    either = _lowest(F.array_union(one, other))
-    return F.size(F.array_intersect(either, F.array_intersect(one, other))) / F.size(either)
-
-
 def _frequent_lines(distinct: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each host's lines that are above their limit, also when near copies count once."""
+    """The lines of each host that more of its distinct texts have than their limit allows."""
     shares = distinct.groupBy("host").agg((F.count("*") * rules.line_share).alias("share"))
     ordered = F.sort_array(F.transform("lines", lambda line: line.dropFields("number")))
     # On structs, `array_distinct` would compare all pairs.
     once_each = bind(ordered, lambda lines: F.filter(lines, lambda line, i: ~line.eqNullSafe(F.get(lines, i - 1))))
-    uses = distinct.select("host", "content", F.inline(once_each))
-    usage = uses.groupBy("host", "line", "words").agg(F.count("*").alias("count"), F.min("content").alias("first"))
+    usage = distinct.select("host", F.inline(once_each)).groupBy("host", "line", "words").count()
     limit = F.least("share", F.when(F.col("words") >= rules.ceiling_words, rules.line_ceiling))
     shared = lookup(usage.where(F.col("count") > rules.line_documents), shares, ["host"])
-    above = F.col("count") > F.col("limit")
-    suspects = shared.withColumn("limit", F.greatest(limit, F.lit(rules.line_documents))).where(above)
-    held = stage(lookup(uses, suspects.select("host", "line", "first", "limit"), ["host", "line"], "inner"))
-    traced = held.join(_near_copies(held, distinct, rules), ["host", "content"], "left")
-    originals = F.count_distinct(F.coalesce("original", "content")).alias("count")
-    return traced.groupBy("host", "line", "limit").agg(originals).where(above).select("host", "line")
-
-
-def _near_copies(held: DataFrame, distinct: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each near copy's `original`. A text is compared with the `first` of each line it holds, so never pair by pair."""
-    pairs = held.select("host", "content", "first").distinct()
-    sketches = distinct.select("host", "content", "sketch")
-    wanted = held.select("host", "first").distinct()
-    firsts = stage(lookup(sketches.toDF("host", "first", "first_sketch"), wanted, ["host", "first"], "left_semi"))
-    compared = pairs.join(sketches, ["host", "content"]).join(firsts, ["host", "first"])
-    alike = compared.where(_resemblance("sketch", "first_sketch") >= rules.copy_resemblance)
-    return alike.groupBy("host", "content").agg(F.min("first").alias("original"))
+    return shared.where(F.col("count") > limit).select(*_LINE)
 
 
 def _boilerplate(hashed: DataFrame, rules: QualityRules) -> DataFrame:
     """For each host and content with boilerplate, the lines to remove and the words in them."""
-    distinct = stage(hashed.dropDuplicates(["host", "content"]))
-    frequent = _frequent_lines(distinct, rules)
-    found = lookup(distinct.select("host", "content", F.inline("lines")), frequent, ["host", "line"], "left_semi")
+    distinct = stage(hashed.dropDuplicates(_TEXT))
+    size = F.aggregate("lines.words", F.lit(0), lambda total, words: total + words).alias("size")
+    uses = distinct.select(*_TEXT, size, "lines").select(*_TEXT, "size", F.inline("lines"))
+    found = lookup(uses, _frequent_lines(distinct, rules), _LINE, "left_semi")
+    if rules.spare_one:
+        found = stage(found)
+        found = found.join(_spared(found, rules), [*_TEXT, "number"], "left_anti")
     removed = F.sort_array(F.collect_list("number")).alias("removed_lines"), F.sum("words").alias("removed_words")
-    return stage(found.groupBy("host", "content").agg(*removed))
+    return stage(found.groupBy(*_TEXT).agg(*removed))
+
+
+def _spared(found: DataFrame, rules: QualityRules) -> DataFrame:
+    """Those uses of frequent lines that `spare_one` leaves in place."""
+    depleted = (F.sum("words") > rules.max_removed_share * F.max("size")).alias("depleted")
+    holders = found.join(found.groupBy(*_TEXT).agg(depleted), _TEXT).groupBy(*_LINE)
+    heirs = holders.agg(F.when(F.bool_and("depleted"), F.max(F.struct("size", "content"))["content"]).alias("heir"))
+    orphans = stage(lookup(found, heirs.dropna(), _LINE, "inner"))
+    claims = orphans.groupBy(*_TEXT).agg(F.bool_and(F.col("content") == F.col("heir")).alias("inherits_all"))
+    return orphans.join(claims.where("inherits_all"), _TEXT, "left_semi")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
