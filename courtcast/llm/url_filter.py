@@ -1,7 +1,8 @@
 """Judging URLs by fixed rules, and where none fits by a tree of path templates learned for each host.
 
 The tree grows from fork to fork, for all hosts at once, until every path is used up. Each pass consists of aggregations
-of counts and joins, so no host, however large, has to fit in one task.
+of counts and joins, so no host, however large, has to fit in one task. It works on one short row per segment that is
+still open, so its cost is linear in the length of a path, and finished paths cost nothing more.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup
-from courtcast.core.workspace import stage
+from courtcast.core.workspace import scratch_folder, stage
 from courtcast.llm.expressions import ascii_lower, bind, word_count
 from courtcast.llm.quality_rules import SYMBOL
 
@@ -79,13 +80,14 @@ def judge_urls(
     `bad` labels the pages, and is null for those without a label. The host follows the first `://` of `url`, with A to
     Z in lower case; the path ends before `?` or `#`. A null url or one without `://` has both empty, and is judged with
     others of its kind. The longest rule that fits decides, the earlier one in a tie. Otherwise the template does, and
-    one without any labelled page is allowed.
+    one without any labelled page is allowed. Paths of any length are followed to their end.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _URL, part) for part in (1, 2))
     located = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"), bad.alias("bad"))
     located = stage(located.withColumn("shape", _shape(F.col("path"), settings.max_depth)))
     counts = F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
-    templates = _judge_templates(stage(located.groupBy("host", "shape").agg(*counts)), settings)
+    shapes = located.groupBy("host", "shape").agg(*counts).withColumn("shape_id", F.monotonically_increasing_id())
+    templates = _judge_templates(stage(shapes), settings)
     rule = _longest_fit(rules, F.col("host"), F.col("path"))
     verdict = F.coalesce(rule["verdict"], F.when(F.col("rejected"), BLOCK).otherwise(ALLOW))
     return lookup(located, templates, ["host", "shape"]).select(
@@ -117,40 +119,48 @@ def _sums(prefix: str = "") -> list[Column]:
 def _judge_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Per host and shape: its template, the template's purity, and whether it is rejected."""
     _, labelled, bad = shapes.agg(*_sums()).first()
-    shapes = shapes.withColumn("template", F.lit(""))
-    while not shapes.where(F.size(_segments_left()) > 0).isEmpty():
-        shapes = stage(_grow(shapes, settings))
+    shapes = stage(shapes.join(_templates(shapes, settings), "shape_id", "left").fillna({"template": ""}))
     prior_bad = settings.prior_pages * (bad / labelled if labelled else 0)
     purity = F.try_divide(F.sum("bad") + prior_bad, F.sum("labelled") + settings.prior_pages)
     rejected = (F.sum("labelled") > 0) & (purity >= settings.block_purity)
     verdicts = shapes.groupBy("host", "template").agg(purity.alias("purity"), rejected.alias("rejected"))
-    return lookup(shapes.drop(*_COUNTS), verdicts, ["host", "template"])
+    return lookup(shapes.drop("shape_id", *_COUNTS), verdicts, ["host", "template"])
 
 
-def _segments_left() -> Column:
-    """The segments of a shape that its template does not cover yet."""
-    segments = F.split("shape", "/")
-    return F.slice(segments, F.size(F.split("template", "/")) + 1, F.size(segments))
+def _templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The template of each shape_id whose path is not empty."""
+    segments = F.posexplode(F.split("shape", "/")).alias("level", "segment")
+    steps = shapes.withColumn("stem", F.unhex(F.md5("host"))).select("shape_id", "stem", *_COUNTS, segments)
+    steps, folder = stage(steps.where(F.col("level") > 0)), scratch_folder(shapes.sparkSession, "templates")
+    while True:
+        settled, steps = _grow(steps, settings)
+        settled.write.parquet(folder, mode="append")
+        if steps.isEmpty():
+            break
+    in_order = F.sort_array(F.collect_list(F.struct("level", "step")))["step"]
+    paths = shapes.sparkSession.read.schema(settled.schema).parquet(folder).groupBy("shape_id")
+    return paths.agg(F.concat_ws("/", F.lit(""), in_order).alias("template"))
 
 
-def _grow(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Extend the templates through their next fork: by a segment where its branch stands apart, else by a wildcard.
+def _grow(steps: DataFrame, settings: TemplateSettings) -> tuple[DataFrame, DataFrame]:
+    """The steps up to each stem's next fork, settled as a segment or a wildcard, and the steps that lie beyond.
 
-    The pages of a template stay together until it forks, so all levels up to there are tested in one pass.
+    A stem is a digest of a host and a template so far. Its pages stay together until it forks, so all levels up to
+    there are tested in one pass. A segment is kept where its branch stands apart.
     """
-    stem = ["host", "template"]
-    node, branch = [*stem, "level"], [*stem, "level", "segment"]
-    stepping = shapes.select("*", F.posexplode_outer(_segments_left()).alias("level", "segment"))
-    branches = stepping.where(F.col("segment").isNotNull()).groupBy(*branch).agg(*_sums())
+    node, branch = ["stem", "level"], ["stem", "level", "segment"]
+    branches = steps.groupBy(*branch).agg(*_sums())
     common = branches.where((F.col("pages") >= settings.min_pages) & (F.col("segment") != ANY_SEGMENT))
     compared = lookup(common, branches.groupBy(*node).agg(*_sums("all_")), node)
     apart = stage(compared.where(~_like_its_siblings(settings.merge_z)))
-    forks = apart.where(F.col("pages") < F.col("all_pages")).groupBy(*stem).agg(F.min("level").alias("fork"))
-    marked = lookup(lookup(stepping, apart.select(*branch, F.lit(True).alias("apart")), branch), forks, stem)
-    step = F.when(F.col("apart"), F.col("segment")).otherwise(ANY_SEGMENT).alias("step")
-    settled = F.when(F.col("level") <= F.coalesce("fork", "level"), F.struct("level", step))
-    grown = marked.groupBy(*shapes.columns).agg(F.sort_array(F.collect_list(settled)).alias("steps"))
-    return grown.withColumn("template", F.concat_ws("/", "template", "steps.step")).drop("steps")
+    forks = apart.where(F.col("pages") < F.col("all_pages")).groupBy("stem").agg(F.min("level").alias("fork"))
+    marked = lookup(lookup(steps, apart.select(*branch, F.lit(True).alias("apart")), branch), forks, ["stem"])
+    marked = marked.withColumn("step", F.when(F.col("apart"), F.col("segment")).otherwise(ANY_SEGMENT))
+    new_stem = F.unhex(F.md5(F.concat("stem", F.col("step").cast("binary")))).alias("stem")
+    turns = marked.where(F.col("level") == F.col("fork")).select("shape_id", new_stem)
+    beyond = marked.where(F.col("level") > F.col("fork")).drop("stem").join(turns, "shape_id")
+    settled = marked.where(F.col("level") <= F.coalesce("fork", "level")).select("shape_id", "level", "step")
+    return settled, stage(beyond.select(*steps.columns))
 
 
 def _like_its_siblings(z: float) -> Column:
