@@ -1,16 +1,20 @@
 """The forward and backward recursions of a hidden Markov model (Rabiner 1989), on a task's sequences side by side.
 
-State probabilities are rescaled to sum to 1 at every step, so no length of sequence makes them underflow.
+State probabilities are rescaled to sum to 1 at every step, so no length of sequence makes them underflow. The
+backward pass needs the forward one again. That is kept only at the borders of spans and computed anew span by span, so
+a very long sequence takes little more memory than its symbols.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 _FIRST_STICKINESS = 0.9
+_SPAN_STEPS = 1 << 15
 
 
 class HiddenMarkov(NamedTuple):
@@ -39,25 +43,33 @@ class HiddenMarkov(NamedTuple):
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each sequence, summed over all paths of states."""
         order = _longest_first(offsets)
-        totals = np.zeros(len(order))
-        for _, _, _, scale in self._forward(symbols, offsets):
-            totals[: len(scale)] += np.log10(scale[:, 0])
+        totals, predicted = np.zeros(len(order)), np.tile(self.start, (len(order), 1))
+        for span in _spans(offsets):
+            for _, _, occupied, scale in self._forward(symbols, offsets, span, predicted):
+                totals[: len(scale)] += np.log10(scale[:, 0])
+            predicted = occupied @ self.transition
         return totals[np.argsort(order)]
 
     def count_into(self, counts: HiddenMarkov, symbols: np.ndarray, offsets: np.ndarray) -> None:
         """Add to `counts` how often the sequences are expected to use each start, transition and emission."""
+        spans, borders = _spans(offsets), [np.tile(self.start, (len(offsets) - 1, 1))]
+        for span in spans[:-1]:
+            ((_, _, occupied, _),) = deque(self._forward(symbols, offsets, span, borders[-1]), maxlen=1)
+            borders.append(occupied @ self.transition)
         moves, onward = np.zeros_like(self.transition), np.empty((0, len(self.start)))
-        steps = list(self._forward(symbols, offsets))
-        for _, emitted, occupied, scale in reversed(steps):
-            # Only the first sequences go on after this step. For the others, the backward probability is 1.
-            going_on, backward = slice(len(onward)), onward @ self.transition.T
-            moves += occupied[going_on].T @ onward
-            occupied[going_on] *= backward
-            emitted[going_on] *= backward
-            onward = emitted / scale
-        shown, posteriors = (np.concatenate([step[part] for step in steps]) for part in (0, 2))
-        for total, more in zip(counts.emission.T, posteriors.T):
-            total += np.bincount(shown, more, len(total))
+        for span in reversed(spans):
+            steps = list(self._forward(symbols, offsets, span, borders.pop()))
+            for _, emitted, occupied, scale in reversed(steps):
+                # Only the first sequences go on after this step. For the others, the backward probability is 1.
+                going_on, backward = slice(len(onward)), onward @ self.transition.T
+                moves += occupied[going_on].T @ onward
+                occupied[going_on] *= backward
+                emitted[going_on] *= backward
+                onward = emitted / scale
+            shown, posteriors = (np.concatenate([step[part] for step in steps]) for part in (0, 2))
+            for total, more in zip(counts.emission.T, posteriors.T):
+                total += np.bincount(shown, more, len(total))
+            steps.clear()
         counts.start[:] += occupied.sum(axis=0)
         counts.transition[:] += moves * self.transition
 
@@ -69,12 +81,17 @@ class HiddenMarkov(NamedTuple):
         transition /= transition.sum(axis=1, keepdims=True)
         return HiddenMarkov(start / start.sum(), transition, emission / emission.sum(axis=0))
 
-    def _forward(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per step, of the sequences that last so long: symbols, emissions, scaled state probabilities, scales."""
+    def _forward(
+        self, symbols: np.ndarray, offsets: np.ndarray, span: range, predicted: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per step, of the sequences that last so long: symbols, emissions, scaled state probabilities, scales.
+
+        `predicted` holds the state probabilities with which the sequences, longest first, enter the span.
+        """
         order = _longest_first(offsets)
         starts, lengths = offsets[order], np.diff(offsets)[order]
-        predicted, summing = np.tile(self.start, (len(order), 1)), np.ones((len(self.start), 1))
-        for step, lasting in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+        summing = np.ones((len(self.start), 1))
+        for step, lasting in zip(span, np.searchsorted(-lengths, -np.arange(span.start, span.stop))):
             shown = symbols.take(starts[:lasting] + step).astype(np.intp)
             emitted = self.emission.take(shown, axis=0)
             forward = predicted[:lasting] * emitted
@@ -84,5 +101,10 @@ class HiddenMarkov(NamedTuple):
             predicted = forward @ self.transition
 
 
+def _spans(offsets: np.ndarray) -> list[range]:
+    steps = range(np.diff(offsets).max())
+    return [steps[first : first + _SPAN_STEPS] for first in steps[::_SPAN_STEPS]]
+
+
 def _longest_first(offsets: np.ndarray) -> np.ndarray:
     return np.argsort(-np.diff(offsets), kind="stable")

@@ -25,26 +25,25 @@ from courtcast.llm.batches import Words, chunks, offsets_of, pack_binary, unpack
 from courtcast.llm.corpus import ids_and_texts, readable_text
 from courtcast.llm.hidden_markov import HiddenMarkov
 
-_SYMBOL_TYPE = np.dtype("<u2")
 _RARE, _END, _FIRST_WORD = range(3)
 # No word is empty, so this spelling is free for the end token.
 _END_WORD = ""
-_TRAINING_CHUNK_BYTES = 600_000
+_TRAINING_CHUNK_SYMBOLS = 300_000
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Each of the `iterations` runs the chain through every training text, from its start to its end."""
+    """Each of the `iterations` runs the chain through every training text, from its start to its end.
+
+    Up to `frequent_words` words get probabilities of their own in each state. That bounds the parameters that every
+    task holds, at about 200 bytes per word. None gives them to all words, which is exact but needs that much for each.
+    """
 
     states: int = 8
     iterations: int = 5
-    frequent_words: int = 65_000
+    frequent_words: int | None = 65_000
     seed: int = 42
 
-    def __post_init__(self) -> None:
-        if self.frequent_words + _FIRST_WORD > np.iinfo(_SYMBOL_TYPE).max + 1:
-            raise ValueError("Symbols have 16 bits, which is too few for that many frequent words")
-
 
 class Symbols(NamedTuple):
     """The frequent `words`, and for each symbol its training `counts` and the number of word `types` it stands for."""
@@ -53,11 +52,15 @@ class Symbols(NamedTuple):
     counts: np.ndarray
     types: np.ndarray
 
+    @property
+    def code_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.counts))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
         """The symbols of the texts end to end, the number in each text, and the rare words of each text."""
         words = Words.of(pc.ascii_lower(texts))
         known = pc.add(pc.index_in(words.vocabulary, self.words), _FIRST_WORD).fill_null(_RARE)
-        symbols = known.to_numpy().astype(_SYMBOL_TYPE)[words.codes]
+        symbols = known.to_numpy().astype(self.code_type)[words.codes]
         is_rare = symbols == _RARE
         bounds = pa.array(offsets_of(is_rare)[words.offsets], pa.int32())
         rare = pa.ListArray.from_arrays(bounds, words.vocabulary.take(words.codes[is_rare]))
@@ -82,7 +85,7 @@ class LanguageModel:
         sequences = stage(encoded.sortWithinPartitions(F.length("symbols")))
         chain = HiddenMarkov.initial(symbols.counts + symbols.types, settings.states, settings.seed)
         for _ in range(settings.iterations):
-            chain = _expected_counts(sequences, chain).normalised(symbols.types)
+            chain = _expected_counts(sequences, symbols.code_type, chain).normalised(symbols.types)
         return cls(vocabulary, symbols, chain)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -123,13 +126,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": pa.array([_END_WORD], words.vocabulary.type), "count": [len(chunk)]})
 
 
-def _choose_symbols(vocabulary: DataFrame, limit: int) -> Symbols:
-    """The words above the lowest count that leaves at most `limit` of them. Words of equal count stay together."""
+def _highest_rare_count(words: DataFrame, limit: int) -> int:
+    """The lowest count that leaves at most `limit` words above it. Words of equal count stay together."""
+    spectrum = words.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(limit + 1).collect()
+    levels, sizes = np.array(spectrum, np.int64).reshape(-1, 2).T
+    return int(levels[np.cumsum(sizes) > limit].max(initial=0))
+
+
+def _choose_symbols(vocabulary: DataFrame, limit: int | None) -> Symbols:
     count, is_end = F.col("count"), F.col("word") == _END_WORD
     words = vocabulary.where(~is_end)
-    spectrum = words.groupBy(count).agg(F.count("*")).orderBy(count.desc()).limit(limit + 1).collect()
-    levels, sizes = np.array(spectrum, np.int64).reshape(-1, 2).T
-    too_rare = int(levels[np.cumsum(sizes) > limit].max(initial=0))
+    too_rare = 0 if limit is None else _highest_rare_count(words, limit)
     frequent = words.where(count > too_rare).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     is_rare = ~is_end & (count <= too_rare)
     totals = F.sum(F.when(is_rare, count)), F.count_if(is_rare), F.sum(F.when(is_end, count))
@@ -145,15 +152,15 @@ def _encode_texts(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterat
         yield pa.record_batch({"symbols": pack_binary(encoded, offsets_of(sizes))})
 
 
-def _expected_counts(sequences: DataFrame, chain: HiddenMarkov) -> HiddenMarkov:
+def _expected_counts(sequences: DataFrame, code_type: np.dtype, chain: HiddenMarkov) -> HiddenMarkov:
     """Each task adds up the counts of its texts in one table of fixed size; Spark sums those tables by row."""
     shape = np.vstack(chain).shape
     states = [f"state_{state}" for state in range(shape[1])]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(shape)
-        for chunk in chunks(batches, "symbols", _TRAINING_CHUNK_BYTES):
-            chain.count_into(HiddenMarkov.view_of(table), *unpack_binary(chunk["symbols"], _SYMBOL_TYPE))
+        for chunk in chunks(batches, "symbols", _TRAINING_CHUNK_SYMBOLS * code_type.itemsize):
+            chain.count_into(HiddenMarkov.view_of(table), *unpack_binary(chunk["symbols"], code_type))
         used = np.flatnonzero(table.any(axis=1))
         yield pa.record_batch([used, *table[used].T], ["row", *states])
 
