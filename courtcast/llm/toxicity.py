@@ -31,11 +31,10 @@ _SATURATION = 3.0
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """Each of the two samples has at most `sample_documents` texts and yields at most `mined_terms` terms."""
+    """Each of the two samples has at most `sample_documents` texts. All their telling terms are used."""
 
     seeds: Voters = Voters(SEED_LEXICONS, SEED_PATTERNS)
     sample_documents: int = 20_000
-    mined_terms: int = 2_000
     penalty: float = 0.3
     steps: int = 400
 
@@ -90,10 +89,10 @@ class ToxicityModel:
         """
         texts = documents.select(readable_text())
         labelled = labelled_sample(documents, labels, settings.sample_documents)
-        voters = _extended(settings.seeds, mine_lexicons(labelled, settings.mined_terms, "labelled"))
+        voters = _extended(settings.seeds, mine_lexicons(labelled, "labelled"))
         label_model = _fit_label_model(labelled.unionByName(texts, allowMissingColumns=True), voters)
         weak = _with_posteriors(bounded_sample(texts, settings.sample_documents), voters, label_model)
-        groups = _extended(voters, mine_lexicons(weak, settings.mined_terms, "related", voters.terms))
+        groups = _extended(voters, mine_lexicons(weak, "related", voters.terms))
         features = Features(groups, groups.terms)
         return cls(voters, label_model, features, _fit_classifier(weak, features, settings))
 

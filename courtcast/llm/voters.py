@@ -154,8 +154,8 @@ class Voters:
         return (self.strengths(texts, Terms.of(texts)) >= 1).astype(np.uint8)
 
 
-def mine_lexicons(sample: DataFrame, limit: int, prefix: str, known: Sequence[str] = ()) -> dict[str, list[str]]:
-    """At most `limit` terms that hardly occur outside toxic texts, grouped by stem length or a word's support.
+def mine_lexicons(sample: DataFrame, prefix: str, known: Sequence[str] = ()) -> dict[str, list[str]]:
+    """All terms of a bounded sample that hardly occur outside toxic texts, by stem length or a word's support.
 
     `sample` has `text`, and a `label` from 0 to 1. The names of the lexicons start with `prefix`. Terms that are
     already `known` are left out.
@@ -166,7 +166,7 @@ def mine_lexicons(sample: DataFrame, limit: int, prefix: str, known: Sequence[st
     enough = F.round(toxic) >= F.when(term.endswith("*"), _MIN_STEM_SUPPORT).otherwise(_SUPPORT_TIERS[0])
     telling = totals.where(enough & (toxic >= _MIN_PRECISION * F.col("texts")) & ~term.isin("", *known))
     lexicons = defaultdict(list)
-    for name, support in telling.orderBy(toxic.desc(), term).limit(limit).select(term, F.round(toxic)).collect():
+    for name, support in telling.orderBy(toxic.desc(), term).select(term, F.round(toxic)).collect():
         tier = max((tier for tier in _SUPPORT_TIERS if tier <= support), default=None)
         lexicons[f"{prefix}_stems_{len(name) - 1}" if name.endswith("*") else f"{prefix}_words_{tier}"].append(name)
     return dict(sorted(lexicons.items()))
