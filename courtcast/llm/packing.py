@@ -7,11 +7,12 @@ size depends only on the capacity. Each piece then finds its slot by its rank am
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.core.ordering import number_rows
@@ -60,23 +61,67 @@ def pack_pieces(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_i
     those without an id, get a slot each. A length that is null or outside 1 to `capacity` raises ValueError. Ranks come
     from a range sort, which spreads even the most common length over many tasks.
     """
-    rows = stage(pieces.select(carried_row(), "length", F.monotonically_increasing_id().alias("serial")))
+    seated = _seated(_staged(pieces), capacity, _ranking(order))
+    return restore_row(seated, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+
+def pack_in_order(pieces: DataFrame, capacity: int, order: Sequence[str]) -> DataFrame:
+    """Like `pack_pieces` and with just as many sequences, but the sequences follow the training `order` of the pieces.
+
+    Pieces of one length may swap seats freely. The sequences of every kind are spread evenly over the whole run, and
+    each length fills its seats from the earliest on, so that neighbours come from about the same time. `position`, from
+    0 to 1, is the mean place of a sequence's tokens in the order. Sorting the sequences by it restores a curriculum.
+    """
+    seated = stage(_seated(number_rows(_staged(pieces), [], _ranking(order), "turn"), capacity, ["turn"]))
+    count, sequences = (total or 1 for total in seated.agg(F.count("*"), F.max("sequence_id") + 1).first())
+    spread = (F.col("sequence_id").cast("decimal(19, 0)") * _golden_stride(sequences) % sequences).cast("bigint")
+    seats = seated.select("length", spread.alias("sequence_id"), "offset")
+    ranked = number_rows(seats, ["length"], ["sequence_id", "offset"], "rank")
+    together = Window.partitionBy("sequence_id")
+    mean_turn = F.sum(F.col("turn") * F.col("length")).over(together) / F.sum("length").over(together)
+    placed = seated.drop("sequence_id", "offset").join(ranked, ["length", "rank"]).withColumn("mean_turn", mean_turn)
+    position = (F.col("mean_turn") - 0.5) / count
+    return restore_row(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"), position=position)
+
+
+def _golden_stride(count: int) -> int:
+    """A step that visits all of `count` places, and spreads any run of visits evenly over them."""
+    stride = round(count * (math.sqrt(5) - 1) / 2)
+    while math.gcd(stride, count) > 1:
+        stride += 1
+    return stride
+
+
+def _staged(pieces: DataFrame) -> DataFrame:
+    return stage(pieces.select(carried_row(), "length", F.monotonically_increasing_id().alias("serial")))
+
+
+def _ranking(order: Sequence[str]) -> list[Column]:
+    return [*(F.col("row")[name] for name in order), F.col("serial")]
+
+
+def _seated(rows: DataFrame, capacity: int, ranking: Sequence[str | Column]) -> DataFrame:
+    """Add each row's `rank` among those of its length, and the sequence_id and offset that the plan has for it."""
     usable = F.when(F.col("length").between(1, capacity), F.col("length"))
     plan = plan_slots(dict(rows.groupBy(usable).count().collect()), capacity)
-    slots = small_frame(pieces.sparkSession, plan, ", ".join(f"{name} bigint" for name in Slots._fields))
-    ranked = number_rows(rows, ["length"], [*(F.col("row")[name] for name in order), "serial"], "rank")
+    slots = small_frame(rows.sparkSession, plan, ", ".join(f"{name} bigint" for name in Slots._fields))
+    ranked = number_rows(rows, ["length"], ranking, "rank")
     place, each = F.col("rank") - 1 - F.col("first_rank"), F.col("each")
     seated = ranked.join(F.broadcast(slots), "length").where((place >= 0) & (place < F.col("sequences") * each))
-    return restore_row(
-        seated,
-        sequence_id=F.col("first_sequence") + F.call_function("div", place, each),
-        offset=F.col("first_offset") + place % each * F.col("length"),
+    return seated.select(
+        *ranked.columns,
+        (F.col("first_sequence") + F.call_function("div", place, each)).alias("sequence_id"),
+        (F.col("first_offset") + place % each * F.col("length")).alias("offset"),
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed token pieces: its `ids` end to end, and its pieces' `doc_ids` and `offsets`."""
+    """One row per sequence of packed token pieces: its `ids` end to end, and its pieces' `doc_ids` and `offsets`.
+
+    Sequences that have a `position` keep it.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     contents = ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
-    return packed.groupBy("sequence_id").agg(parts).select("sequence_id", *contents)
+    keys = [name for name in ("sequence_id", "position") if name in packed.columns]
+    return packed.groupBy(*keys).agg(parts).select(*keys, *contents)

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.core.joins import lookup
 from courtcast.core.workspace import stage
 from courtcast.llm import lexical_search, mixing, packing, quality_rules, secret_scan, simhash, url_filter
 from courtcast.llm.corpus import in_fold, read_corpus
@@ -16,6 +15,7 @@ from courtcast.llm.hard_negatives import mine_hard_negatives
 from courtcast.llm.language_model import LanguageModel
 from courtcast.llm.quality_classifier import QualityClassifier
 from courtcast.llm.secret_samples import labelled_samples
+from courtcast.llm.sequences import packed_in_order
 from courtcast.llm.token_counts import count_tokens
 from courtcast.llm.tokens import token_pieces
 from courtcast.llm.toxicity import ToxicityModel
@@ -78,25 +78,17 @@ def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
-def _digested_pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    pieces = token_pieces(documents, tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
-
-
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with the CRC-32 of its ids in their place.
-
-    The tokenizer is read from `tokenizer_dir`, or else from the folder in the environment variable TOKENIZER_DIR.
-    """
-    return packing.pack_pieces(_digested_pieces(documents, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS, _PIECE_ORDER)
+    """Where each piece of each document lies in the training sequences, with the CRC-32 of its ids in their place."""
+    pieces = token_pieces(documents, tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(digested, SEQUENCE_TOKENS, _PIECE_ORDER)
 
 
 def packed_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The `packing_layout` with every piece's token `ids`, as `packing.assemble_sequences` takes it."""
-    pieces = stage(_digested_pieces(documents, tokenizer_dir).withColumn("serial", F.monotonically_increasing_id()))
-    # Packing sorts and stores its rows, so the ids stay out of it and are joined to their places afterwards.
-    layout = packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS, _PIECE_ORDER)
-    return lookup(pieces, layout.select("serial", "sequence_id", "offset"), ["serial"], "inner").drop("serial")
+    """Every piece's token `ids` and place in sequences that follow the rows' order, ready for `assemble_sequences`."""
+    packed = packed_in_order(documents, tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from courtcast.llm.batches import Words, chunks, offsets_of, pack_binary, places_in_runs
-from courtcast.llm.corpus import ids_and_texts
+from courtcast.llm.corpus import readable_text
 
 TOKEN_TYPE = np.dtype("<u4")
 
+_PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID_LISTS = pa.list_(pa.uint32())
 _CHUNK_BYTES = 3 << 20
 _CACHED_WORDS = 600_000
@@ -91,12 +94,22 @@ def _spelled_out(words: Words, ids: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(words.offsets), lists.values)
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int,
+    per_row: Sequence[str] = (),
+    per_piece: Sequence[str] = (),
+) -> DataFrame:
     """Each row's token ids, closed by `end_id`, in pieces of `capacity`; only its last piece may be shorter.
 
     Returns doc_id, `piece` (from 0), `start` (the document's ids before it), `length`, and the `ids` as little-endian
     unsigned 32-bit numbers. A null or empty text is one piece that holds just `end_id`. `tokenizer_file` is a JSON
     file of the `tokenizers` library; it travels with the job, so executors need no copy.
+
+    The columns named in `per_row` are repeated on all pieces of their row. Those in `per_piece` must be arrays with one
+    element for each piece, and are dealt out. Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -118,7 +131,11 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
                     "start": piece * capacity,
                     "length": lengths,
                     "ids": pack_binary(closed, offsets_of(lengths)),
+                    **{name: chunk[name].take(row) for name in per_row},
+                    **{name: chunk[name].flatten() for name in per_piece},
                 }
             )
 
-    return ids_and_texts(documents).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    texts = documents.select(F.col("doc_id").cast("bigint"), readable_text(), *per_row, *per_piece)
+    passed_on = texts.select(*per_row, *(F.get(name, 0).alias(name) for name in per_piece))
+    return texts.mapInArrow(cut, StructType([*StructType.fromDDL(_PIECE_COLUMNS), *passed_on.schema]))

@@ -1,8 +1,10 @@
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
+from statistics import fmean
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 
 from courtcast.core.workspace import small_frame
 from courtcast.llm import queries, tokens
-from courtcast.llm.packing import assemble_sequences, pack_pieces, plan_slots
+from courtcast.llm.packing import assemble_sequences, pack_in_order, pack_pieces, plan_slots
 from courtcast.llm.tokens import token_pieces
 from tests.llm.samples import odd_rows, with_clashes
 from tests.support.frames import SPREAD_OUT, assert_same_rows, settings, table_rows
@@ -115,6 +117,17 @@ def test_repeated_rows_and_a_common_length_get_a_slot_each(spark):
     assert_same_rows(packed, again)
 
 
+def test_packing_in_order_keeps_neighbours_in_time_and_needs_no_more_sequences(spark):
+    rng = random.Random(1)
+    rows = [(n, 0, rng.randint(1, 30)) for n in range(6000)]
+    packed = pack_in_order(with_clashes(small_frame(spark, rows[::-1], PIECES)), 50, ["doc_id"]).collect()
+    placed = [(row.sequence_id, row.offset, row.length) for row in packed]
+    assert gapless_fills(placed) == fills_by_hand([row[2] for row in rows], 50)
+    assert_same_rows([row[:3] for row in packed], rows)
+    assert len({(row.sequence_id, row.position) for row in packed}) == max(placed)[0] + 1
+    assert fmean(abs(row.position - row.doc_id / len(rows)) for row in packed) < 0.02
+
+
 @pytest.mark.parametrize("length", [None, 0, 51])
 def test_an_impossible_length_is_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 50"):
