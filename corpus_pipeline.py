@@ -3,7 +3,7 @@
 Every stage takes (spark, docs, sf_dir) and works on all of `docs`. Its result is written as Parquet, by default to the
 shared checkpoint folder, and read again, so a lost executor repeats part of one stage at most. All stages but the last
 return the columns of `documents` and drop any others. Nulls, repeated rows and empty tables are treated as each
-operator in `courtcast.llm` says.
+operator in `courtcast.llm` says. Very long texts pass through whole, and need memory in proportion to their length.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.core.workspace import output_folder
+from courtcast.core.workspace import output_folder, passing_scratch
 from courtcast.llm import mixing, quality_rules, secret_scan, simhash
 from courtcast.llm.corpus import read_corpus, typed
 from courtcast.llm.expressions import word_count
@@ -25,8 +25,12 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate lines, and drop documents that are short, repetitive or depleted."""
-    return _recounted(quality_rules.filter_documents(typed(docs, "documents")))
+    """Strip each source's boilerplate lines, and drop documents that are short, repetitive or depleted.
+
+    Near copies that would all deplete each other leave one of their number. Null and empty texts are short.
+    """
+    rules = quality_rules.QualityRules(spare_one=True)
+    return _recounted(quality_rules.filter_documents(typed(docs, "documents"), rules=rules))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +51,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids, sequence and offset of every piece of every row, in sequences of 2048 tokens."""
+    """The token ids, sequence and offset of every piece of every row, in sequences of 2048 tokens.
+
+    The rows' order is the curriculum, and sorting the sequences by their `position` follows it.
+    """
     return packed_tokens(docs)
 
 
@@ -64,5 +71,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all `STAGES` to the table `documents` of a folder. Each result is kept in `<output_dir>/<stage name>`."""
     docs, folder = read_corpus(spark, sf_dir), output_folder(spark, output_dir)
     for name, apply in STAGES:
-        docs = store(apply(spark, docs, sf_dir), f"{folder}/{name}")
+        with passing_scratch(spark):
+            docs = store(apply(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
