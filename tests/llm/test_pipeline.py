@@ -11,7 +11,7 @@ from courtcast.core.workspace import stage
 from courtcast.llm.packing import assemble_sequences
 from courtcast.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER_FILE
 from courtcast.llm.tokens import TOKEN_TYPE
-from tests.llm.samples import DOCUMENT_COLUMNS, documents, odd_rows, prose
+from tests.llm.samples import DOCUMENT_COLUMNS, documents, odd_rows, prose, words_of
 from tests.llm.test_packing import fills_by_hand, fills_of, pieces_by_hand
 from tests.support.frames import assert_same_rows, settings
 
@@ -104,12 +104,27 @@ def test_odd_rows_from_several_tables_are_packed_with_all_their_ids(spark, odd_d
     assert fills_of(packed) == fills_by_hand([piece[3] for piece in expected], SEQUENCE_TOKENS)
 
 
+def odd_rows_after(name: str) -> list[tuple]:
+    if name == "quality_rules":
+        return [row for row in odd_rows() if len(words_of(row[1])) >= 50]
+    if name == "near_duplicates":
+        # Two more texts have no words, one is another in capitals, and one row is repeated.
+        return [row for row in dict.fromkeys(odd_rows()) if row[0] not in (1, 2, 15)]
+    secret = "0123456789abcdef" * 2
+    return [(doc_id, text and text.replace(secret, "[SECRET]"), source) for doc_id, text, source in odd_rows()]
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, odd_documents, no_documents, name):
     odd, empty = (stage(STAGES[name](spark, docs, "unused")) for docs in (odd_documents, no_documents))
     assert not odd.isEmpty() and empty.isEmpty()
     assert odd.dtypes == empty.dtypes
     assert (odd.columns == DOCUMENT_COLUMNS) == (name != "best_fit_packing")
+    if name == "source_mix":
+        taken, given = Counter(map(tuple, odd.select("doc_id", "text", "source").collect())), Counter(odd_rows())
+        assert taken <= given + given and {row[2] for row in taken} == {row[2] for row in given}
+    elif name != "best_fit_packing":
+        assert_same_rows(odd.select("doc_id", "text", "source"), odd_rows_after(name))
 
 
 def test_a_run_can_be_repeated_and_outlives_its_executors(spark, small_dir):

@@ -1,4 +1,8 @@
+import math
+import string
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +12,7 @@ from courtcast.llm import quality_classifier, queries
 from courtcast.llm.attention import GatedAttention
 from courtcast.llm.corpus import labelled_sample
 from courtcast.llm.quality_classifier import FEATURES, ClassifierSettings, QualityClassifier, encode_passages
-from tests.llm.samples import documents, labels, odd_rows, prose
+from tests.llm.samples import documents, labels, odd_rows, prose, words_of
 from tests.support.frames import SPREAD_OUT, assert_same_rows, settings, table_rows
 
 PASSAGES = 12
@@ -20,6 +24,43 @@ def text_with_junk_at(seed: int, place: int | None) -> str:
     return " ".join(text.replace(" ", "$$ ") if number == place else text for number, text in enumerate(passages))
 
 
+def passage_by_hand(words: list[str]) -> np.ndarray:
+    def shares(values: list[int], kinds: int) -> list[float]:
+        counts = Counter(values)
+        return [counts[kind] / max(len(values), 1) for kind in range(kinds)]
+
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation]
+    kind_of = {ord(letter): number for number, kind in enumerate(kinds, 1) for letter in kind}
+    repeats = sum(one == other for one, other in pairwise(words)), len(words) - len(set(words))
+    return np.sqrt(
+        [
+            *shares([kind_of.get(byte, 0) for byte in "".join(words).encode()], len(kinds) + 1),
+            *shares([min(len(word.encode()), 16) - 1 for word in words], 16),
+            *shares([zlib.crc32("".join(letter.lower()[0] for letter in word).encode()) % 64 for word in words], 64),
+            *(count / max(len(words), 1) for count in repeats),
+            len(words) / 64,
+        ]
+    )
+
+
+def score_by_hand(text: str | None, model: QualityClassifier) -> float:
+    words, net = words_of(text), model.network
+    passages = [[] for _ in range(max(math.ceil(len(words) / 64), 1))]
+    for place, word in enumerate(words):
+        passages[place * len(passages) // len(words)].append(word)
+    encoded = [np.tanh((passage_by_hand(own) - model.centre) @ net.encoder + net.encoder_bias) for own in passages]
+    weights = [math.exp(np.tanh(h @ net.content) / (1 + np.exp(-h @ net.gate)) @ net.attention) for h in encoded]
+    return 1 / (1 + math.exp(-np.average(encoded, axis=0, weights=weights) @ net.output - net.output_bias[0]))
+
+
+def test_odd_rows_are_scored_as_by_hand(odd_documents):
+    random = np.random.default_rng(2)
+    network = GatedAttention(*(random.normal(size=part.shape) for part in GatedAttention.initial(FEATURES, 3, random)))
+    model = QualityClassifier(network, random.random(FEATURES) / 10, passage_words=64)
+    expected = [(doc_id, score_by_hand(text, model)) for doc_id, text, _ in odd_rows()]
+    assert_same_rows(model.score(odd_documents).drop("attention"), expected, 1e-5)
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     network = GatedAttention(*(random.normal(size=part.shape) for part in GatedAttention.initial(4, 3, random)))

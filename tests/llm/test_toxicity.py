@@ -1,7 +1,12 @@
 """The insults in these texts, English and invented, are made up for the tests."""
 
+import math
 import random
+import re
+import string
 import zlib
+from fnmatch import fnmatchcase
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +15,7 @@ import pytest
 
 from courtcast.llm import queries
 from courtcast.llm.label_model import LabelModel
-from courtcast.llm.toxicity import ToxicityModel
+from courtcast.llm.toxicity import Features, ToxicityModel
 from courtcast.llm.voters import SEED_LEXICONS, SEED_PATTERNS, Terms, Voters
 from tests.llm.samples import documents, labels, odd_rows, prose
 from tests.support.frames import SPREAD_OUT, assert_same_rows, settings, table_rows
@@ -33,6 +38,44 @@ def simulated():
     return truth, np.column_stack([votes, votes[:, 4] ^ (rng.random(len(truth)) < 0.02)]).astype(np.uint8)
 
 
+def features_by_hand(text: str, voters: Voters) -> list[float]:
+    words = [word.lower().strip(string.punctuation) for word in text.split()]
+    needed = max(len(words) / 250, 1)
+
+    def hits(term: str) -> tuple[int, list[int]]:
+        """How often a term counts in the whole text, and where it counts within passages."""
+        at = [place for place, word in enumerate(words) if fnmatchcase(word, term)]
+        if term[-1] != "*":
+            return len(at), at
+        is_varied = len({words[place] for place in at}) >= max(2, needed**0.5) and len(at) >= needed
+        close = {place for a, b in pairwise(at) if b - a < 250 and words[a] != words[b] for place in (a, b)}
+        return len(at) * is_varied, sorted(close)
+
+    def matches(pattern: str) -> tuple[int, list[int]]:
+        at = [len(text[: match.start() + 1].split()) - 1 for match in re.finditer(pattern, text.lower())]
+        return len(at), at
+
+    def strength(found: list[tuple[int, list[int]]]) -> float:
+        at = [place for _, places in found for place in places]
+        peak = max((sum(first <= place < first + 250 for place in at) for first in at), default=0)
+        return min(max(sum(count for count, _ in found) / needed, (peak - 1) / 3), 3)
+
+    groups = [list(map(hits, terms)) for terms in voters.lexicons.values()]
+    singles = [*map(matches, voters.patterns.values()), *map(hits, voters.terms)]
+    return [1.0, *map(strength, groups), *(strength([found]) for found in singles)]
+
+
+def test_texts_of_any_length_are_scored_as_by_hand(spark):
+    rng, voters = random.Random(1), Voters({**SEED_LEXICONS, "stems": ["grum*", "zorbl*"]}, SEED_PATTERNS)
+    insults = ["Idiot!", "scum", "fool,", "shut up", "you are a loser", "grum", "grumpo", "grumzy", "zorbla", "zorbli"]
+    sizes = [(rng.choice([0, 2, 9, 60]), rng.choice([0, 40, 600, 3000])) for _ in range(60)]
+    texts = [laced(n, rng.choices(insults, k=count), words) for n, (count, words) in enumerate(sizes)]
+    features = Features(voters, voters.terms)
+    weights = np.random.default_rng(1).normal(size=len(features.names)) / 4
+    scored = ToxicityModel(voters, None, features, weights).score(documents(spark, enumerate(texts)))
+    assert_same_rows(scored, enumerate(1 / (1 + math.exp(-weights @ features_by_hand(text, voters))) for text in texts))
+
+
 def test_the_label_model_finds_accuracies_and_correlations_without_labels(simulated):
     truth, votes = simulated
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
