@@ -1,4 +1,4 @@
-"""Queries on tournament draws. Each stores its unsound brackets; those on whole draws count pairs without a forecast."""
+"""Queries on tournament draws. Each stores its unsound brackets, and most count the pairs that lack a forecast."""
 
 from __future__ import annotations
 
