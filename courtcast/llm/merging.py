@@ -2,11 +2,16 @@
 
 In each step, every sequence finds its pair of lowest rank and merges it wherever it occurs. Sequences that have no pair
 left drop out, so a step costs only as much as the symbols that are still in play.
+
+A long sequence would need a step for every rule that fits it. So it is cut, now and then, between all neighbours that
+no later merge can join. Its parts then take their steps side by side, and end as they would have ended together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -15,41 +20,71 @@ from courtcast.llm.batches import offsets_of
 
 # The ranks of a pair that no rule merges, and of a sequence's last symbol, which starts no pair.
 _UNMERGED, _LAST = 2**31 - 2, 2**31 - 1
+_LONG_SEQUENCE, _STEPS_PER_CUT = 2048, 16
 
 
 class MergeRules:
-    """The `merges` of a tokenizer, best first, over the ids of its `vocabulary`."""
+    """The `merges` of a tokenizer, best first, over the ids of its `vocabulary`.
+
+    Merges share a rank if `token_ranks`, by id, gives the same to the tokens that they make. The leftmost goes first.
+    """
 
-    def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]]):
+    def __init__(
+        self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], token_ranks: np.ndarray | None = None
+    ):
         rules = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in merges]
         left, right, self._made = np.array(list(dict.fromkeys(reversed(rules)))[::-1], np.int32).reshape(-1, 3).T
         self._pairs, ranks = pd.Index(_pair_keys(left, right)), np.arange(len(left))
         first_use = np.full(max(vocabulary.values()) + 1, _UNMERGED)
         np.minimum.at(first_use, np.append(left, right), np.tile(ranks, 2))
-        # Where a rule makes a symbol that a better rule takes, that one must get its turn between two occurrences.
-        self._one_at_a_time = first_use[self._made] < ranks
+        shared = ranks if token_ranks is None else token_ranks[self._made]
+        self._last_tied = np.searchsorted(shared, shared, "right").astype(np.int32) - 1
+        # Where a rule makes a symbol that a rule as good takes, that one must get its turn between two occurrences.
+        self._one_at_a_time = np.isin(self._last_tied, self._last_tied[first_use[self._made] <= self._last_tied])
+
+    @classmethod
+    def of_ranked_tokens(cls, vocabulary: Mapping[str, int], token_ranks: np.ndarray) -> MergeRules:
+        """For a tokenizer that lists no merges, but joins any two neighbours that spell a token, by its rank."""
+        best_first = sorted(vocabulary, key=lambda token: token_ranks[vocabulary[token]])
+        halves = ((token[:cut], token[cut:]) for token in best_first for cut in range(1, len(token)))
+        return cls(vocabulary, [pair for pair in halves if pair[0] in vocabulary and pair[1] in vocabulary], token_ranks)
 
     def surviving_symbols(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """How many tokens become of each sequence. They lie end to end in `symbols`, and none may be empty."""
         counts, playing, symbols = sizes.copy(), np.arange(len(sizes)), symbols.astype(np.int32)
         ranks = self._ranks(symbols, np.roll(symbols, -1))
-        ranks[np.cumsum(sizes) - 1] = _LAST
+        ranks[np.cumsum(sizes) - 1], steps = _LAST, 0
         while len(playing):
+            if (steps := steps + 1) % _STEPS_PER_CUT == 0 and sizes.max() > _LONG_SEQUENCE:
+                ranks[:-1][self._joinable.get_indexer(_pair_keys(symbols[:-1], symbols[1:])) < 0] = _LAST
+                ends = np.flatnonzero(ranks == _LAST)
+                playing, sizes = playing.repeat(sizes)[ends], np.diff(ends, prepend=-1)
             starts = offsets_of(sizes)[:-1]
             lowest = np.minimum.reduceat(ranks, starts)
             goes_on = lowest < _UNMERGED
+            lowest[goes_on] = self._last_tied[lowest[goes_on]]
             wanted = np.where(goes_on, lowest, -1).repeat(sizes)
-            places, owners = self._occurrences(np.flatnonzero(ranks == wanted), starts, lowest)
+            places, owners = self._occurrences(np.flatnonzero(ranks <= wanted), starts, lowest)
             symbols[places], ranks[places] = self._made[ranks[places]], ranks[places + 1]
             stays, is_new = wanted >= 0, np.zeros(len(symbols), bool)
             stays[places + 1], is_new[places] = False, True
-            counts[playing] = sizes = sizes - np.bincount(owners, minlength=len(sizes))
-            playing, sizes, kept = playing[goes_on], sizes[goes_on], np.flatnonzero(stays)
+            merged = np.bincount(owners, minlength=len(sizes))
+            np.subtract.at(counts, playing, merged)
+            playing, sizes, kept = playing[goes_on], (sizes - merged)[goes_on], np.flatnonzero(stays)
             symbols, ranks, is_new = symbols.take(kept), ranks.take(kept), is_new.take(kept)
             changed = np.flatnonzero((is_new[:-1] | is_new[1:]) & (ranks[:-1] != _LAST))
             ranks[changed] = self._ranks(symbols[changed], symbols[changed + 1])
         return counts
 
+    @cached_property
+    def _joinable(self) -> pd.Index:
+        """The neighbours that a rule could join, once the left one has grown leftwards and the right one rightwards."""
+        made, (lefts, rights) = self._made.tolist(), np.array(np.divmod(self._pairs, 1 << 32)).tolist()
+        endings, beginnings = _edges(made, rights), _edges(made, lefts)
+        sides = zip(map(endings, lefts), map(beginnings, rights))
+        keys = (left << 32 | right for before, after in sides for left in before for right in after)
+        return pd.Index(np.fromiter(keys, np.int64)).unique()
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self._pairs.get_indexer(_pair_keys(left, right))
         return np.where(found < 0, _UNMERGED, found).astype(np.int32)
@@ -63,5 +98,18 @@ class MergeRules:
         return places[merging], owners[merging]
 
 
+def _edges(made: list[int], halves: list[int]) -> Callable[[int], set[int]]:
+    """Gives a token and all that may have stood at one end of it on its way, from the rules' `halves` at that end."""
+    made_from = defaultdict(list)
+    for token, half in zip(made, halves):
+        made_from[token].append(half)
+
+    @cache
+    def edges(token: int) -> set[int]:
+        return {token}.union(*map(edges, made_from[token]))
+
+    return edges
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right

@@ -1,134 +1,51 @@
-"""Counting tokens exactly, without ever listing them.
-
-A task cuts a chunk of texts into segments of about one word, and keeps each distinct one once. The tokenizer's own
-normalizer and pre-tokenizer turn those into pre-tokens. All distinct pre-tokens are then merged together as arrays by
-`MergeRules`, and their surviving symbols are added up again per text. Nothing is shuffled.
-"""
+"""Counting tokens exactly, without ever listing them. Tasks merge whole chunks of texts, and nothing is shuffled."""
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterator
-from itertools import chain
+from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from courtcast.llm.batches import chunks, offsets_of
+from courtcast.llm.batches import chunks
 from courtcast.llm.corpus import readable_text, whole_text
-from courtcast.llm.merging import MergeRules
+from courtcast.llm.counters import SPLIT_PATTERN, MergeListCounter, PieceCounter, RankFileCounter
 
 _CHUNK_BYTES = 8 << 20
-_IS_BLANK = np.isin(np.arange(256), list(b" \t\r\n"))
-# The first bytes of visible characters. In UTF-8, white space beyond ASCII starts with one of the four others.
-_STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_PROBE = "It's  a\tTest,\n\n12 3 . ! OF\r\nspaces:\nI 'll, \xa0 café e\u0301 \u0301x. \n 試 "
-
-
-class TokenCounter:
-    """Counts as the `tokenizers` library encodes, for the JSON `definition` of a byte-level BPE tokenizer."""
-
-    def __init__(self, definition: str):
-        described = json.loads(definition)
-        _require_plain_byte_pairs(described)
-        model = described["model"]
-        # Only the steps before the model are taken from the library.
-        steps = Tokenizer.from_str(json.dumps({**described, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
-        self._normalize = steps.normalizer.normalize_str if steps.normalizer is not None else str
-        self._split = steps.pre_tokenizer.pre_tokenize_str
-        specials = sorted((token["content"] for token in described["added_tokens"]), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._rules = MergeRules(model["vocab"], merges)
-        # By code point, the ids of a byte inside a pre-token and at its end.
-        self._ids = np.zeros((max(map(ord, ByteLevel.alphabet())) + 1, 2), np.int32)
-        for letter in ByteLevel.alphabet():
-            self._ids[ord(letter)] = [model["vocab"][letter + end] for end in ("", model["end_of_word_suffix"] or "")]
-        probe = " ".join([_PROBE, *specials])
-        in_parts = chain.from_iterable(map(self._pre_tokens, _segments(pa.array([probe]))[0].to_pylist()))
-        self._may_cut = list(in_parts) == self._pre_tokens(probe)
-
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens in each text, none of which may be null."""
-        segments, borders = _segments(texts) if self._may_cut else (texts, np.arange(len(texts) + 1))
-        segments = segments.dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False)
-        split = pa.array(map(self._pre_tokens, distinct), pa.large_list(pa.large_string()), size=len(distinct))
-        pre_tokens = split.values.dictionary_encode()
-        per_segment = _sums(self._merged_sizes(pre_tokens.dictionary)[pre_tokens.indices], split.offsets.to_numpy())
-        return _sums(per_segment[segments.indices], borders)
-
-    def _pre_tokens(self, text: str) -> list[str]:
-        """With an empty one for each special token."""
-        found = []
-        for stretch in self._special.split(text):
-            found += [pre_token for pre_token, _ in self._split(self._normalize(stretch))]
-            found.append("")
-        return found[:-1]
-
-    def _merged_sizes(self, pre_tokens: pa.Array) -> np.ndarray:
-        lengths = pc.utf8_length(pre_tokens).to_numpy()
-        letters = np.frombuffer("".join(pre_tokens.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
-        ordinary, is_last, sizes = lengths > 0, np.zeros(len(letters), np.int8), np.ones(len(lengths), np.int64)
-        is_last[np.cumsum(lengths[ordinary]) - 1] = 1
-        sizes[ordinary] = self._rules.surviving_symbols(self._ids[letters, is_last], lengths[ordinary])
-        return sizes
 
 
-def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+def count_tokens(documents: DataFrame, tokenizer_file: str, split_pattern: str = SPLIT_PATTERN) -> DataFrame:
     """One row per input row: doc_id, the text's `n_bytes` and its `n_tokens`, without any begin or end token.
 
-    The string of a special token inside a text is that one token, and bytes that are not UTF-8 count as U+FFFD. A null
-    or empty text has 0. Repeated rows and those without an id are counted each, and extra columns are ignored. Memory
-    follows the longest text. Time is linear in it, but an unbroken run of letters takes a step per rule that fits it.
+    Bytes that are not UTF-8 count as U+FFFD. A null or empty text has 0. Repeated rows and those without an id are
+    counted each, and extra columns are ignored. Memory follows the longest text, and time is about linear in it. Only
+    with a `.model` file may a run of spaces take a step for each of them.
 
-    `tokenizer_file` is the JSON of a byte-level BPE tokenizer; any other raises ValueError. It travels with the job.
+    `tokenizer_file` is a BPE tokenizer, which travels with the job; any other kind raises ValueError. It may be a
+    byte-level `.json` of `tokenizers`, a `.model` of `sentencepiece`, or `.tiktoken` ranks, for which `split_pattern`
+    finds the pre-tokens. The string of a special token is that one token in the first, and ordinary text in the others.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _require_plain_byte_pairs(json.loads(definition))
+    formats = {
+        ".json": MergeListCounter,
+        ".model": PieceCounter,
+        ".tiktoken": partial(RankFileCounter, pattern=split_pattern),
+    }
+    path = Path(tokenizer_file)
+    if path.suffix not in formats:
+        raise ValueError(f"{tokenizer_file} is no tokenizer file: it must end in one of {', '.join(formats)}")
+    new_counter = partial(formats[path.suffix], path.read_bytes())
+    # A tokenizer that cannot be counted is refused here, and not in every task.
+    new_counter()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = None
         for chunk in chunks(batches, limit=_CHUNK_BYTES):
-            counter = counter or TokenCounter(definition)
+            counter = counter or new_counter()
             yield chunk.drop_columns("text").append_column("n_tokens", pa.array(counter.count(chunk["text"])))
 
     size = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
     texts = documents.select(F.col("doc_id").cast("bigint"), size, readable_text())
     return texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
-
-
-def _require_plain_byte_pairs(described: dict) -> None:
-    model, splitter = described["model"], described["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1].get("type")
-    if model.get("type", "BPE") != "BPE" or last_step != "ByteLevel" or any(map(model.get, _UNSUPPORTED)):
-        raise ValueError(f"Only byte-level BPE can be counted, without {', '.join(_UNSUPPORTED)}")
-    options = ["single_word", "lstrip", "rstrip", *(["normalized"] if described["normalizer"] else [])]
-    if any(token[option] for token in described["added_tokens"] for option in options):
-        raise ValueError("Only added tokens that are matched exactly as written can be counted")
-
-
-def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each blank that something visible follows, and which segments begin a text. No copy."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    borders = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = np.frombuffer(data, np.uint8)[borders[0] : borders[-1]]
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[:-2] = _IS_BLANK[content[:-1]] & _STARTS_VISIBLE[content[1:]]
-    is_cut[borders - borders[0]] = True
-    cuts = np.flatnonzero(is_cut) + borders[0]
-    segments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
-    return segments, np.searchsorted(cuts, borders)
-
-
-def _sums(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    return np.diff(offsets_of(values)[borders])
