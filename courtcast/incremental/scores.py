@@ -1,4 +1,8 @@
-"""Stored scores of prediction runs, for predictions and results that arrive in any order."""
+"""Stored scores of prediction runs, for predictions and results that arrive in any order.
+
+The scores are sums. A delivery takes back what the meetings that it names have scored so far, and adds what they score
+now, so it writes rows only for itself and never adds up a league's games again.
+"""
 
 from __future__ import annotations
 
@@ -6,58 +10,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.core.joins import lookup_table
-from courtcast.core.ordering import latest
 from courtcast.core.workspace import checkpoint, concurrently
 from courtcast.functions.identifiers import unordered_pair
 from courtcast.functions.numeric import clamp
-from courtcast.operators.evaluation import error_means, score_games
+from courtcast.incremental.increments import IncrementTable
+from courtcast.operators.evaluation import score_games
 from courtcast.operators.runs import MEETING, final_predictions, usable_predictions
-from courtcast.sources.stored import Delivery, StoredTable, identify
+from courtcast.sources.stored import Delivery, DeliveryConflictError, identify
 
 # A matchup id may state any number as its season. Those beyond these years share folders with the nearer bound.
 EARLIEST_YEAR, LATEST_YEAR = 1900, 2100
 
 _TEAMS = ["low_team_id", "high_team_id"]
 _RUN_SEASON = ["run_id", "league", "season"]
+_MEANS = {"brier": "squared_error", "log_loss": "log_loss"}
+# Unlike doubles, decimals cancel exactly when a score is taken back.
+_EXACT = "decimal(28, 18)"
 
 
 class ScoreStore:
     """Both inputs are kept, since either may wait for the other and a later prediction replaces a scored one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.predictions = StoredTable(spark, f"{path}/predictions", bucket_by=_TEAMS)
-        self.results = StoredTable(spark, f"{path}/results", bucket_by=_TEAMS)
-        self.game_scores = StoredTable(spark, f"{path}/game_scores", bucket_by=["run_id", "league"])
-        self.scores = self.game_scores.split_alike(f"{path}/scores")
+        self.predictions = IncrementTable(spark, f"{path}/predictions", _TEAMS, _last_words, _stated)
+        self.results = IncrementTable(spark, f"{path}/results", _TEAMS)
+        self.scores = IncrementTable(spark, f"{path}/scores", ["run_id", "league"], _summed, _means)
 
     def merge(self, predictions: DataFrame, tourney_games: DataFrame, delivery: Delivery | str) -> None:
-        """Take in a delivery, score the meetings that it names again, and renew the means of their leagues."""
+        """Correct the scores by a delivery, and then keep its rows. One that was stopped in between must come next."""
         delivery = identify(delivery, predictions, tourney_games)
-        if self.scores.has_merged(delivery):
-            return
         stated = checkpoint(final_predictions(usable_predictions(predictions)))
         played = tourney_games.withColumns(unordered_pair("w_team_id", "l_team_id"))
-        steps = [
-            lambda: lookup_table(stated.select(*MEETING).union(played.select(*MEETING)).distinct()),
-            lambda: self.predictions.merge(_filed(stated), _last_words, delivery),
-            lambda: self.results.append(played, delivery),
-        ]
-        meetings = concurrently(stated.sparkSession, steps)[0]
-        final = _stated(self.predictions.read(self.predictions.parts_of(_filed(meetings))))
-        games = self.results.read(self.results.parts_of(meetings)).join(meetings, MEETING, "left_semi")
-        scored = checkpoint(score_games(final, games).withColumn("scored_in", F.lit(self.game_scores.log.version())))
-        self.game_scores.merge(scored, _newest_scores, delivery)
-        parts = self.game_scores.parts_of(scored)
-        self.scores.replace(self.game_scores.read(parts).groupBy(*_RUN_SEASON).agg(*error_means()), parts, delivery)
+        if not self.scores.has_merged(delivery):
+            if len({table.log.version() for table in (self.scores, self.predictions, self.results)}) > 1:
+                raise DeliveryConflictError(f"A delivery to {self.scores.path} was stopped; offer it again first")
+            self.scores.add(self._corrections(stated, played), delivery)
+        steps = [lambda: self.predictions.add(_filed(stated), delivery), lambda: self.results.add(played, delivery)]
+        concurrently(stated.sparkSession, steps)
 
+    def _corrections(self, stated: DataFrame, played: DataFrame) -> DataFrame:
+        if not self.scores.exists():
+            return _terms(stated, played, 1)
+        meetings = lookup_table(stated.select(*MEETING).union(played.select(*MEETING)).distinct())
 
-def _last_words(filed: DataFrame) -> DataFrame:
-    return _filed(final_predictions(_stated(filed)))
+        def known(table: IncrementTable, filed: DataFrame) -> DataFrame:
+            return checkpoint(table.read(table.parts_of(filed)).join(meetings, MEETING, "left_semi"))
+
+        reads = [lambda: known(self.predictions, _filed(meetings)), lambda: known(self.results, meetings)]
+        final, games = concurrently(stated.sparkSession, reads)
+        now = _terms(final_predictions(final.unionByName(stated)), games.unionByName(played), 1)
+        return now.union(_terms(final, games, -1))
+
+
+def _terms(final: DataFrame, games: DataFrame, sign: int) -> DataFrame:
+    errors = ((sign * F.col(name)).cast(_EXACT).alias(name) for name in _MEANS.values())
+    return score_games(final, games).select(*_RUN_SEASON, F.lit(sign).alias("games"), *errors)
 
 
-def _newest_scores(scored: DataFrame) -> DataFrame:
-    key = [*_RUN_SEASON, "game_seq"]
-    return latest(scored, key, "scored_in", scored.drop(*key).columns)
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*_RUN_SEASON).agg(*(F.sum(name).alias(name) for name in ("games", *_MEANS.values())))
+
+
+def _means(totals: DataFrame) -> DataFrame:
+    means = ((F.col(total).cast("double") / F.col("games")).alias(name) for name, total in _MEANS.items())
+    return totals.select(*_RUN_SEASON, "games", *means)
+
+
+def _last_words(filed: DataFrame) -> DataFrame:
+    return _filed(final_predictions(_stated(filed)))
 
 
 def _filed(rows: DataFrame) -> DataFrame:

@@ -2,41 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtcast.incremental.increments import IncrementTable
 from courtcast.operators.form import sliding_form, window_results
-from courtcast.operators.team_stats import STAT_COLUMNS, TOTAL_COLUMNS, add_up_totals, season_totals, stats_from_totals
-from courtcast.sources.stored import Delivery, StoredTable, identify
+from courtcast.operators.team_stats import STAT_COLUMNS, add_up_totals, season_totals, stats_from_totals
+from courtcast.sources.stored import Delivery, identify
 from courtcast.sources.tables import TEAM_SEASON
 
-# The columns to bucket these tables by.
-LEAGUE_TEAM = ("league", "team_id")
+_LEAGUE_TEAM = ("league", "team_id")
 
 # The table versions in which a row was first and last touched.
 _VERSIONS = ("first_version", "last_version")
 
 
-def merge_team_stats(table: StoredTable, games: DataFrame, delivery: Delivery | str) -> None:
-    """Add a delivery of games to the stored statistics. Earlier games are not needed again."""
+def team_stats_table(spark: SparkSession, path: str) -> IncrementTable:
+    """Stores sums and counts, and reads as the statistics of each team-season."""
+    return IncrementTable(spark, path, _LEAGUE_TEAM, _combined, lambda totals: stats_from_totals(totals, *_VERSIONS))
+
+
+def merge_team_stats(table: IncrementTable, games: DataFrame, delivery: Delivery | str) -> None:
+    """Add a delivery of games to a `team_stats_table`. Earlier games are not needed again."""
     version = F.lit(table.log.version() + 1)
-    totals = season_totals(games).withColumns(dict.fromkeys(_VERSIONS, version))
-    table.merge(totals, _combined, identify(delivery, games))
+    table.add(season_totals(games).withColumns(dict.fromkeys(_VERSIONS, version)), identify(delivery, games))
 
 
 def _combined(totals: DataFrame) -> DataFrame:
     first, last = _VERSIONS
-    merged = add_up_totals(totals, F.min(first).alias(first), F.max(last).alias(last))
-    return stats_from_totals(merged, *TOTAL_COLUMNS, *_VERSIONS)
+    return add_up_totals(totals, F.min(first).alias(first), F.max(last).alias(last))
 
 
-def read_team_stats(table: StoredTable) -> DataFrame:
+def read_team_stats(table: IncrementTable) -> DataFrame:
     """The stored statistics, with what the last delivery did to each row: inserted, updated or unchanged."""
     first, last = (F.col(name) == table.log.version() for name in _VERSIONS)
     action = F.when(first, "inserted").when(last, "updated").otherwise("unchanged")
     return table.read().select(*TEAM_SEASON, *STAT_COLUMNS, action.alias("merge_action"))
 
 
-def merge_sliding_form(table: StoredTable, games: DataFrame, delivery: Delivery | str) -> None:
-    """Add a delivery of games to the stored four-week windows."""
-    table.merge(window_results(games), sliding_form, identify(delivery, games))
+def sliding_form_table(spark: SparkSession, path: str) -> IncrementTable:
+    """Reads as each team's record per four-week window."""
+    return IncrementTable(spark, path, _LEAGUE_TEAM, sliding_form)
+
+
+def merge_sliding_form(table: IncrementTable, games: DataFrame, delivery: Delivery | str) -> None:
+    """Add a delivery of games to a `sliding_form_table`."""
+    table.add(window_results(games), identify(delivery, games))

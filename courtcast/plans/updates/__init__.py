@@ -12,7 +12,7 @@ from courtcast.core.workspace import output_folder
 from courtcast.incremental.features import FeatureStore
 from courtcast.incremental.games import LEAGUE_DAY, arrival_deliveries, upsert_games
 from courtcast.incremental.ratings import rate_new_season, restate_ratings, split_off_newest_season
-from courtcast.incremental.team_stats import LEAGUE_TEAM, merge_team_stats, read_team_stats
+from courtcast.incremental.team_stats import merge_team_stats, read_team_stats, team_stats_table
 from courtcast.operators.elo import elo_ratings
 from courtcast.operators.form import LATE_SEASON_AFTER_DAY
 from courtcast.operators.games import GAME_KEY, scored_sides, with_late_flag
@@ -33,7 +33,7 @@ def game_corrections_upsert(spark: SparkSession, tables_dir: str, output_dir: st
 
 def team_stats_incremental(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Statistics that were stored after day 100 and then brought up to date from the later games alone."""
-    table = _table(spark, output_dir, "team_season_stats", LEAGUE_TEAM)
+    table = team_stats_table(spark, f"{output_folder(spark, output_dir)}/team_season_stats")
     games, late = read_table(spark, tables_dir, "regular_games"), F.col("day_num") > LATE_SEASON_AFTER_DAY
     merge_team_stats(table, games.where(~late), "early-season")
     merge_team_stats(table, games.where(late), "late-season")

@@ -148,7 +148,7 @@ class StoredTable:
         return sorted(set(self._data_folders(written)) - set(self.folders()))
 
     def seasons(self) -> list[int]:
-        return sorted({_place(folder)[0] for folder in self.folders()})
+        return sorted({part_of(folder)[0] for folder in self.folders()})
 
     def parts_of(self, rows: DataFrame) -> set[tuple[int, int]]:
         """The seasons and buckets that `rows` belong in. There are no more of them than the table can have folders."""
@@ -159,12 +159,7 @@ class StoredTable:
         state = self.log.current()
         if state is None:
             raise FileNotFoundError(f"No stored table at {self.path}")
-        schema = StructType.fromJson(state["schema"])
-        wanted = [folder for folder in state["folders"] if _lies_in(folder, parts)]
-        if not wanted:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(files.literal_path(f"{self.path}/{name}") for name in wanted)).select(*schema.names)
+        return self._scan(state, [folder for folder in state["folders"] if _lies_in(folder, parts)])
 
     def replace(self, rows: DataFrame, parts: Collection[Part] | None = None, delivery: Delivery | None = None) -> None:
         """Let `rows` take the place of the whole table, or of the given parts."""
@@ -200,14 +195,25 @@ class StoredTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self._layout()["buckets"])) if self.bucket_by else F.lit(0)
 
+    def _scan(self, state: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        if not folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(files.literal_path(f"{self.path}/{name}") for name in folders)).select(*schema.names)
+
     def _commit(self, rows: DataFrame, kept: list[str], delivery: Delivery | None) -> None:
-        if self.has_merged(delivery):
-            return
+        if not self.has_merged(delivery):
+            written = self._write(rows)
+            self.log.commit({**written, "folders": kept + written["folders"]}, delivery)
+
+    def _write(self, rows: DataFrame) -> dict:
+        """Write `rows` to new folders, and return the state of a table that has only those."""
         state, version = {"schema": rows.schema.jsonValue(), "layout": self._layout()}, self.log.new_folder_name()
         if self.bucket_by:
             rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", *self._levels)
         rows.write.parquet(f"{self.path}/{version}", partitionBy=self._levels)
-        self.log.commit({**state, "folders": kept + self._data_folders([version])}, delivery)
+        return {**state, "folders": self._data_folders([version])}
 
     def _data_folders(self, versions: list[str]) -> list[str]:
         state, found = self.log.current(), versions
@@ -217,13 +223,14 @@ class StoredTable:
         return found
 
 
-def _place(folder: str) -> tuple[int, int]:
+def part_of(folder: str) -> tuple[int, int]:
+    """The season and bucket that a table's folder holds."""
     season, bucket = re.search(r"season=(-?\d+)(?:/bucket=(\d+))?$", folder).groups("0")
     return int(season), int(bucket)
 
 
 def _lies_in(folder: str, parts: Collection[Part] | None) -> bool:
-    return parts is None or (place := _place(folder)) in parts or place[0] in parts
+    return parts is None or (place := part_of(folder)) in parts or place[0] in parts
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from courtcast.incremental.games import LEAGUE_DAY, append_new_reports
 from courtcast.incremental.rankings import RankingStore
 from courtcast.incremental.ratings import merge_results
 from courtcast.incremental.scores import ScoreStore
-from courtcast.incremental.team_stats import LEAGUE_TEAM, merge_sliding_form, merge_team_stats
+from courtcast.incremental.team_stats import merge_sliding_form, merge_team_stats, sliding_form_table, team_stats_table
 from courtcast.models.store import ModelStore
 from courtcast.operators.elo import EloSettings
 from courtcast.operators.matchups import malformed_requests
@@ -21,13 +21,13 @@ from courtcast.streaming.runner import LiveTable, feed
 
 def stream_team_stats(games: DataFrame, store_dir: str, interval: str | None = None) -> LiveTable:
     """Team-season statistics over all games so far."""
-    table = StoredTable(games.sparkSession, f"{store_dir}/team_season_stats", bucket_by=LEAGUE_TEAM)
+    table = team_stats_table(games.sparkSession, f"{store_dir}/team_season_stats")
     return feed(games, table, partial(merge_team_stats, table), interval)
 
 
 def stream_sliding_form(games: DataFrame, store_dir: str, interval: str | None = None) -> LiveTable:
     """Each team's record in four-week windows that start every week."""
-    table = StoredTable(games.sparkSession, f"{store_dir}/sliding_form", bucket_by=LEAGUE_TEAM)
+    table = sliding_form_table(games.sparkSession, f"{store_dir}/sliding_form")
     return feed(games, table, partial(merge_sliding_form, table), interval)
 
 

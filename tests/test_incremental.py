@@ -16,11 +16,17 @@ from courtcast.incremental.games import LEAGUE_DAY, append_new_reports, arrival_
 from courtcast.incremental.rankings import RankingStore
 from courtcast.incremental.ratings import merge_results, rate_new_season, restate_ratings, split_off_newest_season
 from courtcast.incremental.scores import ScoreStore
-from courtcast.incremental.team_stats import LEAGUE_TEAM, merge_sliding_form, merge_team_stats, read_team_stats
+from courtcast.incremental.team_stats import (
+    merge_sliding_form,
+    merge_team_stats,
+    read_team_stats,
+    sliding_form_table,
+    team_stats_table,
+)
 from courtcast.operators.elo import elo_ratings
 from courtcast.plans import updates
 from courtcast.plans.definitions import definition
-from courtcast.sources.stored import BUCKETS_SETTING, CommitLog, Delivery, DeliveryConflictError, StoredTable
+from courtcast.sources.stored import BUCKETS_SETTING, CommitLog, Delivery, DeliveryConflictError, StoredTable, part_of
 from courtcast.sources.tables import FeatureInputs, read_table
 from tests.support.by_hand import elo_by_hand, is_rated
 from tests.support.failures import Stopped, stopping_before_commit
@@ -39,14 +45,14 @@ def folders_before(season: int, folders: list[str]) -> list[str]:
 @contextmanager
 def touched_buckets(root: Path) -> Iterator[dict[str, set[str]]]:
     """Gives, once the block has ended, the buckets that it has read or written in each table below `root`."""
-    touched, read, used, before = defaultdict(set), StoredTable.read, [], set(root.rglob("*.parquet"))
+    touched, read, used, before = defaultdict(set), StoredTable._scan, [], set(root.rglob("*.parquet"))
 
     def noting_files(*arguments):
         rows = read(*arguments)
         used.extend(rows.inputFiles())
         return rows
 
-    with patch.object(StoredTable, "read", noting_files):
+    with patch.object(StoredTable, "_scan", noting_files):
         yield touched
     for path in [*map(Path, used), *set(root.rglob("*.parquet")) - before]:
         touched[path.parts[-5]].add("/".join(path.parts[-3:-1]))
@@ -116,8 +122,8 @@ def test_a_delivery_of_one_row_reads_and_writes_one_bucket_of_each_table(spark,
         append_new_reports(stored("reports", LEAGUE_DAY), games, name)
         merge_results(stored("history", ["league"]), stored("ratings", ["league"]), games, name)
         against_itself = games.withColumn("l_team_id", F.col("w_team_id"))
-        merge_team_stats(stored("stats", LEAGUE_TEAM), against_itself, name)
-        merge_sliding_form(stored("form", LEAGUE_TEAM), against_itself, name)
+        merge_team_stats(team_stats_table(spark, f"{tmp_path}/stats"), against_itself, name)
+        merge_sliding_form(sliding_form_table(spark, f"{tmp_path}/form"), against_itself, name)
         RankingStore(spark, str(tmp_path)).merge(ranks, name)
         ScoreStore(spark, str(tmp_path)).merge(stated, results, name)
 
@@ -155,7 +161,8 @@ def test_upsert_resumes_and_takes_deliveries_in_any_order(sql_over, odd_dir, tab
     assert table.read().select(*games.columns).exceptAll(games).isEmpty()
 
 
-def test_statistics_count_no_game_twice(sql_over, odd_dir, table, games):
+def test_statistics_count_no_game_twice(spark, sql_over, odd_dir, tmp_path, games):
+    table = team_stats_table(spark, f"{tmp_path}/my [table]")
     merge_team_stats(table, games.where("day_num <= 100"), "first")
     with pytest.raises(Stopped), stopping_before_commit(table.path):
         merge_team_stats(table, games.where("day_num > 100"), "second")
@@ -229,7 +236,8 @@ def test_implausible_seasons_share_a_folder_and_are_still_scored(spark, tmp_path
     store, no_games = ScoreStore(spark, str(tmp_path)), frame(spark, "tourney_games", [])
     stated = frame(spark, "stored_predictions", [(season, 1, f"{season}_1_2", 0.5) for season in range(5000, 5500)])
     store.merge(stated, no_games, "predictions")
+    (folder,) = store.predictions.folders()
     store.merge(stated.limit(0), frame(spark, "tourney_games", [(1, "M", 5003, 140, 1, 70, 2, 60)]), "result")
     store.merge(frame(spark, "stored_predictions", [(9000, 1, "5003_2_1", 0.0)]), no_games, "correction")
-    assert len(store.predictions.folders()) == 1
+    assert set(map(part_of, store.predictions.folders())) == {part_of(folder)}
     assert_same_rows(store.scores.read(), [(1, "M", 5003, 1, 0.0, 0.0)])
