@@ -21,13 +21,30 @@ def _split_files(files: DataFrame) -> DataFrame:
     # A generator pins each expensive value in a column; a plain projection would be folded into all its uses.
     split = files.withColumn("records", F.explode(F.array(csv_text.records(F.col("file_bytes")))))
     header = F.transform(csv_text.raw_fields(F.get("records", 0)), csv_text.unquoted)
-    id_at, pred_at = (F.nullif(F.array_position(header, name), F.lit(0)) for name in (ID_HEADER, PRED_HEADER))
-    layout = F.struct(header.alias("header"), id_at.cast("int").alias("id_at"), pred_at.cast("int").alias("pred_at"))
+    layout = F.struct(header.alias("header"), *column_places(header))
     lines = F.slice("records", 2, F.array_size("records"))
     return split.select(*files.columns, lines.alias("lines"), F.inline(F.array(layout)))
 
 
-def _prediction(fields: Column) -> Column:
+def column_places(header: Column) -> list[Column]:
+    """id_at and pred_at: where a header has ID and Pred, from 1; null if it does not."""
+    places = {"id_at": F.array_position(header, ID_HEADER), "pred_at": F.array_position(header, PRED_HEADER)}
+    return [F.nullif(place, F.lit(0)).cast("int").alias(name) for name, place in places.items()]
+
+
+def structure_fault() -> Column:
+    """What the header and length of a file, beside reference_header and reference_length, show to be wrong first."""
+    header = F.col("header")
+    complete = F.array_contains(header, ID_HEADER) & F.array_contains(header, PRED_HEADER)
+    return (
+        F.when(header.isNull() | F.isnull("reference_header"), "unreadable")
+        .when((header != F.col("reference_header")) | ~complete, "column_mismatch")
+        .when(F.col("length") != F.col("reference_length"), "row_count_mismatch")
+    )
+
+
+def prediction_of(fields: Column) -> Column:
+    """The matchup_id and pred among a record's raw fields, in a row that has the `column_places`."""
     matchup_id, pred = (csv_text.unquoted(F.try_element_at(fields, place)) for place in ("id_at", "pred_at"))
     return F.struct(
         F.when(matchup_id != "", matchup_id).alias("matchup_id"), csv_text.decimal_number(pred).alias("pred")
@@ -38,7 +55,7 @@ def submission_rows(files: DataFrame) -> DataFrame:
     """file_id, row_no from 1, matchup_id and pred for every data line. Unreadable values are null."""
     lines = _split_files(files).select("file_id", "id_at", "pred_at", F.posexplode("lines").alias("index", "line"))
     parsed = lines.withColumn("fields", csv_text.raw_fields(F.col("line")))
-    parsed = parsed.withColumn("prediction", _prediction(F.col("fields")))
+    parsed = parsed.withColumn("prediction", prediction_of(F.col("fields")))
     return parsed.select("file_id", (F.col("index") + 1).cast("long").alias("row_no"), "prediction.*")
 
 
@@ -69,7 +86,7 @@ def archived_files(files: DataFrame) -> DataFrame:
 
 
 def _contents(files: DataFrame, *keys: str | Column) -> DataFrame:
-    rows = F.transform(F.transform("lines", csv_text.raw_fields), _prediction)
+    rows = F.transform(F.transform("lines", csv_text.raw_fields), prediction_of)
     return _split_files(files).select(
         *keys, F.md5("file_bytes").alias("md5"), "header", F.array_size("lines").alias("length"), rows.alias("rows")
     )
@@ -103,15 +120,7 @@ def verify_submissions(generated: DataFrame, archive: DataFrame) -> DataFrame:
     ours = _contents(generated.where(F.col("reference_id").isNotNull()), "file_id", "reference_id")
     theirs = stage(_contents(archive, F.col("file_id").alias("reference_id")))
     outlines = with_prefix(theirs.drop("rows"), "reference_", ["reference_id"])
-    header = F.col("header")
-    complete = F.array_contains(header, ID_HEADER) & F.array_contains(header, PRED_HEADER)
-    status = (
-        F.when(header.isNull() | F.isnull("reference_header"), "unreadable")
-        .when((header != F.col("reference_header")) | ~complete, "column_mismatch")
-        .when(F.col("length") != F.col("reference_length"), "row_count_mismatch")
-        .when(~F.col("same_ids"), "id_mismatch")
-        .otherwise(COMPARED)
-    )
+    status = structure_fault().when(~F.col("same_ids"), "id_mismatch").otherwise(COMPARED)
     checked = _compare_rows(ours, theirs).join(outlines, "reference_id", "left").withColumn("status", status)
     compared = F.col("status") == COMPARED
     return checked.select(

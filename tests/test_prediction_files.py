@@ -163,6 +163,34 @@ def test_a_folder_of_real_files_is_checksummed_verified_and_restored(spark, tmp_
         audit_folder(spark, f"{tmp_path}/nowhere", pairs, str(output))
 
 
+@pytest.mark.parametrize("piece_bytes", [7, 64])
+def test_files_in_many_pieces_are_audited_like_whole_ones(spark, odd_dir, tmp_path, piece_bytes):
+    uploads, folder, output = table_rows(odd_dir, "submission_files"), tmp_path / "in", tmp_path / "out"
+    contents = {str(file["file_id"]): file["file_bytes"] for file in uploads if file["file_bytes"] is not None}
+    listed = {str(file["file_id"]): str(file["reference_id"]) for file in uploads if file["reference_id"] is not None}
+    # Made up for the test: ids with quoted line breaks, and lines that start like a byte-order mark.
+    lines = "".join(f'"a""\n{n}\r\n",0.{n}\r\n\n\ufeffb{n},inf\n' for n in range(200))
+    contents["long"] = long = f"\ufeff\n\r\n\n\n\n\nID,Pred\n{lines}".encode()
+    changes = {"same": (b"\r\n\n", b"\n"), "value": (b"0.199", b"0.9"), "id": ("\ufeffb77".encode(), b"b77")}
+    contents |= {name: long.replace(*change) for name, change in changes.items()} | {"short": b"ID,Pred"}
+    listed |= dict.fromkeys([*changes, "short"], "long") | {"long": "short"}
+    folder.mkdir()
+    for path, content in contents.items():
+        (folder / path).write_bytes(content)
+    pairs = small_frame(spark, listed.items(), "path string, reference_path string")
+    report = audit_folder(spark, str(folder), pairs, str(output), piece_bytes).collect()
+    assert_same_rows(
+        [(row.path, row.status, row.max_abs_diff, row.exact_match) for row in report if row.reference_path],
+        [(path, *verdict_by_hand(contents.get(path), contents.get(other))[:5:2]) for path, other in listed.items()],
+    )
+    digests = {path: (len(content), md5(content).hexdigest()) for path, content in contents.items()}
+    assert {row.path: (row.size_bytes, row.md5) for row in report if row.md5} == digests
+    stored = StoredTable(spark, f"{output}.details/files").read().where("path = 'long'").orderBy("offset")
+    pieces = [row.file_bytes for row in stored.collect()]
+    assert b"".join(pieces) == (output / "long").read_bytes() == long
+    assert max(map(len, pieces)) < piece_bytes + 25
+
+
 def test_a_failed_write_leaves_the_older_output(spark, tmp_path):
     rows = frame(spark, "stored_predictions", [(1, 0, "1_2_3", 0.5)])
     write_predictions(rows, str(tmp_path), ["row_seq"])
