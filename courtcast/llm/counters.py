@@ -99,7 +99,7 @@ class MergeListCounter(TokenCounter):
 
 
 class RankFileCounter(TokenCounter):
-    """Counts as `tiktoken` encodes ordinary text, for lines of a token in Base64 and its rank, and a split `pattern`."""
+    """Counts as `tiktoken` encodes ordinary text, for lines of a Base64 token and its rank, and a split `pattern`."""
 
     def __init__(self, definition: bytes, pattern: str = SPLIT_PATTERN):
         fields = definition.split()

@@ -5,7 +5,8 @@ The score of an anchor and a row is packed with both into one key of bytes, whic
 window of scores below its own, and the negatives that follow fill it. No anchor's rows are ever held together.
 
 Each block of anchors is scored against all rows, but only pairs that can matter are shuffled. A first scan sends each
-task's best positives, which fixes the windows. A second sends each task's best negatives within each of them.
+task's best positives, which fixes the windows. A second sends each task's best negatives within each of them. As a
+task's lists fill, nearly all pairs fall below them, and cost no more than their product and one comparison.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby, islice, product
 from typing import NamedTuple
 
 import numpy as np
@@ -32,9 +33,9 @@ from courtcast.llm.searching import NO_SCORE, Leaders, answer_in_blocks, shared
 # negative. That puts a positive before the negatives of its own score, which its window can hold if that score is 0.
 _KEY = ">IQ?Q"
 _KEYS_PER_TASK = 500_000
-_TILE_CELLS = 1 << 18
-# Below these squared lengths, inner products are exact in doubles and in 64-bit integers.
-_DOUBLE_LIMIT, _INTEGER_LIMIT = 2.0**52, 2.0**62
+_TILE_ANCHORS, _TILE_ROWS = 256, 2048
+# The number types, fastest first, and the squared lengths below which inner products are exact in them.
+_EXACT_BELOW = {"float32": 2.0**24, "float64": 2.0**52, "int64": 2.0**62}
 _RESULT = (
     "anchor_id bigint, positive_id bigint, rank int, negative_id bigint, positive_score bigint, negative_score bigint"
 )
@@ -152,7 +153,7 @@ def _fill_windows(entries: Iterable[tuple[bytes, None]], block: Broadcast, minin
 
 def _best_positives(batches: Iterator[pa.RecordBatch], block: Broadcast, mining: Mining) -> Iterator[Pair]:
     leaders = Leaders(len(block.value[0]), mining.positives)
-    for anchors, ids, scores, same_label in _tiles(batches, block, mining.scale):
+    for anchors, ids, scores, same_label in _tiles(batches, block, mining.scale, leaders.floors):
         leaders.offer(anchors, ids, np.where(same_label, scores, NO_SCORE))
     return _pairs(leaders, is_negative=False)
 
@@ -161,7 +162,13 @@ def _best_negatives(
     batches: Iterator[pa.RecordBatch], block: Broadcast, windows: Broadcast, mining: Mining
 ) -> Iterator[Pair]:
     boards = [Leaders(len(bounds), mining.negatives) for bounds in windows.value]
-    for anchors, ids, scores, same_label in _tiles(batches, block, mining.scale):
+
+    def floors(anchors: np.ndarray) -> np.ndarray:
+        low, high = np.moveaxis(windows.value[:, anchors], 2, 0)
+        lowest = np.maximum(low, [leaders.floors(anchors) for leaders in boards])
+        return lowest.min(axis=0, where=low <= high, initial=np.iinfo(np.int64).max)
+
+    for anchors, ids, scores, same_label in _tiles(batches, block, mining.scale, floors):
         scores[same_label] = NO_SCORE
         for leaders, bounds in zip(boards, windows.value):
             inside = (scores >= bounds[anchors, :1]) & (scores <= bounds[anchors, 1:])
@@ -197,20 +204,33 @@ def _quantised(rows: pa.Table | pa.RecordBatch, scale: float) -> Iterator[tuple[
         with np.errstate(over="ignore"):
             values = np.floor(components.to_numpy().reshape(len(places), length) * scale)
             squares = np.square(values).sum(axis=1)
-        usable = squares < _INTEGER_LIMIT
+        usable = squares < _EXACT_BELOW["int64"]
         if usable.any():
-            places, kind = places[usable], np.float64 if squares[usable].max() < _DOUBLE_LIMIT else np.int64
+            places, longest = places[usable], squares[usable].max()
+            kind = next(kind for kind, limit in _EXACT_BELOW.items() if longest < limit)
             yield length, _Vectors(places, ids[places], labels[places], values[usable].astype(kind))
 
 
-def _tiles(batches: Iterator[pa.RecordBatch], block: Broadcast, scale: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Some anchors and some rows' ids at a time, with their scores and whether their labels agree, by [anchor, row]."""
+def _slices(vectors: _Vectors, size: int) -> list[_Vectors]:
+    starts = range(0, len(vectors.ids), size)
+    return [_Vectors(*(column[start : start + size] for column in vectors)) for start in starts]
+
+
+def _tiles(
+    batches: Iterator[pa.RecordBatch], block: Broadcast, scale: float, floors: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some anchors and some rows' ids at a time, with their scores and whether their labels agree, by [anchor, row].
+
+    `floors` gives the lowest scores that some anchors still have a use for. Anchors and rows with none are left out.
+    """
     _, by_length = block.value
-    for length, rows in (found for batch in batches for found in _quantised(batch, scale) if found[0] in by_length):
-        everyone, step = _Vectors(*by_length[length]), max(1, _TILE_CELLS // len(rows.ids))
-        kind = np.float64 if everyone.values.dtype == rows.values.dtype == np.float64 else np.int64
-        for start in range(0, len(everyone.ids), step):
-            anchors = _Vectors(*(column[start : start + step] for column in everyone))
-            scores = np.matmul(anchors.values, rows.values.T, dtype=kind, casting="unsafe").astype(np.int64)
-            scores[anchors.ids[:, None] == rows.ids] = NO_SCORE
-            yield anchors.places, rows.ids, scores, anchors.labels[:, None] == rows.labels
+    for length, found in (own for batch in batches for own in _quantised(batch, scale) if own[0] in by_length):
+        for rows, anchors in product(_slices(found, _TILE_ROWS), _slices(_Vectors(*by_length[length]), _TILE_ANCHORS)):
+            kind = max(anchors.values.dtype.name, rows.values.dtype.name, key=_EXACT_BELOW.get)
+            scores = anchors.values.astype(kind, copy=False) @ rows.values.astype(kind, copy=False).T
+            useful = scores >= floors(anchors.places).astype(kind)[:, None]
+            ours, theirs = np.flatnonzero(useful.any(axis=1)), np.flatnonzero(useful.any(axis=0))
+            if len(ours):
+                scores = scores.take(ours, axis=0).take(theirs, axis=1).astype(np.int64)
+                scores[anchors.ids[ours, None] == rows.ids[theirs]] = NO_SCORE
+                yield anchors.places[ours], rows.ids[theirs], scores, anchors.labels[ours, None] == rows.labels[theirs]

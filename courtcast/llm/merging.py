@@ -47,7 +47,8 @@ class MergeRules:
         """For a tokenizer that lists no merges, but joins any two neighbours that spell a token, by its rank."""
         best_first = sorted(vocabulary, key=lambda token: token_ranks[vocabulary[token]])
         halves = ((token[:cut], token[cut:]) for token in best_first for cut in range(1, len(token)))
-        return cls(vocabulary, [pair for pair in halves if pair[0] in vocabulary and pair[1] in vocabulary], token_ranks)
+        merges = [(left, right) for left, right in halves if left in vocabulary and right in vocabulary]
+        return cls(vocabulary, merges, token_ranks)
 
     def surviving_symbols(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """How many tokens become of each sequence. They lie end to end in `symbols`, and none may be empty."""

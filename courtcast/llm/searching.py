@@ -67,6 +67,10 @@ class Leaders:
     def __init__(self, lists: int, size: int):
         self._scores, self._ids = np.full((lists, size), NO_SCORE), np.zeros((lists, size), np.int64)
 
+    def floors(self, lists: np.ndarray) -> np.ndarray:
+        """For each of the `lists`, the score below which no offer can change it."""
+        return self._scores[lists, -1]
+
     def offer(self, lists: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """`scores[list, row]` rates rows for some different `lists`. The rows' `ids` must not fall."""
         size = self._scores.shape[1]

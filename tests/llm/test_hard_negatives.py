@@ -8,7 +8,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from courtcast.core.workspace import small_frame
-from courtcast.llm import queries
+from courtcast.llm import hard_negatives, queries
 from courtcast.llm.hard_negatives import Mining, Pair, mine_hard_negatives
 from tests.llm.samples import assert_matches_sql
 from tests.support.frames import SPREAD_OUT, assert_same_rows, settings
@@ -71,6 +71,17 @@ def test_scores_beyond_the_reach_of_doubles_are_exact(spark):
     assert any(int(float(triple[5])) != triple[5] for triple in expected)
 
 
+@pytest.mark.parametrize("large", [0.5, 9.237, 9.24, 3e6 + 1 / 256])
+def test_passing_over_low_scores_loses_no_tie_in_any_number_type(spark, monkeypatch, large):
+    monkeypatch.setattr(hard_negatives, "_TILE_ANCHORS", 3)
+    monkeypatch.setattr(hard_negatives, "_TILE_ROWS", 5)
+    # Ids fall, so that each later row wins its ties. Only some batches hold a large component.
+    rows = sorted(random_rows(5, 400, [-0.3, 0.25, 0.3, 0.5] * 20 + [large]), reverse=True)
+    rows += [(-100 - 5 * n, [large, large, large * (1 - n / 23)], n % 2) for n in range(20)]
+    with settings(spark, SPREAD_OUT):
+        assert len(assert_mined_as_by_hand(embeddings(spark, rows).coalesce(1), rows, 10)) > 300
+
+
 def test_blocks_tasks_and_a_third_of_equal_vectors_change_nothing(spark):
     rows = random_rows(3, 600, [step / 7 for step in range(-7, 8)], length=6)
     rows = [(vec_id, [0.9] * 6 if vec_id % 3 == 0 else vector, label) for vec_id, vector, label in rows]
