@@ -1,7 +1,7 @@
 """Prediction files that are too large for one row, held as pieces that each end with a whole record.
 
 Every piece is parsed on its own, and the lines get their numbers from the counts of the pieces before. All pairs of
-files are then compared in one join on those numbers, so a long file, or one that many others refer to, takes many tasks.
+files are then compared in one join on those numbers, so a long file, or one that many refer to, takes many tasks.
 """
 
 from __future__ import annotations

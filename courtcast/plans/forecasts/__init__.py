@@ -12,6 +12,7 @@ from courtcast.core.workspace import output_folder
 from courtcast.jobs.intake import quarantine_requests
 from courtcast.models import explain, linear, validation
 from courtcast.models.boosting import Fit, fit_forests
+from courtcast.models.cross_validation import CrossValidation
 from courtcast.models.ensemble import Ensemble, ForecastSettings
 from courtcast.models.scoring import Scorer
 from courtcast.models.store import ModelStore
@@ -76,6 +77,16 @@ def model_tuning(spark: SparkSession, tables_dir: str, settings: ForecastSetting
     return validation.tune_model(mirrored_training_set(spark, tables_dir), settings)
 
 
+def boosting_learning_curve(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, settings: ForecastSettings = _STANDARD
+) -> DataFrame:
+    """The cross-validated errors of both models and their blend after every tree. Stores the held-out forecasts too."""
+    folder = output_folder(spark, output_dir)
+    validated = CrossValidation(mirrored_training_set(spark, tables_dir), settings)
+    store(validated.forecasts(), f"{folder}/held_out_forecasts")
+    return store(validated.learning_curve(), f"{folder}/learning_curve")
+
+
 def feature_importance(spark: SparkSession, tables_dir: str, settings: ForecastSettings = _STANDARD) -> DataFrame:
     """How much each of the 22 features contributes to each model."""
     return explain.feature_importance(spark, Ensemble.fit(mirrored_training_set(spark, tables_dir), settings))
