@@ -27,6 +27,7 @@ CONCURRENT_JOBS = 10
 Result = TypeVar("Result")
 
 _SCRATCH_PROPERTY = "courtcast.scratch"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _setup = threading.Lock()
 
 
@@ -66,6 +67,17 @@ def passing_scratch(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCRATCH_PROPERTY, outer)
 
 
+@contextmanager
+def passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each query's shuffle files as it ends, so that a loop of stored steps piles none up."""
+    outer = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, outer)
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""
     return chosen or scratch_folder(spark, "output")

@@ -1,3 +1,4 @@
+import time
 import random
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from courtcast.core.components import component_roots
 from courtcast.core.files import lies_in
 from courtcast.core.joins import lookup
 from courtcast.core.ordering import latest, number_rows, rank_rows
-from courtcast.core.workspace import concurrently, scratch_folder, shared_folder, small_frame, stage
+from courtcast.core.workspace import concurrently, passing_shuffles, scratch_folder, shared_folder, small_frame, stage
 from courtcast.sources.tables import read_table
 from tests.support.frames import LOW_SKEW_LIMITS, SPREAD_OUT, assert_same_rows, counted_jobs, final_plan, settings
 
@@ -116,3 +117,18 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, layout):
 def test_components_of_a_single_graph(spark):
     graph = small_frame(spark, [(5, -(2**63)), (9, 5), (7, 8)], "a bigint, b bigint")
     assert_same_rows(component_roots(graph, [], "a", "b"), [(5, -(2**63)), (9, -(2**63)), (8, 7)])
+
+
+def test_a_loop_of_stored_steps_leaves_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        found = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in found.split("\n") if name.endswith(".data")}
+
+    before = shuffle_files()
+    with passing_shuffles(spark):
+        stored = stage(spark.range(1000).repartition(3, "id"))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert stored.count() == 1000
