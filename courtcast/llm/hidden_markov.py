@@ -27,19 +27,16 @@ class HiddenMarkov(NamedTuple):
     transition: np.ndarray
     emission: np.ndarray
 
-    @classmethod
-    def initial(cls, frequencies: np.ndarray, states: int, seed: int) -> HiddenMarkov:
-        """States that differ at random and tend to last, which lets a few iterations tell them apart."""
-        emission = frequencies[:, None] * np.random.default_rng(seed).lognormal(0, 1, (len(frequencies), states))
-        transition = _FIRST_STICKINESS * np.eye(states) + (1 - _FIRST_STICKINESS) / states
-        return cls(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
-
     @classmethod
     def view_of(cls, table: np.ndarray) -> HiddenMarkov:
         """The three parts of a table in which they lie one below the other."""
         states = table.shape[1]
         return cls(table[0], table[1 : 1 + states], table[1 + states :])
 
+    def with_lasting_states(self) -> HiddenMarkov:
+        """Counts by which states tend to last, which lets a few iterations tell them apart."""
+        return self._replace(transition=np.eye(len(self.start)) * _FIRST_STICKINESS / (1 - _FIRST_STICKINESS))
+
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each sequence, summed over all paths of states."""
         order = _longest_first(offsets)
@@ -73,13 +70,16 @@ class HiddenMarkov(NamedTuple):
         counts.start[:] += occupied.sum(axis=0)
         counts.transition[:] += moves * self.transition
 
-    def normalised(self, pseudo_counts: np.ndarray) -> HiddenMarkov:
-        """Counts turned into probabilities. The states share each symbol's `pseudo_counts` by their use."""
+    def normalised(self, counts: np.ndarray, symbols: int) -> HiddenMarkov:
+        """These counts, of so many `symbols` in all, as probabilities for just those that have the given `counts`.
+
+        Each symbol is counted once more, which the states share by their use.
+        """
         start, transition = self.start + 1 / len(self.start), self.transition + 1 / len(self.start)
-        use = self.emission.sum(axis=0) + 1
-        emission = self.emission + np.outer(pseudo_counts, use / use.sum())
+        use = self.emission.sum(axis=0)
+        share = (use + 1) / (use + 1).sum()
         transition /= transition.sum(axis=1, keepdims=True)
-        return HiddenMarkov(start / start.sum(), transition, emission / emission.sum(axis=0))
+        return HiddenMarkov(start / start.sum(), transition, (counts + share) / (use + symbols * share))
 
     def _forward(
         self, symbols: np.ndarray, offsets: np.ndarray, span: range, predicted: np.ndarray

@@ -1,33 +1,32 @@
-"""A hidden Markov language model over the whole vocabulary of a corpus.
+"""A hidden Markov language model in which every state has its own probability for every word of the corpus.
 
-A text is its words, with A to Z in lower case, and then one end token. The most frequent words are symbols of their
-own, which the latent states emit. All others are emitted as one rare symbol, and share its probability by their exact
-corpus counts plus one. The parameters that travel to tasks are thus of fixed size, while the vocabulary, which grows
-with the corpus, stays a table and is joined. With a single state the model equals the add-one unigram model.
+A text is its words, with A to Z in lower case, and then one end token. How often each state is expected to emit each
+word is a table that grows with the vocabulary. In a Baum-Welch pass, blocks of texts are joined to the part of it that
+they need, and their new counts are summed by word. Only the counts of starts and transitions and each state's total
+are shared by all tasks. With a single state the model equals the add-one unigram model.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.core.workspace import stage
-from courtcast.llm.batches import Words, chunks, offsets_of, pack_binary, unpack_binary
-from courtcast.llm.corpus import ids_and_texts, readable_text
+from courtcast.core.workspace import passing_scratch, passing_shuffles, scratch_folder, stage
+from courtcast.llm.batches import chunks, pack_binary, unpack_binary
 from courtcast.llm.hidden_markov import HiddenMarkov
+from courtcast.llm.word_shards import CODE, COUNT, Batches, Blocks, in_groups, listed_words, word_hashes
 
-_RARE, _END, _FIRST_WORD = range(3)
-# No word is empty, so this spelling is free for the end token.
-_END_WORD = ""
+# Expected counts per word are stored in single precision. All sums and recursions are in double precision.
+WEIGHT = np.dtype("<f4")
+
+_WEIGHT_COLUMNS = "shard bigint, size bigint, weights binary, totals array<double>"
 _TRAINING_CHUNK_SYMBOLS = 300_000
 
 
@@ -35,58 +34,52 @@ _TRAINING_CHUNK_SYMBOLS = 300_000
 class ModelSettings:
     """Each of the `iterations` runs the chain through every training text, from its start to its end.
 
-    Up to `frequent_words` words get probabilities of their own in each state. That bounds the parameters that every
-    task holds, at about 200 bytes per word. None gives them to all words, which is exact but needs that much for each.
+    A task works on about `block_bytes` of text at a time. Beyond rounding, that has no effect on the model.
     """
 
     states: int = 8
     iterations: int = 5
-    frequent_words: int | None = 65_000
+    block_bytes: int = 8 << 20
     seed: int = 42
 
 
-class Symbols(NamedTuple):
-    """The frequent `words`, and for each symbol its training `counts` and the number of word `types` it stands for."""
-
-    words: pa.Array
-    counts: np.ndarray
-    types: np.ndarray
-
-    @property
-    def code_type(self) -> np.dtype:
-        return np.min_scalar_type(len(self.counts))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-        """The symbols of the texts end to end, the number in each text, and the rare words of each text."""
-        words = Words.of(pc.ascii_lower(texts))
-        known = pc.add(pc.index_in(words.vocabulary, self.words), _FIRST_WORD).fill_null(_RARE)
-        symbols = known.to_numpy().astype(self.code_type)[words.codes]
-        is_rare = symbols == _RARE
-        bounds = pa.array(offsets_of(is_rare)[words.offsets], pa.int32())
-        rare = pa.ListArray.from_arrays(bounds, words.vocabulary.take(words.codes[is_rare]))
-        return np.insert(symbols, words.offsets[1:], _END), words.sizes + 1, rare
-
-
 @dataclass(frozen=True)
 class LanguageModel:
+    """The `vocabulary`, in `shards`, has each word's count and its `weights`: how often each state emits it.
+
+    `totals` are the expected counts with all words taken as one. Training saw `tokens`, and `types` different ones.
+    """
+
     vocabulary: DataFrame
-    symbols: Symbols
-    chain: HiddenMarkov
+    shards: int
+    totals: HiddenMarkov
+    tokens: int
+    types: int
+    settings: ModelSettings
 
     @classmethod
     def fit(cls, documents: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
-        """Count the words of all texts and train the states on all of them by Baum-Welch. Repeated rows count again."""
-        texts = documents.select(readable_text())
-        counted = texts.mapInArrow(_count_words, "word string, count bigint")
-        vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
-        symbols = _choose_symbols(vocabulary, settings.frequent_words)
-        encoded = texts.mapInArrow(partial(_encode_texts, symbols=symbols), "symbols binary")
-        # A chunk takes as many steps as its longest text, so texts of like length go together.
-        sequences = stage(encoded.sortWithinPartitions(F.length("symbols")))
-        chain = HiddenMarkov.initial(symbols.counts + symbols.types, settings.states, settings.seed)
-        for _ in range(settings.iterations):
-            chain = _expected_counts(sequences, symbols.code_type, chain).normalised(symbols.types)
-        return cls(vocabulary, symbols, chain)
+        """Count the words of all texts and train the states on all of them by Baum-Welch. Repeated rows count again.
+
+        Each pass is stored, so a lost executor repeats part of one at most. A very long text needs memory for its
+        symbols and its distinct words, and none for the recursion.
+        """
+        spark, states = documents.sparkSession, settings.states
+        folder = scratch_folder(spark, "language-model")
+        with passing_scratch(spark), passing_shuffles(spark):
+            blocks = Blocks.of(documents, settings.block_bytes)
+            words = stage(blocks.vocabulary())
+            routes, passes = stage(blocks.routes(words)), scratch_folder(spark, "passes")
+            guessed = words.mapInArrow(partial(_first_weights, settings=settings), f"{_WEIGHT_COLUMNS}, tokens bigint")
+            weights = _stored(guessed, f"{passes}/0")
+            tokens, types = weights.agg(F.sum("tokens"), F.sum(F.col("size") - 1)).first()
+            totals = _totals(weights, states).with_lasting_states()
+            for done in range(1, settings.iterations + 1):
+                counted = _expected_counts(blocks, routes, weights.select("shard", "size", "weights"), totals, types)
+                weights = _stored(counted, f"{passes}/{done % 2}")
+                totals = _totals(weights, states)
+            vocabulary = _stored(words.join(weights.select("shard", "weights").hint("merge"), "shard"), folder)
+        return cls(vocabulary, blocks.shards, totals, tokens, types, settings)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per input row, with doc_id and these columns. A null or empty text is just its end token.
@@ -96,95 +89,95 @@ class LanguageModel:
         - base_score: the sum of log10((c + 1) / (N + V + 1)), for V distinct tokens and a token's count c.
         - score: the exact log10 probability of the whole text, with all unseen words taken as one word.
         """
-        schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, chain double, rare array<string>"
-        read = ids_and_texts(documents).mapInArrow(partial(_read_texts, symbols=self.symbols, chain=self.chain), schema)
-        read = stage(read.select("*", F.size("rare").alias("n_rare"), F.monotonically_increasing_id().alias("serial")))
-        rare = (
-            read.select("serial", F.explode("rare").alias("word"))
-            .join(self.vocabulary.hint("shuffle_hash"), "word")
-            .groupBy("serial")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-        )
-        counts, types = self.symbols.counts, self.symbols.types
-        tokens = int(counts.sum())
-        all_mass, rare_mass = tokens + int(types.sum()) if tokens else 1, int(counts[_RARE] + types[_RARE])
-        rare_logs = F.coalesce("rare_logs", F.lit(0.0))
-        return read.join(rare, "serial", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-            F.lit(tokens).cast("bigint").alias("train_tokens"),
-            (F.col("log_counts") + rare_logs - F.col("n_tokens") * math.log10(all_mass)).alias("base_score"),
-            (F.col("chain") + rare_logs - F.col("n_rare") * math.log10(rare_mass)).alias("score"),
-        )
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, limit=8 << 20):
-        words = Words.of(pc.ascii_lower(chunk["text"]))
-        yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
-        yield pa.record_batch({"word": pa.array([_END_WORD], words.vocabulary.type), "count": [len(chunk)]})
-
-
-def _highest_rare_count(words: DataFrame, limit: int) -> int:
-    """The lowest count that leaves at most `limit` words above it. Words of equal count stay together."""
-    spectrum = words.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(limit + 1).collect()
-    levels, sizes = np.array(spectrum, np.int64).reshape(-1, 2).T
-    return int(levels[np.cumsum(sizes) > limit].max(initial=0))
-
-
-def _choose_symbols(vocabulary: DataFrame, limit: int | None) -> Symbols:
-    count, is_end = F.col("count"), F.col("word") == _END_WORD
-    words = vocabulary.where(~is_end)
-    too_rare = 0 if limit is None else _highest_rare_count(words, limit)
-    frequent = words.where(count > too_rare).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    is_rare = ~is_end & (count <= too_rare)
-    totals = F.sum(F.when(is_rare, count)), F.count_if(is_rare), F.sum(F.when(is_end, count))
-    rare_tokens, rare_types, ends = (total or 0 for total in vocabulary.agg(*totals).first())
-    counts = np.concatenate([[rare_tokens, ends], frequent["count"].to_numpy()])
-    types = np.concatenate([[rare_types + 1], np.ones(len(frequent) + 1, np.int64)])
-    return Symbols(frequent["word"].combine_chunks(), counts, types)
-
-
-def _encode_texts(batches: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, limit=4 << 20):
-        encoded, sizes, _ = symbols.encode(chunk["text"])
-        yield pa.record_batch({"symbols": pack_binary(encoded, offsets_of(sizes))})
-
-
-def _expected_counts(sequences: DataFrame, code_type: np.dtype, chain: HiddenMarkov) -> HiddenMarkov:
-    """Each task adds up the counts of its texts in one table of fixed size; Spark sums those tables by row."""
-    shape = np.vstack(chain).shape
-    states = [f"state_{state}" for state in range(shape[1])]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(shape)
-        for chunk in chunks(batches, "symbols", _TRAINING_CHUNK_SYMBOLS * code_type.itemsize):
-            chain.count_into(HiddenMarkov.view_of(table), *unpack_binary(chunk["symbols"], code_type))
-        used = np.flatnonzero(table.any(axis=1))
-        yield pa.record_batch([used, *table[used].T], ["row", *states])
-
-    partial_counts = sequences.mapInArrow(count, ", ".join(["row bigint", *(f"{name} double" for name in states)]))
-    rows, *sums = partial_counts.groupBy("row").sum(*states).toArrow().columns
-    total = np.zeros(shape)
-    total[rows.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
-    return HiddenMarkov.view_of(total)
-
-
-def _read_texts(batches: Iterator[pa.RecordBatch], symbols: Symbols, chain: HiddenMarkov) -> Iterator[pa.RecordBatch]:
-    """Everything about each text that needs no count of a rare word, and its rare words."""
-    own_counts = np.where(np.arange(len(symbols.counts)) == _RARE, 0, symbols.counts)
-    log_counts = np.log10(own_counts + 1)
-    for chunk in chunks(batches, limit=8 << 20):
-        encoded, sizes, rare = symbols.encode(chunk["text"])
-        offsets = offsets_of(sizes)
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": sizes,
-                "n_known": np.add.reduceat((own_counts > 0)[encoded], offsets[:-1], dtype=np.int64),
-                "log_counts": np.add.reduceat(log_counts[encoded], offsets[:-1]),
-                "chain": chain.log10_likelihoods(encoded, offsets),
-                "rare": rare,
-            }
-        )
+        blocks = Blocks.of(documents, self.settings.block_bytes, self.shards)
+        read = partial(_read_block, totals=self.totals, types=self.types)
+        schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double"
+        scored = blocks.with_values(blocks.routes(self.vocabulary), self.vocabulary.drop("words"), read, schema)
+        base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.tokens + self.types + 1)
+        tokens = F.lit(self.tokens).cast("bigint").alias("train_tokens")
+        return scored.select("doc_id", "n_tokens", "n_known", tokens, base.alias("base_score"), "score")
+
+
+def _stored(rows: DataFrame, scratch: str) -> DataFrame:
+    rows.write.parquet(scratch, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(scratch)
+
+
+def _totals(weights: DataFrame, states: int) -> HiddenMarkov:
+    sums = weights.select(F.posexplode("totals")).groupBy("pos").sum("col").collect()
+    return HiddenMarkov.view_of(np.array([total for _, total in sorted(sums)]).reshape(-1, states))
+
+
+def _shard_row(shard: pa.RecordBatch, moves: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    weights = weights.astype(WEIGHT)
+    totals = np.append(moves, weights.sum(axis=0, dtype=np.float64))
+    row = {"size": [len(weights)], "weights": [weights.tobytes()], "totals": [totals]}
+    return pa.record_batch({"shard": shard["shard"][:1], **row})
+
+
+def _first_weights(batches: Batches, settings: ModelSettings) -> Batches:
+    """Each word's count times log-normal noise, which is drawn from its spelling and so not from its place."""
+    states = settings.states
+    salts = np.random.default_rng(settings.seed).integers(2**64, size=states, dtype=np.uint64)
+    for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        bits = pd.util.hash_array((word_hashes(listed_words(shard).flatten())[:, None] ^ salts).ravel())
+        radius, angle = (bits.view(np.uint32).reshape(-1, 2).T.astype(WEIGHT, order="C") + 1) / 2**32
+        noise = np.exp(np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle)).reshape(-1, states)
+        counts, _ = unpack_binary(shard["counts"], COUNT)
+        row = _shard_row(shard, np.zeros((1 + states, states)), counts[:, None] * noise)
+        yield row.append_column("tokens", pa.array([counts.sum()]))
+
+
+def _block_chain(parcels: pa.Table, totals: HiddenMarkov, types: int) -> HiddenMarkov:
+    weights, _ = unpack_binary(parcels["weights"], WEIGHT)
+    # Besides the unseen word, there is always an end token.
+    return totals.normalised(weights.reshape(-1, len(totals.start)), max(types, 1) + 1)
+
+
+def _expected_counts(
+    blocks: Blocks, routes: DataFrame, weights: DataFrame, totals: HiddenMarkov, types: int
+) -> DataFrame:
+    """One Baum-Welch pass. Counts go back to their shards along the routes by which the weights came."""
+    count = partial(_count_block, totals=totals, types=types)
+    counted = blocks.with_values(routes, weights, count, "shard bigint, places binary, weights binary, moves binary")
+    # A shard without any word keeps its row as well.
+    counted = counted.union(weights.select("shard", *[F.lit(b"")] * 3))
+    return in_groups(counted, ["shard"], blocks.tasks, partial(_sum_shard, states=len(totals.start)), _WEIGHT_COLUMNS)
+
+
+def _count_block(texts: pa.Table, parcels: pa.Table, totals: HiddenMarkov, types: int) -> Batches:
+    chain, states = _block_chain(parcels, totals, types), len(totals.start)
+    counts = HiddenMarkov(*(np.zeros(part.shape, order="F") for part in chain))
+    for chunk in chunks(texts.to_batches(), "symbols", _TRAINING_CHUNK_SYMBOLS * CODE.itemsize):
+        chain.count_into(counts, *unpack_binary(chunk["symbols"], CODE))
+    _, offsets = unpack_binary(parcels["places"], CODE)
+    # The block's starts and transitions ride along with its first parcel.
+    moves = [np.vstack(counts[:2]).tobytes(), *[b""] * (len(parcels) - 1)]
+    weights = pack_binary(counts.emission.astype(WEIGHT, order="C").ravel(), offsets * states)
+    replies = parcels.select(["shard", "places"]).append_column("weights", weights)
+    yield from replies.append_column("moves", pa.array(moves)).to_batches()
+
+
+def _sum_shard(batches: Batches, states: int) -> Batches:
+    """Every word of a shard but the first is in some block, so the highest place tells its size."""
+    sums, moves = np.zeros((states, 1)), np.zeros((1 + states) * states)
+    for batch in chunks(batches, "weights", 16 << 20):
+        places = unpack_binary(batch["places"], CODE)[0].astype(np.intp)
+        sums = np.pad(sums, ((0, 0), (0, max(0, places.max(initial=0) + 1 - sums.shape[1]))))
+        for total, more in zip(sums, unpack_binary(batch["weights"], WEIGHT)[0].reshape(-1, states).T):
+            total += np.bincount(places, more, len(total))
+        moves += unpack_binary(batch["moves"], moves.dtype)[0].reshape(-1, len(moves)).sum(axis=0)
+    yield _shard_row(batch, moves, sums.T)
+
+
+def _read_block(texts: pa.Table, parcels: pa.Table, totals: HiddenMarkov, types: int) -> Batches:
+    (symbols, offsets), (counts, _) = unpack_binary(texts["symbols"], CODE), unpack_binary(parcels["counts"], COUNT)
+    yield pa.record_batch(
+        {
+            "doc_id": texts["doc_id"].combine_chunks(),
+            "n_tokens": np.diff(offsets),
+            "n_known": np.add.reduceat((counts > 0)[symbols], offsets[:-1], dtype=np.int64),
+            "log_counts": np.add.reduceat(np.log10(counts + 1)[symbols], offsets[:-1]),
+            "score": _block_chain(parcels, totals, types).log10_likelihoods(symbols, offsets),
+        }
+    )

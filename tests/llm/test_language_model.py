@@ -3,16 +3,17 @@ import random
 import tracemalloc
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from courtcast.llm import hidden_markov, queries
 from courtcast.llm.batches import offsets_of
 from courtcast.llm.hidden_markov import HiddenMarkov
-from courtcast.llm.language_model import LanguageModel, ModelSettings
+from courtcast.llm.language_model import WEIGHT, LanguageModel, ModelSettings
+from courtcast.llm.word_shards import END_WORD, UNSEEN_WORD
 from tests.llm.samples import ascii_lower, documents, odd_rows, prose, words_of
 from tests.support.frames import SPREAD_OUT, assert_same_rows, settings, table_rows
 
@@ -64,19 +65,32 @@ def test_the_memory_for_one_sequence_does_not_grow_with_its_length(chain, monkey
         tracemalloc.stop()
         return peak
 
+    # The first call also pays for the interpreter's own caches.
+    peak_bytes(400)
     assert peak_bytes(4000) < 1.2 * peak_bytes(400)
 
 
-def test_every_one_of_very_many_words_can_have_its_own_probabilities(spark):
+def laid_out(model: LanguageModel) -> tuple[dict[str, int], np.ndarray, HiddenMarkov]:
+    """A model's words by their place in alphabetical order, their weights, and its probabilities."""
+    found = {}
+    for shard in model.vocabulary.collect():
+        found.update(zip(shard.words.split(" "), np.frombuffer(shard.weights, WEIGHT).reshape(shard.size, -1)))
+    places = {word: place for place, word in enumerate(sorted(found))}
+    weights = np.array([found[word] for word in places])
+    return places, weights, model.totals.normalised(weights, len(places))
+
+
+def test_every_one_of_very_many_words_has_its_own_probabilities(spark):
     texts = [" ".join(f"w{word}" for word in range(start, start + 700)) for start in range(0, 70_000, 700)]
-    model = LanguageModel.fit(documents(spark, enumerate(texts)), ModelSettings(3, 1, frequent_words=None))
-    places = {word: place for place, word in enumerate([None, "", *model.symbols.words.to_pylist()])}
-    (start, transition, emission), expected = model.chain, []
-    assert len(places) == len(emission) == 70_002
+    model = LanguageModel.fit(documents(spark, enumerate(texts)), ModelSettings(3, 1, block_bytes=20_000))
+    (places, _, (start, transition, emission)), expected = laid_out(model), []
+    assert len(places) == 70_002 and len(np.unique(emission, axis=0)) > 69_900
+    assert emission.sum(axis=0) == pytest.approx(1, abs=1e-9)
+    texts += ["w3 never seen w69999", ""]
     for doc_id, text in enumerate(texts):
         belief, total = start, 0.0
-        for word in [*text.split(), ""]:
-            joint = belief * emission[places[word]]
+        for word in [*text.split(), END_WORD]:
+            joint = belief * emission[places.get(word, places[UNSEEN_WORD])]
             belief, total = joint / joint.sum() @ transition, total + math.log10(joint.sum())
         expected.append((doc_id, total))
     assert_same_rows(model.score(documents(spark, enumerate(texts))).select("doc_id", "score"), expected)
@@ -102,24 +116,26 @@ def test_expected_counts_are_those_of_all_paths(chain, any_span):
     assert np.vstack(counted) == pytest.approx(np.vstack(expected))
 
 
-@pytest.mark.parametrize("frequent_words", [0, 30, 65_000])
-def test_one_state_is_the_unigram_model_however_few_words_are_frequent(spark, odd_documents, frequent_words):
+@pytest.mark.parametrize("block_bytes", [1, 8 << 20])
+def test_one_state_is_the_unigram_model_however_small_the_blocks(spark, odd_documents, block_bytes):
     training = odd_rows()[::2]
-    model = LanguageModel.fit(documents(spark, training), ModelSettings(1, 1, frequent_words))
+    model = LanguageModel.fit(documents(spark, training), ModelSettings(1, 1, block_bytes))
     expected = unigram_by_hand([row[1] for row in training], odd_rows())
     assert_same_rows(model.score(odd_documents), [(*row, row[-1]) for row in expected])
 
 
-def test_training_runs_one_unbroken_chain_through_each_text(spark):
-    texts, chosen = [prose(1, 3000), prose(2, 10), prose(3, 700)], ModelSettings(states=3, iterations=1)
-    model = LanguageModel.fit(documents(spark, enumerate(texts)), chosen)
-    first = HiddenMarkov.initial(model.symbols.counts + model.symbols.types, chosen.states, chosen.seed)
-    counted = HiddenMarkov(*map(np.zeros_like, first))
-    for text in texts:
-        encoded, sizes, _ = model.symbols.encode(pa.array([text]))
-        first.count_into(counted, encoded, offsets_of(sizes))
-    assert (counted.start.sum(), counted.transition.sum()) == pytest.approx((3, 3710))
-    assert np.vstack(model.chain) == pytest.approx(np.vstack(counted.normalised(model.symbols.types)))
+def test_training_is_baum_welch_on_whole_texts_and_one_table(spark):
+    texts, chosen = [prose(1, 3000), prose(2, 10), "", prose(3, 700)], ModelSettings(3, 2, block_bytes=1000)
+    training = documents(spark, enumerate(texts))
+    places, _, expected = laid_out(LanguageModel.fit(training, replace(chosen, iterations=0)))
+    for _ in range(chosen.iterations):
+        counted = HiddenMarkov(*map(np.zeros_like, expected))
+        for text in texts:
+            symbols = np.array([places[word] for word in [*words_of(ascii_lower(text)), END_WORD]])
+            expected.count_into(counted, symbols, np.array([0, len(symbols)]))
+        assert (counted.start.sum(), counted.transition.sum()) == pytest.approx((4, 3710))
+        expected = counted.normalised(counted.emission, len(places))
+    assert np.vstack(laid_out(LanguageModel.fit(training, chosen))[2]) == pytest.approx(np.vstack(expected), rel=1e-5)
 
 
 def test_states_learn_languages_whatever_the_partitioning(spark):
@@ -127,10 +143,11 @@ def test_states_learn_languages_whatever_the_partitioning(spark):
     training = documents(spark, [(n, prose(n, 80, languages[n % 2])) for n in range(60)])
     orderly = f"{prose(100, 50, languages[0])} {prose(101, 50, languages[1])}"
     jumbled = " ".join(random.Random(1).sample(orderly.split(), 100))
-    unseen, few = documents(spark, [(1, orderly), (2, jumbled)]), ModelSettings(states=3, frequent_words=40)
+    unseen, few = documents(spark, [(1, orderly), (2, jumbled)]), ModelSettings(states=3)
     whole = LanguageModel.fit(training.coalesce(1), few).score(unseen).orderBy("doc_id").collect()
     with settings(spark, SPREAD_OUT):
-        assert_same_rows(LanguageModel.fit(training.repartition(5), few).score(unseen), whole)
+        spread = LanguageModel.fit(training.repartition(5), few).score(unseen).orderBy("doc_id").collect()
+    assert np.array(spread) == pytest.approx(np.array(whole))
     assert whole[0].base_score == pytest.approx(whole[1].base_score)
     assert whole[0].score - 10 > whole[0].base_score > whole[1].score + 10
 
