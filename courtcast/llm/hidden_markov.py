@@ -53,19 +53,20 @@ class HiddenMarkov(NamedTuple):
         for span in spans[:-1]:
             ((_, _, occupied, _),) = deque(self._forward(symbols, offsets, span, borders[-1]), maxlen=1)
             borders.append(occupied @ self.transition)
-        moves, onward = np.zeros_like(self.transition), np.empty((0, len(self.start)))
+        moves, onward = np.zeros(self.transition.shape), self.transition[:0]
+        reverse = self.transition.T.copy()
         for span in reversed(spans):
             steps = list(self._forward(symbols, offsets, span, borders.pop()))
             for _, emitted, occupied, scale in reversed(steps):
                 # Only the first sequences go on after this step. For the others, the backward probability is 1.
-                going_on, backward = slice(len(onward)), onward @ self.transition.T
-                moves += occupied[going_on].T @ onward
+                going_on, backward = slice(len(onward)), onward.dot(reverse)
+                moves += occupied[going_on].T.dot(onward)
                 occupied[going_on] *= backward
                 emitted[going_on] *= backward
                 onward = emitted / scale
             shown, posteriors = (np.concatenate([step[part] for step in steps]) for part in (0, 2))
             for total, more in zip(counts.emission.T, posteriors.T):
-                total += np.bincount(shown, more, len(total))
+                np.add.at(total, shown, more.astype(total.dtype))
             steps.clear()
         counts.start[:] += occupied.sum(axis=0)
         counts.transition[:] += moves * self.transition
@@ -90,15 +91,16 @@ class HiddenMarkov(NamedTuple):
         """
         order = _longest_first(offsets)
         starts, lengths = offsets[order], np.diff(offsets)[order]
-        summing = np.ones((len(self.start), 1))
-        for step, lasting in zip(span, np.searchsorted(-lengths, -np.arange(span.start, span.stop))):
-            shown = symbols.take(starts[:lasting] + step).astype(np.intp)
+        # Each scale is repeated for all states, since arrays of one shape divide fastest.
+        summing = np.ones_like(self.transition)
+        for step, lasting in zip(span, np.searchsorted(-lengths, -np.arange(span.start, span.stop)).tolist()):
+            shown = symbols[step:].take(starts[:lasting]).astype(np.intp)
             emitted = self.emission.take(shown, axis=0)
             forward = predicted[:lasting] * emitted
-            scale = forward @ summing
+            scale = forward.dot(summing)
             forward /= scale
             yield shown, emitted, forward, scale
-            predicted = forward @ self.transition
+            predicted = forward.dot(self.transition)
 
 
 def _spans(offsets: np.ndarray) -> list[range]:

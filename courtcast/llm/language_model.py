@@ -9,8 +9,10 @@ are shared by all tasks. With a single state the model equals the add-one unigra
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from courtcast.core.workspace import passing_scratch, passing_shuffles, scratch_folder, stage
 from courtcast.llm.batches import chunks, pack_binary, unpack_binary
 from courtcast.llm.hidden_markov import HiddenMarkov
-from courtcast.llm.word_shards import CODE, COUNT, Batches, Blocks, in_groups, listed_words, word_hashes
+from courtcast.llm.word_shards import CODE, COUNT, WAVES, Batches, Blocks, lead_and_rest, listed_words, word_hashes
 
-# Expected counts per word are stored in single precision. All sums and recursions are in double precision.
+# Training runs and stores its expected counts in single precision. Sums and scores are in double precision.
 WEIGHT = np.dtype("<f4")
 
 _WEIGHT_COLUMNS = "shard bigint, size bigint, weights binary, totals array<double>"
@@ -39,7 +41,7 @@ class ModelSettings:
 
     states: int = 8
     iterations: int = 5
-    block_bytes: int = 8 << 20
+    block_bytes: int = 32 << 20
     seed: int = 42
 
 
@@ -69,14 +71,15 @@ class LanguageModel:
         with passing_scratch(spark), passing_shuffles(spark):
             blocks = Blocks.of(documents, settings.block_bytes)
             words = stage(blocks.vocabulary())
-            routes, passes = stage(blocks.routes(words)), scratch_folder(spark, "passes")
+            routes = stage(blocks.routes(words))
+            # A pass needs its old weights and the sums after each wave. Older tables are written over.
+            spare = cycle([scratch_folder(spark, "weights") for _ in range(1 + WAVES)])
             guessed = words.mapInArrow(partial(_first_weights, settings=settings), f"{_WEIGHT_COLUMNS}, tokens bigint")
-            weights = _stored(guessed, f"{passes}/0")
+            weights = _stored(guessed, next(spare))
             tokens, types = weights.agg(F.sum("tokens"), F.sum(F.col("size") - 1)).first()
             totals = _totals(weights, states).with_lasting_states()
-            for done in range(1, settings.iterations + 1):
-                counted = _expected_counts(blocks, routes, weights.select("shard", "size", "weights"), totals, types)
-                weights = _stored(counted, f"{passes}/{done % 2}")
+            for _ in range(settings.iterations):
+                weights = _expected_counts(blocks, routes, weights, totals, types, spare)
                 totals = _totals(weights, states)
             vocabulary = _stored(words.join(weights.select("shard", "weights").hint("merge"), "shard"), folder)
         return cls(vocabulary, blocks.shards, totals, tokens, types, settings)
@@ -89,10 +92,13 @@ class LanguageModel:
         - base_score: the sum of log10((c + 1) / (N + V + 1)), for V distinct tokens and a token's count c.
         - score: the exact log10 probability of the whole text, with all unseen words taken as one word.
         """
-        blocks = Blocks.of(documents, self.settings.block_bytes, self.shards)
-        read = partial(_read_block, totals=self.totals, types=self.types)
+        spark, values = documents.sparkSession, self.vocabulary.drop("words")
+        read, folder = partial(_read_block, totals=self.totals, types=self.types), scratch_folder(spark, "scores")
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double"
-        scored = blocks.with_values(blocks.routes(self.vocabulary), self.vocabulary.drop("words"), read, schema)
+        with passing_scratch(spark), passing_shuffles(spark):
+            for blocks in map(Blocks.of(documents, self.settings.block_bytes, self.shards).wave, range(WAVES)):
+                blocks.with_values(blocks.routes(self.vocabulary), values, read, schema).write.parquet(folder, "append")
+        scored = spark.read.schema(schema).parquet(folder)
         base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.tokens + self.types + 1)
         tokens = F.lit(self.tokens).cast("bigint").alias("train_tokens")
         return scored.select("doc_id", "n_tokens", "n_known", tokens, base.alias("base_score"), "score")
@@ -135,39 +141,44 @@ def _block_chain(parcels: pa.Table, totals: HiddenMarkov, types: int) -> HiddenM
 
 
 def _expected_counts(
-    blocks: Blocks, routes: DataFrame, weights: DataFrame, totals: HiddenMarkov, types: int
+    blocks: Blocks, routes: DataFrame, weights: DataFrame, totals: HiddenMarkov, types: int, spare: Iterator[str]
 ) -> DataFrame:
     """One Baum-Welch pass. Counts go back to their shards along the routes by which the weights came."""
-    count = partial(_count_block, totals=totals, types=types)
-    counted = blocks.with_values(routes, weights, count, "shard bigint, places binary, weights binary, moves binary")
-    # A shard without any word keeps its row as well.
-    counted = counted.union(weights.select("shard", *[F.lit(b"")] * 3))
-    return in_groups(counted, ["shard"], blocks.tasks, partial(_sum_shard, states=len(totals.start)), _WEIGHT_COLUMNS)
+    count, values = partial(_count_block, totals=totals, types=types), weights.select("shard", "size", "weights")
+    add, sums = partial(_sum_shard, states=len(totals.start)), weights.select("shard", "size")
+    schema = "block bigint, shard bigint, places binary, weights binary, moves binary"
+    for wave in range(WAVES):
+        replies = blocks.wave(wave).with_values(routes.where(F.col("wave") == wave), values, count, schema)
+        sums = _stored(blocks.by_shard(sums, replies, add, _WEIGHT_COLUMNS), next(spare))
+    return sums
 
 
 def _count_block(texts: pa.Table, parcels: pa.Table, totals: HiddenMarkov, types: int) -> Batches:
-    chain, states = _block_chain(parcels, totals, types), len(totals.start)
+    chain = HiddenMarkov(*(part.astype(WEIGHT) for part in _block_chain(parcels, totals, types)))
     counts = HiddenMarkov(*(np.zeros(part.shape, order="F") for part in chain))
     for chunk in chunks(texts.to_batches(), "symbols", _TRAINING_CHUNK_SYMBOLS * CODE.itemsize):
         chain.count_into(counts, *unpack_binary(chunk["symbols"], CODE))
     _, offsets = unpack_binary(parcels["places"], CODE)
     # The block's starts and transitions ride along with its first parcel.
     moves = [np.vstack(counts[:2]).tobytes(), *[b""] * (len(parcels) - 1)]
-    weights = pack_binary(counts.emission.astype(WEIGHT, order="C").ravel(), offsets * states)
-    replies = parcels.select(["shard", "places"]).append_column("weights", weights)
+    weights = pack_binary(counts.emission.astype(WEIGHT, order="C").ravel(), offsets * len(totals.start))
+    replies = parcels.select(["block", "shard", "places"]).append_column("weights", weights)
     yield from replies.append_column("moves", pa.array(moves)).to_batches()
 
 
 def _sum_shard(batches: Batches, states: int) -> Batches:
-    """Every word of a shard but the first is in some block, so the highest place tells its size."""
-    sums, moves = np.zeros((states, 1)), np.zeros((1 + states) * states)
-    for batch in chunks(batches, "weights", 16 << 20):
+    """A shard's counts from one wave, added to those from the waves before it, if any."""
+    shard, replies = lead_and_rest(batches)
+    sums, moves = np.zeros((states, shard["size"][0].as_py())), np.zeros((1 + states) * states)
+    if not shard["weights"].null_count:
+        sums += unpack_binary(shard["weights"], WEIGHT)[0].reshape(-1, states).T
+        moves += shard["totals"][0].as_py()[: len(moves)]
+    for batch in chunks(replies, "weights", 16 << 20):
         places = unpack_binary(batch["places"], CODE)[0].astype(np.intp)
-        sums = np.pad(sums, ((0, 0), (0, max(0, places.max(initial=0) + 1 - sums.shape[1]))))
         for total, more in zip(sums, unpack_binary(batch["weights"], WEIGHT)[0].reshape(-1, states).T):
-            total += np.bincount(places, more, len(total))
+            np.add.at(total, places, more.astype(total.dtype))
         moves += unpack_binary(batch["moves"], moves.dtype)[0].reshape(-1, len(moves)).sum(axis=0)
-    yield _shard_row(batch, moves, sums.T)
+    yield _shard_row(shard, moves, sums.T)
 
 
 def _read_block(texts: pa.Table, parcels: pa.Table, totals: HiddenMarkov, types: int) -> Batches:

@@ -28,7 +28,10 @@ CODE, COUNT = np.dtype("<i4"), np.dtype("<i8")
 
 # No word is spelled like these. The second leads every shard, and stands for all words that the shard lacks.
 END_WORD, UNSEEN_WORD = "\n", ""
-_BYTES_PER_TASK = 16 << 20
+# Blocks take their turns in so many waves, and only one wave's values lie in shuffle files at a time.
+WAVES = 2
+
+_BYTES_PER_TASK = 48 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Work = Callable[[Batches], Batches]
@@ -48,7 +51,7 @@ def listed_words(rows: pa.RecordBatch) -> pa.ListArray:
     return pc.split_pattern(rows["words"], " ")
 
 
-def in_groups(rows: DataFrame, order: Sequence[str | Column], tasks: int, work: Work, schema: str) -> DataFrame:
+def _in_groups(rows: DataFrame, order: Sequence[str | Column], tasks: int, work: Work, schema: str) -> DataFrame:
     """Stream the rows of each value of the first `order` column through `work`, in that order."""
     key = order[0]
 
@@ -66,7 +69,7 @@ def in_groups(rows: DataFrame, order: Sequence[str | Column], tasks: int, work:
 
 
 class Blocks(NamedTuple):
-    """Stored `texts` (block, doc_id, symbols) and their `words` (block, shard, words, counts).
+    """Stored `texts` (doc_id, symbols) and their `words` (shard, words, counts), both by wave and block.
 
     A text is its words, with A to Z in lower case, and `END_WORD`. Its symbols are places in the words of its block.
     """
@@ -83,25 +86,29 @@ class Blocks(NamedTuple):
         texts = ids_and_texts(documents).sortWithinPartitions(F.octet_length("text"))
         tasks = tasks_for(documents)
         encode = partial(_encode, shards=shards or tasks, block_bytes=block_bytes)
-        schema = "doc_id bigint, symbols binary, shard bigint, words string, counts binary, block bigint"
+        schema = "doc_id bigint, symbols binary, shard bigint, words string, counts binary, wave bigint, block bigint"
         both = stage(texts.mapInArrow(encode, schema))
         return cls(
-            both.where("shard is null").select("block", "doc_id", "symbols"),
-            both.where("shard is not null").select("block", "shard", "words", "counts"),
+            both.where("shard is null").select("wave", "block", "doc_id", "symbols"),
+            both.where("shard is not null").select("wave", "block", "shard", "words", "counts"),
             shards or tasks,
             max(tasks, shards or 0),
         )
 
+    def wave(self, number: int) -> Blocks:
+        is_due = F.col("wave") == number
+        return self._replace(texts=self.texts.where(is_due), words=self.words.where(is_due))
+
     def vocabulary(self) -> DataFrame:
         """One row per shard: its `size`, and its `words` with their `counts` in all texts."""
         unseen = F.col("id").alias("shard"), F.lit(UNSEEN_WORD).alias("words"), F.lit(bytes(8)).alias("counts")
         leads = self.words.sparkSession.range(self.shards).select(*unseen)
-        return self._by_shard(leads, self.words, _gather, "shard bigint, size bigint, words string, counts binary")
+        return self.by_shard(leads, self.words, _gather, "shard bigint, size bigint, words string, counts binary")
 
     def routes(self, vocabulary: DataFrame) -> DataFrame:
         """Per block and shard, the `places` of the block's words in the shard."""
-        schema = "block bigint, shard bigint, places binary"
-        return self._by_shard(vocabulary.select("shard", "words"), self.words, _locate, schema)
+        schema = "wave bigint, block bigint, shard bigint, places binary"
+        return self.by_shard(vocabulary.select("shard", "words"), self.words, _locate, schema)
 
     def with_values(
         self, routes: DataFrame, values: DataFrame, work: Callable[[pa.Table, pa.Table], Batches], schema: str
@@ -113,23 +120,24 @@ class Blocks(NamedTuple):
         """
         names = values.drop("shard", "size").columns
         columns = ", ".join(["block bigint, shard bigint, places binary", *(f"{name} binary" for name in names)])
-        parcels = self._by_shard(values, routes, partial(_deal, names=names), columns)
+        parcels = self.by_shard(values, routes, partial(_deal, names=names), columns)
 
         def on_block(batches: Batches) -> Batches:
             rows = pa.Table.from_batches(batches)
             return work(rows[: rows["shard"].null_count], rows[rows["shard"].null_count :])
 
         both = self.texts.unionByName(parcels, allowMissingColumns=True)
-        return in_groups(both, ["block", "shard", F.length("symbols")], self.tasks, on_block, schema)
+        return _in_groups(both, ["block", "shard", F.length("symbols")], self.tasks, on_block, schema)
 
-    def _by_shard(self, leads: DataFrame, rows: DataFrame, work: Work, schema: str) -> DataFrame:
+    def by_shard(self, leads: DataFrame, rows: DataFrame, work: Work, schema: str) -> DataFrame:
         """Each shard's one row of `leads`, and then its `rows`, through `work`."""
         both = leads.unionByName(rows, allowMissingColumns=True)
-        return in_groups(both, ["shard", "block"], self.tasks, work, schema)
+        return _in_groups(both, ["shard", "block"], self.tasks, work, schema)
 
 
 def _encode(batches: Batches, shards: int, block_bytes: int) -> Batches:
-    for block, chunk in enumerate(chunks(batches, limit=block_bytes), TaskContext.get().partitionId() << 32):
+    part = TaskContext.get().partitionId()
+    for number, chunk in enumerate(chunks(batches, limit=block_bytes)):
         words = Words.of(pc.ascii_lower(chunk["text"]))
         spelled = pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array([END_WORD])])
         homes = (word_hashes(spelled) % np.uint64(shards)).astype(np.min_scalar_type(shards))
@@ -145,7 +153,8 @@ def _encode(batches: Batches, shards: int, block_bytes: int) -> Batches:
             "counts": pack_binary(np.bincount(symbols).astype(COUNT), bounds),
         }
         both = pa.concat_tables([pa.table(texts), pa.table(lists)], promote_options="default")
-        yield from both.append_column("block", pa.repeat(block, len(both))).to_batches()
+        both = both.append_column("wave", pa.repeat((part + number) % WAVES, len(both)))
+        yield from both.append_column("block", pa.repeat(part << 32 | number, len(both))).to_batches()
 
 
 def _spaced(words: pa.Array, bounds: Sequence[int]) -> pa.Array:
@@ -162,22 +171,24 @@ def _gather(batches: Batches) -> Batches:
     yield pa.record_batch({"shard": batch["shard"][:1], **found})
 
 
-def _lead_and_rest(batches: Batches) -> tuple[pa.RecordBatch, Batches]:
+def lead_and_rest(batches: Batches) -> tuple[pa.RecordBatch, Batches]:
+    """Take apart what `Blocks.by_shard` gives to its work."""
     first = next(batches)
     return first[:1], filter(len, chain([first[1:]], batches))
 
 
 def _locate(batches: Batches) -> Batches:
-    shard, requests = _lead_and_rest(batches)
+    shard, requests = lead_and_rest(batches)
     known = listed_words(shard).flatten()
     for batch in requests:
         wanted = listed_words(batch)
         places = pc.index_in(wanted.flatten(), known).fill_null(0).to_numpy().astype(CODE)
-        yield batch.select(["block", "shard"]).append_column("places", pack_binary(places, wanted.offsets.to_numpy()))
+        packed = pack_binary(places, wanted.offsets.to_numpy())
+        yield batch.select(["wave", "block", "shard"]).append_column("places", packed)
 
 
 def _deal(batches: Batches, names: Sequence[str]) -> Batches:
-    shard, routes = _lead_and_rest(batches)
+    shard, routes = lead_and_rest(batches)
     size = shard["size"][0].as_py()
     tables = {name: np.frombuffer(shard[name][0].as_buffer(), np.uint8).reshape(size, -1) for name in names}
     for batch in chunks(routes, "places"):
