@@ -9,7 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -68,14 +68,19 @@ def passing_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def passing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each query's shuffle files as it ends, so that a loop of stored steps piles none up."""
-    outer = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for the queries that run in the block."""
+    outer = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, outer)
+        spark.conf.set(name, outer)
+
+
+def passing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark free each query's shuffle files as it ends, so that a loop of stored steps piles none up."""
+    return session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
