@@ -71,7 +71,7 @@ class HiddenMarkov(NamedTuple):
         counts.start[:] += occupied.sum(axis=0)
         counts.transition[:] += moves * self.transition
 
-    def normalised(self, counts: np.ndarray, symbols: int) -> HiddenMarkov:
+    def normalised(self, counts: np.ndarray, symbols: int, precision: np.dtype = np.float64) -> HiddenMarkov:
         """These counts, of so many `symbols` in all, as probabilities for just those that have the given `counts`.
 
         Each symbol is counted once more, which the states share by their use.
@@ -80,7 +80,9 @@ class HiddenMarkov(NamedTuple):
         use = self.emission.sum(axis=0)
         share = (use + 1) / (use + 1).sum()
         transition /= transition.sum(axis=1, keepdims=True)
-        return HiddenMarkov(start / start.sum(), transition, (counts + share) / (use + symbols * share))
+        emission = counts + share.astype(precision)
+        emission /= (use + symbols * share).astype(precision)
+        return HiddenMarkov((start / start.sum()).astype(precision), transition.astype(precision), emission)
 
     def _forward(
         self, symbols: np.ndarray, offsets: np.ndarray, span: range, predicted: np.ndarray

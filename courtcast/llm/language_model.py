@@ -20,16 +20,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.core.workspace import passing_scratch, passing_shuffles, scratch_folder, stage
+from courtcast.core.workspace import scratch_folder, stage
 from courtcast.llm.batches import chunks, pack_binary, unpack_binary
 from courtcast.llm.hidden_markov import HiddenMarkov
-from courtcast.llm.word_shards import CODE, COUNT, WAVES, Batches, Blocks, lead_and_rest, listed_words, word_hashes
+from courtcast.llm.word_shards import (
+    CODE,
+    COUNT,
+    WAVES,
+    Batches,
+    Blocks,
+    lead_and_rest,
+    listed_words,
+    trading,
+    word_hashes,
+)
 
 # Training runs and stores its expected counts in single precision. Sums and scores are in double precision.
 WEIGHT = np.dtype("<f4")
 
 _WEIGHT_COLUMNS = "shard bigint, size bigint, weights binary, totals array<double>"
-_TRAINING_CHUNK_SYMBOLS = 300_000
+_TRAINING_CHUNK_SYMBOLS, _SCORING_CHUNK_SYMBOLS = 300_000, 1_500_000
 
 
 @dataclass(frozen=True)
@@ -68,7 +78,7 @@ class LanguageModel:
         """
         spark, states = documents.sparkSession, settings.states
         folder = scratch_folder(spark, "language-model")
-        with passing_scratch(spark), passing_shuffles(spark):
+        with trading(spark):
             blocks = Blocks.of(documents, settings.block_bytes)
             words = stage(blocks.vocabulary())
             routes = stage(blocks.routes(words))
@@ -95,7 +105,7 @@ class LanguageModel:
         spark, values = documents.sparkSession, self.vocabulary.drop("words")
         read, folder = partial(_read_block, totals=self.totals, types=self.types), scratch_folder(spark, "scores")
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double"
-        with passing_scratch(spark), passing_shuffles(spark):
+        with trading(spark):
             for blocks in map(Blocks.of(documents, self.settings.block_bytes, self.shards).wave, range(WAVES)):
                 blocks.with_values(blocks.routes(self.vocabulary), values, read, schema).write.parquet(folder, "append")
         scored = spark.read.schema(schema).parquet(folder)
@@ -134,10 +144,10 @@ def _first_weights(batches: Batches, settings: ModelSettings) -> Batches:
         yield row.append_column("tokens", pa.array([counts.sum()]))
 
 
-def _block_chain(parcels: pa.Table, totals: HiddenMarkov, types: int) -> HiddenMarkov:
+def _block_chain(parcels: pa.Table, totals: HiddenMarkov, types: int, precision: np.dtype) -> HiddenMarkov:
     weights, _ = unpack_binary(parcels["weights"], WEIGHT)
     # Besides the unseen word, there is always an end token.
-    return totals.normalised(weights.reshape(-1, len(totals.start)), max(types, 1) + 1)
+    return totals.normalised(weights.reshape(-1, len(totals.start)), max(types, 1) + 1, precision)
 
 
 def _expected_counts(
@@ -154,9 +164,9 @@ def _expected_counts(
 
 
 def _count_block(texts: pa.Table, parcels: pa.Table, totals: HiddenMarkov, types: int) -> Batches:
-    chain = HiddenMarkov(*(part.astype(WEIGHT) for part in _block_chain(parcels, totals, types)))
+    chain = _block_chain(parcels, totals, types, WEIGHT)
     counts = HiddenMarkov(*(np.zeros(part.shape, order="F") for part in chain))
-    for chunk in chunks(texts.to_batches(), "symbols", _TRAINING_CHUNK_SYMBOLS * CODE.itemsize):
+    for chunk in _runs_of(texts, _TRAINING_CHUNK_SYMBOLS):
         chain.count_into(counts, *unpack_binary(chunk["symbols"], CODE))
     _, offsets = unpack_binary(parcels["places"], CODE)
     # The block's starts and transitions ride along with its first parcel.
@@ -182,13 +192,20 @@ def _sum_shard(batches: Batches, states: int) -> Batches:
 
 
 def _read_block(texts: pa.Table, parcels: pa.Table, totals: HiddenMarkov, types: int) -> Batches:
-    (symbols, offsets), (counts, _) = unpack_binary(texts["symbols"], CODE), unpack_binary(parcels["counts"], COUNT)
-    yield pa.record_batch(
-        {
-            "doc_id": texts["doc_id"].combine_chunks(),
-            "n_tokens": np.diff(offsets),
-            "n_known": np.add.reduceat((counts > 0)[symbols], offsets[:-1], dtype=np.int64),
-            "log_counts": np.add.reduceat(np.log10(counts + 1)[symbols], offsets[:-1]),
-            "score": _block_chain(parcels, totals, types).log10_likelihoods(symbols, offsets),
-        }
-    )
+    chain, (counts, _) = _block_chain(parcels, totals, types, np.float64), unpack_binary(parcels["counts"], COUNT)
+    is_known, log_counts = counts > 0, np.log10(counts + 1)
+    for chunk in _runs_of(texts, _SCORING_CHUNK_SYMBOLS):
+        symbols, offsets = unpack_binary(chunk["symbols"], CODE)
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "n_tokens": np.diff(offsets),
+                "n_known": np.add.reduceat(is_known[symbols], offsets[:-1], dtype=np.int64),
+                "log_counts": np.add.reduceat(log_counts[symbols], offsets[:-1]),
+                "score": chain.log10_likelihoods(symbols, offsets),
+            }
+        )
+
+
+def _runs_of(texts: pa.Table, symbols: int) -> Batches:
+    return chunks(texts.combine_chunks().to_batches(), "symbols", symbols * CODE.itemsize)

@@ -8,6 +8,7 @@ block or one shard at a time. The shards grow in number with the corpus, and the
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import chain, groupby, pairwise
 from typing import NamedTuple
@@ -17,10 +18,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.core.workspace import stage, task_count
+from courtcast.core.workspace import passing_scratch, passing_shuffles, session_setting, stage, task_count
 from courtcast.llm.batches import Words, chunks, offsets_of, pack_binary, unpack_binary
 from courtcast.llm.corpus import ids_and_texts
 
@@ -31,20 +32,29 @@ END_WORD, UNSEEN_WORD = "\n", ""
 # Blocks take their turns in so many waves, and only one wave's values lie in shuffle files at a time.
 WAVES = 2
 
-_BYTES_PER_TASK = 48 << 20
+_BYTES_PER_TASK, _WORDS_PER_CALL = 48 << 20, 20_000
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Work = Callable[[Batches], Batches]
 
 
-def tasks_for(documents: DataFrame) -> int:
+@contextmanager
+def trading(spark: SparkSession) -> Iterator[None]:
+    """For work with `Blocks`: their large rows reach Python a few at a time, and their files go when it is done."""
+    with passing_scratch(spark), passing_shuffles(spark), session_setting(spark, _BATCH_SETTING, str(_BATCH_BYTES)):
+        yield
+
+
+def _tasks_for(documents: DataFrame) -> int:
     """How many tasks, or shards, keep the share of each bounded."""
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
     return task_count(documents.sparkSession, size or 0, _BYTES_PER_TASK)
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+    runs = pa.table({"word": words}).to_batches(_WORDS_PER_CALL)
+    return np.concatenate([pd.util.hash_array(run["word"].to_numpy(False), categorize=False) for run in runs])
 
 
 def listed_words(rows: pa.RecordBatch) -> pa.ListArray:
@@ -84,7 +94,7 @@ class Blocks(NamedTuple):
         """`shards` is that of an existing vocabulary, if the texts are to be looked up in one."""
         # Texts of like length go together, since a block takes as many steps as its longest.
         texts = ids_and_texts(documents).sortWithinPartitions(F.octet_length("text"))
-        tasks = tasks_for(documents)
+        tasks = _tasks_for(documents)
         encode = partial(_encode, shards=shards or tasks, block_bytes=block_bytes)
         schema = "doc_id bigint, symbols binary, shard bigint, words string, counts binary, wave bigint, block bigint"
         both = stage(texts.mapInArrow(encode, schema))
@@ -127,7 +137,7 @@ class Blocks(NamedTuple):
             return work(rows[: rows["shard"].null_count], rows[rows["shard"].null_count :])
 
         both = self.texts.unionByName(parcels, allowMissingColumns=True)
-        return _in_groups(both, ["block", "shard", F.length("symbols")], self.tasks, on_block, schema)
+        return _in_groups(both, ["block", "shard", F.length("symbols").desc()], self.tasks, on_block, schema)
 
     def by_shard(self, leads: DataFrame, rows: DataFrame, work: Work, schema: str) -> DataFrame:
         """Each shard's one row of `leads`, and then its `rows`, through `work`."""
@@ -135,18 +145,35 @@ class Blocks(NamedTuple):
         return _in_groups(both, ["shard", "block"], self.tasks, work, schema)
 
 
+def _words_by_block(batches: Batches, block_bytes: int) -> Iterator[list[tuple[pa.Array, Words]]]:
+    """For each block, the ids and words of its texts in short runs. The texts themselves are not kept."""
+    runs, size = [], 0
+    for chunk in chunks(batches, limit=min(block_bytes, _BATCH_BYTES)):
+        # The ids are copied, since a slice would hold on to its whole batch.
+        runs.append((pa.concat_arrays([chunk["doc_id"]]), Words.of(pc.ascii_lower(chunk["text"]))))
+        if (size := size + chunk.nbytes) >= block_bytes:
+            yield runs
+            runs, size = [], 0
+    if runs:
+        yield runs
+
+
 def _encode(batches: Batches, shards: int, block_bytes: int) -> Batches:
     part = TaskContext.get().partitionId()
-    for number, chunk in enumerate(chunks(batches, limit=block_bytes)):
-        words = Words.of(pc.ascii_lower(chunk["text"]))
-        spelled = pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array([END_WORD])])
+    for number, block in enumerate(_words_by_block(batches, block_bytes)):
+        ids, runs = zip(*block)
+        listed = [pa.array([END_WORD]), *(run.vocabulary.cast(pa.string()) for run in runs)]
+        coded, starts = pa.concat_arrays(listed).dictionary_encode(), np.cumsum(list(map(len, listed)))
+        spelled = coded.dictionary
         homes = (word_hashes(spelled) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        order, codes = np.argsort(homes, kind="stable"), np.empty(len(spelled), CODE)
-        codes[order] = np.arange(len(spelled))
-        symbols = codes[np.insert(words.codes, words.offsets[1:], len(spelled) - 1)]
+        order, places = np.argsort(homes, kind="stable"), np.empty(len(spelled), CODE)
+        places[order] = np.arange(len(spelled))
+        codes = places[coded.indices.to_numpy()]
+        closed = (np.insert(codes[start:][run.codes], run.offsets[1:], codes[0]) for start, run in zip(starts, runs))
+        symbols, lengths = np.concatenate(list(closed)), np.concatenate([run.sizes + 1 for run in runs])
         used, sizes = np.unique(homes, return_counts=True)
         bounds = offsets_of(sizes)
-        texts = {"doc_id": chunk["doc_id"], "symbols": pack_binary(symbols, offsets_of(words.sizes + 1))}
+        texts = {"doc_id": pa.concat_arrays(ids), "symbols": pack_binary(symbols, offsets_of(lengths))}
         lists = {
             "shard": used.astype(np.int64),
             "words": _spaced(spelled.take(order), bounds),
