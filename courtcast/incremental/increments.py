@@ -3,7 +3,7 @@
 A day's games involve nearly all teams, so they touch every bucket of a season. Their totals are therefore stored as an
 increment beside the earlier ones, and reading adds the increments up. Increments of like size are folded together as
 they come (Bentley and Saxe 1980): after n like deliveries, a bucket has about log n of them, and each row has been
-written about log n times instead of n.
+written about log n times instead of n. The same keeps the folders of a plain log of rows few, however long it is fed.
 """
 
 from __future__ import annotations
@@ -23,37 +23,40 @@ class IncrementTable(StoredTable):
     """A stored table whose rows are `combine` of all changes so far, as `present` shows them.
 
     `combine` must take its own results as rows, and give the same however its rows are grouped. Rows that it combines
-    must agree in season and in the `bucket_by` columns.
+    must agree in season and in the `bucket_by` columns. Without any of those, the table is not split by season either.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        bucket_by: Sequence[str],
+        bucket_by: Sequence[str] = (),
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        super().__init__(spark, path, by_season=True, bucket_by=bucket_by)
+        super().__init__(spark, path, bucket_by=bucket_by)
         self._combine, self._present = combine, present
 
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         return self._present(self._combine(super().read(parts)))
 
-    def add(self, changes: DataFrame, delivery: Delivery) -> None:
-        """Store `changes` in one commit, together with the stored increments that are not much larger."""
+    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
+        """Store `rows` in one commit, together with the stored increments that are not much larger."""
         if self.has_merged(delivery):
             return
-        rows, state = stage(self._combine(changes)), self.log.current() or {"folders": []}
-        counts = rows.groupBy("season", self._bucket()).count().collect()
-        new_sizes, folded = {(season, bucket): count for season, bucket, count in counts}, []
+        rows, state = stage(self._combine(rows)), self.log.current() or {"folders": []}
+        counts = rows.groupBy(["season", self._bucket()] if self.bucket_by else []).count().collect()
+        new_sizes, folded = {tuple(part): count for *part, count in counts}, []
         sizes = {folder: state.get("sizes", {}).get(folder, 0) for folder in state["folders"]}
         for folder in reversed(state["folders"]):
-            if (part := part_of(folder)) in new_sizes and sizes[folder] <= _SIZE_RATIO * new_sizes[part]:
+            if (part := self._part(folder)) in new_sizes and sizes[folder] <= _SIZE_RATIO * new_sizes[part]:
                 new_sizes[part] += sizes.pop(folder)
                 folded.append(folder)
         if folded:
             rows = self._combine(self._scan(state, folded).select(*rows.columns).union(rows))
         written = self._write(rows)
-        sizes |= {folder: new_sizes[part_of(folder)] for folder in written["folders"]}
+        sizes |= {folder: new_sizes[self._part(folder)] for folder in written["folders"]}
         self.log.commit({**written, "folders": list(sizes), "sizes": sizes}, delivery)
+
+    def _part(self, folder: str) -> tuple[int, ...]:
+        return part_of(folder) if self.bucket_by else ()

@@ -44,8 +44,11 @@ class ScoreStore:
         if not self.scores.has_merged(delivery):
             if len({table.log.version() for table in (self.scores, self.predictions, self.results)}) > 1:
                 raise DeliveryConflictError(f"A delivery to {self.scores.path} was stopped; offer it again first")
-            self.scores.add(self._corrections(stated, played), delivery)
-        steps = [lambda: self.predictions.add(_filed(stated), delivery), lambda: self.results.add(played, delivery)]
+            self.scores.append(self._corrections(stated, played), delivery)
+        steps = [
+            lambda: self.predictions.append(_filed(stated), delivery),
+            lambda: self.results.append(played, delivery),
+        ]
         concurrently(stated.sparkSession, steps)
 
     def _corrections(self, stated: DataFrame, played: DataFrame) -> DataFrame:

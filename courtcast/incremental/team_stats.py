@@ -25,7 +25,7 @@ def team_stats_table(spark: SparkSession, path: str) -> IncrementTable:
 def merge_team_stats(table: IncrementTable, games: DataFrame, delivery: Delivery | str) -> None:
     """Add a delivery of games to a `team_stats_table`. Earlier games are not needed again."""
     version = F.lit(table.log.version() + 1)
-    table.add(season_totals(games).withColumns(dict.fromkeys(_VERSIONS, version)), identify(delivery, games))
+    table.append(season_totals(games).withColumns(dict.fromkeys(_VERSIONS, version)), identify(delivery, games))
 
 
 def _combined(totals: DataFrame) -> DataFrame:
@@ -47,4 +47,4 @@ def sliding_form_table(spark: SparkSession, path: str) -> IncrementTable:
 
 def merge_sliding_form(table: IncrementTable, games: DataFrame, delivery: Delivery | str) -> None:
     """Add a delivery of games to a `sliding_form_table`."""
-    table.add(window_results(games), identify(delivery, games))
+    table.append(window_results(games), identify(delivery, games))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.incremental.games import LEAGUE_DAY, append_new_reports
+from courtcast.incremental.increments import IncrementTable
 from courtcast.incremental.rankings import RankingStore
 from courtcast.incremental.ratings import merge_results
 from courtcast.incremental.scores import ScoreStore
@@ -15,7 +16,7 @@ from courtcast.incremental.team_stats import merge_sliding_form, merge_team_stat
 from courtcast.models.store import ModelStore
 from courtcast.operators.elo import EloSettings
 from courtcast.operators.matchups import malformed_requests
-from courtcast.sources.stored import Delivery, StoredTable
+from courtcast.sources.stored import Delivery
 from courtcast.streaming.runner import LiveTable, feed
 
 
@@ -33,7 +34,7 @@ def stream_sliding_form(games: DataFrame, store_dir: str, interval: str | None =
 
 def stream_distinct_games(games: DataFrame, store_dir: str, interval: str | None = None) -> LiveTable:
     """Every game report once, however often and however late it is resent."""
-    table = StoredTable(games.sparkSession, f"{store_dir}/game_reports", bucket_by=LEAGUE_DAY)
+    table = IncrementTable(games.sparkSession, f"{store_dir}/game_reports", bucket_by=LEAGUE_DAY)
     return feed(games, table, partial(append_new_reports, table), interval)
 
 
@@ -41,7 +42,7 @@ def stream_elo_ratings(
     games: DataFrame, store_dir: str, interval: str | None = None, settings: EloSettings = EloSettings()
 ) -> LiveTable:
     """Season-end ratings over all games so far. A late game has its league replayed from its season onward."""
-    history = StoredTable(games.sparkSession, f"{store_dir}/rated_games", bucket_by=["league"])
+    history = IncrementTable(games.sparkSession, f"{store_dir}/rated_games", bucket_by=["league"])
     ratings = history.split_alike(f"{store_dir}/elo_ratings")
     return feed(games, ratings, partial(merge_results, history, ratings, settings=settings), interval)
 
@@ -73,7 +74,7 @@ def stream_request_scoring(
     """An answer to every request, from a finished `ModelStore`. Malformed requests go to a table of their own."""
     spark = requests.sparkSession
     forecaster = ModelStore(spark, model_dir).load()
-    answers, quarantine = (StoredTable(spark, f"{store_dir}/{name}") for name in ("answers", "malformed_requests"))
+    answers, quarantine = (IncrementTable(spark, f"{store_dir}/{name}") for name in ("answers", "malformed_requests"))
 
     def answer(batch: DataFrame, delivery: Delivery) -> None:
         quarantine.append(malformed_requests(batch), delivery)

@@ -7,12 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from courtcast.incremental.increments import IncrementTable
 from courtcast.incremental.scores import ScoreStore
 from courtcast.incremental.team_stats import merge_sliding_form, merge_team_stats, sliding_form_table, team_stats_table
 from courtcast.operators.evaluation import error_means, prediction_game_scores
 from courtcast.operators.form import sliding_form, window_results
 from courtcast.operators.team_stats import team_season_stats
-from courtcast.sources.stored import DEFAULT_BUCKETS, DeliveryConflictError, StoredTable
+from courtcast.sources.stored import DEFAULT_BUCKETS, Delivery, DeliveryConflictError, StoredTable
 from tests.support.failures import Stopped, stopping_before_commit
 from tests.support.frames import assert_same_rows, frame
 
@@ -44,6 +45,15 @@ def test_increments_stay_few_and_are_seldom_rewritten(spark, tmp_path):
     assert rows_written(tmp_path) < len(expected) * math.log2(len(days))
 
 
+def test_a_plain_log_keeps_every_row_once_in_few_folders(spark, tmp_path):
+    table, sizes = IncrementTable(spark, str(tmp_path)), [0, 5, 5, 0, 0, 5, 1, 5, 5]
+    for number, size in enumerate(sizes):
+        for _ in range(2):
+            table.append(spark.range(size), Delivery(f"batch {number}", "same"))
+        assert len(table.folders()) <= 3
+    assert_same_rows(table.read(), [(value,) for size in sizes for value in range(size)])
+
+
 def test_a_table_that_was_stored_whole_can_be_added_to(spark, tmp_path):
     table, games = sliding_form_table(spark, str(tmp_path)), game_day(spark, 1, 40)
     StoredTable(spark, table.path, bucket_by=table.bucket_by).replace(sliding_form(window_results(games)))
