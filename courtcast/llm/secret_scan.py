@@ -23,7 +23,7 @@ from courtcast.llm.expressions import bind, running
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 REDACTED = "[SECRET]"
 
-_SPANS = "array<struct<start: bigint, rank: int, end: bigint, kind: string>>"
+_SPANS = "array<struct<start: bigint, rank: int, end: bigint, kind: string, secret_length: int>>"
 
 
 class Rule(NamedTuple):
@@ -95,27 +95,31 @@ class RandomnessModel:
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, pair: total + table[pair])
 
 
-def secret_spans(text: Column, model: RandomnessModel, rules: tuple[Rule, ...] = BASE_RULES) -> Column:
+def secret_spans(
+    text: Column, model: RandomnessModel, rules: tuple[Rule, ...] = BASE_RULES, whole_matches: bool = False
+) -> Column:
     """The secrets of a text that is not null, ordered by start and then by rule.
 
     A span has a kind, and a start and exclusive end in code points from 0. Each rule takes its leftmost matches that
-    do not overlap; spans of different rules may. The model adds the kind `random` where no rule has the same span.
+    do not overlap; spans of different rules may. The model adds the kind `random` where no rule has the same secret.
+    With `whole_matches`, a span also covers what leads up to its secret, such as the name in an assignment.
     """
-    by_rule = [_matches(text, rule, rank) for rank, rule in enumerate(rules)]
+    by_rule = [_matches(text, rule, rank, whole=whole_matches) for rank, rule in enumerate(rules)]
     ordered = F.sort_array(F.concat(*by_rule, _matches(text, LONG_TOKEN, len(rules), model)))
 
     def without_echoes(spans: Column) -> Column:
         def is_new(span: Column, i: Column) -> Column:
             earlier = F.array(*(F.get(spans, i - back) for back in range(1, len(rules) + 2)))
-            same = F.filter(earlier, lambda other: (other["start"] == span["start"]) & (other["end"] == span["end"]))
+            length, end = span["secret_length"], span["end"]
+            same = F.filter(earlier, lambda other: (other["secret_length"] == length) & (other["end"] == end))
             return (span["rank"] < len(rules)) | (F.size(same) == 0)
 
-        return F.transform(F.filter(spans, is_new), lambda span: span.dropFields("rank"))
+        return F.transform(F.filter(spans, is_new), lambda span: span.dropFields("rank", "secret_length"))
 
     return bind(ordered, without_echoes)
 
 
-def _matches(text: Column, rule: Rule, rank: int, model: RandomnessModel | None = None) -> Column:
+def _matches(text: Column, rule: Rule, rank: int, model: RandomnessModel | None = None, whole: bool = False) -> Column:
     """Spark tells what matched but not where. The stretches of text that each end with a match add up to its end."""
 
     def accepted_length(secret: Column) -> Column:
@@ -124,21 +128,28 @@ def _matches(text: Column, rule: Rule, rank: int, model: RandomnessModel | None
             accepted &= model.log_ratio(secret) >= model.threshold
         return F.when(accepted, F.length(secret))
 
-    def span(length: Column, end: Column) -> Column:
-        return F.when(length.isNotNull(), F.struct(end - length, F.lit(rank), end, F.lit(rule.kind)))
+    def match_lengths(pattern: str) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda match: F.length(match))
+
+    def span(match: Column) -> Column:
+        length, end = match["length"], match["end"]
+        return F.when(length.isNotNull(), F.struct(end - match["width"], F.lit(rank), end, F.lit(rule.kind), length))
 
     def locate(lengths: Column) -> Column:
-        stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0)
-        ends = running(F.transform(stretches, lambda stretch: F.length(stretch)), operator.add)
-        spans = F.array_compact(F.zip_with(lengths, ends, span)).cast(_SPANS)
+        ends = running(match_lengths(rf"\G(?s:.*?)(?:{rule.pattern})"), operator.add)
+        widths = match_lengths(rule.pattern) if whole and rule.group else lengths
+        matches = F.arrays_zip(lengths, widths, ends).cast("array<struct<length: int, width: int, end: int>>")
+        spans = F.array_compact(F.transform(matches, span)).cast(_SPANS)
         return F.when(F.array_max(lengths).isNotNull(), spans).otherwise(F.array().cast(_SPANS))
 
     return bind(F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group), accepted_length), locate)
 
 
-def scan_secrets(documents: DataFrame, model: RandomnessModel, rules: tuple[Rule, ...] = BASE_RULES) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, model: RandomnessModel, rules: tuple[Rule, ...] = BASE_RULES, whole_matches: bool = False
+) -> DataFrame:
     """One row per input row: doc_id and its `secret_spans` as `spans`, of which a null or empty text has none."""
-    return documents.select("doc_id", secret_spans(whole_text(), model, rules).alias("spans"))
+    return documents.select("doc_id", secret_spans(whole_text(), model, rules, whole_matches).alias("spans"))
 
 
 def redact_secrets(

@@ -33,9 +33,9 @@ IDENTIFIERS = [
 ]
 
 
-def spans_by_hand(text: str | None) -> list[tuple[int, int, str]]:
+def spans_by_hand(text: str | None, whole_matches: bool = False) -> list[tuple[int, int, str]]:
     found = [
-        (*match.span(group), kind)
+        (*match.span(0 if whole_matches else group), kind)
         for kind, (pattern, group, least) in RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -115,9 +115,19 @@ def test_odd_rows_keep_their_columns(odd_documents, no_documents):
 def test_the_query_digests_the_spans_without_python_or_a_shuffle(spark, medium_dir):
     expected = []
     for row in table_rows(medium_dir, "documents"):
-        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans_by_hand(row["text"]))
+        spans = spans_by_hand(row["text"], whole_matches=True)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         expected.append((row["doc_id"], *map(listed.count, RULES), hashlib.sha256(listed.encode()).hexdigest(), listed))
     findings = queries.secret_findings(spark, medium_dir).drop("n_random")
     plan = final_plan(findings)
     assert_same_rows(findings, expected)
     assert "Exchange" not in plan and not PYTHON_STEP.search(plan)
+
+
+def test_the_query_reports_an_assignment_from_its_name_onward(spark, tangled, tmp_path):
+    rows = [*tangled, (-1, '😀\0\r\u2028 Token = "0123456789abcdef"'), (-2, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = {n: ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans_by_hand(text, True)) for n, text in rows}
+    assert listed[-1] == "assign:5:30,hex:14:30"
+    expected = [(n, *map(own.count, RULES), hashlib.sha256(own.encode()).hexdigest()) for n, own in listed.items()]
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)).drop("spans", "n_random"), expected)
