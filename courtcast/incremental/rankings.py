@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtcast.operators.rankings import consensus_from_totals, daily_rank_totals, rank_terms, recent_rankings
+from courtcast.core.joins import lookup, lookup_table
+from courtcast.operators.rankings import CLOSING_DAYS, consensus_from_totals, daily_rank_totals, rank_terms
 from courtcast.sources.stored import Delivery, StoredTable, identify
+from courtcast.sources.tables import LEAGUE_SEASON
 
 
 class RankingStore:
@@ -24,6 +27,18 @@ class RankingStore:
         delivery = identify(delivery, rankings)
         if self.consensus.has_merged(delivery):
             return
-        self.totals.merge(rank_terms(rankings), lambda rows: daily_rank_totals(recent_rankings(rows)), delivery)
+        self.totals.merge(rank_terms(rankings), lambda rows: daily_rank_totals(_in_closing_window(rows)), delivery)
         parts = self.totals.parts_of(rankings)
         self.consensus.replace(consensus_from_totals(self.totals.read(parts)), parts, delivery)
+
+
+def _in_closing_window(rows: DataFrame) -> DataFrame:
+    """The rows of `recent_rankings`. Only those of days on which a season's leagues disagree look up their league."""
+    day, opens = F.col("ranking_day_num"), F.col("opens")
+    windows = lookup_table(rows.groupBy(*LEAGUE_SEASON).agg((F.max(day) - CLOSING_DAYS).alias("opens")))
+    seasons = windows.groupBy("season").agg(F.min(opens).alias("earliest"), F.max(opens).alias("latest"))
+    dated = lookup(rows.where(F.col("league").isNotNull()), seasons, ["season"], "inner")
+    for_all = dated.where(day >= F.col("latest"))
+    for_some = dated.where((day >= F.col("earliest")) & (day < F.col("latest"))).select(*rows.columns)
+    for_own = for_some.join(windows, LEAGUE_SEASON).where(day >= opens)
+    return for_all.select(*rows.columns).union(for_own.select(*rows.columns))
