@@ -56,8 +56,8 @@ def with_chances(entrants: DataFrame, meetings: DataFrame, state: Sequence[str]
     )
     teams, reach = entrants.withColumn("chances", F.array(F.lit(1.0))), F.col("chances")[0]
     for number in stages_in_playing_order(entrants):
-        opponents = duels.where(F.col("stage") == number).join(teams, _TEAM)
-        sums = F.sum(reach).alias("known"), F.sum(reach * F.col("p")).alias("beaten")
+        opponents = _with_reach(duels.where(F.col("stage") == number), teams.withColumn("reach", reach), state)
+        sums = F.sum("reach").alias("known"), F.sum(F.col("reach") * F.col("p")).alias("beaten")
         totals = opponents.groupBy(*BRACKET, *state, F.col("own").alias("team_id")).agg(*sums)
         faced = teams.join(totals, [*_TEAM, *state], "left")
         unknown = F.when(F.col("known") < 1 - _ROUNDING, 1 - F.col("known")).otherwise(0.0)
@@ -67,6 +67,19 @@ def with_chances(entrants: DataFrame, meetings: DataFrame, state: Sequence[str]
     return teams
 
 
+def _with_reach(duels: DataFrame, teams: DataFrame, state: Sequence[str]) -> DataFrame:
+    """Every duel once per state that its opponent is in, with that opponent's `reach`.
+
+    Duels and states travel as two lists per opponent. They are multiplied only where their bracket is summed up.
+    """
+    if not state:
+        return duels.join(teams, _TEAM)
+    listed = duels.groupBy(*_TEAM).agg(F.collect_list(F.struct("own", "p")).alias("duels"))
+    states = teams.groupBy(*_TEAM).agg(F.collect_list(F.struct(*state, "reach")).alias("states"))
+    together = listed.join(states, _TEAM).repartition(*BRACKET)
+    return together.select("*", F.inline("states")).select(*BRACKET, *state, "reach", F.inline("duels"))
+
+
 def advancement_odds(chances: DataFrame) -> DataFrame:
     """One row per team `with_chances` and slot on its way: p_reach to play there, and p_win to win."""
     steps, index = chances.select("*", F.posexplode("way").alias("index", "slot")), F.col("index")
