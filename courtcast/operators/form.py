@@ -75,13 +75,16 @@ def _running_form(sides: DataFrame) -> DataFrame:
 
 
 def window_results(games: DataFrame, step_days: int = 7, steps: int = 4) -> DataFrame:
-    """Every win and loss once per window that holds it. A window starts every `step_days` and spans `steps` of them."""
+    """Every win and loss once per window that holds it. A window starts every `step_days` and spans `steps` of them.
+
+    A team's games are brought together before they are multiplied, so that `sliding_form` has nothing left to shuffle.
+    """
     last_start = F.col("day_num") - F.pmod("day_num", F.lit(step_days))
     starts = F.array(*(last_start - step * step_days for step in range(steps)))
     win = F.col("won").cast("long")
-    return game_sides(games).select(
-        *TEAM_SEASON, F.explode(starts).alias("start_day"), win.alias("wins"), (1 - win).alias("losses")
-    )
+    record = win.alias("wins"), (1 - win).alias("losses")
+    sides = game_sides(games).select(*_TEAM_DAY, "won").repartition(*TEAM_SEASON)
+    return sides.select(*TEAM_SEASON, F.explode(starts).alias("start_day"), *record)
 
 
 def sliding_form(results: DataFrame) -> DataFrame:
