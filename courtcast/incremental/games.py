@@ -8,7 +8,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.core.joins import lookup
 from courtcast.core.workspace import checkpoint
 from courtcast.functions.identifiers import unordered_pair
 from courtcast.operators.games import GAME_KEY
@@ -17,6 +16,9 @@ from courtcast.sources.stored import Delivery, StoredTable, identify
 # Reports arrive by league and day, so a delivery touches few buckets of these columns.
 LEAGUE_DAY = ("league", "day_num")
 
+# The most words, of 64 bits each, in the bitmap of repeated hashes. That bounds its broadcast for any delivery.
+_BITMAP_WORDS = 1 << 18
+
 
 def arrival_deliveries(backlog: DataFrame, count: int, order: str = "game_seq") -> dict[str, DataFrame]:
     """Cut a backlog into consecutive ranges of `order`. Each is named by its range, so a rerun names it alike."""
@@ -51,12 +53,18 @@ def append_new_reports(table: StoredTable, reports: DataFrame, delivery: Deliver
     if table.has_merged(delivery):
         return
     content = [name for name in reports.columns if name != "game_seq"]
-    fresh = reports.groupBy(*content).agg(F.min("game_seq").alias("game_seq")).select(*reports.columns)
+    both = reports.withColumn("is_stored", F.lit(False))
     if table.exists():
-        fresh = checkpoint(fresh)
-        # Hashes only narrow down the stored rows that need the exact comparison.
-        digest = F.xxhash64(*content).alias("digest")
-        stored = table.read(table.parts_of(fresh)).select(F.struct(*content).alias("known"), digest)
-        suspects = lookup(stored, fresh.select(digest), ["digest"], "left_semi")
-        fresh = fresh.join(suspects, F.struct(*content) == F.col("known"), "left_anti")
-    table.append(fresh, delivery)
+        both = both.unionByName(table.read(table.parts_of(reports)).withColumn("is_stored", F.lit(True)))
+    # Hashes only narrow down the rows that need the exact comparison. All others are new, and need no shuffle.
+    digest = F.col("digest")
+    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(digest & 63))")
+    hashed = both.withColumn("digest", F.xxhash64(*content))
+    repeated = hashed.select(digest).repartition(digest).groupBy(digest).count().where("count > 1")
+    bitmap = checkpoint(repeated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    marked = hashed.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    may_repeat = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    copies = marked.where(may_repeat).groupBy(*content)
+    compared = copies.agg(F.min("game_seq").alias("game_seq"), F.max("is_stored").alias("is_stored"))
+    distinct = marked.where(~may_repeat).select(*both.columns).unionByName(compared)
+    table.append(distinct.where(~F.col("is_stored")).drop("is_stored"), delivery)
