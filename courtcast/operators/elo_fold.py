@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from courtcast.core.chunks import chunks
 from courtcast.operators.elo_waves import play
 
 # Kinds of event, in the order they take within a season: a rating brought in from earlier games, a game, the
@@ -29,8 +29,8 @@ LOG_SCHEMA = (
     "venue int, margin_factor double, variant int, w_elo_before double, l_elo_before double"
 )
 
-# Arrow batches, of 10,000 events by default, in a chunk. A group of many teams takes more, to pay for handing them on.
-_BATCHES_PER_CHUNK, _TEAMS_PER_BATCH = 25, 2_500
+# A group of more teams than this takes one event per team, to pay for handing them on.
+_EVENTS_PER_CHUNK = 100_000
 
 
 @dataclass(frozen=True)
@@ -103,9 +103,9 @@ def _numbered(keys: np.ndarray) -> np.ndarray:
 
 
 def _steps(batches: Iterator[pa.RecordBatch], variants: Sequence[EloSettings]) -> Iterator[tuple]:
-    ladder, batches = _Ladder(variants), filter(len, batches)
-    while chunk := list(islice(batches, max(_BATCHES_PER_CHUNK, len(ladder.teams) // _TEAMS_PER_BATCH))):
-        for events in pa.Table.from_batches(chunk).combine_chunks().to_batches():
+    ladder = _Ladder(variants)
+    for chunk in chunks(batches, lambda: max(_EVENTS_PER_CHUNK, len(ladder.teams))):
+        for events in chunk.combine_chunks().to_batches():
             yield events, *ladder.advance(events)
 
 
