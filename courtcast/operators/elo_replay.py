@@ -4,7 +4,7 @@ A game depends on all earlier games of both teams, so work can only be divided b
 The replay takes the cheapest division that keeps tasks within `ReplayLimits`:
 
 1. By league, which costs nothing to find.
-2. By pool, the teams that games connect, once any league is too large.
+2. By pool, the teams that games connect, within each league that is too large.
 3. A pool that is still too large is played a few days at a time. Over so short a span it falls apart into small
    pools, and the ratings pass from span to span as a table.
 """
@@ -80,6 +80,7 @@ class Replay:
             scored.groupBy("league").agg(F.count("*").alias("games"), F.collect_set("season").alias("seasons"))
         )
         total, largest = (count or 0 for count in leagues.agg(F.sum("games"), F.max("games")).first())
+        self._large_leagues = leagues.where(F.col("games") > limits.league_games).select("league")
         self._needs_pools = largest > limits.league_games
         self._may_need_spans = largest > limits.pool_games
         self._tasks = task_count(spark, total * len(variants), _GAMES_PER_TASK)
@@ -98,9 +99,11 @@ class Replay:
 
     def _run(self, as_log: bool) -> DataFrame:
         if not self._needs_pools:
-            by_league = _Work(*(part.withColumn("pool_id", F.xxhash64("league")) for part in self._work))
-            return self._fold(by_league, as_log)
-        work = _by_pool(self._work)
+            return self._fold(_by_league(self._work), as_log)
+        large = lookup_table(self._large_leagues)
+        whole = _by_league(_Work(*(part.join(large, "league", "left_anti") for part in self._work)))
+        divided = _by_pool(_Work(*(part.join(large, "league", "left_semi") for part in self._work)))
+        work = _Work(*(one.withColumn("pool_games", F.lit(0)).unionByName(other) for one, other in zip(whole, divided)))
         oversized = F.col("pool_games") > self._limits.pool_games
         if not self._may_need_spans or work.season_ends.where(oversized).isEmpty():
             return self._fold(work, as_log)
@@ -147,6 +150,10 @@ class Replay:
             ratings = closing.withColumn("elo", F.when(league_played, carried).otherwise(F.col("elo"))).drop("season")
 
 
+def _by_league(work: _Work) -> _Work:
+    return _Work(*(part.withColumn("pool_id", F.xxhash64("league")) for part in work))
+
+
 def _by_pool(work: _Work) -> _Work:
     """Mark all rows with pool_id and pool_games. A team with a rating but no game is a pool of its own."""
     pools = lookup_table(rating_pools(work.games).drop("pool_teams"))

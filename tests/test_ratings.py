@@ -10,7 +10,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from courtcast.operators import elo
+from courtcast.operators import elo, elo_replay
 from courtcast.operators.elo import EloSettings, ReplayLimits
 from courtcast.operators.schedule import adjusted_net_rating
 from courtcast.operators.season_fits import FitLimits
@@ -136,3 +136,16 @@ def test_win_strengths_of_a_one_sided_rivalry_and_a_chain(spark):
 def test_win_strengths_of_oversized_pools_are_fitted_by_joins(spark):
     fitted = win_strength_ratings(frame(spark, "regular_games", UNEVEN_POOLS), FitLimits(0, 2))
     assert_strengths_balance(fitted, named("regular_games", UNEVEN_POOLS))
+
+
+def test_only_large_leagues_are_searched_for_pools(spark, monkeypatch):
+    searched, rating_pools = set(), elo_replay.rating_pools
+
+    def note_and_search(games):
+        searched.update(row.league for row in games.collect())
+        return rating_pools(games)
+
+    monkeypatch.setattr(elo_replay, "rating_pools", note_and_search)
+    rated = elo.elo_ratings(frame(spark, "regular_games", UNEVEN_POOLS), limits=ReplayLimits(league_games=5))
+    assert_same_rows(rated, elo_by_hand(named("regular_games", UNEVEN_POOLS)).rows())
+    assert searched == {"A"}
