@@ -9,7 +9,6 @@ link per node and little to do; where they do not, it merely saves less.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.core.chunks import chunks
 from courtcast.core.joins import lookup, lookup_table
 from courtcast.core.workspace import stage
 
-# Arrow batches, of 10,000 links by default, that a task contracts at a time.
-_BATCHES_PER_CHUNK = 100
+# The links that a task contracts at a time.
+_LINKS_PER_CHUNK = 200_000
 
 
 def component_roots(links: DataFrame, scope: Sequence[str], one: str, other: str) -> DataFrame:
@@ -41,8 +41,8 @@ def component_roots(links: DataFrame, scope: Sequence[str], one: str, other: str
 
 
 def _contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-        yield from _as_stars(pa.Table.from_batches(chunk)).to_batches()
+    for chunk in chunks(batches, lambda: _LINKS_PER_CHUNK):
+        yield from _as_stars(chunk).to_batches()
 
 
 def _as_stars(edges: pa.Table) -> pa.Table:
