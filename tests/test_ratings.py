@@ -10,6 +10,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from courtcast.core.workspace import passing_scratch, passing_shuffles
 from courtcast.operators import elo, elo_replay
 from courtcast.operators.elo import EloSettings, ReplayLimits
 from courtcast.operators.schedule import adjusted_net_rating
@@ -149,3 +150,9 @@ def test_only_large_leagues_are_searched_for_pools(spark, monkeypatch):
     rated = elo.elo_ratings(frame(spark, "regular_games", UNEVEN_POOLS), limits=ReplayLimits(league_games=5))
     assert_same_rows(rated, elo_by_hand(named("regular_games", UNEVEN_POOLS)).rows())
     assert searched == {"A"}
+
+
+def test_pools_are_rated_alike_in_passing_scratch(spark):
+    with passing_scratch(spark, with_checkpoints=True), passing_shuffles(spark):
+        rated = elo.elo_ratings(frame(spark, "regular_games", UNEVEN_POOLS), limits=ReplayLimits(league_games=5))
+        assert_same_rows(rated, elo_by_hand(named("regular_games", UNEVEN_POOLS)).rows())
