@@ -1,7 +1,6 @@
 """Queries that train models.
 
-Each round of boosting is one Spark job for all models of a query, so the standard 1000 rounds take about a minute even
-on small data.
+Each round of boosting is one Spark job for all models of a query. On small data, a job takes a hundred rounds.
 """
 
 from __future__ import annotations
