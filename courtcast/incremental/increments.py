@@ -11,12 +11,19 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtcast.core.workspace import stage
 from courtcast.sources.stored import Delivery, Part, StoredTable, part_of
 
 # An increment is folded into a new one unless it stands for more than this many times as many delivered rows.
 _SIZE_RATIO = 2
+# A plain log takes a delivery without a shuffle if its files then have this many rows on average.
+_FILE_ROWS = 10_000
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class IncrementTable(StoredTable):
@@ -24,6 +31,9 @@ class IncrementTable(StoredTable):
 
     `combine` must take its own results as rows, and give the same however its rows are grouped. Rows that it combines
     must agree in season and in the `bucket_by` columns. Without any of those, the table is not split by season either.
+
+    With `reread`, a delivery is read twice instead of being copied to scratch first. That suits rows straight from
+    files, which cost little to read and are the same each time.
     """
 
     def __init__(
@@ -31,11 +41,12 @@ class IncrementTable(StoredTable):
         spark: SparkSession,
         path: str,
         bucket_by: Sequence[str] = (),
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        combine: Callable[[DataFrame], DataFrame] = _unchanged,
+        present: Callable[[DataFrame], DataFrame] = _unchanged,
+        reread: bool = False,
     ):
         super().__init__(spark, path, bucket_by=bucket_by)
-        self._combine, self._present = combine, present
+        self._combine, self._present, self._reread = combine, present, reread
 
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         return self._present(self._combine(super().read(parts)))
@@ -44,9 +55,10 @@ class IncrementTable(StoredTable):
         """Store `rows` in one commit, together with the stored increments that are not much larger."""
         if self.has_merged(delivery):
             return
-        rows, state = stage(self._combine(rows)), self.log.current() or {"folders": []}
-        counts = rows.groupBy(["season", self._bucket()] if self.bucket_by else []).count().collect()
-        new_sizes, folded = {tuple(part): count for *part, count in counts}, []
+        rows, state = self._combine(rows), self.log.current() or {"folders": []}
+        rows, folded = rows if self._reread else stage(rows), []
+        new_sizes, new_files = self._measure(rows)
+        gather = self._combine is not _unchanged or sum(new_sizes.values()) < _FILE_ROWS * new_files
         sizes = {folder: state.get("sizes", {}).get(folder, 0) for folder in state["folders"]}
         for folder in reversed(state["folders"]):
             if (part := self._part(folder)) in new_sizes and sizes[folder] <= _SIZE_RATIO * new_sizes[part]:
@@ -54,9 +66,16 @@ class IncrementTable(StoredTable):
                 folded.append(folder)
         if folded:
             rows = self._combine(self._scan(state, folded).select(*rows.columns).union(rows))
-        written = self._write(rows)
+        written = self._write(rows, gather)
         sizes |= {folder: new_sizes[self._part(folder)] for folder in written["folders"]}
         self.log.commit({**written, "folders": list(sizes), "sizes": sizes}, delivery)
 
+    def _measure(self, rows: DataFrame) -> tuple[dict[tuple[int, ...], int], int]:
+        """The number of rows in each part, and of the files that tasks would write them to without a shuffle."""
+        keys = ["season", self._bucket()] if self.bucket_by else []
+        parts = rows.withColumn("_task", F.spark_partition_id()).groupBy(keys)
+        counts = parts.agg(F.count("*"), F.count_distinct("_task")).collect()
+        return {tuple(part): count for *part, count, _ in counts}, sum(tasks for *_, tasks in counts)
+
     def _part(self, folder: str) -> tuple[int, ...]:
         return part_of(folder) if self.bucket_by else ()

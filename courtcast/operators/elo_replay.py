@@ -76,8 +76,10 @@ class Replay:
             F.when(venue == "H", 1).when(venue == "A", -1).otherwise(0).alias("venue"),
             (F.log1p(F.abs(winning_margin())) / 2).alias("margin_factor"),
         )
+        # Counted first, because Spark sorts all rows that it collects from once a task meets more than a few groups.
+        seasons = scored.groupBy("league", "season").count()
         leagues = checkpoint(
-            scored.groupBy("league").agg(F.count("*").alias("games"), F.collect_set("season").alias("seasons"))
+            seasons.groupBy("league").agg(F.sum("count").alias("games"), F.collect_set("season").alias("seasons"))
         )
         total, largest = (count or 0 for count in leagues.agg(F.sum("games"), F.max("games")).first())
         self._large_leagues = leagues.where(F.col("games") > limits.league_games).select("league")

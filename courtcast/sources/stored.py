@@ -207,11 +207,15 @@ class StoredTable:
             written = self._write(rows)
             self.log.commit({**written, "folders": kept + written["folders"]}, delivery)
 
-    def _write(self, rows: DataFrame) -> dict:
-        """Write `rows` to new folders, and return the state of a table that has only those."""
+    def _write(self, rows: DataFrame, gather: bool = True) -> dict:
+        """Write `rows` to new folders, and return the state of a table that has only those.
+
+        With `gather`, a shuffle first brings each bucket's rows together, so that it gets few files.
+        """
         state, version = {"schema": rows.schema.jsonValue(), "layout": self._layout()}, self.log.new_folder_name()
         if self.bucket_by:
-            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", *self._levels)
+            rows = rows.withColumn("bucket", self._bucket())
+            rows = rows.hint("rebalance", *self._levels) if gather else rows
         rows.write.parquet(f"{self.path}/{version}", partitionBy=self._levels)
         return {**state, "folders": self._data_folders([version])}
 

@@ -42,7 +42,7 @@ def stream_elo_ratings(
     games: DataFrame, store_dir: str, interval: str | None = None, settings: EloSettings = EloSettings()
 ) -> LiveTable:
     """Season-end ratings over all games so far. A late game has its league replayed from its season onward."""
-    history = IncrementTable(games.sparkSession, f"{store_dir}/rated_games", bucket_by=["league"])
+    history = IncrementTable(games.sparkSession, f"{store_dir}/rated_games", bucket_by=["league"], reread=True)
     ratings = history.split_alike(f"{store_dir}/elo_ratings")
     return feed(games, ratings, partial(merge_results, history, ratings, settings=settings), interval)
 
